@@ -15,6 +15,11 @@ _EMBEDDED = re.compile(r"\$\{(\w+)\}")
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """The named statement, made self-contained by listing those it uses as common table expressions."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_dependencies(name).items())

@@ -4,6 +4,9 @@ Each kind of cell has two expressions. ``malformed`` says whether the text canno
 types a cell that is not malformed. They are kept apart because a job first filters on the one and then
 projects the other, and neither should repeat the other's work. Neither raises on any text, whatever the
 session's ANSI setting.
+
+Typing is the costliest step of most jobs. Spark puts all of it into one generated method, which the JVM
+compiles only below 8,000 bytes, so the rules are kept short; a test watches that size.
 """
 
 from __future__ import annotations
@@ -14,15 +17,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted spellings of dates, times and numbers.
-DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
-DATE_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)? *\z"
-INTEGER = r"^ *[+-]?\d+ *\z"
-NUMBER = r"^ *[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)? *\z"
-# Nearly every amount is a short plain number, which fits its type without a trial cast.
-SHORT_NUMBER = r"^-?\d{1,9}+(?:[.,]\d*+)?\z"
-# Exponent forms that equal zero at any stored precision, but would overflow or stall a cast.
-VANISHING_NUMBER = r"^ *[+-]?[0.,]++[eE]|[eE]-0*+\d{4}"
+# Accepted spellings of dates, times and numbers. The casts decide whether a value is real and fits.
+_DATE_START = r"^\d\d\d\d-\d\d-\d\d"
+_DATE_TIME = _DATE_START + r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6}+)?+)?+)?+ *+\z"
+_NO_YEAR_ZERO = "^(?!0000)"
+_INTEGER = r"^ *+[+-]?+\d++ *+\z"
+_MANTISSA = r"(?:\d++[.,]?+\d*+|[.,]\d++)"
+# An exponent of four digits or more would stall a cast. Such a number is either too large or reads as zero.
+_NUMBER = rf"^ *+[+-]?+{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})? *+\z"
+_ZERO_BY_EXPONENT = rf"(?=[0.,]++[eE]|.*[eE]-0*+\d{{4}}){_MANTISSA}[eE][+-]?\d++"
+# Text that needs no trial cast: a plain number that cannot overflow, a zero, or a blank.
+_SURE_AMOUNT = rf"^ *+(?:[+-]?+(?:\d{{1,9}}+(?:[.,]\d*+)?+|{_ZERO_BY_EXPONENT}))? *+\z"
+# Most hours, quantities and guest counts are one of a few texts, and a set finds those faster than a pattern.
+_IS_UNUSUAL = f"$cell NOT IN {(*map(str, range(24)), '1.0', '2.0', '3.0')}"
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class CellKind:
 
     def malformed(self, column: str) -> Column:
         """Whether the cell's text cannot be typed; never null."""
-        return F.expr(_bind(self.malformed_sql, column))
+        return any_malformed({column: self})
 
     def value_or_null(self, column: str) -> Column:
         """The typed value, or null for a malformed cell."""
@@ -50,48 +57,40 @@ def _bind(template: str, column: str) -> str:
     return template.replace("$cell", f"`{column}`")
 
 
-def _temporal(label: str, cast_sql: str) -> CellKind:
+def _temporal(label: str, sql_type: str) -> CellKind:
     """Text that doesn't start like a date reads as null; text that does must be a real date and time."""
+    is_real = f"$cell RLIKE r'{_NO_YEAR_ZERO}{_DATE_TIME}' AND try_cast($cell AS timestamp_ntz) IS NOT NULL"
     return CellKind(
         label,
-        value_sql=f"CASE WHEN $cell RLIKE r'{DATE_PREFIX}' THEN {cast_sql} END",
-        malformed_sql=f"""CASE WHEN $cell RLIKE r'{DATE_TIME}' THEN try_cast(left($cell, 10) AS date) IS NULL
-                               ELSE coalesce($cell RLIKE r'{DATE_PREFIX}', false) END""",
+        value_sql=f"if($cell RLIKE r'{_NO_YEAR_ZERO}{_DATE_START}', try_cast($cell AS {sql_type}), NULL)",
+        malformed_sql=f"NOT ({is_real}) AND $cell RLIKE r'{_DATE_START}'",
     )
 
 
 def _integer(sql_type: str) -> CellKind:
     """Blank text reads as null; other text must be signed digits that fit the type."""
-    cast_sql = f"try_cast($cell AS {sql_type})"
-    return CellKind(
-        "integer",
-        value_sql=f"CASE WHEN trim($cell) <> '' THEN {cast_sql} END",
-        malformed_sql=f"""CASE WHEN $cell RLIKE r'{INTEGER}' THEN {cast_sql} IS NULL
-                               ELSE coalesce(trim($cell) <> '', false) END""",
-    )
+    value_sql = f"if($cell RLIKE r'{_INTEGER}', try_cast($cell AS {sql_type}), NULL)"
+    return CellKind("integer", value_sql, f"{_IS_UNUSUAL} AND {value_sql} IS NULL AND trim($cell) <> ''")
 
 
-def _decimal(sql_type: str, blank: str) -> CellKind:
+def _decimal(sql_type: str, blank_is_zero: bool) -> CellKind:
     """A number with a decimal point or comma, rounded half away from zero to the type's scale."""
-    cast_sql = f"""CASE WHEN (contains($cell, 'e') OR contains($cell, 'E')) AND $cell RLIKE r'{VANISHING_NUMBER}'
-                        THEN CAST(0 AS {sql_type})
-                        ELSE try_cast(replace($cell, ',', '.') AS {sql_type}) END"""
+    cast_sql = f"if($cell RLIKE r'{_NUMBER}', try_cast(replace($cell, ',', '.') AS {sql_type}), NULL)"
+    value_sql = f"coalesce({cast_sql}, CAST(0 AS {sql_type}))"
     return CellKind(
         "decimal",
-        value_sql=f"CASE WHEN trim($cell) <> '' THEN {cast_sql} ELSE CAST({blank} AS {sql_type}) END",
-        malformed_sql=f"""CASE WHEN $cell RLIKE r'{SHORT_NUMBER}' THEN false
-                               WHEN $cell RLIKE r'{NUMBER}' THEN {cast_sql} IS NULL
-                               ELSE coalesce(trim($cell) <> '', false) END""",
+        value_sql=value_sql if blank_is_zero else f"if(trim($cell) <> '', {value_sql}, NULL)",
+        malformed_sql=f"{_IS_UNUSUAL} AND $cell NOT RLIKE r'{_SURE_AMOUNT}' AND {cast_sql} IS NULL",
     )
 
 
-DATE = _temporal("date", "try_cast(left($cell, 10) AS date)")
-TIMESTAMP = _temporal("timestamp", "try_cast($cell AS timestamp_ntz)")
+DATE = _temporal("date", "date")
+TIMESTAMP = _temporal("timestamp", "timestamp_ntz")
 INT = _integer("int")
 BIGINT = _integer("bigint")
-AMOUNT_OR_ZERO = _decimal("decimal(14,4)", blank="0")
-AMOUNT_OR_NULL = _decimal("decimal(14,4)", blank="NULL")
-EXACT_AMOUNT = _decimal("decimal(28,18)", blank="0")
+AMOUNT_OR_ZERO = _decimal("decimal(14,4)", blank_is_zero=True)
+AMOUNT_OR_NULL = _decimal("decimal(14,4)", blank_is_zero=False)
+EXACT_AMOUNT = _decimal("decimal(28,18)", blank_is_zero=True)
 NAME = CellKind("text", value_sql="coalesce(trim($cell), '')", malformed_sql="false")
 
 
@@ -101,9 +100,9 @@ def typed_values(cells: Mapping[str, CellKind]) -> dict[str, Column]:
 
 
 def any_malformed(cells: Mapping[str, CellKind]) -> Column:
-    """Whether a row has at least one malformed cell."""
-    cases = " ".join(f"WHEN {_bind(kind.malformed_sql, column)} THEN true" for column, kind in cells.items())
-    return F.expr(f"CASE {cases} ELSE false END")
+    """Whether a row has at least one malformed cell; a null cell never is."""
+    findings = " OR ".join(f"({_bind(kind.malformed_sql, column)})" for column, kind in cells.items())
+    return F.expr(f"({findings}) IS TRUE")
 
 
 def malformed_cells(cells: Mapping[str, CellKind]) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +29,14 @@ def cluster_visits(receipt_rows: DataFrame, segments: int = 6, seed: int = 1) ->
             F.hour("opened_at").alias("opening_hour"),
         )
     )
-    if visits.isEmpty():
+    measures = [F.col("opening_hour"), *map(F.log1p, _SIZES)]
+    scales = visits.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in measures)).first()
+    features = [(x - mean) / deviation for x, (mean, deviation, varies) in zip(measures, scales) if varies]
+    if not features:
         return visits.withColumn("segment", F.lit(0))
-    measured = visits.withColumn("measures", array_to_vector(F.array(F.col("opening_hour"), *map(F.log1p, _SIZES))))
-    scaled = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured).transform(measured)
-    model = KMeans(k=segments, seed=seed, tol=0.02, maxIter=100, predictionCol="segment").fit(scaled)
-    return model.transform(scaled).select(*visits.columns, "segment")
+    points = visits.withColumn("features", array_to_vector(F.array(*features)))
+    model = KMeans(k=segments, seed=seed, tol=0.02, maxIter=100, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")
 
 
 def segment_receipts(spark: SparkSession, source_dir: str, segments: int = 6) -> DataFrame:

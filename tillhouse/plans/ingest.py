@@ -127,6 +127,8 @@ def load_raw(
 def load_extracted(warehouse: Warehouse) -> None:
     """``load_raw`` over the landing files that ``extract_workbooks`` wrote."""
     sales_files, plan_files = (extracted_files(warehouse, table) for table in (SALES_LANDING, PLAN_LANDING))
+    # Spark names its files anew in every run, and each sales row names its workbook in source_sheet anyway.
+    sales_files = sales_files.withColumn("file_name", F.lit(SALES_LANDING.path))
     load_raw(warehouse, sales_files, plan_files, _EXTRACTED_PLAN_FILES)
 
 

@@ -20,7 +20,7 @@ def plain_form(name: str) -> Column:
     def compose(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC")
 
-    return F.trim(F.regexp_replace(F.lower(compose(name)), r"[\s ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(compose(name)), r"[\s\xA0]+", " "))
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import fence
 
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 # A quote opens a quoted part only at the start of a field. Possessive loops never backtrack, so matching
 # takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A﻿){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?+(.*)'
 
 

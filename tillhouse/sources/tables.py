@@ -92,9 +92,10 @@ def read_file_rows(spark: SparkSession, root: str, folders: list[str], pattern:
 
 
 def _read_files(spark: SparkSession, source_dir: str, table: str, pattern: str, columns: Schema) -> DataFrame:
-    if Folder(spark, source_dir).holds(f"{table}.parquet"):
+    folder = Folder(spark, source_dir)
+    if folder.holds(f"{table}.parquet"):
         return spread(read_table(spark, source_dir, table, columns), "file_name")
-    files = read_file_rows(spark, source_dir, [source_dir], pattern)
+    files = read_file_rows(spark, source_dir, [source_dir] if folder.exists() else [], pattern)
     if files.select("file_name").isEmpty():
         raise FileNotFoundError(f"{source_dir} holds neither the table {table} nor any {pattern} file.")
     return conform(files, columns)

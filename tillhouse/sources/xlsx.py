@@ -92,13 +92,12 @@ class _Workbook:
             return self.shared_texts[int(stored)]
         if kind == "b":
             return "TRUE" if stored == "1" else "FALSE"
-        return stored
+        return _unescaped(stored)
 
     def _text(self, item: Element) -> str:
         """Plain text, or the runs of rich text joined; phonetic hints are no part of it."""
         runs = (item, *item.findall(self.namespace + "r"))
-        text = "".join(run.findtext(self.namespace + "t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+        return _unescaped("".join(run.findtext(self.namespace + "t", "") for run in runs))
 
     def _xml(self, member: str) -> Element:
         return ElementTree.fromstring(self.archive.read(member))
@@ -123,6 +122,11 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(int(style.get("numFmtId", 0)))}
 
 
+def _unescaped(text: str) -> str:
+    """Control characters are stored by their code, because XML cannot hold them."""
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+
+
 def _column_index(letters: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
 

@@ -29,7 +29,13 @@ BY_SHEET_MONTH = Partitioning("sheet_month", _sheet_month, rebalance=False)
 BY_ACCOUNTING_MONTH = by_month("accounting_month", "accounting_date")
 
 # CSV as spreadsheets read it: a header, quotes only where needed, inner quotes doubled, spaces kept.
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 TYPED_LINE = {
     **LINEAGE,

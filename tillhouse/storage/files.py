@@ -19,13 +19,17 @@ class Folder:
         """The absolute location, as Spark reports it for the files within."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder has been created."""
+        return self._fs.exists(self._path)
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._path_type(self._path, name))
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -50,6 +54,12 @@ class Folder:
         if self.holds(name) or not self._fs.rename(pending, target):
             raise FileExistsError(target.toString())
 
+    def move_into(self, parent: Folder) -> None:
+        """Move the folder, under its own name, into another."""
+        self._fs.mkdirs(parent._path)
+        if not self._fs.rename(self._path, self._path_type(parent._path, self._path.getName())):
+            raise OSError(f"Could not move {self.uri()} into {parent.uri()}.")
+
     def create_temporary_child(self, label: str) -> str:
         """Create a uniquely named subfolder that lasts until the application ends, and return its location."""
         child = self._path_type(self._path, f"{label}-{uuid.uuid4().hex}")

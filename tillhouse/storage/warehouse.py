@@ -115,6 +115,12 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
 
+    def tables(self) -> list[Table]:
+        """The stored tables as the manifest describes them, which is enough to read them."""
+        described = ("description", "columns", "format", "options")
+        entries = sorted(self._load()["tables"].items())
+        return [Table(*path.split("/"), **{name: entry[name] for name in described}) for path, entry in entries]
+
     def has(self, table: Table) -> bool:
         """Whether the table has been written, even if empty."""
         return table.path in self._load()["tables"]
@@ -138,6 +144,11 @@ class Warehouse:
         """Like ``read``, for jobs that create the table on their first run."""
         return self.read(table, partitions) if self.has(table) else self._empty(table)
 
+    def register_views(self) -> None:
+        """Make each stored table, as it is now, available to ``spark.sql`` as ``<layer>_<name>``."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(f"{table.layer}_{table.name.removeprefix(table.layer + '_')}")
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A progress mark that a job committed together with its rows."""
         return self._load()["marks"].get(name, default)
@@ -155,6 +166,8 @@ class Warehouse:
             tables[table.path] = {
                 "description": table.description,
                 "columns": dict(table.columns),
+                "format": table.format,
+                "options": dict(table.options),
                 "folders": kept + written.result(),
             }
         self._save({**manifest, "tables": tables, "marks": {**manifest["marks"], **(marks or {})}})

@@ -7,6 +7,7 @@ sums. The difference is what the stored table needs. No earlier line is ever rea
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 from functools import partial
 
@@ -50,13 +51,18 @@ RECEIPT_LEDGER = _ledger("receipt_versions", RECEIPT_MEASURES)
 MART_LEDGER = _ledger("mart_versions", ["net_amount"])
 
 
+def quarantine_of(ledger: Table) -> Table:
+    """Each stream has its own quarantine, so that two in one warehouse don't list a malformed row twice."""
+    return dataclasses.replace(MALFORMED_SALES_ROWS, name=f"sales_rows_of_{ledger.name}")
+
+
 def _book(warehouse: Warehouse, ledger: Table, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Enter a batch in the ledger, and return the kept versions of its receipts before and after it."""
     with cached(new_rows):
         lines = describe_lines(new_rows).select(*(name for name in ledger.columns if name != "line_count"))
         entries = materialize(conform(roll_up(lines, *VERSION_KEY), ledger.columns))
         earlier = warehouse.read_or_empty(ledger, ledger.partitions_of(entries)).join(entries, "receipt_nk", "left_semi")
-        warehouse.commit(append(ledger, entries), append(MALFORMED_SALES_ROWS, malformed_rows(new_rows)))
+        warehouse.commit(append(ledger, entries), append(quarantine_of(ledger), malformed_rows(new_rows)))
     return kept_versions(earlier), kept_versions(earlier.unionByName(entries))
 
 

@@ -6,6 +6,7 @@ the same commit as its rows. A batch that is run again after a crash is therefor
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.rows import Schema, ddl
-from tillhouse.sources.tables import RAW_SALES_COLUMNS, SHEET_ROW, read_table
+from tillhouse.sources.tables import RAW_SALES_COLUMNS, SHEET_ROW, read_raw_sales
 from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Warehouse
 
@@ -89,28 +90,39 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, interval: str | None
         return writer.start()
 
 
+def _write_deliveries(history: DataFrame, arrival: str, deliveries: int, location: str) -> None:
+    """Split rows, in one pass, into folders of like size that follow each other in time of arrival."""
+    timed = history.withColumn("delivery", F.unix_seconds(arrival))
+    cuts = timed.approxQuantile("delivery", [part / deliveries for part in range(1, deliveries)], 0.01)
+    if cuts:
+        number = sum((F.col("delivery") > cut).cast("int") for cut in cuts)
+        timed.withColumn("delivery", F.lpad(number.cast("string"), 4, "0")).write.parquet(location, partitionBy="delivery")
+    else:
+        history.write.parquet(f"{location}/delivery=0000")
+
+
 def replay(warehouse: Warehouse, job: StreamJob, history: DataFrame, arrival: str, deliveries: int = 3) -> None:
-    """Bring a stream up to date with a table of past rows, delivered in parts of like size in order of arrival.
+    """Bring a stream up to date with a table of past rows, delivered in parts in order of arrival.
 
     The stream stops after each part and restarts from its checkpoint, as a scheduled job would. A replay
-    that is run again delivers only the parts that are still missing.
+    that is run again delivers only the parts that are still waiting.
     """
     spark, inbox, mark = warehouse.spark, f"{warehouse.root}/inbox/{job.name}", f"replay/{job.name}"
-    timed = history.withColumn("_arrival", F.unix_seconds(arrival))
-    cuts = warehouse.mark(mark)
-    if cuts is None:
-        cuts = timed.approxQuantile("_arrival", [part / deliveries for part in range(1, deliveries)], 0.01)
-        warehouse.commit(marks={mark: cuts})
-    part_of_row = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    for part in range(len(cuts) + 1):
-        delivery = f"{inbox}/part-{part}"
-        if not Folder(spark, delivery).names():
-            timed.where(part_of_row == part).drop("_arrival").write.mode("append").parquet(delivery)
+    if warehouse.mark(mark) is None:
+        outbox = f"outbox/{job.name}-{uuid.uuid4().hex}"
+        _write_deliveries(history, arrival, deliveries, f"{warehouse.root}/{outbox}")
+        warehouse.commit(marks={mark: outbox})
+    outbox = f"{warehouse.root}/{warehouse.mark(mark)}"
+    waiting = Folder(spark, outbox).names()
+    for delivery in waiting:
+        Folder(spark, f"{outbox}/{delivery}").move_into(Folder(spark, inbox))
+        start(warehouse, job, inbox).awaitTermination()
+    if not waiting:
         start(warehouse, job, inbox).awaitTermination()
 
 
 def replay_raw_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None, job: StreamJob) -> Warehouse:
     """``replay`` the raw sales table of a source folder, and return the warehouse that it has filled."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, job, read_table(spark, source_dir, "raw_receipt_lines", RAW_SALES_COLUMNS), "loaded_at")
+    replay(warehouse, job, read_raw_sales(spark, source_dir), "loaded_at")
     return warehouse
