@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.definitions import sql_definition
 
+AUDIT_TIMES = ("loaded_at", "checked_at")
 INPUT_TABLES = ("raw_receipt_lines", "resent_receipt_lines", "raw_daily_plan", "order_type_channels", "landing_files")
 
 
@@ -36,7 +37,7 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
+    ordered = table.sort_by([(field.name, "ascending") for field in exact_first if not pa.types.is_list(field.type)])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 

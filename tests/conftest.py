@@ -47,7 +47,8 @@ def mixed_source(small_source: str, tmp_path_factory: pytest.TempPathFactory) ->
     """The small tables together with awkward rows that are made up for the tests."""
     odd = samples.odd_tables()
     tables = {
-        name: pq.read_table(f"{small_source}/{name}.parquet").to_pylist() + odd.get(name, []) for name in samples.SCHEMAS
+        name: pq.read_table(f"{small_source}/{name}.parquet").to_pylist() + odd.get(name, [])
+        for name in samples.SCHEMAS
     }
     return samples.write_source(tmp_path_factory.mktemp("mixed"), **tables)
 

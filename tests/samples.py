@@ -101,24 +101,30 @@ def odd_sales(count: int, seed: int) -> list[dict]:
     times = ["2026-03-08 02:30:00", "2026-03-08T02:30", "2025-11-02 01:30:00.250", "2026-02-01 23:59:59.999999 "]
     times += ["2026-02-02", "2026-02-02 04:00:00", "2026-02-02 08:00:00.000001", None, " 2026-02-01", "01.02.2026"]
     days = ["2026-01-31", "2026-02-01 00:00:00", "2026-02-28", "2025-02-02", "2024-02-29", "2026-03-01", None, ""]
-    numbers = ["900", " 007", "7", "+8", "-3", "0", None, "4194303", "4194306", str(2**63 - 1), *map(str, range(20, 50))]
+    numbers = ["900", " 007", "7", "+8", "-3", "0", None, *map(str, [2**22 - 1, 2**22 + 2, 2**63 - 1, *range(20, 50)])]
     receipts = [
         {"source_year": rng.choice([2025, 2026]), "receipt_number": rng.choice(numbers), "opened_at": rng.choice(times)}
         for _ in range(count // 5)
     ]
+    teas = ["Чай", "чай", normalize("NFD", "Чай"), "Чаи", "Ча"]
     choices = {
         "source_sheet": ["x1/факт 02 2026", "x1/extra", "no folder 01 2026", "/"],
         "accounting_date": days,
         "closed_at": times,
         "opened_hour": ["2", " 23 ", "", None],
-        "dish_name": ["Чай", "чай", normalize("NFD", "Чай"), "Чаи", "Ча", " Суп ", NBSP, "\t- лёд", "– соус", "🍵", "", None],
+        "dish_name": [*teas, " Суп ", NBSP, "\t- лёд", "– соус", "🍵", "", None],
         "category_name": ["Супы", "Супы", "супы", "допы", "Стафф", "*", "", None],
         "order_type_name": ["В зале", "в зале", "Банкет в зале", "Свой курьер", "", None],
         "dish_qty": ["1", "1", "-1", "0", "0", "", "0,333", "0.00004"],
         "guest_qty": ["2", "2", "0", "-1", None],
         "net_amount": ["100", "100.0", "-100", "0", None, "1e-06", "12,00005", "-.00005", "9999999999.9999"],
     }
-    damage = {"accounting_date": "2026-02-30", "closed_at": "2026-02-01 24:00", "opened_hour": "8 ч", "net_amount": "1 0"}
+    damage = {
+        "accounting_date": "2026-02-30",
+        "closed_at": "2026-02-01 24:00",
+        "opened_hour": "8 ч",
+        "net_amount": "1 0",
+    }
     rows = []
     for index in range(count):
         cells = {column: rng.choice(values) for column, values in choices.items()}
@@ -181,7 +187,8 @@ def xlsx(sheets: Mapping[str, Sequence[Sequence[object]]], properties: str = "")
     for index, (name, rows) in enumerate(sheets.items()):
         body = ""
         for number, row in enumerate(rows, start=1):
-            cells = [_cell(f"{_letters(at)}{number}", value, shared) for at, value in enumerate(row) if value is not None]
+            filled = {f"{_letters(place)}{number}": value for place, value in enumerate(row) if value is not None}
+            cells = [_cell(address, value, shared) for address, value in filled.items()]
             body += f'<row r="{number}">{"".join(cells)}</row>' if cells else ""
         member = f"sheet{len(sheets) - index}"
         parts[member] = f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"

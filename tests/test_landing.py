@@ -20,16 +20,17 @@ from tillhouse.sources.tables import SALES_RECORD
 from tillhouse.storage import catalog
 from tillhouse.streaming.ingest import stream_landing_ingest
 
+BOM = "\N{BYTE ORDER MARK}"
 SALES_HEADER = ",".join(SALES_RECORD)
 ODD_FILES = {
     "a/sales_fact_1.csv": (
-        f'\N{BYTE ORDER MARK}\r\n{SALES_HEADER},dish_name\r\ns,2026,2,NA, NA ,"",,,,"a,""b""\r\n\r\nc"\r\n\r\n{SALES_HEADER}\r\n'
+        f'{BOM}\r\n{SALES_HEADER},dish_name\r\ns,2026,2,NA, NA ,"",,,,"a,""b""\r\n\r\nc"\r\n\r\n{SALES_HEADER}\r\n'
         f's,2026,3\ns,2026,3\ns,2026,4{"," * 14}\nNULL,2026,5\ns,2026.0,6\ns,2026,\n \ns,2026,7,5" pie,"open'
     ),
     "a/b/sales_fact_short.csv": "source_sheet,source_year,source_row_number,Смена,,Смена\ns,2026,2\n",
     "sales_fact_empty.csv": "",
     "a/sales_fact_header.csv": SALES_HEADER,
-    "a/daily_plan_1.csv": '\N{BYTE ORDER MARK}"pickup",source_row_number,Чек\n1,3,9\n,4\nn/a,x\n1,5,9,9\n1,3,9',
+    "a/daily_plan_1.csv": f'{BOM}"pickup",source_row_number,Чек\n1,3,9\n,4\nn/a,x\n1,5,9,9\n1,3,9',
     "b/daily_plan_unnumbered.csv": "accounting_date\n2026-02-01\n",
     "sales_fact_/readme.csv": "a,b\n1,2\n",
 }
@@ -37,7 +38,7 @@ ODD_FILES = {
 
 def read_plainly(content, kind):
     """The header of one file, the rows that it brings, and its number of records."""
-    header, *records = [row for row in csv.reader(io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")) if row] or [[]]
+    header, *records = [row for row in csv.reader(io.StringIO(content.removeprefix(BOM), newline="")) if row] or [[]]
     accepted = []
     for fields in records:
         by_name = dict(reversed(list(zip(header, fields))))
@@ -83,7 +84,8 @@ def source(files, tmp_path_factory):
 
 def test_any_text_is_split_as_a_csv_reader_would(spark):
     rng = random.Random(1)
-    texts = {str(n): "x,y,z\n" + "".join(rng.choices(['"', '""', ",", "\n", "\r\n", "я", " ", "\\"], k=30)) for n in range(300)}
+    pieces = ['"', '""', ",", "\n", "\r\n", "я", " ", "\\"]
+    texts = {str(number): "x,y,z\n" + "".join(rng.choices(pieces, k=30)) for number in range(300)}
     texts["long"] = 'x,y,z\n"' + 'a""\n' * 30_000 + '",' + "b," * 30_000
     records = parse_records(with_header(frame(spark, file_rows(texts), "landing_files")), "xyz")
     expected = [
@@ -91,7 +93,8 @@ def test_any_text_is_split_as_a_csv_reader_would(spark):
         for name, text in texts.items()
         for number, row in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
     ]
-    assert counted(records.select("landing_file", "record_number", "field_count", *"xyz").collect()) == counted(expected)
+    found = records.select("landing_file", "record_number", "field_count", *"xyz").collect()
+    assert counted(found) == counted(expected)
 
 
 def test_sales_records_are_loaded_or_quarantined(spark, files, source, warehouse):

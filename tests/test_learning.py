@@ -57,7 +57,10 @@ def test_forecasts_continue_a_weekly_pattern_whatever_comes_after(spark):
 
 
 def test_closed_or_loss_making_restaurant_is_forecast_at_zero(spark, tmp_path):
-    rows = [sale(2, accounting_date="2025-01-05"), sale(2, source_sheet="r2", accounting_date="2026-01-30", net_amount="-5")]
+    rows = [
+        sale(2, accounting_date="2025-01-05"),
+        sale(2, source_sheet="r2", accounting_date="2026-01-30", net_amount="-5"),
+    ]
     forecast = forecasts.forecast_restaurant_sales(spark, write_source(tmp_path, raw_receipt_lines=rows)).collect()
     assert [row.forecast_amount for row in forecast] == [0] * 56
 
@@ -121,7 +124,10 @@ def test_service_time_beats_the_median(spark, medium_source):
     assert_same_rows(predicted, service_time.predict_service_time(spark, medium_source))
 
 
-@pytest.mark.parametrize(("training", "expected"), [([sale(9, accounting_date="2025-12-01", receipt_number="9")], pytest.approx(60, rel=1e-4)), ([], None)])
+@pytest.mark.parametrize(
+    ("training", "expected"),
+    [([sale(9, accounting_date="2025-12-01", receipt_number="9")], pytest.approx(60, rel=1e-4)), ([], None)],
+)
 def test_service_time_ignores_the_closing_time_and_copes_with_little_to_learn(spark, tmp_path, training, expected):
     rows = [sale(2, order_type_name=None), sale(3, receipt_number="2", order_type_name="Новый", closed_at="2026-02-09")]
     predicted = service_time.predict_service_time(spark, write_source(tmp_path, raw_receipt_lines=rows + training))
@@ -142,7 +148,7 @@ def test_segments_are_tight(spark, request, source):
 
 
 def test_equal_receipts_share_a_segment(spark, tmp_path):
-    rows = [sale(number, receipt_number=str(number)) for number in range(3)] + [sale(9, receipt_number="9", net_amount="0")]
+    rows = [sale(row, receipt_number=str(row), net_amount=amount) for row, amount in enumerate(["100"] * 3 + ["0"])]
     found = segments.segment_receipts(spark, write_source(tmp_path, raw_receipt_lines=rows)).collect()
     assert [row.segment for row in found] == [0, 0, 0]
 

@@ -126,6 +126,6 @@ def test_latest_plan_row_wins_and_the_others_are_accounted_for(spark):
     raw_plan = frame(spark, rows, "raw_daily_plan")
     channels = plan.plan_by_channel(raw_plan).collect()
     assert len(channels) == 6 and {row.planned_total_amount for row in channels} == {2}
-    assert {row.plan_channel: row.planned_amount for row in channels if row.planned_amount} == {"pickup": Decimal("1.5")}
+    assert [row[2:4] for row in channels if row.planned_amount is not None] == [("pickup", Decimal("1.5"))]
     reasons = {row.source_row_number: row.reason for row in plan.unused_rows(raw_plan).collect()}
     assert reasons == {3: "superseded", 5: "superseded", 6: "malformed"}

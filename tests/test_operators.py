@@ -64,7 +64,8 @@ def test_components_join_long_chains_and_hubs(spark, rng):
 def test_pair_counts_are_exact_however_many_baskets_are_large(spark, rng, large_baskets, min_count):
     baskets = [rng.sample(range(700), rng.randint(270, 330)) for _ in range(large_baskets)]
     baskets += [rng.sample(range(15), rng.randint(1, 4)) for _ in range(200)]
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    members = spark.createDataFrame(rows, "basket int, item int")
     singles = Counter(item for items in baskets for item in items)
     pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(a, b, count, singles[a], singles[b]) for (a, b), count in pairs.items() if count >= min_count]

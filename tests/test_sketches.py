@@ -53,7 +53,7 @@ def test_quantile_keeps_every_digit_of_a_huge_total(spark):
 
 def test_frequent_names_are_reported_and_rare_ones_are_not(spark, source):
     lines = defined_rows(source, "described_lines").to_pylist()
-    named = [(line["accounting_month"], line["dish_name"]) for line in lines if line["accounting_date"] and line["dish_name"]]
+    named = list(filter(all, ((line["accounting_month"], line["dish_name"]) for line in lines)))
     counts, sizes = Counter(named), Counter(month for month, _ in named)
     reported = {row[:2]: row for row in sketches.approx_frequent_items(spark, source).collect()}
     assert {key for key, count in counts.items() if count >= 0.005 * sizes[key[0]]} <= set(reported)

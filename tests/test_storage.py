@@ -10,7 +10,7 @@ from tillhouse.operators.rows import row_changes
 from tillhouse.reports.sales import read_period
 from tillhouse.storage.catalog import BY_ACCOUNTING_MONTH
 from tillhouse.storage.scratch import materialize, shared_folder
-from tillhouse.storage.upsert import apply_changes
+from tillhouse.storage.upsert import apply_changes, compact
 from tillhouse.storage.warehouse import Table, Warehouse, append, replace, replace_partitions
 
 NOTES = Table(
@@ -71,6 +71,21 @@ def test_changes_rewrite_only_their_months(spark, warehouse):
     assert warehouse.unused_folders() == [february, march]
 
 
+def test_compaction_gathers_only_scattered_partitions(spark, warehouse):
+    for months in ({1: 1, 2: 2}, {3: 2}, {4: 2}):
+        warehouse.commit(append(NOTES, notes(spark, months)))
+    january = warehouse.folders(NOTES, ["2026-01"])
+    compact(warehouse, NOTES, max_folders=2)
+    assert stored(warehouse) == {1: 1, 2: 2, 3: 2, 4: 2}
+    assert warehouse.folders(NOTES)[:-1] == january
+
+
+def test_latest_of_many_commits_is_found(spark, warehouse):
+    for number in range(20):
+        warehouse.commit(marks={"number": number})
+        assert Warehouse(spark, warehouse.root).mark("number") == number
+
+
 def test_range_read_touches_only_the_months_it_overlaps(spark, warehouse):
     warehouse.commit(replace(NOTES, notes(spark, {1: 1, 2: 2, 3: 3, 4: 4})))
     rows = read_period(warehouse, NOTES, date(2026, 2, 2), date(2026, 4, 1))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import AUDIT_TIMES, assert_same_rows
 from tests.samples import Xml, file_rows, sheet_row, upload_sheets, write_source, xlsx
 from tillhouse.plans import ingest
 from tillhouse.plans.build import warehouse_full_refresh
@@ -14,7 +14,7 @@ from tillhouse.sources.workbooks import PLAN_HEADERS, SALES_HEADERS, WorkbookLay
 from tillhouse.sources.xlsx import UnreadableWorkbook, read_sheets
 from tillhouse.storage import catalog
 
-AWKWARD_TEXTS = ['a,"b"', '"', "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "end\r", "  padded ", " ", "NA", "#x", "🍵" * 9000]
+AWKWARD_TEXTS = ['a,"b"', '"', "back\\", '\\"', "a\nb", "cr\rlf\r\n", "end\r", "  padded ", " ", "NA", "#x", "🍵" * 9000]
 
 
 def upload(folder, **workbooks):
@@ -92,7 +92,8 @@ def test_each_workbook_gets_its_own_verdict(spark, tmp_path):
 
 
 def test_sales_text_survives_the_landing_files(spark, tmp_path, warehouse):
-    sheets = upload_sheets([*(sheet_row(dish_name=text, net_amount=text) for text in AWKWARD_TEXTS), [], [None] * 30 + [1]])
+    awkward_rows = [sheet_row(dish_name=text, net_amount=text) for text in AWKWARD_TEXTS]
+    sheets = upload_sheets([*awkward_rows, [], [None] * 30 + [1]])
     sheets["факт 02 2025"] = [["Смена", *reversed(SALES_HEADERS), "Блюдо"], [1, *reversed(sheet_row()), "second"]]
     source = upload(tmp_path, a=xlsx(sheets), broken=b"")
     earlier, *rows = sorted(ingest.prepare_sales_landing(spark, source, warehouse.root).collect())
@@ -118,7 +119,8 @@ def test_long_sheet_keeps_its_row_numbers(spark, tmp_path):
 
 def test_plan_files_keep_every_other_headed_column(spark, tmp_path, warehouse):
     many = [f"note {number}" for number in range(ingest.MAX_OTHER_PLAN_COLUMNS)]
-    narrow = [["title"], ["Ресторан", "Учетный день", None, "Ресторан"], [1.5, " Итого", "unheaded", "average"], [], [2]]
+    headers = ["Ресторан", "Учетный день", None, "Ресторан"]
+    narrow = [["title"], headers, [1.5, " Итого", "unheaded", "average"], [], [2]]
     wide = [[], [*PLAN_HEADERS, *many], [None] * 8 + many]
     books = {name: xlsx({**upload_sheets(), "план 02 2026": rows}) for name, rows in (("a", narrow), ("b", wide))}
     rows = sorted(ingest.prepare_plan_landing(spark, upload(tmp_path, **books), warehouse.root).collect())
@@ -168,7 +170,7 @@ def test_full_refresh_adds_up_workbooks_and_can_be_repeated(spark, tmp_path, war
     assert warehouse.read(catalog.UNUSED_PLAN_ROWS).count() == 2
 
     def contents():
-        return [warehouse.read(table).drop("loaded_at", "checked_at", "malformed_columns") for table in warehouse.tables()]
+        return [warehouse.read(table).drop(*AUDIT_TIMES) for table in warehouse.tables()]
 
     after_first_run = contents()
     warehouse_full_refresh(spark, source, warehouse.root)

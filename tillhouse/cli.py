@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -40,23 +40,23 @@ _PARSERS: dict[type, Callable[[str], Any]] = {
 }
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
+def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(args.rows, truncate=60)
 
 
-def _list(args: argparse.Namespace) -> None:
+def _list(args: Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(args: argparse.Namespace) -> None:
+def _run(args: Namespace) -> None:
     job = JOBS[args.job]
     defaults = {name: value.default for name, value in list(inspect.signature(job).parameters.items())[2:]}
     texts = dict(setting.partition("=")[::2] for setting in args.set)
@@ -73,29 +73,29 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(build_session(), args.source, **options), args)
 
 
-def _load(args: argparse.Namespace) -> None:
+def _load(args: Namespace) -> None:
     warehouse = _warehouse(args)
     files = read_landing_files(warehouse.spark, args.source)
     load_raw(warehouse, files.where(SALES_FILES.matches()), files.where(PLAN_FILES.matches()))
 
 
-def _build(args: argparse.Namespace) -> None:
+def _build(args: Namespace) -> None:
     warehouse = _warehouse(args)
     build_warehouse(warehouse, warehouse.read(RAW_SALES), warehouse.read(RAW_PLAN), resume=args.resume)
     summarise_build(warehouse).show()
 
 
-def _publish(args: argparse.Namespace) -> None:
+def _publish(args: Namespace) -> None:
     warehouse = _warehouse(args)
     publish_mart(warehouse, Warehouse(warehouse.spark, args.serving or args.warehouse))
 
 
-def _follow(args: argparse.Namespace) -> None:
+def _follow(args: Namespace) -> None:
     warehouse = _warehouse(args)
     runner.start(warehouse, _STREAMS[args.stream](warehouse), args.inbox, args.every).awaitTermination()
 
 
-def _tables(args: argparse.Namespace) -> None:
+def _tables(args: Namespace) -> None:
     warehouse = _warehouse(args)
     if args.unused:
         print(*warehouse.unused_folders(), sep="\n")
@@ -104,23 +104,23 @@ def _tables(args: argparse.Namespace) -> None:
         print(f"{table.path}: {table.description}", *warehouse.folders(table), sep="\n    ")
 
 
-def _sql(args: argparse.Namespace) -> None:
+def _sql(args: Namespace) -> None:
     warehouse = _warehouse(args)
     warehouse.register_views()
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    stored, sourced, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, sourced, shown = (ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="the warehouse folder")
     sourced.add_argument("--source", required=True, help="a folder of input tables, workbooks or landing files")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--rows", type=int, default=20, help="without --output, how many rows to print")
 
-    def command(name: str, handler: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, summary: str, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
         subparser.set_defaults(handler=handler)
         return subparser

@@ -25,6 +25,7 @@ _JOBS = (
     corrections.restate_daily_plan_fact,
     corrections.upsert_dimensions,
     corrections.backfill_month,
+    corrections.correct_warehouse,
     ingest.prepare_sales_landing,
     ingest.prepare_plan_landing,
     ingest.load_raw_sales,
@@ -54,6 +55,7 @@ _JOBS = (
     deliveries.late_arrival_profile,
     deliveries.repeated_line_content,
     deliveries.raw_column_profile,
+    deliveries.resent_cell_changes,
     dish_names.dish_name_clusters,
     plan_sheet.plan_revision_history,
     plan_sheet.plan_totals_check,
@@ -71,6 +73,7 @@ _JOBS = (
     plan_fact.month_to_date_plan_fact,
     plan_fact.average_check_vs_plan,
     plan_fact.actuals_in_plan_layout,
+    plan_fact.unmapped_order_types,
     prices.price_volume_bridge,
     prices.derived_dish_price,
     prices.dish_price_periods,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.model.inputs import read_typed_lines
 from tillhouse.quality.dish_names import dish_line_counts
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 # Names whose MD5 starts with one of these are held out, to measure accuracy.
@@ -42,7 +42,8 @@ def label_names(counts: DataFrame) -> DataFrame:
 def _with_tokens(names: DataFrame) -> DataFrame:
     """Trigrams let a misspelt word still vote. All names share the empty token, so none is left without a vote."""
     words = r"regexp_extract_all(lower(dish_name), r'[\p{L}\p{M}]+', 0)"
-    pieces = "word -> array_append(transform(sequence(1, length(word)), i -> substr(concat('<', word, '>'), i, 3)), word)"
+    trigrams = "transform(sequence(1, length(word)), start -> substr(concat('<', word, '>'), start, 3))"
+    pieces = f"word -> array_append({trigrams}, word)"
     tokens = f"array_distinct(array_append(flatten(transform({words}, {pieces})), ''))"
     return names.withColumn("token", F.explode(F.expr(tokens)))
 
@@ -70,4 +71,4 @@ def predict_categories(labelled: DataFrame) -> DataFrame:
 
 def predict_dish_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn categories from dish names, to propose one for dishes that arrive without."""
-    return predict_categories(materialize(label_names(dish_line_counts(read_raw_sales(spark, source_dir)))))
+    return predict_categories(materialize(label_names(dish_line_counts(read_typed_lines(spark, source_dir)))))

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, ratio, total, total_where
-from tillhouse.model.star import fact_lines
-from tillhouse.sources.tables import read_raw_sales
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.storage.scratch import materialize
 
 DEFAULT_START = date(2026, 2, 1)
@@ -76,12 +75,13 @@ def sales_forecast(lines: DataFrame, start: date, days: int = 28, past_weeks: in
 
 def forecast_restaurant_sales(spark: SparkSession, source_dir: str, start: date = DEFAULT_START) -> DataFrame:
     """Forecast each restaurant's daily sales for four weeks, as a draft plan, next to what happened."""
-    return sales_forecast(fact_lines(read_raw_sales(spark, source_dir), "net_amount"), start)
+    return sales_forecast(read_fact_lines(spark, source_dir, "net_amount"), start)
 
 
 def demand_forecast(lines: DataFrame, start: date, weeks: int = 4, past_weeks: int = 16) -> DataFrame:
     """The weekly quantity of each dish sold in the four weeks before ``start``, learned from earlier lines only."""
-    observed = _weekly_series(lines.where("dish_id IS NOT NULL AND dish_qty > 0"), "dish_id", "dish_qty", start, F.lit(0))
+    sold = lines.where("dish_id IS NOT NULL AND dish_qty > 0")
+    observed = _weekly_series(sold, "dish_id", "dish_qty", start, slot=F.lit(0))
     return (
         _forecast(observed, "dish_id", 1, past_weeks, weeks)
         .where("is_active")
@@ -95,4 +95,4 @@ def demand_forecast(lines: DataFrame, start: date, weeks: int = 4, past_weeks: i
 
 def forecast_dish_demand(spark: SparkSession, source_dir: str, start: date = DEFAULT_START) -> DataFrame:
     """Forecast each dish's weekly quantity four weeks ahead, for purchasing, next to what happened."""
-    return demand_forecast(fact_lines(read_raw_sales(spark, source_dir), "dish_id", "dish_qty"), start)
+    return demand_forecast(read_fact_lines(spark, source_dir, "dish_id", "dish_qty"), start)

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model.star import fact_lines
-from tillhouse.sources.tables import read_raw_sales
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.storage.scratch import materialize
 
 _WEEKDAYS = 7
@@ -99,4 +98,4 @@ def adjust_for_season(lines: DataFrame) -> DataFrame:
 
 def seasonally_adjusted_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Separate restaurant size, weekday and month effects in daily receipt counts, so that days compare fairly."""
-    return adjust_for_season(fact_lines(read_raw_sales(spark, source_dir)))
+    return adjust_for_season(read_fact_lines(spark, source_dir))

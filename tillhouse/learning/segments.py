@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import minutes_open
 from tillhouse.functions.measures import TOTAL
-from tillhouse.model.star import receipts
-from tillhouse.sources.tables import read_raw_sales
+from tillhouse.model.inputs import read_receipts
 from tillhouse.storage.scratch import materialize
 
 # These are skewed, so they are compared by their logarithms.
@@ -41,5 +40,5 @@ def cluster_visits(receipt_rows: DataFrame, segments: int = 6, seed: int = 1) ->
 
 def segment_receipts(spark: SparkSession, source_dir: str, segments: int = 6) -> DataFrame:
     """Cluster receipts into kinds of visit by spend, party size, length and time of day."""
-    raw = read_raw_sales(spark, source_dir)
-    return cluster_visits(receipts(raw, "opened_at", "closed_at", "guest_qty", "net_amount"), segments)
+    receipt_rows = read_receipts(spark, source_dir, "opened_at", "closed_at", "guest_qty", "net_amount")
+    return cluster_visits(receipt_rows, segments)

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import minutes_open
-from tillhouse.model.star import receipts
+from tillhouse.model.inputs import read_receipts
 from tillhouse.operators.ordered import exact_percentiles
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 _FEATURES = ["type_effect", "hour_effect", "log_guests", "log_lines", "log_qty"]
@@ -93,4 +92,4 @@ def predict_durations(receipt_rows: DataFrame, start: date) -> DataFrame:
 def predict_service_time(spark: SparkSession, source_dir: str, start: date = date(2026, 1, 1)) -> DataFrame:
     """Predict how long each receipt stays open from its order type, opening time, guests and dishes."""
     columns = ("opened_at", "closed_at", "order_type_id", "order_type_name", "guest_qty", "dish_qty")
-    return predict_durations(receipts(read_raw_sales(spark, source_dir), *columns), start)
+    return predict_durations(read_receipts(spark, source_dir, *columns), start)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import minutes_open
 from tillhouse.functions.measures import ratio, total, total_where
-from tillhouse.model.star import fact_lines
+from tillhouse.model.inputs import read_fact_lines
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.reports.prices import DISH_DAY, priced_lines, usual_prices
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 # A rare order type is judged mostly by the whole chain, as if it had this many typical receipts more.
@@ -57,8 +57,9 @@ def describe_receipts(lines: DataFrame) -> DataFrame:
     amount, line_type = F.col("net_amount"), F.col("line_item_type")
     shortfall = F.expr("usual_price * dish_qty - net_amount")
     sold, discount = total_where(amount > 0, amount), total_where((amount > 0) & (shortfall > 0), shortfall)
+    prices = allow_skew_split(usual_prices(priced_lines(lines)))
     # Lines without a dish have no price to look up; keeping them out spares the join a hot null key.
-    dishes = lines.where("dish_id IS NOT NULL").join(usual_prices(priced_lines(lines)), list(DISH_DAY), "left")
+    dishes = lines.where("dish_id IS NOT NULL").join(prices, list(DISH_DAY), "left")
     return (
         dishes.unionByName(lines.where("dish_id IS NULL"), allowMissingColumns=True)
         .groupBy("receipt_id")
@@ -85,7 +86,8 @@ def score_receipts(described: DataFrame) -> DataFrame:
     traits = described.selectExpr("receipt_id", "order_type", f"stack({len(TRAITS)}, {pairs}) AS (trait, value)")
     in_type = traits.groupBy("order_type", "trait", "value").count()
     of_type = in_type.groupBy("order_type", "trait").agg(F.sum("count").alias("type_receipts"))
-    in_chain = in_type.groupBy("trait", "value").agg(ratio(F.sum("count"), F.lit(described.count())).alias("chain_share"))
+    chain_share = ratio(F.sum("count"), F.lit(described.count()))
+    in_chain = in_type.groupBy("trait", "value").agg(chain_share.alias("chain_share"))
     share = f"(count + {_PRIOR_RECEIPTS} * chain_share) / (type_receipts + {_PRIOR_RECEIPTS})"
     surprises = materialize(
         in_type.join(of_type, ["order_type", "trait"])
@@ -105,5 +107,5 @@ def score_receipts(described: DataFrame) -> DataFrame:
 
 def score_unusual_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every receipt for odd mixes of reversals, discounts, staff lines, amounts and times."""
-    lines = fact_lines(read_raw_sales(spark, source_dir), *LINE_COLUMNS)
+    lines = read_fact_lines(spark, source_dir, *LINE_COLUMNS)
     return score_receipts(materialize(describe_receipts(lines)))

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.keys import receipt_id, restaurant_of
 from tillhouse.model.lines import add_dimension_ids, classify_lines, distinct_lines
-from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, flag_versions, kept_versions, roll_up
+from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, kept_versions, roll_up, salted, salted_versions
 from tillhouse.operators.layout import fence
 from tillhouse.operators.rows import conform
-from tillhouse.storage.catalog import DQ_MODIFIER_LINES, DQ_MULTI_DATE_LINES, FACT_RECEIPT, FACT_RECEIPT_LINE
+from tillhouse.storage.catalog import (
+    DQ_MODIFIER_LINES,
+    DQ_MULTI_DATE_LINES,
+    FACT_RECEIPT,
+    FACT_RECEIPT_LINE,
+    UNDATED_LINES,
+)
 from tillhouse.storage.warehouse import Table
 
 RECEIPT_MEASURES = ("opened_at", "closed_at", "order_type_id", "guest_qty", "dish_qty", "net_amount")
@@ -48,9 +54,9 @@ def fact_lines(raw: DataFrame, *columns: str) -> DataFrame:
     ``accounting_month``.
     """
     lines = distinct_lines(raw, *VERSION_COLUMNS, *columns)
-    zero_versions = flag_versions(lines.select(*VERSION_COLUMNS)).where("exclude_from_marts")
-    kept = lines.where("accounting_date IS NOT NULL").join(zero_versions, list(VERSION_KEY), "left_anti")
-    return _add_context(kept.drop("exact_amount", "exact_qty"))
+    zero_versions = salted_versions(lines, "exclude_from_marts")
+    kept = salted(lines).where("accounting_date IS NOT NULL").join(zero_versions, [*VERSION_KEY, "salt"], "left_anti")
+    return _add_context(kept.drop("exact_amount", "exact_qty", "salt"))
 
 
 def staged_fact_lines(staging: DataFrame) -> DataFrame:
@@ -87,6 +93,16 @@ def receipts(raw: DataFrame, *columns: str) -> DataFrame:
     return roll_up_receipts(kept_versions(lines))
 
 
+def staged_receipts(staging: DataFrame, *columns: str) -> DataFrame:
+    """The same rows as ``receipts``, from the staging table."""
+    return roll_up_receipts(staged_fact_lines(staging).select(*VERSION_KEY, "restaurant", *columns))
+
+
+def staged_receipt_fact(staging: DataFrame) -> DataFrame:
+    """The rows of the receipt fact table, from the staging table."""
+    return conform(staged_receipts(staging, *RECEIPT_MEASURES), FACT_RECEIPT.columns)
+
+
 def receipt_fact(raw: DataFrame) -> DataFrame:
     """The rows of the receipt fact table, straight from raw rows."""
     return conform(receipts(raw, *RECEIPT_MEASURES), FACT_RECEIPT.columns)
@@ -101,3 +117,13 @@ def multi_date_lines(staging: DataFrame) -> DataFrame:
 def modifier_lines(lines: DataFrame) -> DataFrame:
     """Every line whose dish field holds a modifier, whatever its line type."""
     return conform(lines.where("is_modifier").withColumn("receipt_id", receipt_id()), DQ_MODIFIER_LINES.columns)
+
+
+# The tables that follow from staged lines receipt by receipt, each with its rule.
+DERIVED_TABLES = (
+    (FACT_RECEIPT_LINE, line_fact),
+    (FACT_RECEIPT, staged_receipt_fact),
+    (DQ_MULTI_DATE_LINES, multi_date_lines),
+    (DQ_MODIFIER_LINES, modifier_lines),
+    (UNDATED_LINES, undated_lines),
+)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 VERSION_KEY = ("receipt_nk", "accounting_date")
 VERSION_COLUMNS = (*VERSION_KEY, "exact_amount", "exact_qty")
+_SALTS = 64
 
 # How each measure combines. Every result can be combined again: lines into parts of a version, parts
 # into versions, versions into receipts.
@@ -26,6 +27,7 @@ _COMBINE = {
     "net_amount": "sum(net_amount)",
     "exact_amount": "sum(exact_amount)",
     "exact_qty": "sum(exact_qty)",
+    "salts": "bit_or(salts)",
 }
 
 
@@ -56,6 +58,21 @@ def flag_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def salted(lines: DataFrame) -> DataFrame:
+    """Add ``salt``, which splits a hot version 64 ways in a join but keeps neighbouring sheet rows together."""
+    return lines.withColumn("salt", F.expr(f"pmod(hash(source_sheet, shiftright(source_row_number, 8)), {_SALTS})"))
+
+
+def salted_versions(lines: DataFrame, condition: str) -> DataFrame:
+    """The ``flag_versions`` that meet a condition, to be joined to ``salted`` lines.
+
+    A version is repeated only for the salts that its lines have, so an ordinary one stays a single row.
+    """
+    marked = salted(lines).selectExpr(*VERSION_COLUMNS, "shiftleft(1L, salt) AS salts")
+    own_salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), bit -> getbit(salts, bit) = 1)")
+    return flag_versions(marked).where(condition).withColumn("salt", F.explode(own_salts))
+
+
 def kept_versions(lines: DataFrame) -> DataFrame:
     """The versions whose lines become facts: dated, and not technical zero versions."""
     return flag_versions(lines).where("accounting_date IS NOT NULL AND NOT exclude_from_marts")

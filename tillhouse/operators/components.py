@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.storage.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def _oriented(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
+    return allow_skew_split(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.storage.scratch import materialize
 
 # As many baskets as a positive 64-bit mask has bits.
@@ -22,7 +23,8 @@ def _rank_largest(members: DataFrame) -> DataFrame:
     """Add ``size_rank``, from 0 for the largest basket; null for all but the largest few."""
     sizes = members.groupBy("basket").count().orderBy(F.desc("count"), "basket")
     largest = F.lit([row.basket for row in sizes.take(_SET_ASIDE)]).cast(f"array<{dict(members.dtypes)['basket']}>")
-    return members.withColumn("size_rank", F.nullif(F.array_position(largest, F.col("basket")), F.lit(0)).cast("int") - 1)
+    place = F.array_position(largest, F.col("basket")).cast("int")
+    return members.withColumn("size_rank", F.when(place > 0, place - 1))
 
 
 def _count_within_baskets(members: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def _count_within_baskets(members: DataFrame) -> DataFrame:
     """
     chunk_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("chunks")).where("chunks > 1")
     chunks = materialize(
-        members.join(chunk_counts, "basket", "left")
+        members.join(allow_skew_split(chunk_counts), "basket", "left")
         .fillna({"chunks": 1})
         .groupBy("basket", "weight", "chunks", F.expr("pmod(xxhash64(item), chunks) AS chunk"))
         .agg(F.collect_list("item").alias("items"))

@@ -31,6 +31,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return fence(rows.repartition(cores, *keys))
 
 
+def allow_skew_split(rows: DataFrame) -> DataFrame:
+    """Drop the partitioning of the small input, or the small result, of a join in which a key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle
+    and no later step counts on its partitioning. An aggregate on the join's keys, before or after it,
+    would prevent that.
+    """
+    return rows.hint("rebalance")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a block. Lineage is kept, so a lost executor costs only a recompute."""

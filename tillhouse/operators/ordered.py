@@ -11,10 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import fence
 from tillhouse.operators.rows import union_all
 
 _BLOCKS_PER_LOG_UNIT = 512
-_ROW_BLOCK_BITS = 16
+_ROW_BLOCK_BITS = 13
 # Three levels of about 22 bits cover a 64-bit value, so no window in ``neighbours`` exceeds 2**22 rows.
 _NEIGHBOUR_LEVEL_SHIFTS = (22, 44)
 
@@ -25,7 +26,7 @@ def magnitude_block(value: str) -> Column:
 
 
 def row_block(row_number: str) -> Column:
-    """An order-preserving block of 65,536 consecutive row numbers."""
+    """An order-preserving block of 8,192 consecutive row numbers."""
     return F.shiftright(row_number, _ROW_BLOCK_BITS)
 
 
@@ -82,7 +83,7 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], row_number: str, column:
 
 def neighbours(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each pair (``lower``, ``upper``) of successive distinct values of a non-null integer column, per group."""
-    spans = rows.select(*keys, value).distinct().selectExpr(*keys, f"{value} AS low", f"{value} AS high")
+    spans = fence(rows.select(*keys, value).distinct()).selectExpr(*keys, f"{value} AS low", f"{value} AS high")
     pairs = []
     for block in [*(F.shiftright("low", shift) for shift in _NEIGHBOUR_LEVEL_SHIFTS), F.lit(0)]:
         linked = spans.withColumn("_block", block).withColumn(

@@ -18,10 +18,15 @@ def ddl(schema: Schema) -> str:
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the declared columns, in their order and with their types. Fails if one is absent."""
-    missing = set(schema) - set(rows.columns)
-    if missing:
+    types = dict(rows.dtypes)
+    if missing := set(schema) - set(types):
         raise ValueError(f"Declared columns are missing: {', '.join(sorted(missing))}")
-    return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in schema.items()))
+    return rows.selectExpr(
+        *(
+            f"`{name}`" if types[name] == sql_type else f"CAST(`{name}` AS {sql_type}) AS `{name}`"
+            for name, sql_type in schema.items()
+        )
+    )
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

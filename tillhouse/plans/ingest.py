@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tillhouse.sources.workbooks import DEFAULT_LAYOUT, WorkbookLayout
 from tillhouse.storage import catalog
 from tillhouse.storage.warehouse import Partitioning, Table, Warehouse, Write, replace
 
+_LOG = logging.getLogger(__name__)
+
 # A landing file is read whole, so its size is bounded when it is written.
 _LANDING_OPTIONS = {**catalog.CSV_OPTIONS, "maxRecordsPerFile": "200000"}
 MAX_OTHER_PLAN_COLUMNS = 64
@@ -81,6 +84,8 @@ def extract_workbooks(
         if plan:
             writes.append(_plan_landing(pieces, layout))
         warehouse.commit(*writes)
+    if rejected := warehouse.read(catalog.REJECTED_WORKBOOKS).count():
+        _LOG.warning("Rejected %d workbooks; table %s says why.", rejected, catalog.REJECTED_WORKBOOKS.path)
 
 
 def extracted_files(warehouse: Warehouse, table: Table) -> DataFrame:

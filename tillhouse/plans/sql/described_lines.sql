@@ -36,7 +36,8 @@ SELECT * EXCLUDE (category, role),
     left(md5(concat_ws('|', source_year, receipt_number, concat(opened_at))), 16) AS receipt_hash,
     'rnk_' || receipt_hash AS receipt_nk,
     'receipt_' || receipt_hash AS receipt_id,
-    'rl_' || left(md5(concat_ws('|', source_sheet, source_row_number, receipt_number, dish_name)), 16) AS receipt_line_id,
+    'rl_' || left(md5(concat_ws('|', source_sheet, source_row_number, receipt_number, dish_name)), 16)
+        AS receipt_line_id,
     'cat_' || left(md5(nullif(category_name, '')), 16) AS category_id,
     'ot_' || left(md5(nullif(order_type_name, '')), 16) AS order_type_id,
     CASE WHEN dish_name <> '' THEN left(md5(concat_ws('|', dish_name, category_id)), 16) END AS item_hash,

@@ -1,5 +1,6 @@
 SELECT * EXCLUDE (is_resent),
-    CASE WHEN NOT is_resent THEN 'raw' WHEN bool_and(is_resent) OVER same_row THEN 'inserted' ELSE 'updated' END AS origin
+    CASE WHEN NOT is_resent THEN 'raw' WHEN bool_and(is_resent) OVER same_row THEN 'inserted' ELSE 'updated' END
+        AS origin
 FROM (
     SELECT *, false AS is_resent FROM main.raw_receipt_lines
     UNION ALL BY NAME

@@ -3,7 +3,8 @@
 WITH cell_texts AS (
     SELECT 'raw_receipt_lines' AS source_table, source_sheet, source_row_number, column_name, raw_value
     FROM raw_rows UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (
-        accounting_date, receipt_number, opened_at, opened_hour, closed_at, closed_hour, dish_qty, guest_qty, net_amount))
+        accounting_date, receipt_number, opened_at, opened_hour, closed_at, closed_hour, dish_qty, guest_qty,
+        net_amount))
     UNION ALL
     SELECT 'raw_daily_plan', '', source_row_number, column_name, raw_value
     FROM raw_daily_plan UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (

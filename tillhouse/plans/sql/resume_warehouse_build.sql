@@ -1,5 +1,6 @@
 -- uses: staged_lines, fact_lines, daily_plan_fact
-SELECT stage, stage_order, if(stage = 'staging', 1, 2) AS finished_in_attempt, row_count, CAST(amount AS double) AS amount
+SELECT stage, stage_order, if(stage = 'staging', 1, 2) AS finished_in_attempt, row_count,
+    CAST(amount AS double) AS amount
 FROM (
     SELECT 'staging', 1, count(*), sum(net_amount) FROM staged_lines
     UNION ALL SELECT 'star_schema', 2, count(*), sum(net_amount) FROM fact_lines

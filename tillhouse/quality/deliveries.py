@@ -9,13 +9,14 @@ from tillhouse.functions import cells
 from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.keys import restaurant_of
 from tillhouse.functions.measures import TOTAL, ratio, total, total_where
-from tillhouse.model.lines import SALES_CELLS, add_keys, distinct_lines, type_lines, typed_columns
+from tillhouse.model.inputs import read_typed_lines
+from tillhouse.model.lines import SALES_CELLS, add_keys, distinct_lines, typed_columns
 from tillhouse.model.plan import PLAN_CELLS
 from tillhouse.model.staging import attach_version_flags
 from tillhouse.model.versions import VERSION_COLUMNS
-from tillhouse.operators.layout import fence
-from tillhouse.operators.rows import union_all
-from tillhouse.sources.tables import SALES_CELL_NAMES, SHEET_ROW, read_raw_plan, read_raw_sales
+from tillhouse.operators.layout import allow_skew_split, fence
+from tillhouse.operators.rows import latest_per_key, union_all
+from tillhouse.sources.tables import SALES_CELL_NAMES, SHEET_ROW, read_raw_plan, read_raw_sales, read_resent_sales
 from tillhouse.storage.catalog import MALFORMED_VALUES
 from tillhouse.storage.warehouse import Warehouse, replace
 
@@ -162,4 +163,30 @@ def repeated_content(lines: DataFrame) -> DataFrame:
 
 def repeated_line_content(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines with the same content at different rows of a sheet, which may have been rung or exported twice."""
-    return repeated_content(type_lines(read_raw_sales(spark, source_dir)))
+    return repeated_content(read_typed_lines(spark, source_dir))
+
+
+def changed_cells(raw: DataFrame, resent: DataFrame) -> DataFrame:
+    """One row per cell in which the resent version that takes effect differs from the raw row it replaces."""
+
+    def whole_row(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*SHEET_ROW, F.struct(*SALES_CELL_NAMES, "loaded_at").alias(name))
+
+    old = whole_row(allow_skew_split(raw.join(resent, list(SHEET_ROW), "left_semi")), "old").distinct()
+    new = whole_row(latest_per_key(resent, SHEET_ROW, ["loaded_at"]), "new")
+    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in SALES_CELL_NAMES)
+    return (
+        old.join(new, list(SHEET_ROW))
+        .where("new.loaded_at >= old.loaded_at")
+        .selectExpr(
+            *SHEET_ROW,
+            f"stack({len(SALES_CELL_NAMES)}, {pairs}) AS (column_name, old_value, new_value)",
+            "new.loaded_at AS resent_at",
+        )
+        .where("NOT old_value <=> new_value")
+    )
+
+
+def resent_cell_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit trail of re-exports: every cell that they alter, with its text before and after."""
+    return changed_cells(read_raw_sales(spark, source_dir), read_resent_sales(spark, source_dir))

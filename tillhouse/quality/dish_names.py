@@ -6,10 +6,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.lines import classify_lines, type_lines
+from tillhouse.model.inputs import read_typed_lines
+from tillhouse.model.lines import classify_lines
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.layout import fence, spread
-from tillhouse.sources.tables import SHEET_ROW, read_raw_sales
+from tillhouse.operators.layout import allow_skew_split, fence, spread
+from tillhouse.sources.tables import SHEET_ROW
 from tillhouse.storage.scratch import materialize
 
 
@@ -52,25 +53,27 @@ def _form_id(text: Column) -> Column:
 
 def cluster_names(names: DataFrame) -> DataFrame:
     """Give each (``dish_name``, ``line_count``) the most used name of its cluster, and the cluster's size."""
-    named = materialize(names.withColumn("form", plain_form("dish_name")).withColumn("form_id", _form_id(F.col("form"))))
-    components = connected_components(one_edit_links(named.select("form_id", "form").distinct()), "form_id", "linked_id")
+    plain = names.withColumn("form", plain_form("dish_name"))
+    named = materialize(plain.withColumn("form_id", _form_id(F.col("form"))))
+    links = one_edit_links(named.select("form_id", "form").distinct())
+    components = connected_components(links, "form_id", "linked_id")
     clustered = named.join(components, F.expr("form_id = node"), "left").selectExpr(
         "dish_name", "line_count", "coalesce(component, form_id) AS cluster"
     )
     clusters = clustered.groupBy("cluster").agg(
         F.expr("min(struct(-line_count, dish_name)).dish_name AS canonical_name"), F.count("*").alias("cluster_size")
     )
-    return clustered.join(clusters, "cluster").drop("cluster")
+    return clustered.join(allow_skew_split(clusters), "cluster").drop("cluster")
 
 
-def dish_line_counts(raw: DataFrame) -> DataFrame:
-    """The number of staged lines of type 'dish' for each non-empty name and each category it was rung under."""
-    counts = type_lines(raw).groupBy("dish_name", "category_name").agg(F.count_distinct(*SHEET_ROW).alias("line_count"))
+def dish_line_counts(lines: DataFrame) -> DataFrame:
+    """The number of distinct lines of type 'dish' for each non-empty name and each category it was rung under."""
+    counts = lines.groupBy("dish_name", "category_name").agg(F.count_distinct(*SHEET_ROW).alias("line_count"))
     dishes = classify_lines(fence(counts)).where("line_item_type = 'dish' AND dish_name <> ''")
     return dishes.select(*counts.columns)
 
 
 def dish_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group dish names that differ only in case, spacing, Unicode form or single typos under one preferred name."""
-    counts = dish_line_counts(read_raw_sales(spark, source_dir))
+    counts = dish_line_counts(read_typed_lines(spark, source_dir))
     return cluster_names(counts.groupBy("dish_name").agg(F.sum("line_count").alias("line_count")))

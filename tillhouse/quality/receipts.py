@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import MICROS_PER_SECOND, micros_between
 from tillhouse.functions.keys import receipt_line_id
 from tillhouse.functions.measures import total
-from tillhouse.model.lines import type_lines
-from tillhouse.model.star import fact_lines
-from tillhouse.operators.layout import fence
+from tillhouse.model.inputs import read_fact_lines, read_typed_lines
+from tillhouse.operators.layout import allow_skew_split, fence
 from tillhouse.operators.ordered import neighbours, row_block, running_totals
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 # Counter sales are booked on this receipt number, which is never closed and is outside the sequence.
@@ -40,7 +38,7 @@ def numbering_gaps(lines: DataFrame, standing_number: int = STANDING_RECEIPT_NUM
 
 def receipt_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holes in each sheet's receipt numbering, which point to lost or deleted receipts."""
-    return numbering_gaps(type_lines(read_raw_sales(spark, source_dir)))
+    return numbering_gaps(read_typed_lines(spark, source_dir))
 
 
 def reused_numbers(lines: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def reused_numbers(lines: DataFrame) -> DataFrame:
 
 def receipt_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipt numbers that several receipts share, and how soon they come again."""
-    return reused_numbers(type_lines(read_raw_sales(spark, source_dir)))
+    return reused_numbers(read_typed_lines(spark, source_dir))
 
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
 
 def receipt_header_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts whose lines disagree on values that the receipt fact reduces to one."""
-    return header_conflicts(fact_lines(read_raw_sales(spark, source_dir), *_HEADER_VALUES.values(), "net_amount"))
+    return header_conflicts(read_fact_lines(spark, source_dir, *_HEADER_VALUES.values(), "net_amount"))
 
 
 def explain_negative_lines(lines: DataFrame) -> DataFrame:
@@ -109,7 +107,8 @@ def explain_negative_lines(lines: DataFrame) -> DataFrame:
             "sold_qty": F.expr("if(net_amount < 0, -dish_qty, dish_qty)"),
         }
     )
-    candidates = materialize(signed.join(signed.where("is_negative").select(group).distinct(), group, "left_semi"))
+    with_negatives = allow_skew_split(signed.where("is_negative").select(group).distinct())
+    candidates = materialize(signed.join(with_negatives, group, "left_semi"))
     numbered = running_totals(
         candidates, [*group, "is_negative"], row_block("source_row_number"), ["source_row_number"], {"turn": F.lit(1)}
     ).withColumn("receipt_line_id", receipt_line_id())
@@ -131,5 +130,5 @@ def explain_negative_lines(lines: DataFrame) -> DataFrame:
 
 def match_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain negative lines: pair each with the sale it cancels, or mark it as an adjustment or unmatched."""
-    raw = read_raw_sales(spark, source_dir)
-    return explain_negative_lines(fact_lines(raw, "receipt_number", "dish_name", "dish_qty", "net_amount"))
+    lines = read_fact_lines(spark, source_dir, "receipt_number", "dish_name", "dish_qty", "net_amount")
+    return explain_negative_lines(lines)

@@ -7,7 +7,8 @@ FROM staged_lines, LATERAL (VALUES
     ('opened_hour_mismatch', 'error', opened_hour <> hour(opened_at)),
     ('closed_hour_mismatch', 'error', closed_hour <> hour(closed_at)),
     ('sales_rows_outside_expected_month', 'warning', year(accounting_date) <> source_year
-        OR month(accounting_date) <> coalesce(try_cast(regexp_extract(source_sheet, '(\d\d) \d{4}\z', 1) AS integer), 2)),
+        OR month(accounting_date)
+            <> coalesce(try_cast(regexp_extract(source_sheet, '(\d\d) \d{4}\z', 1) AS integer), 2)),
     ('multi_accounting_date_receipts', 'warning', accounting_dates_count > 1),
     ('modifier_lines_in_dish_source_field', 'warning', is_modifier),
     ('negative_amount_rows', 'info', net_amount < 0),

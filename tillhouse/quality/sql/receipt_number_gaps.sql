@@ -1,5 +1,6 @@
 -- uses: described_lines
-SELECT source_sheet, previous + 1 AS gap_start, receipt_number - 1 AS gap_end, receipt_number - previous - 1 AS missing_count
+SELECT source_sheet, previous + 1 AS gap_start, receipt_number - 1 AS gap_end,
+    receipt_number - previous - 1 AS missing_count
 FROM (
     SELECT *, lag(receipt_number) OVER (PARTITION BY source_sheet ORDER BY receipt_number) AS previous
     FROM described_lines

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.model.star import fact_lines
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.sources.tables import read_raw_sales
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.storage.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 def dish_pair_affinity(spark: SparkSession, source_dir: str, min_baskets: int = 5) -> DataFrame:
     """Pairs of dishes that are ordered together, with confidence and lift."""
-    return pair_affinity(fact_lines(read_raw_sales(spark, source_dir), "dish_id", "dish_qty"), min_baskets)
+    return pair_affinity(read_fact_lines(spark, source_dir, "dish_id", "dish_qty"), min_baskets)
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 1000)) -> DataFrame:
@@ -54,7 +54,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 10, min_support: Fraction
     threshold = max(min_baskets, math.ceil(basket_count * min_support))
     common = members.groupBy("item").count().where(F.col("count") >= threshold)
     baskets = materialize(
-        members.join(common, "item", "left_semi")
+        members.join(allow_skew_split(common), "item", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where("size(items) > 1")
@@ -79,4 +79,4 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 10, min_support: Fraction
 
 def frequent_dish_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets of dishes of any size that are often ordered together, as candidates for set menus."""
-    return frequent_sets(fact_lines(read_raw_sales(spark, source_dir), "dish_id", "dish_qty"))
+    return frequent_sets(read_fact_lines(spark, source_dir, "dish_id", "dish_qty"))

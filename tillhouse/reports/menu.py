@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio, total
-from tillhouse.model.star import fact_lines
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.operators.ordered import carry_forward, magnitude_block, running_totals
 from tillhouse.operators.rows import top_per_key
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 NO_PARENT = "none"
@@ -34,8 +33,8 @@ def best_sellers(lines: DataFrame, count: int = 5) -> DataFrame:
 
 def top_dishes_per_category(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """The best-selling dishes of each category in each month."""
-    raw = read_raw_sales(spark, source_dir)
-    return best_sellers(fact_lines(raw, "dish_id", "dish_name", "category_name", "dish_qty", "net_amount"), count)
+    lines = read_fact_lines(spark, source_dir, "dish_id", "dish_name", "category_name", "dish_qty", "net_amount")
+    return best_sellers(lines, count)
 
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -67,7 +66,7 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 def menu_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort each restaurant's dishes into A, B and C classes by their share of sales."""
-    return abc_classes(fact_lines(read_raw_sales(spark, source_dir), "dish_id", "net_amount"))
+    return abc_classes(read_fact_lines(spark, source_dir, "dish_id", "net_amount"))
 
 
 def attach_modifiers(lines: DataFrame) -> DataFrame:
@@ -93,11 +92,12 @@ def attach_modifiers(lines: DataFrame) -> DataFrame:
     )
     dish_lines = rung.groupBy("dish_id").count()
     return (
-        attached.join(dish_lines, "dish_id", "left").withColumn("attach_rate", ratio("parent_lines", "count")).drop("count")
+        attached.join(dish_lines, "dish_id", "left")
+        .withColumn("attach_rate", ratio("parent_lines", "count"))
+        .drop("count")
     )
 
 
 def modifier_attachment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which add-ons go with which dishes, and on what share of a dish's lines."""
-    raw = read_raw_sales(spark, source_dir)
-    return attach_modifiers(fact_lines(raw, "dish_id", "modifier_id", "dish_qty", "net_amount"))
+    return attach_modifiers(read_fact_lines(spark, source_dir, "dish_id", "modifier_id", "dish_qty", "net_amount"))

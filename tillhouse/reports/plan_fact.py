@@ -9,9 +9,11 @@ from tillhouse.functions.cells import AMOUNT_OR_NULL
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.keys import restaurant_of
 from tillhouse.functions.measures import TOTAL, or_zero, ratio, total, total_where
-from tillhouse.model.mart import actual_sales, compare_with_plan, mart_from_raw
-from tillhouse.model.plan import plan_by_channel, usable_rows, winning_rows
-from tillhouse.model.star import fact_lines, receipts
+from tillhouse.model.inputs import read_fact_lines, read_mart, read_plan_fact, read_receipts
+from tillhouse.model.mart import actual_sales, compare_with_plan
+from tillhouse.model.plan import usable_rows, winning_rows
+from tillhouse.model.star import fact_lines
+from tillhouse.operators.layout import fence
 from tillhouse.operators.ordered import magnitude_block, running_totals
 from tillhouse.operators.rows import latest_per_key
 from tillhouse.sources.landing import PLAN_FILES, SALES_FILES, accepted_records, landing_records
@@ -22,7 +24,6 @@ from tillhouse.sources.tables import (
     read_channels,
     read_landing_files,
     read_raw_plan,
-    read_raw_sales,
 )
 from tillhouse.storage.catalog import CSV_OPTIONS
 from tillhouse.storage.scratch import materialize
@@ -44,7 +45,8 @@ ACTUALS_EXPORT = Table(
 
 def with_channel(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the ``plan_channel`` of each row's order type. Spark broadcasts the lookup by its file size."""
-    return rows.join(channels.where("order_type_name <> ''"), "order_type_name", "left").fillna(UNMAPPED, "plan_channel")
+    listed = channels.where("order_type_name <> ''")
+    return rows.join(listed, "order_type_name", "left").fillna(UNMAPPED, "plan_channel")
 
 
 def compare_channels(lines: DataFrame, plan_fact: DataFrame, channels: DataFrame) -> DataFrame:
@@ -56,15 +58,38 @@ def compare_channels(lines: DataFrame, plan_fact: DataFrame, channels: DataFrame
 
 def channel_plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned against actual sales for each date and sales channel."""
-    lines = fact_lines(read_raw_sales(spark, source_dir), "order_type_name", "net_amount")
-    return compare_channels(lines, plan_by_channel(read_raw_plan(spark, source_dir)), read_channels(spark, source_dir))
+    lines = read_fact_lines(spark, source_dir, "order_type_name", "net_amount")
+    return compare_channels(lines, read_plan_fact(spark, source_dir), read_channels(spark, source_dir))
+
+
+def unlisted_order_types(lines: DataFrame, channels: DataFrame) -> DataFrame:
+    """The sales of each order type that the lookup lacks, with the channel of a listed one that differs in case."""
+    sales = lines.groupBy("order_type_name").agg(
+        F.count("*").alias("line_count"),
+        total("net_amount").alias("net_amount"),
+        F.max("accounting_date").alias("last_date"),
+    )
+    spellings = channels.groupBy(F.upper("order_type_name").alias("spelling")).agg(
+        F.expr("CASE WHEN min(plan_channel) = max(plan_channel) THEN min(plan_channel) END AS suggested_channel")
+    )
+    return (
+        sales.join(channels.where("order_type_name <> ''"), "order_type_name", "left_anti")
+        .join(spellings, F.expr("upper(order_type_name) = spelling"), "left")
+        .drop("spelling")
+    )
+
+
+def unmapped_order_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order types whose sales count towards no plan channel, for whoever keeps the lookup."""
+    lines = read_fact_lines(spark, source_dir, "order_type_name", "net_amount")
+    return unlisted_order_types(lines, read_channels(spark, source_dir))
 
 
 def compare_restaurants(sales_records: DataFrame, plan_records: DataFrame) -> DataFrame:
     """Each restaurant's days against its own plan, with its ``completion_rank`` among all on that date."""
     keys = ("restaurant", "accounting_date")
     # Landing records may share a row number without being copies, so their whole text tells them apart.
-    digested = sales_records.withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*map(_text, SALES_RECORD))), 256)))
+    digested = sales_records.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*SALES_RECORD)), 256)))
     actual = actual_sales(fact_lines(digested, "digest", "net_amount"), *keys)
     plans = usable_rows(plan_records).withColumn("restaurant", restaurant_of("file_name"))
     plan = latest_per_key(plans, keys, ["source_row_number", "planned_total_amount"])
@@ -81,15 +106,11 @@ def compare_restaurants(sales_records: DataFrame, plan_records: DataFrame) -> Da
     return ranked.select(*compared.columns, rank.alias("completion_rank"))
 
 
-def _text(column: str) -> Column:
-    return F.col(column).cast("string")
-
-
 def restaurant_plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's daily sales against its own plan, straight from its landing files, with a ranking."""
     files = read_landing_files(spark, source_dir)
     sales, plan = (accepted_records(landing_records(files, kind), kind) for kind in (SALES_FILES, PLAN_FILES))
-    return compare_restaurants(sales, plan)
+    return compare_restaurants(fence(sales), fence(plan))
 
 
 def month_to_date(mart: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def month_to_date(mart: DataFrame) -> DataFrame:
 
 def month_to_date_plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Progress towards each month's plan, and the daily sales still needed to meet it."""
-    return month_to_date(mart_from_raw(read_raw_sales(spark, source_dir), read_raw_plan(spark, source_dir)))
+    return month_to_date(read_mart(spark, source_dir))
 
 
 def _target(measure: str) -> Column:
@@ -152,8 +173,7 @@ def compare_averages(receipt_rows: DataFrame, raw_plan: DataFrame, channels: Dat
 
 def average_check_vs_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The average amount per receipt and per guest against the plan's targets."""
-    raw = read_raw_sales(spark, source_dir)
-    receipt_rows = receipts(raw, "order_type_id", "order_type_name", "guest_qty", "net_amount")
+    receipt_rows = read_receipts(spark, source_dir, "order_type_id", "order_type_name", "guest_qty", "net_amount")
     return compare_averages(receipt_rows, read_raw_plan(spark, source_dir), read_channels(spark, source_dir))
 
 
@@ -179,6 +199,6 @@ def pivot_by_channel(lines: DataFrame, channels: DataFrame) -> DataFrame:
 def actuals_in_plan_layout(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export actual sales as CSV in the wide layout of the plan sheet, for those who keep the plan."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = fact_lines(read_raw_sales(spark, source_dir), "order_type_name", "net_amount")
+    lines = read_fact_lines(spark, source_dir, "order_type_name", "net_amount")
     warehouse.commit(replace(ACTUALS_EXPORT, pivot_by_channel(lines, read_channels(spark, source_dir))))
     return warehouse.read(ACTUALS_EXPORT)

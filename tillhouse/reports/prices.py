@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.measures import TOTAL, pro_rata, ratio, total, total_where
-from tillhouse.model.star import fact_lines
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.operators.ordered import exact_percentiles
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 DISH_DAY = ("dish_id", "accounting_date")
 
 
 def _read_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return fact_lines(read_raw_sales(spark, source_dir), "dish_id", "dish_qty", "net_amount", *columns)
+    return read_fact_lines(spark, source_dir, "dish_id", "dish_qty", "net_amount", *columns)
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:

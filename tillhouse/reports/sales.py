@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import months_overlapping
 from tillhouse.functions.measures import total
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.model.staging import stage_lines
-from tillhouse.model.star import fact_lines, line_fact
+from tillhouse.model.star import line_fact
 from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.catalog import FACT_RECEIPT_LINE
 from tillhouse.storage.warehouse import Table, Warehouse, replace
@@ -26,7 +27,7 @@ def summarise_line_types(lines: DataFrame) -> DataFrame:
 
 def line_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines and how much money each line type holds."""
-    return summarise_line_types(fact_lines(read_raw_sales(spark, source_dir), "line_item_type", "net_amount"))
+    return summarise_line_types(read_fact_lines(spark, source_dir, "line_item_type", "net_amount"))
 
 
 def read_period(warehouse: Warehouse, table: Table, start: date, end: date) -> DataFrame:
@@ -92,5 +93,4 @@ def cube_sales(lines: DataFrame) -> DataFrame:
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by month, category and order type, with every subtotal."""
-    raw = read_raw_sales(spark, source_dir)
-    return cube_sales(fact_lines(raw, "category_name", "order_type_name", "dish_qty", "net_amount"))
+    return cube_sales(read_fact_lines(spark, source_dir, "category_name", "order_type_name", "dish_qty", "net_amount"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_weekday, minutes_open, month_of
 from tillhouse.functions.measures import TOTAL, ratio, total
-from tillhouse.model.star import receipts
+from tillhouse.model.inputs import read_receipts
 from tillhouse.operators.ordered import exact_percentiles, running_totals
-from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage.scratch import materialize
 
 SERVICE_PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
@@ -35,7 +34,7 @@ def load_by_hour(receipt_rows: DataFrame) -> DataFrame:
 
 def hourly_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts, guests and sales by order type, weekday and opening hour, for staffing."""
-    return load_by_hour(receipts(read_raw_sales(spark, source_dir), *_TIMES, *_ORDER_TYPE, "guest_qty", "net_amount"))
+    return load_by_hour(read_receipts(spark, source_dir, *_TIMES, *_ORDER_TYPE, "guest_qty", "net_amount"))
 
 
 def daily_peaks(receipt_rows: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def daily_peaks(receipt_rows: DataFrame) -> DataFrame:
 
 def peak_open_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many receipts each restaurant had open at once on each day, and when."""
-    return daily_peaks(receipts(read_raw_sales(spark, source_dir), *_TIMES, "guest_qty"))
+    return daily_peaks(read_receipts(spark, source_dir, *_TIMES, "guest_qty"))
 
 
 def service_times(receipt_rows: DataFrame) -> DataFrame:
@@ -104,4 +103,4 @@ def service_times(receipt_rows: DataFrame) -> DataFrame:
 
 def service_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long receipts stay open, by month and order type."""
-    return service_times(receipts(read_raw_sales(spark, source_dir), *_TIMES, *_ORDER_TYPE))
+    return service_times(read_receipts(spark, source_dir, *_TIMES, *_ORDER_TYPE))

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.measures import TOTAL
-from tillhouse.model.lines import distinct_lines
-from tillhouse.model.star import fact_lines, receipts
-from tillhouse.sources.tables import read_raw_sales
+from tillhouse.model.inputs import read_distinct_lines, read_fact_lines, read_receipts
 from tillhouse.storage.catalog import BY_ACCOUNTING_MONTH
 from tillhouse.storage.warehouse import Table, Warehouse, replace
 
@@ -58,7 +56,7 @@ def estimate_receipts(sketches: DataFrame) -> DataFrame:
 def approx_receipt_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store daily receipt summaries per category, and estimate every period from the stored summaries alone."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = fact_lines(read_raw_sales(spark, source_dir), "category_name")
+    lines = read_fact_lines(spark, source_dir, "category_name")
     warehouse.commit(replace(DAILY_RECEIPT_SKETCHES, sketch_receipts(lines)))
     return estimate_receipts(warehouse.read(DAILY_RECEIPT_SKETCHES))
 
@@ -92,8 +90,7 @@ def check_quantiles(receipt_rows: DataFrame, percentiles: Sequence[int] = (25, 5
 
 def approx_check_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The spread of receipt totals by order type and month."""
-    raw = read_raw_sales(spark, source_dir)
-    return check_quantiles(receipts(raw, "order_type_id", "order_type_name", "net_amount"))
+    return check_quantiles(read_receipts(spark, source_dir, "order_type_id", "order_type_name", "net_amount"))
 
 
 def frequent_names(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
@@ -115,4 +112,4 @@ def frequent_names(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 def approx_frequent_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's most frequent item names: all on 0.5% of its lines or more, and none below 0.4%."""
-    return frequent_names(distinct_lines(read_raw_sales(spark, source_dir), "accounting_date", "dish_name"))
+    return frequent_names(read_distinct_lines(spark, source_dir, "accounting_date", "dish_name"))

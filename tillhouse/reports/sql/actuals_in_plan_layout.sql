@@ -1,6 +1,7 @@
 -- uses: channel_lines
 SELECT period, row_kind, CAST(COLUMNS(* EXCLUDE (period, row_kind)) AS decimal(24, 4)),
-    CAST(total_amount - restaurant - banquet_own - banquet_cb - aggregator - pickup - delivery AS decimal(24, 4)) AS unmapped
+    CAST(total_amount - restaurant - banquet_own - banquet_cb - aggregator - pickup - delivery AS decimal(24, 4))
+        AS unmapped
 FROM (
     SELECT period, if(period = accounting_month, 'totals', 'day') AS row_kind, sum(net_amount) AS total_amount,
         sum(if(plan_channel = 'restaurant', net_amount, 0)) AS restaurant,

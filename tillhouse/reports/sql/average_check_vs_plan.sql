@@ -2,7 +2,8 @@
 WITH averages AS (
     SELECT accounting_date, split_part(plan_channel, '_', 1) AS channel_group, count(*) AS receipt_count,
         CAST(sum(total_net_amount) AS double) / count(*) AS avg_check,
-        CAST(sum(total_net_amount) FILTER (guest_qty > 0) AS double) / sum(guest_qty) FILTER (guest_qty > 0) AS avg_per_guest
+        CAST(sum(total_net_amount) FILTER (guest_qty > 0) AS double) / sum(guest_qty) FILTER (guest_qty > 0)
+            AS avg_per_guest
     FROM named_receipts
     JOIN order_type_channels USING (order_type_name)
     WHERE order_type_name <> '' AND plan_channel IN ('restaurant', 'delivery', 'banquet_own', 'banquet_cb')

@@ -1,6 +1,7 @@
 -- uses: fact_lines
 WITH dishes AS (
-    SELECT *, count(*) OVER (PARTITION BY dish_id) AS dish_lines FROM fact_lines WHERE dish_qty > 0 AND dish_id IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY dish_id) AS dish_lines
+    FROM fact_lines WHERE dish_qty > 0 AND dish_id IS NOT NULL
 )
 SELECT coalesce(d.dish_id, 'none') AS dish_id, m.modifier_id, count(*) AS modifier_lines,
     CAST(sum(m.net_amount) AS decimal(24, 4)) AS modifier_amount, count(DISTINCT d.receipt_line_id) AS parent_lines,

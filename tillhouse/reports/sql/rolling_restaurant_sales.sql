@@ -1,6 +1,7 @@
 -- uses: restaurant_calendar
 SELECT d.restaurant, d.accounting_date, d.net_amount,
-    CAST(coalesce(sum(l.net_amount) FILTER (d.accounting_date - l.accounting_date < 7), 0) AS decimal(24, 4)) AS amount_7d,
+    CAST(coalesce(sum(l.net_amount) FILTER (d.accounting_date - l.accounting_date < 7), 0) AS decimal(24, 4))
+        AS amount_7d,
     CAST(coalesce(sum(l.net_amount), 0) AS decimal(24, 4)) AS amount_28d,
     count(DISTINCT l.receipt_id) AS receipts_28d,
     CAST(amount_28d AS double)

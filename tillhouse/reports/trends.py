@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, ratio, total
+from tillhouse.model.inputs import read_fact_lines
 from tillhouse.model.mart import actual_sales
-from tillhouse.model.star import fact_lines
 from tillhouse.operators.ordered import fill_calendar
-from tillhouse.sources.tables import read_raw_sales
 
 RESTAURANT_DAY = ("restaurant", "accounting_date")
 # 52 whole weeks, so that a day meets the same weekday.
@@ -44,7 +43,7 @@ def compare_with_last_year(lines: DataFrame) -> DataFrame:
 
 def year_over_year_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's daily sales against the same weekday one year earlier."""
-    return compare_with_last_year(fact_lines(read_raw_sales(spark, source_dir), "net_amount"))
+    return compare_with_last_year(read_fact_lines(spark, source_dir, "net_amount"))
 
 
 def trailing_sales(lines: DataFrame) -> DataFrame:
@@ -53,7 +52,8 @@ def trailing_sales(lines: DataFrame) -> DataFrame:
     A receipt enters the 28-day count on each of its dates, and leaves it 28 days later or on its next date,
     whichever comes first. The exact distinct count is thus a running sum, and no line is copied 28 times.
     """
-    next_date = F.lead("accounting_date").over(Window.partitionBy("restaurant", "receipt_id").orderBy("accounting_date"))
+    receipt_dates = Window.partitionBy("restaurant", "receipt_id").orderBy("accounting_date")
+    next_date = F.lead("accounting_date").over(receipt_dates)
     enter_and_leave = F.expr(
         """inline(array(struct(accounting_date, net_amount, 1 AS receipt_change),
                         struct(leaves_on AS accounting_date, NULL AS net_amount, -1 AS receipt_change)))"""
@@ -86,7 +86,7 @@ def trailing_sales(lines: DataFrame) -> DataFrame:
 
 def rolling_restaurant_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's sales trend over trailing 7 and 28 calendar days."""
-    return trailing_sales(fact_lines(read_raw_sales(spark, source_dir), "net_amount"))
+    return trailing_sales(read_fact_lines(spark, source_dir, "net_amount"))
 
 
 def judge_days(lines: DataFrame, weeks: int = 8, min_weeks: int = 4) -> DataFrame:
@@ -97,7 +97,9 @@ def judge_days(lines: DataFrame, weeks: int = 8, min_weeks: int = 4) -> DataFram
     """
     daily = lines.groupBy(*RESTAURANT_DAY).agg(total("net_amount").alias("net_amount"))
     same_weekday = (
-        Window.partitionBy("restaurant", F.weekday("accounting_date")).orderBy("accounting_date").rowsBetween(-weeks, -1)
+        Window.partitionBy("restaurant", F.weekday("accounting_date"))
+        .orderBy("accounting_date")
+        .rowsBetween(-weeks, -1)
     )
     middle_two = "get(past, int((size(past) - 1) / 2)) + get(past, int(size(past) / 2))"
     return (
@@ -118,4 +120,4 @@ def judge_days(lines: DataFrame, weeks: int = 8, min_weeks: int = 4) -> DataFram
 
 def daily_sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag days on which a restaurant sold far more or less than on the same weekday in recent weeks."""
-    return judge_days(fact_lines(read_raw_sales(spark, source_dir), "net_amount"))
+    return judge_days(read_fact_lines(spark, source_dir, "net_amount"))

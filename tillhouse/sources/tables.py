@@ -49,14 +49,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns: Schema)
     return conform(spark.read.parquet(f"{source_dir}/{name}.parquet"), columns)
 
 
-def spread_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Share out a small scan of raw rows in runs, which keeps the lines of a receipt together."""
-    return spread(rows, "source_sheet", F.shiftright("source_row_number", 8))
-
-
 def read_raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Till export rows, cells still text. Rows that share sheet and row number are copies."""
-    return spread_sheet_rows(read_table(spark, source_dir, "raw_receipt_lines", RAW_SALES_COLUMNS))
+    rows = read_table(spark, source_dir, "raw_receipt_lines", RAW_SALES_COLUMNS)
+    return spread(rows, F.expr("shiftright(_metadata.row_index, 8)"))
 
 
 def read_resent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +84,8 @@ def read_file_rows(spark: SparkSession, root: str, folders: list[str], pattern:
     """One row per matching file below ``folders``, named by its path within ``root``."""
     prefix = Folder(spark, root).uri().rstrip("/") + "/"
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folders)
-    return files.selectExpr(f"substr(path, {len(prefix) + 1}) AS file_name", "content", "modificationTime AS arrived_at")
+    file_name = f"substr(path, {len(prefix) + 1}) AS file_name"
+    return files.selectExpr(file_name, "content", "modificationTime AS arrived_at")
 
 
 def _read_files(spark: SparkSession, source_dir: str, table: str, pattern: str, columns: Schema) -> DataFrame:

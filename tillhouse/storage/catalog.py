@@ -140,13 +140,13 @@ FACT_RECEIPT = Table(
 FACT_DAILY_PLAN_CHANNEL = Table(
     "dwh",
     "fact_daily_plan_channel",
-    "The current plan for each date and sales channel; every row repeats its day's stated total.",
+    "The current plan for each date and sales channel, over all plan sheets; every row repeats its day's stated total.",
     {
         "plan_id": "string",
         "accounting_date": "date",
         "plan_channel": "string",
-        "planned_amount": AMOUNT,
-        "planned_total_amount": AMOUNT,
+        "planned_amount": TOTAL,
+        "planned_total_amount": TOTAL,
     },
     key=("plan_id",),
     partitioning=BY_ACCOUNTING_MONTH,
@@ -239,7 +239,11 @@ MALFORMED_SALES_ROWS = Table(
     {**RAW_SALES_COLUMNS, "malformed_columns": "array<string>"},
 )
 UNDATED_LINES = Table(
-    "quarantine", "undated_lines", "Staged lines that would be facts but have no accounting date.", STAGING.columns
+    "quarantine",
+    "undated_lines",
+    "Staged lines that would be facts but have no accounting date.",
+    STAGING.columns,
+    key=STAGING.key,
 )
 UNUSED_PLAN_ROWS = Table(
     "quarantine",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -104,7 +105,8 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[str
     return Write(table, rows.where(table.partitioning.value().isin(*partitions)), partitions)
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The partition whose rows a folder holds."""
     return folder.rpartition("=")[2]
 
 
@@ -114,6 +116,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self._manifests = Folder(spark, f"{self.root}/manifests")
 
     def tables(self) -> list[Table]:
         """The stored tables as the manifest describes them, which is enough to read them."""
@@ -130,7 +133,7 @@ class Warehouse:
         entry = self._load()["tables"].get(table.path)
         if entry is None:
             raise FileNotFoundError(f"The warehouse {self.root} has no table {table.path}.")
-        wanted = (name for name in entry["folders"] if partitions is None or _partition_of(name) in partitions)
+        wanted = (name for name in entry["folders"] if partitions is None or partition_of(name) in partitions)
         return [f"{self.root}/{name}" for name in wanted]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
@@ -162,7 +165,7 @@ class Warehouse:
         for write, written in zip(writes, running):
             table = write.table
             earlier = tables[table.path]["folders"] if table.path in tables and write.supersedes is not None else []
-            kept = [name for name in earlier if _partition_of(name) not in write.supersedes]
+            kept = [name for name in earlier if partition_of(name) not in write.supersedes]
             tables[table.path] = {
                 "description": table.description,
                 "columns": dict(table.columns),
@@ -203,14 +206,19 @@ class Warehouse:
         return self._children(folder) if write.table.partitioning else [folder]
 
     def _load(self) -> Manifest:
-        manifests = Folder(self.spark, f"{self.root}/manifests")
-        names = manifests.names()
-        return json.loads(manifests.read_text(names[-1])) if names else {"version": 0, "tables": {}, "marks": {}}
+        # Versions are numbered without gaps, so the latest is found without listing a stream's many commits.
+        beyond = 1
+        while self._manifests.holds(f"{beyond}.json"):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._manifests.holds(f"{n + 1}.json"))
+        if not latest:
+            return {"version": 0, "tables": {}, "marks": {}}
+        return json.loads(self._manifests.read_text(f"{latest}.json"))
 
     def _save(self, manifest: Manifest) -> None:
         version = manifest["version"] + 1
         text = json.dumps({**manifest, "version": version}, indent=1, ensure_ascii=False)
-        Folder(self.spark, f"{self.root}/manifests").create_text(f"{version:012d}.json", text)
+        self._manifests.create_text(f"{version}.json", text)
 
 
 class _Draft(Warehouse):

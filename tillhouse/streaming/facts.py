@@ -12,20 +12,19 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TOTAL, total
+from tillhouse.functions.measures import TOTAL
 from tillhouse.model.lines import describe_lines, malformed_rows
-from tillhouse.model.mart import compare_with_plan, daily_sales
+from tillhouse.model.mart import adjust_mart, daily_sales
 from tillhouse.model.plan import plan_by_date
 from tillhouse.model.star import RECEIPT_MEASURES, roll_up_receipts
 from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, kept_versions, roll_up
 from tillhouse.operators.layout import cached
-from tillhouse.operators.rows import conform, row_changes, union_all
+from tillhouse.operators.rows import conform, row_changes
 from tillhouse.sources.tables import read_raw_plan
 from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_month
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.upsert import apply_changes
+from tillhouse.storage.upsert import apply_changes, compact
 from tillhouse.storage.warehouse import Table, Warehouse, append, replace
 from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
 
@@ -61,28 +60,24 @@ def _book(warehouse: Warehouse, ledger: Table, new_rows: DataFrame) -> tuple[Dat
     with cached(new_rows):
         lines = describe_lines(new_rows).select(*(name for name in ledger.columns if name != "line_count"))
         entries = materialize(conform(roll_up(lines, *VERSION_KEY), ledger.columns))
-        earlier = warehouse.read_or_empty(ledger, ledger.partitions_of(entries)).join(entries, "receipt_nk", "left_semi")
+        months = ledger.partitions_of(entries)
+        earlier = warehouse.read_or_empty(ledger, months).join(entries, "receipt_nk", "left_semi")
         warehouse.commit(append(ledger, entries), append(quarantine_of(ledger), malformed_rows(new_rows)))
+    compact(warehouse, ledger, quarantine_of(ledger))
     return kept_versions(earlier), kept_versions(earlier.unionByName(entries))
 
 
 def _update_receipts(warehouse: Warehouse, new_rows: DataFrame) -> None:
     before, after = (
-        conform(roll_up_receipts(versions), FACT_RECEIPT.columns) for versions in _book(warehouse, RECEIPT_LEDGER, new_rows)
+        conform(roll_up_receipts(versions), FACT_RECEIPT.columns)
+        for versions in _book(warehouse, RECEIPT_LEDGER, new_rows)
     )
     apply_changes(warehouse, FACT_RECEIPT, row_changes(before, after))
 
 
 def _update_mart(warehouse: Warehouse, new_rows: DataFrame, plan: DataFrame) -> None:
     before, after = map(daily_sales, _book(warehouse, MART_LEDGER, new_rows))
-    taken_back = before.selectExpr("accounting_date", "-fact_amount AS fact_amount", "-receipt_count AS receipt_count")
-    actual = (
-        union_all([warehouse.read_or_empty(MART), taken_back, after])
-        .groupBy("accounting_date")
-        .agg(total("fact_amount").alias("fact_amount"), F.sum("receipt_count").alias("receipt_count"))
-        .where("receipt_count > 0")
-    )
-    warehouse.commit(replace(MART, compare_with_plan(actual, plan, "accounting_date")))
+    warehouse.commit(replace(MART, adjust_mart(warehouse.read_or_empty(MART), before, after, plan)))
 
 
 RECEIPT_UPSERTS = StreamJob("receipt_upserts", first_deliveries, _update_receipts)

@@ -9,6 +9,7 @@ from tillhouse.plans.ingest import raw_sales_rows
 from tillhouse.sources.landing import SALES_FILES, judge_records, rejected_records
 from tillhouse.sources.tables import LANDING_FILE_COLUMNS, SALES_RECORD, read_landing_files
 from tillhouse.storage.catalog import RAW_SALES, REJECTED_SALES_RECORDS
+from tillhouse.storage.upsert import compact
 from tillhouse.storage.warehouse import Warehouse, append
 from tillhouse.streaming.runner import StreamJob, replay
 
@@ -22,6 +23,7 @@ def _append_records(warehouse: Warehouse, files: DataFrame) -> None:
         warehouse.commit(
             append(RAW_SALES, raw_sales_rows(records)), append(REJECTED_SALES_RECORDS, rejected_records(records))
         )
+    compact(warehouse, RAW_SALES, REJECTED_SALES_RECORDS)
 
 
 LANDING_INGEST = StreamJob("landing_ingest", _new_sales_files, _append_records, LANDING_FILE_COLUMNS)

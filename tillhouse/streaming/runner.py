@@ -7,10 +7,12 @@ the same commit as its rows. A batch that is run again after a crash is therefor
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,9 +43,26 @@ class StreamJob:
     columns: Schema = field(default_factory=RAW_SALES_COLUMNS.copy)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, in whichever batches its repeats come. The state holds keys only.
+
+    Spark's streaming de-duplication has no map-side step, so it would send every repeat of a hot key to
+    one task. Repeats are therefore dropped within each run of rows before the shuffle.
+    """
+    columns = list(keys)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(columns)).append_column("place", [np.arange(batch.num_rows)])
+            firsts = places.group_by(columns, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(columns)
+
+
 def first_deliveries(raw_stream: DataFrame) -> DataFrame:
-    """Each sheet row once, in whichever batches its copies come. The state holds keys only."""
-    return raw_stream.dropDuplicates(list(SHEET_ROW))
+    """Each sheet row once."""
+    return first_sightings(raw_stream, SHEET_ROW)
 
 
 @contextmanager
@@ -96,7 +115,7 @@ def _write_deliveries(history: DataFrame, arrival: str, deliveries: int, locatio
     cuts = timed.approxQuantile("delivery", [part / deliveries for part in range(1, deliveries)], 0.01)
     if cuts:
         number = sum((F.col("delivery") > cut).cast("int") for cut in cuts)
-        timed.withColumn("delivery", F.lpad(number.cast("string"), 4, "0")).write.parquet(location, partitionBy="delivery")
+        timed.withColumn("delivery", F.format_string("%04d", number)).write.parquet(location, partitionBy="delivery")
     else:
         history.write.parquet(f"{location}/delivery=0000")
 

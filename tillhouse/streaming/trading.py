@@ -11,10 +11,11 @@ from tillhouse.functions.measures import TOTAL, total
 from tillhouse.model.lines import add_keys, type_lines
 from tillhouse.operators.layout import cached
 from tillhouse.operators.rows import conform, row_changes
+from tillhouse.sources.tables import SHEET_ROW
 from tillhouse.storage.catalog import by_month
 from tillhouse.storage.upsert import apply_changes, upsert
 from tillhouse.storage.warehouse import Table, Warehouse
-from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
+from tillhouse.streaming.runner import StreamJob, first_deliveries, first_sightings, replay_raw_sales
 
 SESSION_GAP_HOURS = 4
 
@@ -65,11 +66,9 @@ def sales_by_hour(raw: DataFrame) -> DataFrame:
         """stack(2, true, concat(source_row_number, ' ', source_sheet), net_amount, false, receipt_nk, NULL)
            AS (is_line, sighted, amount)"""
     )
+    lines = add_keys(_closed_lines(raw)).withColumn("window_start", clock_hour("closed_at"))
     return (
-        add_keys(_closed_lines(raw))
-        .withColumn("window_start", clock_hour("closed_at"))
-        .select(*HOURLY_SALES.key, sightings)
-        .dropDuplicates([*HOURLY_SALES.key, "sighted"])
+        first_sightings(lines.select(*HOURLY_SALES.key, sightings), [*HOURLY_SALES.key, "sighted"])
         .groupBy(*HOURLY_SALES.key)
         .agg(
             F.expr("count_if(is_line) AS line_count"),
@@ -82,7 +81,8 @@ def sales_by_hour(raw: DataFrame) -> DataFrame:
 
 def line_spans(raw: DataFrame) -> DataFrame:
     """Each new closed line as a session of its own."""
-    return first_deliveries(_closed_lines(raw)).selectExpr(
+    lines = _closed_lines(raw).select(*SHEET_ROW, "restaurant", "closed_at", "accounting_date", "net_amount")
+    return first_deliveries(lines).selectExpr(
         "restaurant",
         "closed_at AS session_start",
         "closed_at AS session_end",
@@ -110,7 +110,7 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("restaurant").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return _join_spans(
-        spans.withColumn("follows_pause", F.col("session_start") > reach + F.expr(f"INTERVAL {SESSION_GAP_HOURS} HOURS"))
+        spans.withColumn("follows_pause", F.expr(f"session_start - INTERVAL {SESSION_GAP_HOURS} HOURS") > reach)
         .withColumn("stretch", F.count_if("follows_pause").over(in_order))
     )
 
