@@ -47,10 +47,9 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Everything must be equal exactly, except that doubles may differ in their last digits."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _types(got) == _types(wanted), set(_types(got)) ^ set(_types(wanted))
     assert got.num_rows == wanted.num_rows, (got.num_rows, wanted.num_rows)
     for left, right in zip(_sorted_rows(got), _sorted_rows(wanted)):

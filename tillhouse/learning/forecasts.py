@@ -1,8 +1,8 @@
 """Forecasts of restaurant sales and dish demand, each returned next to last week's figure and the outcome.
 
 Both use one model, fitted to every series at once by aggregation. Past weeks are brought to the chain's
-current level, which takes out the season and the trend, and the forecast is their median. The median
-minimises absolute error and is not thrown by a banquet or a day of closure.
+current level, which takes out the season and the trend, and the forecast lies midway between their mean
+and their median. The mean alone is thrown by one banquet; the median alone plans too low, as sales are skewed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero, ratio, total, total_where
+from tillhouse.functions.measures import TOTAL, or_zero, ratio, total, total_where
 from tillhouse.model.inputs import read_fact_lines
 from tillhouse.storage.scratch import materialize
 
@@ -44,10 +44,12 @@ def _forecast(observed: DataFrame, series: str, slots: int, past_weeks: int, wee
         *(F.when(F.col("span") == span, max(levels[-1], 0.0) / level) for span, level in levels.items() if level > 0),
         F.lit(1.0),
     )
+    # As a decimal, the mean doesn't depend on the order of summation.
+    adjusted = (F.col("value") * to_current_level).cast(TOTAL)
     return (
         history.groupBy(series, "slot", "is_active")
         .agg(
-            F.median(F.col("value") * to_current_level).alias("typical"),
+            ((F.avg(adjusted) + F.median(adjusted)) / 2).alias("typical"),
             total_where(F.col("week") == -1, "value").alias("baseline"),
         )
         .withColumn("forecast", F.expr("if(is_active, greatest(typical, 0D), 0D)"))

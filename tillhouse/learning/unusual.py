@@ -45,8 +45,8 @@ _MIX = """coalesce(nullif(concat_ws(' + ',
 _DAYPART = "coalesce(element_at(array('night', 'morning', 'day', 'evening'), int(hour(opened_at) / 6) + 1), 'no time')"
 TRAITS = {
     "mix and time": f"concat({_MIX}, ', ', {_DAYPART})",
-    "reversed percent": _band("100 * reversed_share"),
-    "discount percent": _band("100 * discount_share"),
+    "reversed percent": _band("100 * coalesce(reversed_share, 0)"),
+    "discount percent": _band("100 * coalesce(discount_share, 0)"),
     "minutes open": _band("minutes"),
     "amount and guests": f"concat({_band('total_net_amount')}, ' for ', {_band('guest_qty')})",
 }
@@ -56,7 +56,7 @@ def describe_receipts(lines: DataFrame) -> DataFrame:
     """One row per receipt with the measures behind its traits. Discounts are against the day's usual price."""
     amount, line_type = F.col("net_amount"), F.col("line_item_type")
     shortfall = F.expr("usual_price * dish_qty - net_amount")
-    sold, discount = total_where(amount > 0, amount), total_where((amount > 0) & (shortfall > 0), shortfall)
+    sold, discount = total_where(amount > 0, amount), total_where((amount >= 0) & (shortfall > 0), shortfall)
     prices = allow_skew_split(usual_prices(priced_lines(lines)))
     # Lines without a dish have no price to look up; keeping them out spares the join a hot null key.
     dishes = lines.where("dish_id IS NOT NULL").join(prices, list(DISH_DAY), "left")

@@ -15,50 +15,61 @@ from tillhouse.model.mart import mart_from_raw
 from tillhouse.model.plan import plan_by_channel
 from tillhouse.model.staging import flagged_lines
 from tillhouse.sources.tables import read_raw_plan, read_raw_sales
-from tillhouse.storage.catalog import FACT_DAILY_PLAN_CHANNEL, MART, STAGING
-from tillhouse.storage.warehouse import Table, Warehouse
+from tillhouse.storage.catalog import FACT_DAILY_PLAN_CHANNEL, MART, RAW_SALES, STAGING
+from tillhouse.storage.warehouse import Warehouse
 
 
-def _stored(spark: SparkSession, source_dir: str, table: Table) -> DataFrame | None:
-    warehouse = Warehouse(spark, source_dir)
-    return warehouse.read(table) if warehouse.has(table) else None
+def read_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales rows, cells still text."""
+    stored = Warehouse(spark, source_dir)
+    return stored.read(RAW_SALES) if stored.has(RAW_SALES) else read_raw_sales(spark, source_dir)
 
 
 def read_typed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed lines, possibly with copies of a row, for jobs that copies don't affect."""
-    return _stored(spark, source_dir, STAGING) or type_lines(read_raw_sales(spark, source_dir))
+    stored = Warehouse(spark, source_dir)
+    return stored.read(STAGING) if stored.has(STAGING) else type_lines(read_raw_rows(spark, source_dir))
 
 
 def read_distinct_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Typed lines, each once."""
-    return _stored(spark, source_dir, STAGING) or distinct_lines(read_raw_sales(spark, source_dir), *columns)
+    stored = Warehouse(spark, source_dir)
+    return stored.read(STAGING) if stored.has(STAGING) else distinct_lines(read_raw_rows(spark, source_dir), *columns)
 
 
 def read_staged_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Typed lines, each once, with the flags of their receipt versions."""
-    return _stored(spark, source_dir, STAGING) or flagged_lines(read_raw_sales(spark, source_dir), *columns)
+    stored = Warehouse(spark, source_dir)
+    return stored.read(STAGING) if stored.has(STAGING) else flagged_lines(read_raw_rows(spark, source_dir), *columns)
 
 
 def read_fact_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """The lines that count as sales, as ``star.fact_lines`` describes them."""
-    staging = _stored(spark, source_dir, STAGING)
-    return star.staged_fact_lines(staging) if staging else star.fact_lines(read_raw_sales(spark, source_dir), *columns)
+    stored = Warehouse(spark, source_dir)
+    if stored.has(STAGING):
+        return star.staged_fact_lines(stored.read(STAGING))
+    return star.fact_lines(read_raw_rows(spark, source_dir), *columns)
 
 
 def read_receipts(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """One row per receipt, as ``star.receipts`` describes it."""
-    staging = _stored(spark, source_dir, STAGING)
-    if staging:
-        return star.staged_receipts(staging, *columns)
-    return star.receipts(read_raw_sales(spark, source_dir), *columns)
+    stored = Warehouse(spark, source_dir)
+    if stored.has(STAGING):
+        return star.staged_receipts(stored.read(STAGING), *columns)
+    return star.receipts(read_raw_rows(spark, source_dir), *columns)
 
 
 def read_plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current plan per date and channel."""
-    return _stored(spark, source_dir, FACT_DAILY_PLAN_CHANNEL) or plan_by_channel(read_raw_plan(spark, source_dir))
+    stored = Warehouse(spark, source_dir)
+    if stored.has(FACT_DAILY_PLAN_CHANNEL):
+        return stored.read(FACT_DAILY_PLAN_CHANNEL)
+    return plan_by_channel(read_raw_plan(spark, source_dir))
 
 
 def read_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned against actual sales per date."""
-    mart = _stored(spark, source_dir, MART)
-    return mart or mart_from_raw(read_raw_sales(spark, source_dir), read_raw_plan(spark, source_dir))
+    stored = Warehouse(spark, source_dir)
+    if stored.has(MART):
+        return stored.read(MART)
+    return mart_from_raw(read_raw_rows(spark, source_dir), read_raw_plan(spark, source_dir))

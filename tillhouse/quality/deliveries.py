@@ -9,14 +9,14 @@ from tillhouse.functions import cells
 from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.keys import restaurant_of
 from tillhouse.functions.measures import TOTAL, ratio, total, total_where
-from tillhouse.model.inputs import read_typed_lines
+from tillhouse.model.inputs import read_raw_rows, read_typed_lines
 from tillhouse.model.lines import SALES_CELLS, add_keys, distinct_lines, typed_columns
 from tillhouse.model.plan import PLAN_CELLS
 from tillhouse.model.staging import attach_version_flags
 from tillhouse.model.versions import VERSION_COLUMNS
 from tillhouse.operators.layout import allow_skew_split, fence
 from tillhouse.operators.rows import latest_per_key, union_all
-from tillhouse.sources.tables import SALES_CELL_NAMES, SHEET_ROW, read_raw_plan, read_raw_sales, read_resent_sales
+from tillhouse.sources.tables import SALES_CELL_NAMES, SHEET_ROW, read_raw_plan, read_resent_sales
 from tillhouse.storage.catalog import MALFORMED_VALUES
 from tillhouse.storage.warehouse import Warehouse, replace
 
@@ -38,7 +38,7 @@ def list_malformed_values(raw: DataFrame, raw_plan: DataFrame) -> DataFrame:
 def quarantine_malformed_values(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return every cell that cannot be typed, so that its sender can fix it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    values = list_malformed_values(read_raw_sales(spark, source_dir), read_raw_plan(spark, source_dir))
+    values = list_malformed_values(read_raw_rows(spark, source_dir), read_raw_plan(spark, source_dir))
     warehouse.commit(replace(MALFORMED_VALUES, values))
     return warehouse.read(MALFORMED_VALUES)
 
@@ -72,7 +72,7 @@ def reconcile(raw: DataFrame) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for every raw row and all money of each sheet on the way to the line fact."""
-    return reconcile(read_raw_sales(spark, source_dir))
+    return reconcile(read_raw_rows(spark, source_dir))
 
 
 def profile_columns(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -104,7 +104,7 @@ def profile_columns(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile each raw sales cell before typing."""
-    return profile_columns(read_raw_sales(spark, source_dir), SALES_CELL_NAMES)
+    return profile_columns(read_raw_rows(spark, source_dir), SALES_CELL_NAMES)
 
 
 def arrival_delays(lines: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late each restaurant's rows and money arrive, to decide when a day's figures can be trusted."""
-    raw = read_raw_sales(spark, source_dir)
+    raw = read_raw_rows(spark, source_dir)
     return arrival_delays(distinct_lines(raw, "accounting_date", "loaded_at", "net_amount"))
 
 
@@ -189,4 +189,4 @@ def changed_cells(raw: DataFrame, resent: DataFrame) -> DataFrame:
 
 def resent_cell_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit trail of re-exports: every cell that they alter, with its text before and after."""
-    return changed_cells(read_raw_sales(spark, source_dir), read_resent_sales(spark, source_dir))
+    return changed_cells(read_raw_rows(spark, source_dir), read_resent_sales(spark, source_dir))

@@ -110,7 +110,7 @@ def restaurant_plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's daily sales against its own plan, straight from its landing files, with a ranking."""
     files = read_landing_files(spark, source_dir)
     sales, plan = (accepted_records(landing_records(files, kind), kind) for kind in (SALES_FILES, PLAN_FILES))
-    return compare_restaurants(fence(sales), fence(plan))
+    return compare_restaurants(materialize(sales), fence(plan))
 
 
 def month_to_date(mart: DataFrame) -> DataFrame:

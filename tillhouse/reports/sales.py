@@ -54,7 +54,8 @@ def daily_sales_in_period(
     end: date = date(2026, 3, 1),
 ) -> DataFrame:
     """Summarise each day of a half-open range from the stored line fact, which is stored first if absent."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    source = Warehouse(spark, source_dir)
+    warehouse = source if source.has(FACT_RECEIPT_LINE) else Warehouse(spark, warehouse_dir)
     if not warehouse.has(FACT_RECEIPT_LINE):
         warehouse.commit(replace(FACT_RECEIPT_LINE, line_fact(stage_lines(read_raw_sales(spark, source_dir)))))
     return summarise_days(read_period(warehouse, FACT_RECEIPT_LINE, start, end))

@@ -6,9 +6,10 @@ the same commit as its rows. A batch that is run again after a crash is therefor
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.rows import Schema, ddl
+from tillhouse.session import is_local
 from tillhouse.sources.tables import RAW_SALES_COLUMNS, SHEET_ROW, read_raw_sales
 from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Warehouse
@@ -31,6 +33,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _BATCH_BYTES_PER_CORE = 128 * 1024**2
+_MIN_CLUSTER_PARTITIONS = 200
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -68,14 +72,12 @@ def first_deliveries(raw_stream: DataFrame) -> DataFrame:
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in the settings that the session leaves open. A stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+    with _SETTINGS_LOCK, ExitStack() as restore:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def store_once(warehouse: Warehouse, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +98,10 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, interval: str | None
     With an ``interval`` such as '1 minute' the stream keeps running; without, it ends once it has caught up.
     """
     spark = warehouse.spark
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    batch_bytes = _BATCH_BYTES_PER_CORE * cores
+    # State keeps the partitions of its first start for good, and a cluster may not have all its executors yet.
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
     reader = spark.readStream.schema(ddl(job.columns)).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
     writer = (
         job.transform(reader.parquet(inbox))
@@ -105,7 +110,7 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, interval: str | None
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job.name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         return writer.start()
 
 
