@@ -94,3 +94,9 @@ def test_late_line_joins_two_sessions_across_months(warehouse, deliver):
     deliver(trading.SESSIONS, [sale(4, closed_at="2026-02-01 00:00")])
     [session] = warehouse.read(trading.TRADING_SESSIONS).collect()
     assert session[1:4] == (datetime(2026, 1, 31, 20), datetime(2026, 2, 1, 4), 3)
+
+
+def test_checkpoint_that_does_not_fit_the_tables_is_refused(warehouse, deliver):
+    warehouse.commit(marks={f"stream/{monitors.ALERTS.name}": 7})
+    with pytest.raises(StreamingQueryException, match="at batch 0, but its tables at 7"):
+        deliver(monitors.ALERTS, [sale(2)])

@@ -14,6 +14,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.plans.build import build_warehouse, summarise_build
 from tillhouse.plans.ingest import load_raw
 from tillhouse.plans.publish import publish_mart
+from tillhouse.quality.constraints import ConstraintViolation
 from tillhouse.session import build_session
 from tillhouse.sources.landing import PLAN_FILES, SALES_FILES
 from tillhouse.sources.tables import read_landing_files
@@ -76,6 +77,9 @@ def _run(args: Namespace) -> None:
 def _load(args: Namespace) -> None:
     warehouse = _warehouse(args)
     files = read_landing_files(warehouse.spark, args.source)
+    for kind in (SALES_FILES, PLAN_FILES):
+        if files.where(kind.matches()).isEmpty():
+            raise FileNotFoundError(f"{args.source} holds no {kind.file_prefix}* file; nothing was replaced.")
     load_raw(warehouse, files.where(SALES_FILES.matches()), files.where(PLAN_FILES.matches()))
 
 
@@ -149,4 +153,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, name."""
     args = _parser().parse_args(arguments)
-    args.handler(args)
+    try:
+        args.handler(args)
+    except (FileNotFoundError, ConstraintViolation) as error:
+        raise SystemExit(f"tillhouse: {error}") from error

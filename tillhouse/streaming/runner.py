@@ -83,7 +83,10 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 def store_once(warehouse: Warehouse, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
     """Commit all of a batch's changes together with its number, unless that has been done before."""
     mark = f"stream/{job.name}"
-    if batch_id <= warehouse.mark(mark, -1):
+    last_stored = warehouse.mark(mark, -1)
+    if batch_id not in (last_stored, last_stored + 1):
+        raise RuntimeError(f"The checkpoint of {job.name} is at batch {batch_id}, but its tables at {last_stored}.")
+    if batch_id == last_stored:
         # The batch must still be computed, or the stream's state would lack it.
         batch.write.format("noop").mode("append").save()
         return
