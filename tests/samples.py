@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import random
 import zipfile
@@ -78,6 +79,15 @@ def file_rows(contents: Mapping[str, str | bytes]) -> list[dict]:
     ]
 
 
+def sales_file(rows: Iterable[dict]) -> str:
+    """Raw rows as the text of a sales landing file."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, tables.SALES_RECORD, extrasaction="ignore")
+    writer.writeheader()
+    writer.writerows(rows)
+    return text.getvalue()
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema({column: _ARROW_TYPES[sql_type] for column, sql_type in SCHEMAS[name].items()})
     return pa.Table.from_pylist(list(rows), schema)

@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.samples import file_rows, sale, write_source
-from tests.test_landing import sales_file
+from tests.samples import file_rows, sale, sales_file, write_source
 from tillhouse import cli
 from tillhouse.jobs import JOBS
 

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import file_rows, frame, sale, write_source
+from tests.comparing import assert_same_rows, defined_rows
+from tests.samples import LOADED_AT, file_rows, frame, sale, sales_file, write_source
 from tillhouse.plans import ingest
 from tillhouse.reports.plan_fact import restaurant_plan_fact
 from tillhouse.sources.csv_text import parse_records, with_header
@@ -63,14 +64,6 @@ def counted(rows):
     return Counter(map(tuple, rows))
 
 
-def sales_file(rows):
-    text = io.StringIO()
-    writer = csv.DictWriter(text, SALES_RECORD, extrasaction="ignore")
-    writer.writeheader()
-    writer.writerows(rows)
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def files(medium_source):
     given = pq.read_table(f"{medium_source}/landing_files.parquet").to_pylist()
@@ -183,3 +176,15 @@ def test_restaurants_are_ranked_against_their_own_plans(spark, tmp_path):
         ("c", date(2026, 2, 1), 100, -10, -110, -0.1, 1, 3),
         ("d", date(2026, 2, 1), None, 30, None, None, 1, None),
     ]
+
+
+def test_restaurant_sales_and_ranks_equal_brute_force(spark, tmp_path, files, medium_source):
+    given = {name: content for name, content in files.items() if name not in ODD_FILES}
+    sales = [dict(zip(SALES_RECORD, row[1:]), loaded_at=LOADED_AT) for row in plain_rows(given, SALES_FILES)]
+    compared = restaurant_plan_fact(spark, medium_source).withColumnRenamed("fact_amount", "net_amount")
+    expected = defined_rows(write_source(tmp_path, raw_receipt_lines=sales), "restaurant_days")
+    assert_same_rows(compared.select(expected.column_names).dropna(), expected)
+    rated = compared.select("accounting_date", "plan_completion_rate", "completion_rank").dropna(thresh=2).collect()
+    assert rated
+    for day, rate, rank in rated:
+        assert rank == 1 + sum(other_day == day and other_rate > rate for other_day, other_rate, _ in rated)

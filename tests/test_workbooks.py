@@ -1,15 +1,17 @@
 """Workbook validation and extraction. All workbooks, the damaged ones included, are made up for the tests."""
 
 import csv
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import AUDIT_TIMES, assert_same_rows
-from tests.samples import Xml, file_rows, sheet_row, upload_sheets, write_source, xlsx
+from tests.comparing import AUDIT_TIMES, assert_same_rows, defined_rows
+from tests.samples import LOADED_AT, Xml, file_rows, plan_row, sheet_row, upload_sheets, write_source, xlsx
 from tillhouse.plans import ingest
 from tillhouse.plans.build import warehouse_full_refresh
+from tillhouse.sources.landing import NULL_WORDS
 from tillhouse.sources.workbooks import PLAN_HEADERS, SALES_HEADERS, WorkbookLayout
 from tillhouse.sources.xlsx import UnreadableWorkbook, read_sheets
 from tillhouse.storage import catalog
@@ -182,3 +184,22 @@ def test_verdicts_count_the_rows_that_are_extracted(spark, medium_source):
     verdicts = ingest.check_workbooks(spark, medium_source).where("status = 'accepted'").collect()
     assert ingest.prepare_sales_landing(spark, medium_source).count() == sum(row.sales_rows for row in verdicts) > 0
     assert ingest.prepare_plan_landing(spark, medium_source).count() == sum(row.plan_rows for row in verdicts) > 0
+
+
+def test_full_refresh_equals_the_definition_over_the_extracted_rows(spark, tmp_path, medium_source):
+    def as_loaded(row):
+        cells = {name: None if value in NULL_WORDS else value for name, value in row.asDict().items()}
+        return {**cells, "loaded_at": LOADED_AT}
+
+    sales, plans = (
+        [as_loaded(row) for row in extract(spark, medium_source).collect()]
+        for extract in (ingest.prepare_sales_landing, ingest.prepare_plan_landing)
+    )
+    planned = defaultdict(list)
+    for name in {row["file_name"] for row in plans}:
+        own_plan = write_source(tmp_path / name, raw_daily_plan=(row for row in plans if row["file_name"] == name))
+        for day in defined_rows(own_plan, "current_plan").to_pylist():
+            planned[day["accounting_date"]] += {day["planned_total_amount"]} - {None}
+    chain_plan = [plan_row(day.toordinal(), str(day), str(sum(own)) if own else None) for day, own in planned.items()]
+    chain = write_source(tmp_path / "chain", raw_receipt_lines=sales, raw_daily_plan=chain_plan)
+    assert_same_rows(warehouse_full_refresh(spark, medium_source), defined_rows(chain, "publish_daily_plan_fact"))

@@ -45,7 +45,7 @@ def _forecast(observed: DataFrame, series: str, slots: int, past_weeks: int, wee
         F.lit(1.0),
     )
     # As a decimal, the mean doesn't depend on the order of summation.
-    adjusted = (F.col("value") * to_current_level).cast(TOTAL)
+    adjusted = (F.col("value") * to_current_level).try_cast(TOTAL)
     return (
         history.groupBy(series, "slot", "is_active")
         .agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,18 @@ from tillhouse.storage.catalog import (
 )
 from tillhouse.storage.warehouse import Table
 
+NAME_COLUMNS = ("dish_name", "category_name", "order_type_name")
 RECEIPT_MEASURES = ("opened_at", "closed_at", "order_type_id", "guest_qty", "dish_qty", "net_amount")
 
 
-def member_names(lines: DataFrame) -> DataFrame:
-    """The distinct combinations of names on typed lines, with their ids: the source of all dimensions.
+def member_names(lines: DataFrame, names: Sequence[str] = NAME_COLUMNS) -> DataFrame:
+    """The distinct combinations of ``names`` on typed lines, with their ids: the source of the dimensions.
 
     Names are reduced first, so each is classified and hashed once rather than once per line.
     """
-    names = fence(lines.select("dish_name", "category_name", "order_type_name").distinct())
-    return add_dimension_ids(classify_lines(names)).withColumn("modifier_name", F.col("dish_name"))
+    unread = {name: F.lit("") for name in NAME_COLUMNS if name not in names}
+    combinations = fence(lines.withColumns(unread).select(*NAME_COLUMNS).distinct())
+    return add_dimension_ids(classify_lines(combinations)).withColumn("modifier_name", F.col("dish_name"))
 
 
 def dimension(names: DataFrame, table: Table) -> DataFrame:

@@ -65,6 +65,13 @@ class Table:
         """The partitions into which some of ``rows`` fall."""
         return sorted(row[0] for row in rows.select(self.partitioning.value()).distinct().collect())
 
+    def read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, possibly none."""
+        if folders:
+            return spark.read.format(self.format).options(**self.options).schema(ddl(self.columns)).load(folders)
+        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
+        return spark.range(1).selectExpr(*nulls).where("false")
+
     def write_files(self, rows: DataFrame, location: str) -> None:
         """Write rows to a new folder in the table's layout."""
         if self.stamp and self.stamp not in rows.columns:
@@ -138,14 +145,11 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now; later commits don't affect the result. Other partitions aren't even listed."""
-        folders = self.folders(table, partitions)
-        if not folders:
-            return self._empty(table)
-        return self.spark.read.format(table.format).options(**table.options).schema(ddl(table.columns)).load(folders)
+        return table.read_files(self.spark, self.folders(table, partitions))
 
     def read_or_empty(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, for jobs that create the table on their first run."""
-        return self.read(table, partitions) if self.has(table) else self._empty(table)
+        return self.read(table, partitions) if self.has(table) else table.read_files(self.spark, [])
 
     def register_views(self) -> None:
         """Make each stored table, as it is now, available to ``spark.sql`` as ``<layer>_<name>``."""
@@ -156,8 +160,8 @@ class Warehouse:
         """A progress mark that a job committed together with its rows."""
         return self._load()["marks"].get(name, default)
 
-    def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
-        """Run the writes side by side, then make all of them and the ``marks`` visible at once."""
+    def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> list[list[str]]:
+        """Run the writes side by side, make them and the ``marks`` visible at once, and return each one's folders."""
         manifest = self._load()
         with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(self._write), write) for write in writes]
@@ -174,6 +178,7 @@ class Warehouse:
                 "folders": kept + written.result(),
             }
         self._save({**manifest, "tables": tables, "marks": {**manifest["marks"], **(marks or {})}})
+        return [[f"{self.root}/{name}" for name in written.result()] for written in running]
 
     @contextmanager
     def draft(self) -> Iterator[Warehouse]:
@@ -196,10 +201,6 @@ class Warehouse:
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names()]
 
-    def _empty(self, table: Table) -> DataFrame:
-        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).where("false")
-
     def _write(self, write: Write) -> list[str]:
         folder = f"{write.table.path}/{uuid.uuid4().hex}"
         write.table.write_files(write.rows, f"{self.root}/{folder}")

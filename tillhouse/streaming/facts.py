@@ -23,9 +23,8 @@ from tillhouse.operators.layout import cached
 from tillhouse.operators.rows import conform, row_changes
 from tillhouse.sources.tables import read_raw_plan
 from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_month
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.upsert import apply_changes, compact
-from tillhouse.storage.warehouse import Table, Warehouse, append, replace
+from tillhouse.storage.warehouse import Table, Warehouse, append, partition_of, replace
 from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
 
 
@@ -59,10 +58,11 @@ def _book(warehouse: Warehouse, ledger: Table, new_rows: DataFrame) -> tuple[Dat
     """Enter a batch in the ledger, and return the kept versions of its receipts before and after it."""
     with cached(new_rows):
         lines = describe_lines(new_rows).select(*(name for name in ledger.columns if name != "line_count"))
-        entries = materialize(conform(roll_up(lines, *VERSION_KEY), ledger.columns))
-        months = ledger.partitions_of(entries)
-        earlier = warehouse.read_or_empty(ledger, months).join(entries, "receipt_nk", "left_semi")
-        warehouse.commit(append(ledger, entries), append(quarantine_of(ledger), malformed_rows(new_rows)))
+        quarantined = append(quarantine_of(ledger), malformed_rows(new_rows))
+        added, _ = warehouse.commit(append(ledger, roll_up(lines, *VERSION_KEY)), quarantined)
+    others = sorted(set(warehouse.folders(ledger, set(map(partition_of, added)))) - set(added))
+    entries = ledger.read_files(warehouse.spark, added)
+    earlier = ledger.read_files(warehouse.spark, others).join(entries, "receipt_nk", "left_semi")
     compact(warehouse, ledger, quarantine_of(ledger))
     return kept_versions(earlier), kept_versions(earlier.unionByName(entries))
 
