@@ -62,6 +62,11 @@ def test_dates_follow_the_workbooks_date_system():
     assert read_sheets(content, ["sheet"]) == {"sheet": [["1904-01-02 00:00:00"]]}
 
 
+def test_sheet_too_large_to_parse_at_once_is_read_whole():
+    rows = [[f"{number:060d}", str(number)] for number in range(70_000)]
+    assert read_sheets(xlsx({"sheet": rows}), ["sheet"]) == {"sheet": rows}
+
+
 def test_damage_anywhere_in_a_file_is_reported_as_unreadable():
     content = xlsx(upload_sheets([sheet_row()]))
     for place in range(len(content)):

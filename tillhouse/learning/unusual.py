@@ -56,7 +56,8 @@ def describe_receipts(lines: DataFrame) -> DataFrame:
     """One row per receipt with the measures behind its traits. Discounts are against the day's usual price."""
     amount, line_type = F.col("net_amount"), F.col("line_item_type")
     shortfall = F.expr("usual_price * dish_qty - net_amount")
-    sold, discount = total_where(amount > 0, amount), total_where((amount >= 0) & (shortfall > 0), shortfall)
+    sold = total_where(amount > 0, amount)
+    discount = F.sum(F.when((amount >= 0) & (shortfall > 0), shortfall).otherwise(0))
     prices = allow_skew_split(usual_prices(priced_lines(lines)))
     # Lines without a dish have no price to look up; keeping them out spares the join a hot null key.
     dishes = lines.where("dish_id IS NOT NULL").join(prices, list(DISH_DAY), "left")

@@ -58,8 +58,12 @@ def type_lines(raw: DataFrame) -> DataFrame:
 
 def malformed_rows(raw: DataFrame) -> DataFrame:
     """The distinct rows that ``type_lines`` leaves out, with their raw text and the columns at fault."""
-    rows = raw.where(cells.any_malformed(SALES_CELLS)).select(*RAW_SALES_COLUMNS).distinct()
-    return rows.withColumn("malformed_columns", cells.malformed_cells(SALES_CELLS)["column_name"])
+    return name_malformed_columns(raw.where(cells.any_malformed(SALES_CELLS)).select(*RAW_SALES_COLUMNS).distinct())
+
+
+def name_malformed_columns(raw: DataFrame) -> DataFrame:
+    """Add ``malformed_columns``, the names of the cells that cannot be typed."""
+    return raw.withColumn("malformed_columns", cells.malformed_cells(SALES_CELLS)["column_name"])
 
 
 def classify_lines(
@@ -113,9 +117,14 @@ def add_dimension_ids(lines: DataFrame) -> DataFrame:
     )
 
 
+def describe_typed(lines: DataFrame) -> DataFrame:
+    """Add the line type, keys and dimension ids to typed lines."""
+    return add_dimension_ids(add_keys(classify_lines(lines)))
+
+
 def describe_lines(raw: DataFrame) -> DataFrame:
     """Every row-level column of the well-formed rows, copies included. Spark computes only those in use."""
-    return add_dimension_ids(add_keys(classify_lines(type_lines(raw))))
+    return describe_typed(type_lines(raw))
 
 
 def distinct_lines(raw: DataFrame, *columns: str) -> DataFrame:

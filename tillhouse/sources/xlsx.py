@@ -22,6 +22,7 @@ EPOCH_1900 = datetime(1899, 12, 30)
 EPOCH_1904 = datetime(1904, 1, 1)
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
+_STREAM_FROM_BYTES = 4 * 1024**2
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
@@ -103,8 +104,11 @@ class _Workbook:
         return ElementTree.fromstring(self.archive.read(member))
 
     def _elements(self, member: str, name: str) -> Iterator[Element]:
-        """Stream a large member, so that its XML tree is never held whole."""
+        """A small member is parsed at once, which is faster; a large one is streamed to bound memory."""
         tag = self.namespace + name
+        if self.archive.getinfo(member).file_size < _STREAM_FROM_BYTES:
+            yield from self._xml(member).iter(tag)
+            return
         with self.archive.open(member) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag == tag:

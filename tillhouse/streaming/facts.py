@@ -12,16 +12,18 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.cells import any_malformed
 from tillhouse.functions.measures import TOTAL
-from tillhouse.model.lines import describe_lines, malformed_rows
+from tillhouse.model.lines import SALES_CELLS, describe_typed, name_malformed_columns, typed_columns
 from tillhouse.model.mart import adjust_mart, daily_sales
 from tillhouse.model.plan import plan_by_date
 from tillhouse.model.star import RECEIPT_MEASURES, roll_up_receipts
 from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, kept_versions, roll_up
 from tillhouse.operators.layout import cached
 from tillhouse.operators.rows import conform, row_changes
-from tillhouse.sources.tables import read_raw_plan
+from tillhouse.sources.tables import SHEET_ROW, read_raw_plan
 from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_month
 from tillhouse.storage.upsert import apply_changes, compact
 from tillhouse.storage.warehouse import Table, Warehouse, append, partition_of, replace
@@ -54,11 +56,19 @@ def quarantine_of(ledger: Table) -> Table:
     return dataclasses.replace(MALFORMED_SALES_ROWS, name=f"sales_rows_of_{ledger.name}")
 
 
+def _new_rows(ledger: Table, raw: DataFrame) -> DataFrame:
+    """Each sheet row once, with the values that the ledger needs; only a ``malformed_row`` keeps its text."""
+    malformed_row = F.when(any_malformed(SALES_CELLS), F.struct(*raw.columns))
+    rows = describe_typed(raw.withColumns({"malformed_row": malformed_row, "line_count": F.lit(1), **typed_columns()}))
+    return first_deliveries(rows.select(*SHEET_ROW, "malformed_row", *ledger.columns))
+
+
 def _book(warehouse: Warehouse, ledger: Table, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Enter a batch in the ledger, and return the kept versions of its receipts before and after it."""
     with cached(new_rows):
-        lines = describe_lines(new_rows).select(*(name for name in ledger.columns if name != "line_count"))
-        quarantined = append(quarantine_of(ledger), malformed_rows(new_rows))
+        lines = new_rows.where("malformed_row IS NULL")
+        malformed = new_rows.where("malformed_row IS NOT NULL").select("malformed_row.*")
+        quarantined = append(quarantine_of(ledger), name_malformed_columns(malformed))
         added, _ = warehouse.commit(append(ledger, roll_up(lines, *VERSION_KEY)), quarantined)
     others = sorted(set(warehouse.folders(ledger, set(map(partition_of, added)))) - set(added))
     entries = ledger.read_files(warehouse.spark, added)
@@ -80,12 +90,13 @@ def _update_mart(warehouse: Warehouse, new_rows: DataFrame, plan: DataFrame) ->
     warehouse.commit(replace(MART, adjust_mart(warehouse.read_or_empty(MART), before, after, plan)))
 
 
-RECEIPT_UPSERTS = StreamJob("receipt_upserts", first_deliveries, _update_receipts)
+RECEIPT_UPSERTS = StreamJob("receipt_upserts", partial(_new_rows, RECEIPT_LEDGER), _update_receipts)
 
 
 def mart_updates(raw_plan: DataFrame) -> StreamJob:
     """The stream that keeps the mart current against a fixed plan. It must be the mart's only writer."""
-    return StreamJob("daily_plan_fact", first_deliveries, partial(_update_mart, plan=plan_by_date(raw_plan)))
+    update = partial(_update_mart, plan=plan_by_date(raw_plan))
+    return StreamJob("daily_plan_fact", partial(_new_rows, MART_LEDGER), update)
 
 
 def stream_receipt_upserts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

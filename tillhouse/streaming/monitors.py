@@ -10,6 +10,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.keys import receipt_id
 from tillhouse.model.lines import SALES_CELLS, add_keys, classify_lines, type_lines, typed_columns
 from tillhouse.quality.checks import LINE_CHECKS, Check, one_row_per_check
+from tillhouse.sources.tables import SHEET_ROW
 from tillhouse.storage.catalog import by_month
 from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import Table
@@ -49,13 +50,19 @@ MULTI_DATE_ALERTS = Table(
 
 def checks_by_load_date(raw: DataFrame) -> DataFrame:
     """Failures and received rows per UTC day of arrival and check. A malformed row fails no other check."""
-    rows = first_deliveries(raw).withColumns({"is_malformed": any_malformed(SALES_CELLS), **typed_columns()})
-    failures = (F.expr(f"count_if(NOT is_malformed AND ({check.condition})) AS {check.name}") for check in LINE_CHECKS)
+    rows = classify_lines(raw.withColumns({"is_malformed": any_malformed(SALES_CELLS), **typed_columns()}))
+    verdicts = rows.select(
+        *SHEET_ROW,
+        utc_date("loaded_at").alias("load_date"),
+        F.expr(MALFORMED_ROWS.condition).alias(MALFORMED_ROWS.name),
+        *(F.expr(f"NOT is_malformed AND ({check.condition})").alias(check.name) for check in LINE_CHECKS),
+    )
+    checks = [*LINE_CHECKS, MALFORMED_ROWS]
     return (
-        classify_lines(rows)
-        .groupBy(utc_date("loaded_at").alias("load_date"))
-        .agg(F.count("*").alias("received_rows"), MALFORMED_ROWS.failing_lines(), *failures)
-        .select("load_date", one_row_per_check([*LINE_CHECKS, MALFORMED_ROWS]), "received_rows")
+        first_deliveries(verdicts)
+        .groupBy("load_date")
+        .agg(F.count("*").alias("received_rows"), *(F.count_if(check.name).alias(check.name) for check in checks))
+        .select("load_date", one_row_per_check(checks), "received_rows")
     )
 
 
