@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, defined_rows
 from tests.samples import arrow_table, frame, odd_tables, plan_row, sale, write_source
+from tillhouse.model.star import receipt_fact
 from tillhouse.storage import catalog
+from tillhouse.storage.warehouse import replace
 from tillhouse.streaming import facts, monitors, runner, trading
 
 
@@ -100,3 +102,9 @@ def test_checkpoint_that_does_not_fit_the_tables_is_refused(warehouse, deliver):
     warehouse.commit(marks={f"stream/{monitors.ALERTS.name}": 7})
     with pytest.raises(StreamingQueryException, match="at batch 0, but its tables at 7"):
         deliver(monitors.ALERTS, [sale(2)])
+
+
+def test_table_of_a_batch_build_is_not_streamed_into(spark, warehouse, deliver):
+    warehouse.commit(replace(catalog.FACT_RECEIPT, receipt_fact(frame(spark, [sale(2)]))))
+    with pytest.raises(StreamingQueryException, match="built without this stream"):
+        deliver(facts.RECEIPT_UPSERTS, [sale(3)])

@@ -63,8 +63,10 @@ def _new_rows(ledger: Table, raw: DataFrame) -> DataFrame:
     return first_deliveries(rows.select(*SHEET_ROW, "malformed_row", *ledger.columns))
 
 
-def _book(warehouse: Warehouse, ledger: Table, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _book(warehouse: Warehouse, ledger: Table, target: Table, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Enter a batch in the ledger, and return the kept versions of its receipts before and after it."""
+    if warehouse.has(target) and not warehouse.has(ledger):
+        raise ValueError(f"{target.path} was built without this stream, which would miscount the rows already in it.")
     with cached(new_rows):
         lines = new_rows.where("malformed_row IS NULL")
         malformed = new_rows.where("malformed_row IS NOT NULL").select("malformed_row.*")
@@ -80,13 +82,13 @@ def _book(warehouse: Warehouse, ledger: Table, new_rows: DataFrame) -> tuple[Dat
 def _update_receipts(warehouse: Warehouse, new_rows: DataFrame) -> None:
     before, after = (
         conform(roll_up_receipts(versions), FACT_RECEIPT.columns)
-        for versions in _book(warehouse, RECEIPT_LEDGER, new_rows)
+        for versions in _book(warehouse, RECEIPT_LEDGER, FACT_RECEIPT, new_rows)
     )
     apply_changes(warehouse, FACT_RECEIPT, row_changes(before, after))
 
 
 def _update_mart(warehouse: Warehouse, new_rows: DataFrame, plan: DataFrame) -> None:
-    before, after = map(daily_sales, _book(warehouse, MART_LEDGER, new_rows))
+    before, after = map(daily_sales, _book(warehouse, MART_LEDGER, MART, new_rows))
     warehouse.commit(replace(MART, adjust_mart(warehouse.read_or_empty(MART), before, after, plan)))
 
 
