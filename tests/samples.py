@@ -188,7 +188,7 @@ def _letters(index: int) -> str:
     return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def xlsx(sheets: Mapping[str, Sequence[Sequence[object]]], properties: str = "") -> bytes:
+def xlsx(sheets: Mapping[str, Sequence[Sequence[object]]], properties: str = "", compression: int = 0) -> bytes:
     """A workbook. Style 1 is a built-in date format, 2 a custom one, and 3 a number format with a word in it."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -216,7 +216,7 @@ def xlsx(sheets: Mapping[str, Sequence[Sequence[object]]], properties: str = "")
     )
     parts["workbook"] = f'<workbook {main} xmlns:r="{links}">{properties}<sheets>{tabs}</sheets></workbook>'
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         for name, text in parts.items():
             archive.writestr(f"xl/{name}.xml", text)

@@ -6,7 +6,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -25,7 +24,6 @@ MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 _STREAM_FROM_BYTES = 4 * 1024**2
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
 class UnreadableWorkbook(ValueError):
@@ -37,7 +35,8 @@ def read_sheets(content: bytes, names: Collection[str]) -> dict[str, list[Row]]:
     try:
         workbook = _Workbook(zipfile.ZipFile(io.BytesIO(content)))
         return {name: workbook.rows(member) for name, member in workbook.sheet_members.items() if name in names}
-    except _DAMAGE as error:
+    except Exception as error:
+        # Every decompressor and parser has errors of its own, and one bad upload must not stop the others.
         raise UnreadableWorkbook(str(error)) from error
 
 
@@ -93,7 +92,7 @@ class _Workbook:
             return self.shared_texts[int(stored)]
         if kind == "b":
             return "TRUE" if stored == "1" else "FALSE"
-        return _unescaped(stored)
+        return _iso_date_text(stored) if kind == "d" else _unescaped(stored)
 
     def _text(self, item: Element) -> str:
         """Plain text, or the runs of rich text joined; phonetic hints are no part of it."""
@@ -142,6 +141,16 @@ def _number_text(stored: str) -> str:
     return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
 
 
+def _iso_date_text(stored: str) -> str:
+    """The clock time of an ISO 8601 cell as ``_date_text`` writes it. A time alone falls on day zero."""
+    dated = f"{EPOCH_1900.date()}T{stored.lstrip('T')}" if ":" in stored[:4] else stored
+    try:
+        moment = datetime.fromisoformat(dated).replace(tzinfo=None) + timedelta(milliseconds=500)
+    except (ValueError, OverflowError):
+        return stored
+    return moment.isoformat(" ", "seconds")
+
+
 def _date_text(stored: str, is_1904: bool) -> str:
     """A day count as 'yyyy-MM-dd HH:mm:ss', to the nearest second; a count beyond the calendar stays a number."""
     days = float(stored)
