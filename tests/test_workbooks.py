@@ -1,6 +1,7 @@
 """Workbook validation and extraction. All workbooks, the damaged ones included, are made up for the tests."""
 
 import csv
+import zipfile
 from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
@@ -12,6 +13,7 @@ from tests.samples import LOADED_AT, Xml, file_rows, plan_row, sheet_row, upload
 from tillhouse.plans import ingest
 from tillhouse.plans.build import warehouse_full_refresh
 from tillhouse.sources.landing import NULL_WORDS
+from tillhouse.sources.tables import read_workbook_files
 from tillhouse.sources.workbooks import PLAN_HEADERS, SALES_HEADERS, WorkbookLayout
 from tillhouse.sources.xlsx import UnreadableWorkbook, read_sheets
 from tillhouse.storage import catalog
@@ -24,12 +26,13 @@ def upload(folder, **workbooks):
     return write_source(folder / "source", workbook_files=file_rows(files))
 
 
-def csv_files(warehouse, table):
+def csv_files(warehouse, prefix=""):
+    """The records of each file that has any, as a reader finds them who knows nothing but the folder."""
     files = []
-    for path in (path for folder in warehouse.folders(table) for path in Path(folder).glob("*.csv")):
+    for path in Path(warehouse.root, "landing").rglob(f"{prefix}*.csv"):
         with path.open(encoding="utf-8", newline="") as stream:
             files.append(list(csv.DictReader(stream)))
-    return files
+    return list(filter(None, files))
 
 
 @pytest.mark.parametrize(
@@ -51,6 +54,10 @@ def csv_files(warehouse, table):
         (Xml('t="str"><f>A1</f><v>a_x000D_b</v>'), "a\rb"),
         (Xml('t="e"><v>#DIV/0!</v>'), "#DIV/0!"),
         (Xml('t="b"><v>1</v>'), "TRUE"),
+        (Xml('t="d" s="1"><v>2026-02-01T12:00:00.700Z</v>'), "2026-02-01 12:00:01"),
+        (Xml('t="d"><v>2026-02-01</v>'), "2026-02-01 00:00:00"),
+        (Xml('t="d"><v>08:30:00</v>'), "1899-12-30 08:30:00"),
+        (Xml('t="d"><v>soon</v>'), "soon"),
     ],
 )
 def test_cell_becomes_text(cell, text):
@@ -78,6 +85,18 @@ def test_damage_anywhere_in_a_file_is_reported_as_unreadable():
         read_sheets(content[:-40], upload_sheets())
 
 
+def test_damaged_members_of_any_compression_leave_other_workbooks_alone(spark, tmp_path):
+    def damaged(compression):
+        content = bytearray(xlsx(upload_sheets([sheet_row()]), compression=compression))
+        content[70:90] = b"\xff" * 20
+        return bytes(content)
+
+    kinds = {"deflate": zipfile.ZIP_DEFLATED, "bzip2": zipfile.ZIP_BZIP2, "lzma": zipfile.ZIP_LZMA}
+    source = upload(tmp_path, good=xlsx(upload_sheets()), **{name: damaged(kind) for name, kind in kinds.items()})
+    verdicts = {row.file_name: row.status for row in ingest.check_workbooks(spark, source).collect()}
+    assert verdicts == {"good.xlsx": "accepted", **{f"{name}.xlsx": "unreadable" for name in kinds}}
+
+
 def test_each_workbook_gets_its_own_verdict(spark, tmp_path):
     good = upload_sheets([sheet_row(), [], sheet_row(), [""]], [["Итого", 5]])
     headers = list(SALES_HEADERS)
@@ -108,14 +127,14 @@ def test_sales_text_survives_the_landing_files(spark, tmp_path, warehouse):
     assert list(earlier) == ["a.xlsx/факт 02 2025", 2025, 2, *sheet_row()]
     assert [row.source_row_number for row in rows] == list(range(2, len(AWKWARD_TEXTS) + 4))
     assert [row.dish_name for row in rows] == [row.net_amount for row in rows] == [*AWKWARD_TEXTS, None, None]
-    files = sorted(csv_files(warehouse, ingest.SALES_LANDING), key=len)
+    files = sorted(csv_files(warehouse), key=len)
     assert [{record["source_year"] for record in records} for records in files] == [{"2025"}, {"2026"}]
     assert [record["dish_name"] for record in files[1]] == [*AWKWARD_TEXTS, "", ""]
     assert warehouse.read(catalog.REJECTED_WORKBOOKS).collect() == [("broken.xlsx", "unreadable", None)]
 
     replacement = upload(tmp_path, b=xlsx(upload_sheets([sheet_row()])))
     assert ingest.prepare_sales_landing(spark, replacement, warehouse.root).count() == 1
-    assert len(csv_files(warehouse, ingest.SALES_LANDING)) == 1
+    assert len(csv_files(warehouse)) == 1
 
 
 def test_long_sheet_keeps_its_row_numbers(spark, tmp_path):
@@ -125,9 +144,9 @@ def test_long_sheet_keeps_its_row_numbers(spark, tmp_path):
 
 
 def test_plan_files_keep_every_other_headed_column(spark, tmp_path, warehouse):
-    many = [f"note {number}" for number in range(ingest.MAX_OTHER_PLAN_COLUMNS)]
-    headers = ["Ресторан", "Учетный день", None, "Ресторан"]
-    narrow = [["title"], headers, [1.5, " Итого", "unheaded", "average"], [], [2]]
+    many = [f"note {number}" for number in range(200)]
+    headers = ["Ресторан", "Учетный день", None, "Ресторан", "Ресторан", "pickup", "Ресторан.1", 'a,"b"', "A", "a"]
+    narrow = [["title"], headers, [1.5, " Итого", "unheaded", *"123456", "x\ny"], [], [2]]
     wide = [[], [*PLAN_HEADERS, *many], [None] * 8 + many]
     books = {name: xlsx({**upload_sheets(), "план 02 2026": rows}) for name, rows in (("a", narrow), ("b", wide))}
     rows = sorted(ingest.prepare_plan_landing(spark, upload(tmp_path, **books), warehouse.root).collect())
@@ -138,8 +157,26 @@ def test_plan_files_keep_every_other_headed_column(spark, tmp_path, warehouse):
         ("a.xlsx", 5, None, None, "2"),
         ("b.xlsx", 3, None, None, None),
     ]
-    written = str([[*record.values()] for records in csv_files(warehouse, ingest.PLAN_LANDING) for record in records])
-    assert all(text in written for text in ("average", *many)) and "unheaded" not in written
+    wide_file, narrow_file = sorted(csv_files(warehouse, "daily_plan_2026_02"), key=len)
+    assert list(wide_file[0].items())[10:] == list(zip(many, many))
+    further = ["Ресторан.1", "Ресторан.2", "pickup.1", "Ресторан.1.1", 'a,"b"', "A", "a"]
+    assert list(narrow_file[0].items())[10:] == list(zip(further, [*"123456", "x\ny"]))
+
+
+def test_landing_folder_is_a_hand_over_to_a_separate_load(spark, tmp_path, warehouse):
+    def workbook(sales, further_header):
+        plan = [[], ["Учетный день", further_header], ["2026-02-01", 1500]]
+        return xlsx({**upload_sheets([sheet_row()] * sales), "план 02 2026": plan})
+
+    landing = Path(ingest.landing_dir_of(warehouse))
+    landing.mkdir(parents=True)
+    (landing / "notes.txt").write_text("not ours")
+    for books in ({name: workbook(2, name) for name in "abc"}, {"a": workbook(3, "avg_check_restaurant")}):
+        ingest.extract_workbooks(warehouse, read_workbook_files(spark, upload(tmp_path, **books)))
+    assert sorted(map(len, csv_files(warehouse))) == [1, 3]
+    assert (landing / "notes.txt").read_text() == "not ours"
+    assert ingest.load_raw_sales(spark, str(landing)).count() == 3
+    assert [row.avg_check_restaurant for row in ingest.load_raw_plan(spark, str(landing)).collect()] == ["1500"]
 
 
 def test_workbooks_may_be_files_in_a_folder_and_of_another_month(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The command line: run a job by name, or load, build, publish, follow and query a warehouse."""
+"""The command line: run a job by name, or extract, load, build, publish, follow and query a warehouse."""
 
 from __future__ import annotations
 
@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.jobs import JOBS
 from tillhouse.plans.build import build_warehouse, summarise_build
-from tillhouse.plans.ingest import load_raw
+from tillhouse.plans.ingest import extract_workbooks, load_folder
 from tillhouse.plans.publish import publish_mart
 from tillhouse.quality.constraints import ConstraintViolation
 from tillhouse.session import build_session
-from tillhouse.sources.landing import PLAN_FILES, SALES_FILES
-from tillhouse.sources.tables import read_landing_files
-from tillhouse.sources.workbooks import WorkbookLayout
+from tillhouse.sources.tables import read_workbook_files
+from tillhouse.sources.workbooks import DEFAULT_LAYOUT, WorkbookLayout
 from tillhouse.storage.catalog import RAW_PLAN, RAW_SALES
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import facts, ingest, monitors, runner, trading
@@ -74,13 +73,13 @@ def _run(args: Namespace) -> None:
     _deliver(job(build_session(), args.source, **options), args)
 
 
-def _load(args: Namespace) -> None:
+def _extract(args: Namespace) -> None:
     warehouse = _warehouse(args)
-    files = read_landing_files(warehouse.spark, args.source)
-    for kind in (SALES_FILES, PLAN_FILES):
-        if files.where(kind.matches()).isEmpty():
-            raise FileNotFoundError(f"{args.source} holds no {kind.file_prefix}* file; nothing was replaced.")
-    load_raw(warehouse, files.where(SALES_FILES.matches()), files.where(PLAN_FILES.matches()))
+    extract_workbooks(warehouse, read_workbook_files(warehouse.spark, args.source), args.month, args.landing)
+
+
+def _load(args: Namespace) -> None:
+    load_folder(_warehouse(args), args.source)
 
 
 def _build(args: Namespace) -> None:
@@ -134,6 +133,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them; scratch space by default")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    extract = command("extract", _extract, "turn uploaded workbooks into CSV landing files", sourced, stored)
+    extract.add_argument("--landing", help="the folder for the files; 'landing' within the warehouse by default")
+    extract.add_argument("--month", type=_PARSERS[WorkbookLayout], default=DEFAULT_LAYOUT, help="of upload, as yyyy-MM")
     command("load", _load, "replace both raw tables from CSV landing files", sourced, stored)
     build = command("build", _build, "rebuild every layer from the stored raw tables", stored)
     build.add_argument("--resume", action="store_true", help="skip the stages that the last build finished")

@@ -51,6 +51,14 @@ def read_fact_lines(spark: SparkSession, source_dir: str, *columns: str) -> Data
     return star.fact_lines(read_raw_rows(spark, source_dir), *columns)
 
 
+def read_fact_sums(spark: SparkSession, source_dir: str, *keys: str) -> DataFrame:
+    """Rows that add up like the fact lines, as ``star.fact_sums`` describes them; a key may have several."""
+    stored = Warehouse(spark, source_dir)
+    if stored.has(STAGING):
+        return star.staged_fact_lines(stored.read(STAGING)).selectExpr("*", "1L AS line_count")
+    return star.fact_sums(read_raw_rows(spark, source_dir), *keys)
+
+
 def read_receipts(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """One row per receipt, as ``star.receipts`` describes it."""
     stored = Warehouse(spark, source_dir)

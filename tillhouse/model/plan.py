@@ -1,7 +1,7 @@
 """The sales plan: from hand-kept wide sheets to one row per date and channel.
 
-Raw plan rows may come from several sheets, told apart by ``file_name``. Each sheet is cleaned by itself,
-and the sheets are then added up.
+Raw plan rows may come from several sheets, told apart by ``file_name`` and ``workbook``. Each sheet is cleaned
+by itself, and the sheets are then added up.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from tillhouse.storage.catalog import FACT_DAILY_PLAN_CHANNEL
 PLAN_AMOUNTS = ("planned_total_amount", *PLAN_CHANNELS)
 PLAN_CELLS = {"accounting_date": cells.DATE, **dict.fromkeys(PLAN_AMOUNTS, cells.AMOUNT_OR_NULL)}
 REVISION_ORDER = ("loaded_at", "source_row_number")
+_ORIGIN = ("file_name", "workbook")
 
 
 def _with_sheet(raw_plan: DataFrame) -> DataFrame:
-    """Rows without a ``file_name`` form the one chain-wide sheet."""
-    return raw_plan if "file_name" in raw_plan.columns else raw_plan.withColumn("file_name", F.lit(""))
+    """Add ``sheet``. Rows that name neither a file nor a workbook form the one chain-wide sheet."""
+    absent = {name: F.lit(None).cast("string") for name in _ORIGIN if name not in raw_plan.columns}
+    return raw_plan.withColumns(absent).withColumn("sheet", F.concat_ws("/", *_ORIGIN))
 
 
 def type_plan(raw_plan: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def usable_rows(raw_plan: DataFrame) -> DataFrame:
 
 def winning_rows(raw_plan: DataFrame) -> DataFrame:
     """The current row for each sheet and date: the one loaded last, then the one furthest down."""
-    return latest_per_key(usable_rows(_with_sheet(raw_plan)), ["file_name", "accounting_date"], REVISION_ORDER)
+    return latest_per_key(usable_rows(_with_sheet(raw_plan)), ["sheet", "accounting_date"], REVISION_ORDER)
 
 
 def unused_rows(raw_plan: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def unused_rows(raw_plan: DataFrame) -> DataFrame:
     reason = F.when(cells.any_malformed(PLAN_CELLS), "malformed").when(
         cells.DATE.value("accounting_date").isNotNull(), "superseded"
     )
-    others = _with_sheet(raw_plan).join(winning_rows(raw_plan), ["file_name", *REVISION_ORDER], "left_anti")
+    others = _with_sheet(raw_plan).join(winning_rows(raw_plan), ["sheet", *REVISION_ORDER], "left_anti")
     return others.withColumn("reason", reason).where("reason IS NOT NULL")
 
 

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.keys import receipt_id, restaurant_of
 from tillhouse.model.lines import add_dimension_ids, classify_lines, distinct_lines
-from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, kept_versions, roll_up, salted, salted_versions
+from tillhouse.model.versions import (
+    VERSION_COLUMNS,
+    VERSION_KEY,
+    flag_parts,
+    kept_versions,
+    roll_up,
+    salted,
+    salted_versions,
+)
 from tillhouse.operators.layout import fence
 from tillhouse.operators.rows import conform
 from tillhouse.storage.catalog import (
@@ -18,21 +26,30 @@ from tillhouse.storage.catalog import (
     DQ_MULTI_DATE_LINES,
     FACT_RECEIPT,
     FACT_RECEIPT_LINE,
+    NAME_COLUMNS,
     UNDATED_LINES,
 )
 from tillhouse.storage.warehouse import Table
 
-NAME_COLUMNS = ("dish_name", "category_name", "order_type_name")
 RECEIPT_MEASURES = ("opened_at", "closed_at", "order_type_id", "guest_qty", "dish_qty", "net_amount")
 
 
+def name_usage(lines: DataFrame) -> DataFrame:
+    """The ``line_count`` of each combination of names on typed lines."""
+    return lines.groupBy(*NAME_COLUMNS).agg(F.count("*").alias("line_count"))
+
+
 def member_names(lines: DataFrame, names: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """The distinct combinations of ``names`` on typed lines, with their ids: the source of the dimensions.
 
     Names are reduced first, so each is classified and hashed once rather than once per line.
     """
     unread = {name: F.lit("") for name in NAME_COLUMNS if name not in names}
-    combinations = fence(lines.withColumns(unread).select(*NAME_COLUMNS).distinct())
+    return describe_names(fence(lines.withColumns(unread).select(*NAME_COLUMNS).distinct()))
+
+
+def describe_names(combinations: DataFrame) -> DataFrame:
+    """``member_names`` for combinations that are distinct already."""
     return add_dimension_ids(classify_lines(combinations)).withColumn("modifier_name", F.col("dish_name"))
 
 
@@ -63,6 +80,20 @@ def fact_lines(raw: DataFrame, *columns: str) -> DataFrame:
     return _add_context(kept.drop("exact_amount", "exact_qty", "salt"))
 
 
+def fact_sums(raw: DataFrame, *keys: str) -> DataFrame:
+    """``line_count`` and ``net_amount`` of the fact lines per ``receipt_id``, ``accounting_date`` and ``keys``.
+
+    Lines are summed first and zero versions are dropped from the sums, so no line is joined. The keys should take
+    few values within a receipt, as the restaurant, the line type and the order type do.
+    """
+    columns = (name for name in keys if name != "restaurant")
+    lines = _add_context(distinct_lines(raw, *VERSION_COLUMNS, "net_amount", *columns))
+    sums = flag_parts(roll_up(lines.select(*VERSION_COLUMNS, "net_amount", *keys), *VERSION_KEY, *keys))
+    return sums.where("accounting_date IS NOT NULL AND NOT exclude_from_marts").select(
+        receipt_id().alias("receipt_id"), "accounting_date", *keys, "line_count", "net_amount"
+    )
+
+
 def staged_fact_lines(staging: DataFrame) -> DataFrame:
     """The same lines as ``fact_lines``, with all columns, from the staging table and without any shuffle."""
     return _add_context(add_dimension_ids(staging.where("accounting_date IS NOT NULL AND NOT exclude_from_marts")))

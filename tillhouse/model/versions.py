@@ -6,7 +6,9 @@ version is no sale, and is kept out of the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VERSION_KEY = ("receipt_nk", "accounting_date")
@@ -31,21 +33,21 @@ _COMBINE = {
 }
 
 
-def roll_up(rows: DataFrame, *keys: str) -> DataFrame:
-    """Combine lines, or earlier roll-ups, per key: ``line_count`` and whichever measures the rows have."""
+def roll_up(rows: DataFrame, *keys: str, further: Sequence[Column] = ()) -> DataFrame:
+    """Combine lines, or earlier roll-ups, per key: ``line_count``, the rows' measures and ``further`` aggregates."""
     present = set(rows.columns) - set(keys)
     measures = [F.expr(f"{sql} AS {name}") for name, sql in _COMBINE.items() if name in present]
     line_count = F.sum("line_count") if "line_count" in present else F.count("*")
-    return rows.groupBy(*keys).agg(*measures, line_count.alias("line_count"))
+    return rows.groupBy(*keys).agg(*measures, line_count.alias("line_count"), *further)
 
 
-def flag_versions(lines: DataFrame) -> DataFrame:
-    """One row per version of ``lines``, with its measures and whether it is a technical zero version.
+def flag_versions(lines: DataFrame, *further: Column) -> DataFrame:
+    """One row per version of ``lines``, with its ``roll_up`` and whether it is a technical zero version.
 
     Lines are summed before the window, so even the standing receipt brings it only one row per date.
     """
     return (
-        roll_up(lines, *VERSION_KEY)
+        roll_up(lines, *VERSION_KEY, further=further)
         .selectExpr(
             "*",
             "CAST(count(accounting_date) OVER (PARTITION BY receipt_nk) AS int) AS accounting_dates_count",
@@ -58,6 +60,24 @@ def flag_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def flag_parts(parts: DataFrame) -> DataFrame:
+    """Add ``is_multi_date`` and ``exclude_from_marts`` to sums of lines, of which a version may have a few."""
+    of_version = "OVER (PARTITION BY receipt_nk ORDER BY accounting_date RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    of_receipt = "OVER (PARTITION BY receipt_nk)"
+    is_zero = "version_amount = 0 AND version_qty = 0"
+    return (
+        parts.selectExpr(
+            "*", f"sum(exact_amount) {of_version} AS version_amount", f"sum(exact_qty) {of_version} AS version_qty"
+        )
+        .selectExpr(
+            "*",
+            f"(min(accounting_date) {of_receipt} < max(accounting_date) {of_receipt}) IS TRUE AS is_multi_date",
+            f"bool_or(version_amount <> 0) {of_receipt} AS has_nonzero_version",
+        )
+        .withColumn("exclude_from_marts", F.expr(f"is_multi_date AND has_nonzero_version AND {is_zero}"))
+    )
+
+
 def salted(lines: DataFrame) -> DataFrame:
     """Add ``salt``, which splits a hot version 64 ways in a join but keeps neighbouring sheet rows together."""
     return lines.withColumn("salt", F.expr(f"pmod(hash(source_sheet, shiftright(source_row_number, 8)), {_SALTS})"))

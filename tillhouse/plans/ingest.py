@@ -2,139 +2,117 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
+import re
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import cached
-from tillhouse.operators.rows import conform
+from tillhouse.operators.rows import Schema, conform
 from tillhouse.sources import landing, workbooks
 from tillhouse.sources.csv_text import parse_records, with_header
 from tillhouse.sources.landing import PLAN_FILES, SALES_FILES, LandingKind
-from tillhouse.sources.tables import PLAN_RECORD, SALES_RECORD, read_file_rows, read_landing_files, read_workbook_files
-from tillhouse.sources.workbooks import DEFAULT_LAYOUT, WorkbookLayout
-from tillhouse.storage import catalog
-from tillhouse.storage.warehouse import Partitioning, Table, Warehouse, Write, replace
+from tillhouse.sources.tables import PLAN_RECORD, SALES_RECORD, read_landing_files, read_workbook_files
+from tillhouse.sources.workbooks import DEFAULT_LAYOUT, PLAN_LANDING_COLUMNS, WorkbookLayout
+from tillhouse.storage import catalog, landing_folder
+from tillhouse.storage.files import Folder
+from tillhouse.storage.warehouse import Warehouse, replace
 
 _LOG = logging.getLogger(__name__)
 
-# A landing file is read whole, so its size is bounded when it is written.
-_LANDING_OPTIONS = {**catalog.CSV_OPTIONS, "maxRecordsPerFile": "200000"}
-MAX_OTHER_PLAN_COLUMNS = 64
-
-SALES_LANDING = Table(
-    "landing",
-    "sales_fact",
-    "The sales sheets of accepted workbooks as CSV files, apart per source year.",
-    SALES_RECORD,
-    partitioning=Partitioning("year", lambda: F.col("source_year"), rebalance=False),
-    format="csv",
-    options=_LANDING_OPTIONS,
-)
-PLAN_LANDING = Table(
-    "landing",
-    "daily_plan",
-    "The plan sheets of accepted workbooks as CSV files, further headed columns included.",
-    workbooks.PLAN_LANDING_COLUMNS,
-    format="csv",
-    options=_LANDING_OPTIONS,
-)
-# An extracted plan file holds the rows of many workbooks, so each record names its own.
-_EXTRACTED_PLAN_FILES = dataclasses.replace(PLAN_FILES, columns={"file_name": "string", **PLAN_RECORD})
-
-
-def _rejected_workbooks(pieces: DataFrame, layout: WorkbookLayout) -> Write:
-    return replace(catalog.REJECTED_WORKBOOKS, workbooks.workbook_report(pieces, layout).where("status <> 'accepted'"))
-
-
-def _sales_landing(pieces: DataFrame, layout: WorkbookLayout) -> Write:
-    return replace(SALES_LANDING, workbooks.sales_sheet_rows(pieces, layout))
-
-
-def _plan_landing(pieces: DataFrame, layout: WorkbookLayout) -> Write:
-    """The commonest further columns become CSV columns; any beyond that stay together as JSON in a last one."""
-    rows = workbooks.plan_sheet_rows(pieces, layout)
-    others = F.col("other_columns")
-    usage = rows.select(F.explode(F.map_keys(others)).alias("name")).groupBy("name").count()
-    found = [row.name for row in usage.orderBy(F.desc("count"), "name").take(MAX_OTHER_PLAN_COLUMNS + 1)]
-    # Spark takes names that differ only in case for the same column.
-    names = list({name.lower(): name for name in found[:MAX_OTHER_PLAN_COLUMNS]}.values())
-    further = {name: others[name] for name in names}
-    if len(names) < len(found):
-        further["other_columns"] = F.to_json(F.map_filter(others, lambda name, _: ~name.isin(names)))
-    table = dataclasses.replace(PLAN_LANDING, columns={**PLAN_LANDING.columns, **dict.fromkeys(further, "string")})
-    return replace(table, rows.withColumns(further))
+# The raw table and the quarantine of each kind of landing file.
+_TABLES = {
+    SALES_FILES.name: (catalog.RAW_SALES, catalog.REJECTED_SALES_RECORDS),
+    PLAN_FILES.name: (catalog.RAW_PLAN, catalog.REJECTED_PLAN_RECORDS),
+}
+
+
+def landing_dir_of(warehouse: Warehouse) -> str:
+    """The plain folder in which a warehouse's own landing files lie."""
+    return f"{warehouse.root}/landing"
+
+
+def file_stem(kind: LandingKind, sheet_name: str) -> str:
+    """How the landing files of a sheet begin: 'факт 02 2026' gives 'sales_fact_2026_02'."""
+    return kind.file_prefix + "_".join(reversed(re.findall("[0-9]+", sheet_name)))
+
+
+def _write_sales(pieces: DataFrame, layout: WorkbookLayout, location: str) -> list[landing_folder.PendingFiles]:
+    stems = {sheet: file_stem(SALES_FILES, sheet) for sheet in layout.sales_sheets}
+    stem = F.coalesce(*(F.when(F.col("source_sheet").endswith(f"/{sheet}"), name) for sheet, name in stems.items()))
+    return landing_folder.write_uniform(workbooks.sales_sheet_rows(pieces, layout), stem, set(stems.values()), location)
+
+
+def _write_plan(pieces: DataFrame, layout: WorkbookLayout, location: str) -> list[landing_folder.PendingFiles]:
+    rows, stem = workbooks.plan_sheet_rows(pieces, layout), file_stem(PLAN_FILES, layout.plan_sheet)
+    return landing_folder.write_ragged(rows, list(PLAN_LANDING_COLUMNS), stem, location)
 
 
 def extract_workbooks(
     warehouse: Warehouse,
     files: DataFrame,
     layout: WorkbookLayout = DEFAULT_LAYOUT,
+    landing_dir: str | None = None,
     *,
     sales: bool = True,
     plan: bool = True,
 ) -> None:
-    """Replace the landing files and the list of rejected workbooks. Each workbook is unpacked once."""
+    """Replace the landing files of the layout's sheets, and the list of rejected workbooks.
+
+    Each workbook is unpacked once. The files go to ``landing_dir``, or else to the warehouse's own folder.
+    """
+    folder = Folder(warehouse.spark, landing_dir or landing_dir_of(warehouse))
+    hidden = folder.create_temporary_child("_pending")
     with cached(workbooks.unpack_workbooks(files, layout)) as pieces:
-        writes = [_rejected_workbooks(pieces, layout)]
-        if sales:
-            writes.append(_sales_landing(pieces, layout))
-        if plan:
-            writes.append(_plan_landing(pieces, layout))
-        warehouse.commit(*writes)
+        pending = _write_sales(pieces, layout, f"{hidden}/sales") if sales else []
+        pending += _write_plan(pieces, layout, f"{hidden}/plan") if plan else []
+        verdicts = workbooks.workbook_report(pieces, layout)
+        warehouse.commit(replace(catalog.REJECTED_WORKBOOKS, verdicts.where("status <> 'accepted'")))
+    landing_folder.hand_over(folder, pending)
     if rejected := warehouse.read(catalog.REJECTED_WORKBOOKS).count():
         _LOG.warning("Rejected %d workbooks; table %s says why.", rejected, catalog.REJECTED_WORKBOOKS.path)
 
 
-def extracted_files(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The current files of a landing table, one per row."""
-    return read_file_rows(warehouse.spark, warehouse.root, warehouse.folders(table))
-
-
-def read_landing(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The records of a landing table exactly as written; words such as 'NA' are still text."""
-    records = parse_records(with_header(extracted_files(warehouse, table)), table.columns)
-    return conform(records.where("record_number > 0"), table.columns)
+def landed_records(files: DataFrame, kind: LandingKind, columns: Schema) -> DataFrame:
+    """The records of the files of one kind exactly as written; words such as 'NA' are still text."""
+    records = parse_records(with_header(files.where(kind.matches())), columns)
+    return conform(records.where("record_number > 0"), columns)
 
 
-def raw_sales_rows(records: DataFrame) -> DataFrame:
-    """Judged sales records as rows of the raw table."""
-    return landing.accepted_records(records, SALES_FILES).withColumn("origin", F.lit("raw"))
+def raw_rows(records: DataFrame, kind: LandingKind) -> DataFrame:
+    """Judged records as rows of their raw table."""
+    return landing.accepted_records(records, kind).withColumn("origin", F.lit("raw"))
 
 
-def _raw_sales_writes(records: DataFrame) -> list[Write]:
-    return [
-        replace(catalog.RAW_SALES, raw_sales_rows(records)),
-        replace(catalog.REJECTED_SALES_RECORDS, landing.rejected_records(records)),
-    ]
+def load_raw(warehouse: Warehouse, files: DataFrame, *kinds: LandingKind) -> None:
+    """Replace the raw tables of ``kinds`` and their quarantines together, or leave all as they were.
 
-
-def _raw_plan_writes(records: DataFrame, kind: LandingKind) -> list[Write]:
-    return [
-        replace(catalog.RAW_PLAN, landing.accepted_records(records, kind)),
-        replace(catalog.REJECTED_PLAN_RECORDS, landing.rejected_records(records)),
-    ]
+    A load that finds no file of a kind is refused if it would empty a filled table: the folder is most likely wrong.
+    """
+    with ExitStack() as caches:
+        writes = []
+        for kind in kinds:
+            table, quarantine = _TABLES[kind.name]
+            if warehouse.has(table) and not warehouse.read(table).isEmpty():
+                _require_files(files, kind)
+            records = caches.enter_context(cached(landing.landing_records(files, kind)))
+            writes += [replace(table, raw_rows(records, kind)), replace(quarantine, landing.rejected_records(records))]
+        warehouse.commit(*writes)
 
 
-def load_raw(
-    warehouse: Warehouse, sales_files: DataFrame, plan_files: DataFrame, plan_kind: LandingKind = PLAN_FILES
-) -> None:
-    """Replace both raw tables and their quarantines together, or leave all four as they were."""
-    with (
-        cached(landing.judge_records(sales_files, SALES_FILES)) as sales,
-        cached(landing.judge_records(plan_files, plan_kind)) as plan,
-    ):
-        warehouse.commit(*_raw_sales_writes(sales), *_raw_plan_writes(plan, plan_kind))
+def load_folder(warehouse: Warehouse, landing_dir: str) -> None:
+    """``load_raw`` of both raw tables from a landing folder, which must have files of both kinds."""
+    files = read_landing_files(warehouse.spark, landing_dir)
+    for kind in (SALES_FILES, PLAN_FILES):
+        _require_files(files, kind)
+    load_raw(warehouse, files, SALES_FILES, PLAN_FILES)
 
 
-def load_extracted(warehouse: Warehouse) -> None:
-    """``load_raw`` over the landing files that ``extract_workbooks`` wrote."""
-    sales_files, plan_files = (extracted_files(warehouse, table) for table in (SALES_LANDING, PLAN_LANDING))
-    # Spark names its files anew in every run, and each sales row names its workbook in source_sheet anyway.
-    sales_files = sales_files.withColumn("file_name", F.lit(SALES_LANDING.path))
-    load_raw(warehouse, sales_files, plan_files, _EXTRACTED_PLAN_FILES)
+def _require_files(files: DataFrame, kind: LandingKind) -> None:
+    if files.select("file_name").where(kind.matches()).isEmpty():
+        raise FileNotFoundError(f"There is no {kind.file_prefix}* file to load; nothing was replaced.")
 
 
 def check_workbooks(spark: SparkSession, source_dir: str, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -153,7 +131,7 @@ def prepare_sales_landing(
     """Extract the sales sheets of all accepted workbooks into CSV landing files, and return their records."""
     warehouse = Warehouse(spark, warehouse_dir)
     extract_workbooks(warehouse, read_workbook_files(spark, source_dir), layout, plan=False)
-    return read_landing(warehouse, SALES_LANDING)
+    return landed_records(read_landing_files(spark, landing_dir_of(warehouse)), SALES_FILES, SALES_RECORD)
 
 
 def prepare_plan_landing(
@@ -162,20 +140,18 @@ def prepare_plan_landing(
     """Extract the plan sheets of all accepted workbooks into CSV landing files, and return their records."""
     warehouse = Warehouse(spark, warehouse_dir)
     extract_workbooks(warehouse, read_workbook_files(spark, source_dir), layout, sales=False)
-    return read_landing(warehouse, PLAN_LANDING)
+    return landed_records(read_landing_files(spark, landing_dir_of(warehouse)), PLAN_FILES, PLAN_LANDING_COLUMNS)
 
 
 def load_raw_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw sales table with the accepted records of all sales landing files, and return them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with cached(landing.landing_records(read_landing_files(spark, source_dir), SALES_FILES)) as records:
-        warehouse.commit(*_raw_sales_writes(records))
+    load_raw(warehouse, read_landing_files(spark, source_dir), SALES_FILES)
     return warehouse.read(catalog.RAW_SALES).select(*SALES_RECORD)
 
 
 def load_raw_plan(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw plan table with the accepted records of all plan landing files, and return them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with cached(landing.landing_records(read_landing_files(spark, source_dir), PLAN_FILES)) as records:
-        warehouse.commit(*_raw_plan_writes(records, PLAN_FILES))
-    return warehouse.read(catalog.RAW_PLAN).drop("loaded_at")
+    load_raw(warehouse, read_landing_files(spark, source_dir), PLAN_FILES)
+    return warehouse.read(catalog.RAW_PLAN).select("file_name", *PLAN_RECORD)

@@ -48,8 +48,9 @@ def with_header(files: DataFrame) -> DataFrame:
 
     ``file_name`` becomes ``landing_file``, because a file may have a column of that name.
     """
+    earlier = "coalesce(earlier_records, 0)" if "earlier_records" in files.columns else "0"
     return (
-        files.selectExpr("file_name AS landing_file", "CAST(content AS string) AS content")
+        files.selectExpr("file_name AS landing_file", "CAST(content AS string) AS content", f"{earlier} AS earlier")
         .withColumn("header", F.regexp_substr("content", F.lit(_RECORD)))
         .withColumn("header", F.coalesce(_fields(F.col("header")), F.array()))
     )
@@ -60,11 +61,12 @@ def parse_records(headed_files: DataFrame, columns: Collection[str], null_words:
 
     Short records and absent columns give nulls. Rows keep their file's other columns and gain the
     ``record`` as written, its ``field_count`` and its ``record_number``. Record 0 is the header, and exists
-    even for an empty file. Empty lines and a byte order mark are ignored.
+    even for an empty file, but not in a file's later pieces. Empty lines and a byte order mark are ignored.
     """
     records = (
         headed_files.withColumn("positions", header_positions(F.col("header"), columns))
         .select("*", F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("place", "record"))
+        .where("place > 0 OR earlier = 0")
         .drop("content")
         .withColumn("fields", _fields(F.col("record")))
     )
@@ -72,10 +74,10 @@ def parse_records(headed_files: DataFrame, columns: Collection[str], null_words:
         fence(records)
         .withColumns(
             {
-                "record_number": F.expr("coalesce(place, 0)"),
+                "record_number": F.expr("coalesce(place, 0) + earlier"),
                 "field_count": F.array_size("fields"),
                 **{name: field_at(index, null_words) for index, name in enumerate(columns)},
             }
         )
-        .drop("positions", "place", "fields")
+        .drop("positions", "place", "earlier", "fields")
     )

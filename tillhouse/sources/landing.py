@@ -39,13 +39,17 @@ _INTEGERS = {"int": cells.INT, "bigint": cells.BIGINT}
 
 @dataclass(frozen=True)
 class LandingKind:
-    """A kind of landing file: how it is named, what it holds, and which lineage a record cannot do without."""
+    """A kind of landing file: how it is named, what it holds, and which lineage a record cannot do without.
+
+    With ``names_workbook``, a column ``file_name`` is not expected but is loaded, as the record's ``workbook``.
+    """
 
     name: str
     file_prefix: str
     columns: Schema
     lineage: tuple[str, ...]
     needs_every_column: bool
+    names_workbook: bool = False
 
     def matches(self) -> Column:
         """Whether ``file_name``, after any folders, is that of such a file."""
@@ -55,7 +59,9 @@ class LandingKind:
 SALES_FILES = LandingKind(
     "sales", "sales_fact_", SALES_RECORD, ("source_sheet", "source_year", "source_row_number"), needs_every_column=True
 )
-PLAN_FILES = LandingKind("plan", "daily_plan_", PLAN_RECORD, ("source_row_number",), needs_every_column=False)
+PLAN_FILES = LandingKind(
+    "plan", "daily_plan_", PLAN_RECORD, ("source_row_number",), needs_every_column=False, names_workbook=True
+)
 
 
 def _listed(names: Column) -> Column:
@@ -71,7 +77,7 @@ def judge_records(files: DataFrame, kind: LandingKind) -> DataFrame:
             "extra_columns": _listed(F.array_except("header", expected)),
         }
     )
-    records = parse_records(headed, kind.columns, NULL_WORDS)
+    records = parse_records(headed, [*kind.columns, "file_name"] if kind.names_workbook else kind.columns, NULL_WORDS)
     records = records.withColumns(
         {name: _INTEGERS[type_].value_or_null(name) for name, type_ in kind.columns.items() if type_ in _INTEGERS}
     )
@@ -93,8 +99,9 @@ def landing_records(files: DataFrame, kind: LandingKind) -> DataFrame:
 
 def accepted_records(records: DataFrame, kind: LandingKind) -> DataFrame:
     """The raw rows among judged records, repeats included, with the ``file_name`` that they came from."""
-    origin = [] if "file_name" in kind.columns else [F.col("landing_file").alias("file_name")]
-    return records.where("record_number > 0 AND reason IS NULL").select(*origin, *kind.columns)
+    workbook = ["file_name AS workbook"] if kind.names_workbook else []
+    accepted = records.where("record_number > 0 AND reason IS NULL")
+    return accepted.selectExpr(*workbook, "landing_file AS file_name", *kind.columns)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

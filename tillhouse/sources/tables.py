@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import spread
 from tillhouse.operators.rows import Schema, conform
+from tillhouse.sources.csv_pieces import cut_into_pieces
 from tillhouse.storage.files import Folder
+from tillhouse.storage.scratch import scratch_folder
 
 # The cells of a till export row, the sales channels of the plan, and the plan's targets.
 SALES_CELL_NAMES = (
@@ -42,6 +44,8 @@ RAW_SALES_COLUMNS = {**SALES_RECORD, "loaded_at": "timestamp"}
 RAW_PLAN_COLUMNS = {**PLAN_RECORD, "loaded_at": "timestamp"}
 WORKBOOK_FILE_COLUMNS = {"file_name": "string", "content": "binary", "arrived_at": "timestamp"}
 LANDING_FILE_COLUMNS = {"file_name": "string", "content": "string", "arrived_at": "timestamp"}
+LANDING_PIECE_COLUMNS = {**LANDING_FILE_COLUMNS, "earlier_records": "bigint"}
+PIECE_BYTES = 32 * 1024**2
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, columns: Schema) -> DataFrame:
@@ -72,27 +76,57 @@ def read_channels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Uploaded workbooks: the rows of table ``workbook_files``, or else the folder's own XLSX files."""
-    return _read_files(spark, source_dir, "workbook_files", "*.xlsx", WORKBOOK_FILE_COLUMNS)
-
-
-def read_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landing files: the rows of table ``landing_files``, or else the folder's own CSV files."""
-    return _read_files(spark, source_dir, "landing_files", "*.csv", LANDING_FILE_COLUMNS)
-
-
-def read_file_rows(spark: SparkSession, root: str, folders: list[str], pattern: str = "*") -> DataFrame:
-    """One row per matching file below ``folders``, named by its path within ``root``."""
-    prefix = Folder(spark, root).uri().rstrip("/") + "/"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folders)
-    file_name = f"substr(path, {len(prefix) + 1}) AS file_name"
-    return files.selectExpr(file_name, "content", "modificationTime AS arrived_at")
-
-
-def _read_files(spark: SparkSession, source_dir: str, table: str, pattern: str, columns: Schema) -> DataFrame:
-    folder = Folder(spark, source_dir)
-    if folder.holds(f"{table}.parquet"):
-        return spread(read_table(spark, source_dir, table, columns), "file_name")
-    files = read_file_rows(spark, source_dir, [source_dir] if folder.exists() else [], pattern)
-    if files.select("file_name").isEmpty():
-        raise FileNotFoundError(f"{source_dir} holds neither the table {table} nor any {pattern} file.")
-    return conform(files, columns)
+    if Folder(spark, source_dir).holds("workbook_files.parquet"):
+        return spread(read_table(spark, source_dir, "workbook_files", WORKBOOK_FILE_COLUMNS), "file_name")
+    return conform(_list_files(spark, source_dir, "*.xlsx"), WORKBOOK_FILE_COLUMNS)
+
+
+def read_landing_files(spark: SparkSession, source_dir: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Landing files: the rows of table ``landing_files``, or else the folder's own CSV files.
+
+    A file of more than ``piece_bytes`` never sits in one cell. It comes as several rows, each with the header and
+    some of the records, and with the number of ``earlier_records``.
+    """
+    if Folder(spark, source_dir).holds("landing_files.parquet"):
+        files = spread(read_table(spark, source_dir, "landing_files", LANDING_FILE_COLUMNS), "file_name")
+        return files.selectExpr("*", "0L AS earlier_records")
+    files = _list_files(spark, source_dir, "*.csv")
+    pieces = files.where(F.col("length") <= piece_bytes).withColumn("earlier_records", F.lit(0))
+    pieces = conform(pieces, LANDING_PIECE_COLUMNS)
+    largest = files.agg(F.max("length")).first()[0]
+    if largest <= piece_bytes:
+        return pieces
+    of_large_files = _read_large_files(spark, source_dir, piece_bytes, largest)
+    return pieces.unionByName(of_large_files.join(files.select("file_name", "arrived_at"), "file_name"))
+
+
+def _path_within(spark: SparkSession, folder: str, path: Column) -> Column:
+    return F.substr(path, F.lit(len(Folder(spark, folder).uri().rstrip("/")) + 2)).alias("file_name")
+
+
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """One row per matching file at any depth, named by its path within the folder. Fails if there is none."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load([folder] if Folder(spark, folder).exists() else [])
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"{folder} holds neither a table of files nor any {pattern} file.")
+    arrived_at = F.col("modificationTime").alias("arrived_at")
+    return files.select(_path_within(spark, folder, F.col("path")), "content", "length", arrived_at)
+
+
+def _read_large_files(spark: SparkSession, folder: str, piece_bytes: int, largest: int) -> DataFrame:
+    """The pieces of the files above ``piece_bytes``, by way of scratch space, from where any task can parse them."""
+    # How files are split is a setting of the session, so the scan that must not split them gets its own.
+    unsplit = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        unsplit.conf.set(f"spark.sql.files.{setting}", str(largest))
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    lines = (
+        unsplit.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .where(F.col("_metadata.file_size") > piece_bytes)
+        .select(_path_within(spark, folder, path), F.make_valid_utf8("value").alias("line"))
+    )
+    location = f"{scratch_folder(spark, 'pieces')}/data"
+    # Parquet gathers a hundred rows before it looks at their size, so pieces stay far below the limit.
+    cut_into_pieces(lines, max(1, piece_bytes // 64)).write.parquet(location)
+    return spark.read.parquet(location)

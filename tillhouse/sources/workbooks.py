@@ -168,21 +168,31 @@ def sales_sheet_rows(pieces: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT)
     return conform(rows, SALES_RECORD)
 
 
-def plan_sheet_rows(pieces: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The plan rows of accepted workbooks: the mapped columns, and a map of the ``other_columns`` with a header.
+def _further_names(headers: Column) -> Column:
+    """Headers as written. One that is taken gets the first free suffix '.1', '.2' and so on."""
+    reserved = F.lit([*PLAN_LANDING_COLUMNS, *PLAN_HEADERS])
 
-    Each of the others is named by its header and its place in the sheet, which keeps repeated headers apart.
-    """
+    def add_name(names: Column, header: Column) -> Column:
+        taken = F.concat(reserved, names)
+        suffixed = F.transform(taken, lambda _, place: F.concat_ws(".", header, place + 1))
+        first_free = F.array_except(suffixed, taken)[0]
+        return F.array_append(names, F.when(F.array_contains(taken, header), first_free).otherwise(header))
+
+    return F.aggregate(headers, F.array().cast("array<string>"), add_name)
+
+
+def plan_sheet_rows(pieces: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The plan rows of accepted workbooks: the mapped columns, then all others with a header, as two lists."""
     headed_places = "filter(transform(header, (name, index) -> index + 1), p -> header[p - 1] IS NOT NULL)"
-    plain_name = r"concat(regexp_replace(header[p - 1], r'[^\p{L}\p{N}]+', '_'), '_', p)"
     sheets = (
         _accepted_pieces(pieces, [layout.plan_sheet], PLAN_HEADERS)
-        .withColumn("others", F.expr(f"array_except({headed_places}, positions)"))
-        .withColumn("other_names", F.expr(f"transform(others, p -> {plain_name})"))
+        .withColumn("further", F.expr(f"array_except({headed_places}, positions)"))
+        .withColumn("further_names", _further_names(F.expr("transform(further, p -> header[p - 1])")))
     )
     return _numbered_rows(sheets).select(
         "file_name",
         "source_row_number",
         *(field_at(index).alias(column) for index, column in enumerate(PLAN_HEADERS.values())),
-        F.expr("map_from_arrays(other_names, transform(others, p -> get(fields, p - 1))) AS other_columns"),
+        "further_names",
+        F.expr("transform(further, p -> get(fields, p - 1)) AS further_values"),
     )

@@ -25,7 +25,13 @@ def by_month(name: str, column: str) -> Partitioning:
     return Partitioning(name, lambda: F.coalesce(month_of(column), F.lit("none")))
 
 
+def by_day(name: str, column: str) -> Partitioning:
+    """One partition per calendar day of ``column``, and one for rows without a value."""
+    return Partitioning(name, lambda: F.expr(f"coalesce(CAST(CAST({column} AS date) AS string), 'none')"))
+
+
 BY_SHEET_MONTH = Partitioning("sheet_month", _sheet_month, rebalance=False)
+GATHERED_BY_SHEET_MONTH = Partitioning("sheet_month", _sheet_month)
 BY_ACCOUNTING_MONTH = by_month("accounting_month", "accounting_date")
 
 # CSV as spreadsheets read it: a header, quotes only where needed, inner quotes doubled, spaces kept.
@@ -52,6 +58,9 @@ TYPED_LINE = {
     "guest_qty": AMOUNT,
     "net_amount": AMOUNT,
 }
+NAME_COLUMNS = ("dish_name", "category_name", "order_type_name")
+# Among billions of lines, two ids can collide. The sheet row tells those lines apart.
+LINE_KEY = ("receipt_line_id", *SHEET_ROW)
 
 RAW_SALES = Table(
     "raw",
@@ -65,8 +74,8 @@ RAW_SALES = Table(
 RAW_PLAN = Table(
     "raw",
     "daily_plan",
-    "Plan sheet rows as delivered, totals rows included.",
-    {"file_name": "string", **RAW_PLAN_COLUMNS},
+    "Plan sheet rows as delivered, totals rows included; workbook tells apart the sheets that share a file.",
+    {"file_name": "string", "workbook": "string", **RAW_PLAN_COLUMNS},
     stamp="loaded_at",
 )
 
@@ -84,7 +93,15 @@ STAGING = Table(
         "exclude_from_marts": "boolean",
         "dq_issue": "string",
     },
-    key=("receipt_line_id",),
+    key=LINE_KEY,
+    partitioning=BY_SHEET_MONTH,
+)
+NAME_USAGE = Table(
+    "stg",
+    "name_usage",
+    "How many staged lines have each combination of names; the dimensions hold the members that these name.",
+    {**dict.fromkeys(NAME_COLUMNS, "string"), "line_count": "bigint"},
+    key=NAME_COLUMNS,
 )
 
 
@@ -116,7 +133,7 @@ FACT_RECEIPT_LINE = Table(
         **dict.fromkeys(("is_zero_amount", "is_negative_amount"), "boolean"),
         **_staged(*SHEET_ROW),
     },
-    key=("receipt_line_id",),
+    key=LINE_KEY,
     partitioning=BY_ACCOUNTING_MONTH,
     sort=("accounting_date", "receipt_id"),
 )
@@ -164,6 +181,7 @@ DQ_MULTI_DATE_LINES = Table(
         **_staged("dish_qty", "guest_qty", "net_amount", "exclude_from_marts", "dq_issue", *SHEET_ROW),
     },
     key=SHEET_ROW,
+    partitioning=GATHERED_BY_SHEET_MONTH,
 )
 DQ_MODIFIER_LINES = Table(
     "dq",
@@ -175,6 +193,13 @@ DQ_MODIFIER_LINES = Table(
         **_staged("dish_qty", "net_amount", *SHEET_ROW),
     },
     key=SHEET_ROW,
+    partitioning=GATHERED_BY_SHEET_MONTH,
+)
+ID_COLLISIONS = Table(
+    "dq",
+    "id_collisions",
+    "Hashed ids that different rows of a table share by chance, as found by the latest build.",
+    {"table_name": "string", "id": "string", "row_count": "bigint"},
 )
 CHECK_RESULTS = Table(
     "dq",
@@ -237,6 +262,8 @@ MALFORMED_SALES_ROWS = Table(
     "sales_rows",
     "Raw sales rows with a cell that cannot be typed.",
     {**RAW_SALES_COLUMNS, "malformed_columns": "array<string>"},
+    key=SHEET_ROW,
+    partitioning=GATHERED_BY_SHEET_MONTH,
 )
 UNDATED_LINES = Table(
     "quarantine",
@@ -244,6 +271,7 @@ UNDATED_LINES = Table(
     "Staged lines that would be facts but have no accounting date.",
     STAGING.columns,
     key=STAGING.key,
+    partitioning=GATHERED_BY_SHEET_MONTH,
 )
 UNUSED_PLAN_ROWS = Table(
     "quarantine",

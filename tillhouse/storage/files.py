@@ -11,7 +11,8 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._path_type = self._gateway.jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(location)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -34,6 +35,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self, subfolder: str) -> list[str]:
+        """The sorted locations of the files at any depth below a subfolder, without hidden ones."""
+        if not self.holds(subfolder):
+            return []
+        listing, paths = self._fs.listFiles(self._path_type(self._path, subfolder), True), []
+        while listing.hasNext():
+            paths.append(listing.next().getPath().toString())
+        return sorted(path for path in paths if not path.rpartition("/")[2].startswith((".", "_")))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path_type(self._path, name))
@@ -45,14 +55,27 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
         target = self._path_type(self._path, name)
-        pending = self._path_type(self._path, f"_{uuid.uuid4().hex}")
-        stream = self._fs.create(pending, False)
+        pending = f"_{uuid.uuid4().hex}"
+        self.put_text(pending, text)
+        if self.holds(name) or not self._fs.rename(self._path_type(self._path, pending), target):
+            raise FileExistsError(target.toString())
+
+    def put_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small file, which may exist."""
+        stream = self._fs.create(self._path_type(self._path, name), True)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(pending, target):
-            raise FileExistsError(target.toString())
+
+    def put_file(self, name: str, location: str) -> None:
+        """Make a finished file the new content of ``name``, in one step where the file system allows it."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        target = self._fs.makeQualified(self._path_type(self._path, name))
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path_type(location), target, options)
 
     def move_into(self, parent: Folder) -> None:
         """Move the folder, under its own name, into another."""

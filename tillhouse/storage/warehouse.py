@@ -93,7 +93,7 @@ class Write:
     """New rows for a table. They supersede the partitions in ``supersedes``, or all rows if that is None."""
 
     table: Table
-    rows: DataFrame
+    rows: DataFrame | None
     supersedes: Collection[str] | None
 
 
@@ -112,11 +112,26 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[str
     return Write(table, rows.where(table.partitioning.value().isin(*partitions)), partitions)
 
 
+def drop_partitions(table: Table, partitions: Collection[str]) -> Write:
+    """The table no longer includes the named partitions. Nothing is written."""
+    return Write(table, None, partitions)
+
+
+def drop_all(table: Table) -> Write:
+    """The table exists and holds no rows. Nothing is written."""
+    return Write(table, None, None)
+
+
 def partition_of(folder: str) -> str:
     """The partition whose rows a folder holds."""
     return folder.rpartition("=")[2]
 
 
+def _lies_in(folder: str, partitions: Collection[str]) -> bool:
+    """A 'yyyy-MM' month includes the folders of its days."""
+    return partition_of(folder) in partitions or partition_of(folder)[:7] in partitions
+
+
 class Warehouse:
     """The tables under ``root``, or in scratch space if no folder is given."""
 
@@ -140,7 +155,7 @@ class Warehouse:
         entry = self._load()["tables"].get(table.path)
         if entry is None:
             raise FileNotFoundError(f"The warehouse {self.root} has no table {table.path}.")
-        wanted = (name for name in entry["folders"] if partitions is None or partition_of(name) in partitions)
+        wanted = (name for name in entry["folders"] if partitions is None or _lies_in(name, partitions))
         return [f"{self.root}/{name}" for name in wanted]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
@@ -169,7 +184,7 @@ class Warehouse:
         for write, written in zip(writes, running):
             table = write.table
             earlier = tables[table.path]["folders"] if table.path in tables and write.supersedes is not None else []
-            kept = [name for name in earlier if partition_of(name) not in write.supersedes]
+            kept = [name for name in earlier if not _lies_in(name, write.supersedes)]
             tables[table.path] = {
                 "description": table.description,
                 "columns": dict(table.columns),
@@ -202,6 +217,8 @@ class Warehouse:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names()]
 
     def _write(self, write: Write) -> list[str]:
+        if write.rows is None:
+            return []
         folder = f"{write.table.path}/{uuid.uuid4().hex}"
         write.table.write_files(write.rows, f"{self.root}/{folder}")
         return self._children(folder) if write.table.partitioning else [folder]
