@@ -17,7 +17,7 @@ from tillhouse.plans import ingest
 from tillhouse.reports.plan_fact import restaurant_plan_fact
 from tillhouse.sources.csv_text import parse_records, with_header
 from tillhouse.sources.landing import NULL_WORDS, PLAN_FILES, SALES_FILES
-from tillhouse.sources.tables import SALES_RECORD
+from tillhouse.sources.tables import SALES_RECORD, read_landing_files
 from tillhouse.storage import catalog
 from tillhouse.streaming.ingest import stream_landing_ingest
 
@@ -122,11 +122,13 @@ def test_report_describes_every_file(spark, files, source):
     assert counted(ingest.check_landing_files(spark, source).collect()) == counted(expected.values())
 
 
-def test_stream_loads_each_file_once_however_often_it_runs(spark, files, source, warehouse):
+def test_stream_loads_each_file_once_however_often_it_runs(spark, tmp_path, files, source, warehouse):
+    first_files = write_source(tmp_path / "first", landing_files=file_rows(files)[::2])
+    stream_landing_ingest(spark, first_files, warehouse.root)
     for _ in range(2):
         loaded = stream_landing_ingest(spark, source, warehouse.root).collect()
         assert counted(loaded) == counted(plain_rows(files, SALES_FILES))
-    assert warehouse.mark("stream/landing_ingest") == 2
+    assert warehouse.mark("stream/landing_ingest") == 5
     assert not warehouse.read(catalog.REJECTED_SALES_RECORDS).isEmpty()
 
 
@@ -139,18 +141,43 @@ def test_landing_files_may_lie_in_a_folder(spark, tmp_path):
     assert counted(ingest.load_raw_plan(spark, str(tmp_path)).collect()) == counted(plain_rows(ODD_FILES, PLAN_FILES))
 
 
+def test_large_files_come_in_pieces_that_give_the_same_records(spark, tmp_path):
+    rng = random.Random(2)
+    parts = ['"', '""', ",", ",", "\n", "\r\n", "\n", "я", "\r"]
+    texts = {f"юг 1+%/{number}.csv": "x,y,z\n" + "".join(rng.choices(parts, k=400)) + "." for number in range(20)}
+    texts |= ODD_FILES | {"long.csv": "x,y,z\n" + '1,"2\n\n",3\n' * 3000}
+    for name, content in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    whole, pieces = (read_landing_files(spark, str(tmp_path), limit) for limit in (10**6, 200))
+    assert pieces.where("file_name = 'long.csv'").agg(F.max(F.length("content"))).first()[0] < 200
+    assert_same_rows(*(parse_records(with_header(files), "xyz") for files in (pieces, whole)))
+
+
 def test_failed_load_leaves_both_raw_tables_as_they_were(spark, warehouse):
-    def landed(content):
-        return frame(spark, file_rows({"file": content}), "landing_files")
+    def landed(*sales):
+        files = {"sales_fact_1.csv": sales_file(sales), "daily_plan_1.csv": "source_row_number\n3\n"}
+        return frame(spark, file_rows(files), "landing_files").repartition(1)
 
-    plan_files = landed("source_row_number\n3\n")
-    ingest.load_raw(warehouse, landed(sales_file([sale(2)])), plan_files)
-    unreadable = plan_files.repartition(1).withColumn("content", F.raise_error("file_name").cast("string"))
+    ingest.load_raw(warehouse, landed(sale(2)), SALES_FILES, PLAN_FILES)
+    unreadable = F.when(PLAN_FILES.matches(), F.raise_error("file_name")).otherwise(F.col("content"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        ingest.load_raw(warehouse, landed(sales_file([sale(2), sale(3)])), unreadable)
+        ingest.load_raw(warehouse, landed(sale(2), sale(3)).withColumn("content", unreadable), SALES_FILES, PLAN_FILES)
     assert (warehouse.read(catalog.RAW_SALES).count(), warehouse.read(catalog.RAW_PLAN).count()) == (1, 1)
 
 
+def test_folder_without_files_of_the_kind_does_not_empty_the_raw_table(spark, tmp_path, warehouse):
+    def folder_with(name):
+        return write_source(tmp_path / name, landing_files=file_rows({name: sales_file([sale(2)])}))
+
+    ingest.load_raw_sales(spark, folder_with("sales_fact_1.csv"), warehouse.root)
+    with pytest.raises(FileNotFoundError, match="sales_fact_"):
+        ingest.load_raw_sales(spark, folder_with("part-1.csv"), warehouse.root)
+    with pytest.raises(FileNotFoundError, match="daily_plan_"):
+        ingest.load_folder(warehouse, folder_with("sales_fact_2.csv"))
+    assert [row.file_name for row in warehouse.read(catalog.RAW_SALES).collect()] == ["sales_fact_1.csv"]
+
+
 def test_restaurants_are_ranked_against_their_own_plans(spark, tmp_path):
     def plan_file(*records):
         return "source_row_number,accounting_date,planned_total_amount\n" + "\n".join(records)

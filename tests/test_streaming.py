@@ -1,7 +1,7 @@
 """Streams end with the batch result whatever the order of arrival, and survive a crash on either side of a commit."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, defined_rows
 from tests.samples import arrow_table, frame, odd_tables, plan_row, sale, write_source
+from tests.test_definitions import SHARED_DEFINITIONS
+from tillhouse.jobs import JOBS
 from tillhouse.model.star import receipt_fact
 from tillhouse.storage import catalog
-from tillhouse.storage.warehouse import replace
+from tillhouse.storage.warehouse import Table, partition_of, replace
 from tillhouse.streaming import facts, monitors, runner, trading
 
 
@@ -54,6 +56,40 @@ def test_shuffled_and_overlapping_batches_give_the_batch_result(
     assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("job", [job for job in SHARED_DEFINITIONS if job.startswith("stream_")])
+def test_a_later_call_picks_up_what_the_source_has_gained(spark, tmp_path, warehouse, job):
+    rows = [sale(2), sale(2), sale(3, accounting_date="2026-02-02", closed_at="2026-02-02 13:00")]
+    for known in (rows[:1], rows):
+        source = write_source(tmp_path / "source", raw_receipt_lines=known)
+        result = JOBS[job](spark, source, warehouse.root)
+    assert_same_rows(result, defined_rows(source, SHARED_DEFINITIONS[job]))
+
+
+def test_a_later_call_picks_up_a_revised_plan(spark, tmp_path, warehouse):
+    for planned in (400, 500):
+        plan = [plan_row(3, "2026-02-01", str(planned))]
+        source = write_source(tmp_path / "source", raw_receipt_lines=[sale(2)], raw_daily_plan=plan)
+        assert facts.stream_daily_plan_fact(spark, source, warehouse.root).first()[1:3] == (planned, 100)
+
+
+@pytest.mark.parametrize(("job", "period"), [(facts.RECEIPT_UPSERTS, "2026-02-10"), (trading.SESSIONS, "2026-02")])
+def test_a_batch_reads_only_the_period_that_it_touches(deliver, job, period):
+    def sale_on(row, day):
+        return sale(row, accounting_date=day, opened_at=f"{day} 12:00", closed_at=f"{day} 13:00")
+
+    deliver(job, [sale_on(row, day) for row, day in enumerate(["2025-12-10", "2026-02-09", "2026-02-10"])])
+    with patch.object(Table, "read_files", autospec=True, side_effect=Table.read_files) as read_files:
+        deliver(job, [sale_on(9, "2026-02-10")])
+    assert {partition_of(folder) for call in read_files.call_args_list for folder in call.args[2]} == {period}
+
+
+def test_a_session_that_began_months_ago_is_continued(warehouse, deliver):
+    times = [datetime(2025, 11, 30) + timedelta(hours=4 * step) for step in range(420)]
+    deliver(trading.SESSIONS, [sale(row, closed_at=str(time)) for row, time in enumerate(times[:-1])])
+    deliver(trading.SESSIONS, [sale(999, closed_at=str(times[-1]))])
+    assert [row[1:4] for row in warehouse.read(trading.TRADING_SESSIONS).collect()] == [(times[0], times[-1], 420)]
+
+
 def test_zero_version_is_taken_back_and_restored(spark, warehouse, deliver):
     job = facts.mart_updates(frame(spark, [plan_row(3, "2026-03-01", "5")], "raw_daily_plan"))
     january, february, march = date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 1)

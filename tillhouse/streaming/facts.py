@@ -2,7 +2,8 @@
 
 A new line can change the verdict on any version of its receipt, however old. So each batch appends its
 sums per version to a ledger, and judges the receipts that it touches twice: without and with its own
-sums. The difference is what the stored table needs. No earlier line is ever read again.
+sums. The difference is what the stored table needs. No earlier line is ever read again, and of the ledger
+only the days on which those receipts were opened.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, kept_versions
 from tillhouse.operators.layout import cached
 from tillhouse.operators.rows import conform, row_changes
 from tillhouse.sources.tables import SHEET_ROW, read_raw_plan
-from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_month
+from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_day
 from tillhouse.storage.upsert import apply_changes, compact
 from tillhouse.storage.warehouse import Table, Warehouse, append, partition_of, replace
 from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
@@ -43,12 +44,14 @@ def _ledger(name: str, measures: Sequence[str]) -> Table:
         name,
         "What each streamed batch added to each receipt version.",
         {column: types[column] for column in (*VERSION_COLUMNS, "opened_at", *measures, "line_count")},
-        partitioning=by_month("opened_month", "opened_at"),
+        partitioning=by_day("opened_day", "opened_at"),
     )
 
 
 RECEIPT_LEDGER = _ledger("receipt_versions", RECEIPT_MEASURES)
 MART_LEDGER = _ledger("mart_versions", ["net_amount"])
+# The same table in finer partitions, so that a late line has one day rewritten and not its month.
+STREAMED_RECEIPTS = dataclasses.replace(FACT_RECEIPT, partitioning=by_day("accounting_day", "accounting_date"))
 
 
 def quarantine_of(ledger: Table) -> Table:
@@ -84,7 +87,7 @@ def _update_receipts(warehouse: Warehouse, new_rows: DataFrame) -> None:
         conform(roll_up_receipts(versions), FACT_RECEIPT.columns)
         for versions in _book(warehouse, RECEIPT_LEDGER, FACT_RECEIPT, new_rows)
     )
-    apply_changes(warehouse, FACT_RECEIPT, row_changes(before, after))
+    apply_changes(warehouse, STREAMED_RECEIPTS, row_changes(before, after))
 
 
 def _update_mart(warehouse: Warehouse, new_rows: DataFrame, plan: DataFrame) -> None:
@@ -108,5 +111,9 @@ def stream_receipt_upserts(spark: SparkSession, source_dir: str, warehouse_dir:
 
 def stream_daily_plan_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the raw rows, updating the plan-versus-actual mart after every batch, and return the mart."""
-    job = mart_updates(read_raw_plan(spark, source_dir))
-    return replay_raw_sales(spark, source_dir, warehouse_dir, job).read(MART)
+    warehouse, raw_plan = Warehouse(spark, warehouse_dir), read_raw_plan(spark, source_dir)
+    if warehouse.has(MART_LEDGER):
+        # The plan may have been revised since the last call, even if no line has arrived.
+        mart = warehouse.read(MART)
+        warehouse.commit(replace(MART, adjust_mart(mart, mart.limit(0), mart.limit(0), plan_by_date(raw_plan))))
+    return replay_raw_sales(spark, source_dir, warehouse.root, mart_updates(raw_plan)).read(MART)

@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.layout import cached
-from tillhouse.plans.ingest import raw_sales_rows
+from tillhouse.plans.ingest import raw_rows
 from tillhouse.sources.landing import SALES_FILES, judge_records, rejected_records
-from tillhouse.sources.tables import LANDING_FILE_COLUMNS, SALES_RECORD, read_landing_files
+from tillhouse.sources.tables import LANDING_PIECE_COLUMNS, SALES_RECORD, read_landing_files
 from tillhouse.storage.catalog import RAW_SALES, REJECTED_SALES_RECORDS
 from tillhouse.storage.upsert import compact
 from tillhouse.storage.warehouse import Warehouse, append
 from tillhouse.streaming.runner import StreamJob, replay
 
+_PIECE = ("file_name", "earlier_records")
+
 
 def _new_sales_files(files: DataFrame) -> DataFrame:
-    return files.where(SALES_FILES.matches()).dropDuplicates(["file_name"])
+    return files.where(SALES_FILES.matches()).fillna(0, "earlier_records").dropDuplicates(list(_PIECE))
 
 
 def _append_records(warehouse: Warehouse, files: DataFrame) -> None:
     with cached(judge_records(files, SALES_FILES)) as records:
         warehouse.commit(
-            append(RAW_SALES, raw_sales_rows(records)), append(REJECTED_SALES_RECORDS, rejected_records(records))
+            append(RAW_SALES, raw_rows(records, SALES_FILES)), append(REJECTED_SALES_RECORDS, rejected_records(records))
         )
     compact(warehouse, RAW_SALES, REJECTED_SALES_RECORDS)
 
 
-LANDING_INGEST = StreamJob("landing_ingest", _new_sales_files, _append_records, LANDING_FILE_COLUMNS)
+LANDING_INGEST = StreamJob("landing_ingest", _new_sales_files, _append_records, LANDING_PIECE_COLUMNS, _PIECE)
 
 
 def stream_landing_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

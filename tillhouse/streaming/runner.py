@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.operators.rows import Schema, ddl
 from tillhouse.session import is_local
 from tillhouse.sources.tables import RAW_SALES_COLUMNS, SHEET_ROW, read_raw_sales
 from tillhouse.storage.files import Folder
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 # No row is ever too late, so state never expires. RocksDB keeps it off the heap and checkpoints only changes.
@@ -39,12 +41,16 @@ _SETTINGS_LOCK = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``transform`` shapes the stream of arriving rows, and ``store`` applies one batch of its updates."""
+    """``transform`` shapes the stream of arriving rows, and ``store`` applies one batch of its updates.
+
+    Arriving rows that agree in ``key`` are copies.
+    """
 
     name: str
     transform: Callable[[DataFrame], DataFrame]
     store: Callable[[Warehouse, DataFrame], None]
     columns: Schema = field(default_factory=RAW_SALES_COLUMNS.copy)
+    key: Sequence[str] = SHEET_ROW
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,31 +127,40 @@ def _write_deliveries(history: DataFrame, arrival: str, deliveries: int, locatio
     """Split rows, in one pass, into folders of like size that follow each other in time of arrival."""
     timed = history.withColumn("delivery", F.unix_seconds(arrival))
     cuts = timed.approxQuantile("delivery", [part / deliveries for part in range(1, deliveries)], 0.01)
+    name = f"%04d-{uuid.uuid4().hex}"
     if cuts:
         number = sum((F.col("delivery") > cut).cast("int") for cut in cuts)
-        timed.withColumn("delivery", F.format_string("%04d", number)).write.parquet(location, partitionBy="delivery")
+        timed.withColumn("delivery", F.format_string(name, number)).write.parquet(location, partitionBy="delivery")
     else:
-        history.write.parquet(f"{location}/delivery=0000")
+        history.write.parquet(f"{location}/delivery={name % 0}")
+
+
+def _deliver(warehouse: Warehouse, job: StreamJob, outbox: str, inbox: str) -> None:
+    for delivery in Folder(warehouse.spark, outbox).names():
+        Folder(warehouse.spark, f"{outbox}/{delivery}").move_into(Folder(warehouse.spark, inbox))
+        start(warehouse, job, inbox).awaitTermination()
 
 
 def replay(warehouse: Warehouse, job: StreamJob, history: DataFrame, arrival: str, deliveries: int = 3) -> None:
-    """Bring a stream up to date with a table of past rows, delivered in parts in order of arrival.
+    """Bring a stream up to date with a table of rows, delivered in parts in order of arrival.
 
-    The stream stops after each part and restarts from its checkpoint, as a scheduled job would. A replay
-    that is run again delivers only the parts that are still waiting.
+    The stream stops after each part and restarts from its checkpoint, as a scheduled job would. The inbox is the
+    record of what has been delivered: a later call first finishes an interrupted one, and then delivers the rows
+    whose keys are not there yet, however early they claim to have arrived.
     """
     spark, inbox, mark = warehouse.spark, f"{warehouse.root}/inbox/{job.name}", f"replay/{job.name}"
-    if warehouse.mark(mark) is None:
-        outbox = f"outbox/{job.name}-{uuid.uuid4().hex}"
-        _write_deliveries(history, arrival, deliveries, f"{warehouse.root}/{outbox}")
-        warehouse.commit(marks={mark: outbox})
-    outbox = f"{warehouse.root}/{warehouse.mark(mark)}"
-    waiting = Folder(spark, outbox).names()
-    for delivery in waiting:
-        Folder(spark, f"{outbox}/{delivery}").move_into(Folder(spark, inbox))
-        start(warehouse, job, inbox).awaitTermination()
-    if not waiting:
+    if earlier := warehouse.mark(mark):
+        _deliver(warehouse, job, f"{warehouse.root}/{earlier}", inbox)
         start(warehouse, job, inbox).awaitTermination()
+        delivered = spark.read.schema(ddl(job.columns)).parquet(inbox, recursiveFileLookup=True)
+        keys = allow_skew_split(delivered.select(*job.key).distinct())
+        history = materialize(history.join(keys, list(job.key), "left_anti"))
+        if history.isEmpty():
+            return
+    outbox = f"outbox/{job.name}-{uuid.uuid4().hex}"
+    _write_deliveries(history, arrival, deliveries, f"{warehouse.root}/{outbox}")
+    warehouse.commit(marks={mark: outbox})
+    _deliver(warehouse, job, f"{warehouse.root}/{outbox}", inbox)
 
 
 def replay_raw_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None, job: StreamJob) -> Warehouse:

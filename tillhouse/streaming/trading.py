@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import clock_hour
+from tillhouse.functions.dates import clock_hour, month_of
 from tillhouse.functions.keys import restaurant_of
 from tillhouse.functions.measures import TOTAL, total
 from tillhouse.model.lines import add_keys, type_lines
@@ -18,6 +18,7 @@ from tillhouse.storage.warehouse import Table, Warehouse
 from tillhouse.streaming.runner import StreamJob, first_deliveries, first_sightings, replay_raw_sales
 
 SESSION_GAP_HOURS = 4
+_REACH_MARK = "trading_sessions/reach"
 
 HOURLY_SALES = Table(
     "mart",
@@ -121,10 +122,23 @@ def _update_sessions(warehouse: Warehouse, new_spans: DataFrame) -> None:
     Spark's own session window would need a watermark, which drops late lines, and would sort all of a
     restaurant's lines in one task. The lines of a clock hour always share a session, so they are joined
     first, and the window sees at most one new span per hour.
+
+    A mark notes up to which month the sessions of each stored month reach, so that only those months are read
+    which can touch the batch.
     """
+    gap = f"INTERVAL {SESSION_GAP_HOURS} HOURS"
     with cached(_join_spans(new_spans.withColumn("stretch", clock_hour("session_start")))) as hours:
-        before = warehouse.read_or_empty(TRADING_SESSIONS).join(hours, "restaurant", "left_semi")
+        edges = F.explode(F.array(month_of(f"session_start - {gap}"), month_of(f"session_end + {gap}")))
+        touched = [month for (month,) in hours.select(edges).distinct().collect()]
+        reach = warehouse.mark(_REACH_MARK) or _reach(warehouse.read_or_empty(TRADING_SESSIONS))
+        near = [first for first, last in reach.items() if any(first <= month <= last for month in touched)]
+        before = warehouse.read_or_empty(TRADING_SESSIONS, near).join(hours, "restaurant", "left_semi")
         apply_changes(warehouse, TRADING_SESSIONS, row_changes(before, merge_sessions(before.unionByName(hours))))
+    warehouse.commit(marks={_REACH_MARK: reach | _reach(warehouse.read(TRADING_SESSIONS, [*near, *touched]))})
+
+
+def _reach(sessions: DataFrame) -> dict[str, str]:
+    return dict(sessions.groupBy(month_of("session_start")).agg(F.max(month_of("session_end"))).collect())
 
 
 HOURS = StreamJob("hourly_sales", sales_by_hour, lambda warehouse, rows: upsert(warehouse, HOURLY_SALES, rows))
