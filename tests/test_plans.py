@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, defined_rows
 from tests.samples import frame, sale
 from tillhouse.jobs import JOBS
 from tillhouse.model.lines import describe_lines
+from tillhouse.model.staging import sift_rows
 from tillhouse.model.star import fact_lines
 from tillhouse.operators.layout import allow_skew_split
 from tillhouse.plans.build import build_warehouse
@@ -51,6 +52,21 @@ def test_branches_share_one_scan_of_the_raw_rows(spark, small_source, job):
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "job", ["line_type_summary", "year_over_year_sales", "rolling_restaurant_sales", "daily_sales_anomalies"]
+)
+def test_reports_on_sums_join_no_lines(spark, small_source, job):
+    assert "Join" not in explain(JOBS[job](spark, small_source))
+
+
+def test_staging_validates_once_and_shuffles_whole_lines_once(spark, small_source):
+    session = session_with(spark, adaptive_enabled=False, autoBroadcastJoinThreshold=-1)
+    plan = explain(sift_rows(session.read.parquet(f"{small_source}/raw_receipt_lines.parquet")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert plan.count("raw_receipt_lines.parquet") == 1
+    assert len(shuffled) > 1 and sum(bool(re.search("first#|dish_name", columns)) for columns in shuffled) == 1
+
+
 def test_unused_columns_are_not_read(spark, small_source):
     schemas = re.findall(r"ReadSchema: (.*net_amount.*)", explain(JOBS["daily_plan_fact"](spark, small_source)))
     assert schemas and not any("dish_name" in schema or "loaded_at" in schema for schema in schemas)
@@ -58,8 +74,8 @@ def test_unused_columns_are_not_read(spark, small_source):
 
 def test_typing_stays_small_enough_for_the_jvm_to_compile(spark, small_source):
     raw = session_with(spark, adaptive_enabled=False).read.parquet(f"{small_source}/raw_receipt_lines.parquet")
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(describe_lines(raw).distinct(), "codegen"))
-    assert max(map(int, sizes)) < 8000
+    for lines in (describe_lines(raw).distinct(), sift_rows(raw)):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(lines, "codegen")))) < 8000
 
 
 def test_one_giant_receipt_is_spread_over_the_tasks(spark):
@@ -100,6 +116,8 @@ def built_warehouse(spark, mixed_source):
         "quality_checks_by_sheet",
         "repeated_line_content",
         "month_to_date_plan_fact",
+        "line_type_summary",
+        "rolling_restaurant_sales",
     ],
 )
 def test_report_is_the_same_from_a_built_warehouse(spark, mixed_source, built_warehouse, job):

@@ -77,14 +77,17 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
     variants = lines.groupBy("receipt_id", *_HEADER_VALUES.values()).agg(
         F.count("*").alias("lines"), total("net_amount").alias("amount")
     )
+    # Distinct counts multiply their input, so they are taken only for the few receipts that need them.
+    disagrees = F.greatest(*(F.min(column) != F.max(column) for column in _HEADER_VALUES.values()))
+    conflicting = variants.groupBy("receipt_id").agg(disagrees.alias("disagrees")).where("disagrees")
     return (
-        variants.groupBy("receipt_id")
+        variants.join(allow_skew_split(conflicting), "receipt_id", "left_semi")
+        .groupBy("receipt_id")
         .agg(
             *(F.count_distinct(column).alias(name) for name, column in _HEADER_VALUES.items()),
             F.sum("lines").alias("line_count"),
             total("amount").alias("net_amount"),
         )
-        .where(F.greatest(*_HEADER_VALUES) > 1)
     )
 
 

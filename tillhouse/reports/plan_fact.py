@@ -9,7 +9,7 @@ from tillhouse.functions.cells import AMOUNT_OR_NULL
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.keys import restaurant_of
 from tillhouse.functions.measures import TOTAL, or_zero, ratio, total, total_where
-from tillhouse.model.inputs import read_fact_lines, read_mart, read_plan_fact, read_receipts
+from tillhouse.model.inputs import read_fact_sums, read_mart, read_plan_fact, read_receipts
 from tillhouse.model.mart import actual_sales, compare_with_plan
 from tillhouse.model.plan import usable_rows, winning_rows
 from tillhouse.model.star import fact_lines
@@ -58,14 +58,14 @@ def compare_channels(lines: DataFrame, plan_fact: DataFrame, channels: DataFrame
 
 def channel_plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned against actual sales for each date and sales channel."""
-    lines = read_fact_lines(spark, source_dir, "order_type_name", "net_amount")
-    return compare_channels(lines, read_plan_fact(spark, source_dir), read_channels(spark, source_dir))
+    sums = read_fact_sums(spark, source_dir, "order_type_name")
+    return compare_channels(sums, read_plan_fact(spark, source_dir), read_channels(spark, source_dir))
 
 
-def unlisted_order_types(lines: DataFrame, channels: DataFrame) -> DataFrame:
+def unlisted_order_types(sums: DataFrame, channels: DataFrame) -> DataFrame:
     """The sales of each order type that the lookup lacks, with the channel of a listed one that differs in case."""
-    sales = lines.groupBy("order_type_name").agg(
-        F.count("*").alias("line_count"),
+    sales = sums.groupBy("order_type_name").agg(
+        F.sum("line_count").alias("line_count"),
         total("net_amount").alias("net_amount"),
         F.max("accounting_date").alias("last_date"),
     )
@@ -81,8 +81,8 @@ def unlisted_order_types(lines: DataFrame, channels: DataFrame) -> DataFrame:
 
 def unmapped_order_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order types whose sales count towards no plan channel, for whoever keeps the lookup."""
-    lines = read_fact_lines(spark, source_dir, "order_type_name", "net_amount")
-    return unlisted_order_types(lines, read_channels(spark, source_dir))
+    sums = read_fact_sums(spark, source_dir, "order_type_name")
+    return unlisted_order_types(sums, read_channels(spark, source_dir))
 
 
 def compare_restaurants(sales_records: DataFrame, plan_records: DataFrame) -> DataFrame:
@@ -199,6 +199,6 @@ def pivot_by_channel(lines: DataFrame, channels: DataFrame) -> DataFrame:
 def actuals_in_plan_layout(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export actual sales as CSV in the wide layout of the plan sheet, for those who keep the plan."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = read_fact_lines(spark, source_dir, "order_type_name", "net_amount")
-    warehouse.commit(replace(ACTUALS_EXPORT, pivot_by_channel(lines, read_channels(spark, source_dir))))
+    sums = read_fact_sums(spark, source_dir, "order_type_name")
+    warehouse.commit(replace(ACTUALS_EXPORT, pivot_by_channel(sums, read_channels(spark, source_dir))))
     return warehouse.read(ACTUALS_EXPORT)

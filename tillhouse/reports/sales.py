@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import months_overlapping
 from tillhouse.functions.measures import total
-from tillhouse.model.inputs import read_fact_lines
+from tillhouse.model.inputs import read_fact_lines, read_fact_sums
 from tillhouse.model.staging import stage_lines
 from tillhouse.model.star import line_fact
 from tillhouse.sources.tables import read_raw_sales
@@ -19,15 +19,15 @@ from tillhouse.storage.warehouse import Table, Warehouse, replace
 CUBE_AXES = ("accounting_month", "category_name", "order_type_name")
 
 
-def summarise_line_types(lines: DataFrame) -> DataFrame:
+def summarise_line_types(sums: DataFrame) -> DataFrame:
     """Fact lines and money per line type, the commonest type first."""
-    summary = lines.groupBy("line_item_type").agg(F.count("*").alias("lines"), total("net_amount").alias("amount"))
-    return summary.orderBy(F.desc("lines"), "line_item_type")
+    measures = F.sum("line_count").alias("lines"), total("net_amount").alias("amount")
+    return sums.groupBy("line_item_type").agg(*measures).orderBy(F.desc("lines"), "line_item_type")
 
 
 def line_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines and how much money each line type holds."""
-    return summarise_line_types(read_fact_lines(spark, source_dir, "line_item_type", "net_amount"))
+    return summarise_line_types(read_fact_sums(spark, source_dir, "line_item_type"))
 
 
 def read_period(warehouse: Warehouse, table: Table, start: date, end: date) -> DataFrame:

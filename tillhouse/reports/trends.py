@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, ratio, total
-from tillhouse.model.inputs import read_fact_lines
+from tillhouse.model.inputs import read_fact_sums
 from tillhouse.model.mart import actual_sales
 from tillhouse.operators.ordered import fill_calendar
 
@@ -43,7 +43,7 @@ def compare_with_last_year(lines: DataFrame) -> DataFrame:
 
 def year_over_year_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's daily sales against the same weekday one year earlier."""
-    return compare_with_last_year(read_fact_lines(spark, source_dir, "net_amount"))
+    return compare_with_last_year(read_fact_sums(spark, source_dir, "restaurant"))
 
 
 def trailing_sales(lines: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def trailing_sales(lines: DataFrame) -> DataFrame:
 
 def rolling_restaurant_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's sales trend over trailing 7 and 28 calendar days."""
-    return trailing_sales(read_fact_lines(spark, source_dir, "net_amount"))
+    return trailing_sales(read_fact_sums(spark, source_dir, "restaurant"))
 
 
 def judge_days(lines: DataFrame, weeks: int = 8, min_weeks: int = 4) -> DataFrame:
@@ -120,4 +120,4 @@ def judge_days(lines: DataFrame, weeks: int = 8, min_weeks: int = 4) -> DataFram
 
 def daily_sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag days on which a restaurant sold far more or less than on the same weekday in recent weeks."""
-    return judge_days(read_fact_lines(spark, source_dir, "net_amount"))
+    return judge_days(read_fact_sums(spark, source_dir, "restaurant"))
