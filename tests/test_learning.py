@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out rows, don't look ahead, and give the same answer twice."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -56,13 +57,40 @@ def test_forecasts_continue_a_weekly_pattern_whatever_comes_after(spark):
     assert [row.forecast_qty for row in forecasts.demand_forecast(lines, START).collect()] == pytest.approx([7] * 4)
 
 
-def test_closed_or_loss_making_restaurant_is_forecast_at_zero(spark, tmp_path):
+def test_a_sale_forty_weeks_back_counts_by_its_weight_and_losses_forecast_zero(spark, tmp_path):
     rows = [
-        sale(2, accounting_date="2025-01-05"),
+        sale(2, accounting_date=str(START - timedelta(weeks=40))),
         sale(2, source_sheet="r2", accounting_date="2026-01-30", net_amount="-5"),
     ]
     forecast = forecasts.forecast_restaurant_sales(spark, write_source(tmp_path, raw_receipt_lines=rows)).collect()
-    assert [row.forecast_amount for row in forecast] == [0] * 56
+    weights = 0.5 ** (np.arange(40) / forecasts.SALES_HALF_LIFE)
+    sunday = forecasts.MEAN_SHARE * 100 * weights[-1] / weights.sum()
+    assert [row.forecast_amount for row in sorted(forecast)] == pytest.approx([sunday, 0, 0, 0, 0, 0, 0] * 4 + [0] * 28)
+
+
+def test_a_sale_forty_weeks_back_changes_the_demand_forecast(spark):
+    def forecast(old_quantity):
+        rows = [
+            sale(1, accounting_date="2026-01-30"),
+            sale(2, accounting_date=str(START - timedelta(weeks=40)), dish_qty=old_quantity),
+            sale(3, accounting_date=str(START - timedelta(weeks=40)), dish_name="Чай"),
+        ]
+        return forecasts.demand_forecast(fact_lines(frame(spark, rows), "dish_id", "dish_qty"), START).first()
+
+    assert forecast("9").forecast_qty > forecast("1").forecast_qty
+
+
+def test_thousands_of_stray_months_bring_the_driver_one_total_each(spark):
+    days = [START + timedelta(step) for step in range(200)] + [date(year, 3, 1) for year in range(1, 2001)]
+    receipts = [(f"r{n % 3}", day, f"{n}") for day in days for n in range(1 + day.toordinal() % 11)]
+    lines = spark.createDataFrame(receipts, ["restaurant", "accounting_date", "receipt_id"])
+    to_arrow, fetched = type(lines).toArrow, []
+    with patch.object(type(lines), "toArrow", lambda rows: fetched.append(to_arrow(rows)) or fetched[-1]):
+        rows = pd.DataFrame(row.asDict() for row in seasonality.adjust_for_season(lines).collect())
+    assert max(map(len, fetched)) < 2100
+    for margin in (rows.restaurant, rows.accounting_date.map(date.weekday), rows.accounting_date.astype(str).str[:7]):
+        totals = rows.groupby(margin)[["receipt_count", "expected_receipts"]].sum()
+        assert totals.expected_receipts.to_numpy() == pytest.approx(totals.receipt_count, rel=1e-9)
 
 
 def test_seasonal_factors_equal_those_of_proportional_fitting(spark, mixed_source):
@@ -106,6 +134,11 @@ def test_held_out_labels_teach_nothing_and_every_name_gets_a_category(spark):
     assert (predicted["борш "], predicted["🍵 100"]) == ("СУПЫ", "ЧАЙ")
 
 
+def test_unrelated_names_share_no_join_key(spark):
+    names = spark.createDataFrame([("Чай",), ("Борщ",), ("🍵",)], ["dish_name"])
+    assert categories._with_tokens(names).groupBy("token").count().where("count > 1").isEmpty()
+
+
 def test_known_category_is_the_commonest_in_upper_case(spark):
     counts = [("a", "я", 2), ("a", "Я", 1), ("a", "б", 2), ("a", "", 9), ("b", "я", 1), ("b", "б", 1), ("c", "", 1)]
     labelled = categories.label_names(spark.createDataFrame(counts, ["dish_name", "category_name", "line_count"]))

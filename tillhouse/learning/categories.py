@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.inputs import read_typed_lines
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.quality.dish_names import dish_line_counts
 from tillhouse.storage.scratch import materialize
 
 # Names whose MD5 starts with one of these are held out, to measure accuracy.
 TEST_DIGITS = ("0", "1", "2")
+# A token speaks for a category that has this share of its names, and so for five at most.
+TELLING_SHARE = 0.2
 
 
 def _most(weight: str) -> Column:
@@ -40,11 +43,11 @@ def label_names(counts: DataFrame) -> DataFrame:
 
 
 def _with_tokens(names: DataFrame) -> DataFrame:
-    """Trigrams let a misspelt word still vote. All names share the empty token, so none is left without a vote."""
+    """Trigrams let a misspelt word still vote."""
     words = r"regexp_extract_all(lower(dish_name), r'[\p{L}\p{M}]+', 0)"
     trigrams = "transform(sequence(1, length(word)), start -> substr(concat('<', word, '>'), start, 3))"
     pieces = f"word -> array_append({trigrams}, word)"
-    tokens = f"array_distinct(array_append(flatten(transform({words}, {pieces})), ''))"
+    tokens = f"array_distinct(flatten(transform({words}, {pieces})))"
     return names.withColumn("token", F.explode(F.expr(tokens)))
 
 
@@ -52,21 +55,30 @@ def predict_categories(labelled: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to ``label_names``, learning from the 'train' rows only.
 
     A vote is the cubed share of a token's names that have the category, so telling tokens outweigh any
-    number of common ones. Votes are whole numbers, which makes their sums the same in any order.
+    number of common ones. Votes are whole numbers, which makes their sums the same in any order. A name
+    without any vote gets the commonest category.
     """
-    tokens = _with_tokens(labelled)
-    seen = tokens.where("split = 'train'").groupBy("token", F.col("known_category").alias("category")).count()
-    votes = seen.join(seen.groupBy("token").agg(F.sum("count").alias("names")), "token").selectExpr(
-        "token", "category", "CAST(1e9 * pow(count / (names + 1), 3) AS bigint) AS vote"
+    tokens = _with_tokens(labelled).withColumnRenamed("known_category", "category")
+    seen = tokens.where("split = 'train'").groupBy("token", "category").count()
+    vote = F.expr("struct(category, CAST(1e9 * pow(count / (names + 1), 3) AS bigint) AS vote)")
+    ballots = (
+        seen.join(allow_skew_split(seen.groupBy("token").agg(F.sum("count").alias("names"))), "token")
+        .where(F.col("count") >= TELLING_SHARE * F.col("names"))
+        .groupBy("token")
+        .agg(F.collect_list(vote).alias("ballot"))
     )
-    predicted = (
-        tokens.join(materialize(votes), "token")
+    voted = (
+        tokens.join(materialize(ballots), "token")
+        .select("dish_name", F.inline("ballot"))
         .groupBy("dish_name", "category")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("dish_name")
         .agg(_most("votes").alias("predicted_category"))
     )
-    return labelled.join(predicted, "dish_name", "left")
+    sizes = labelled.where("split = 'train'").groupBy(F.col("known_category").alias("category")).count()
+    commonest = F.lit(sizes.agg(_most("count")).first()[0])
+    predicted = labelled.join(voted, "dish_name", "left")
+    return predicted.withColumn("predicted_category", F.coalesce("predicted_category", commonest))
 
 
 def predict_dish_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,24 +1,29 @@
 """Forecasts of restaurant sales and dish demand, each returned next to last week's figure and the outcome.
 
-Both use one model, fitted to every series at once by aggregation. Past weeks are brought to the chain's
-current level, which takes out the season and the trend, and the forecast lies midway between their mean
-and their median. The mean alone is thrown by one banquet; the median alone plans too low, as sales are skewed.
+Both use one model, fitted to every series at once by aggregation. All past weeks are brought to the chain's
+current level, which takes out the season and the trend, and weigh less the older they are. The forecast lies between
+their weighted mean and median. The mean alone is thrown by one banquet; the median alone plans too low, as sales are
+skewed. The settings come from backtests that end before ``DEFAULT_START``.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TOTAL, or_zero, ratio, total, total_where
-from tillhouse.model.inputs import read_fact_lines
+from tillhouse.functions.measures import or_zero, ratio, total, total_where
+from tillhouse.model.inputs import read_fact_lines, read_fact_sums
 from tillhouse.storage.scratch import materialize
 
 DEFAULT_START = date(2026, 2, 1)
-# The chain's level is measured over spans of this many weeks. A series without sales in the latest has ended.
+# The chain's level is measured over spans of this many weeks.
 LEVEL_WEEKS = 4
+MEAN_SHARE = 0.75
+# After this many weeks, a week weighs half. Menus change faster than restaurants do.
+SALES_HALF_LIFE = 26
+DEMAND_HALF_LIFE = 4
 
 
 def _weekly_series(lines: DataFrame, series: str, value: str, start: date, slot: Column) -> DataFrame:
@@ -27,45 +32,68 @@ def _weekly_series(lines: DataFrame, series: str, value: str, start: date, slot:
     return materialize(lines.groupBy(series, week.alias("week"), slot.alias("slot")).agg(total(value).alias("value")))
 
 
-def _forecast(observed: DataFrame, series: str, slots: int, past_weeks: int, weeks_ahead: int) -> DataFrame:
-    """``forecast``, ``baseline`` and ``actual`` for each series with a past, for each coming week and slot."""
-    cell = [series, "week", "slot"]
-    history = (
-        observed.where("week < 0")
-        .groupBy(series)
-        .agg(F.min("week").alias("first_week"), (F.max("week") >= -LEVEL_WEEKS).alias("is_active"))
-        .withColumn("week", F.explode(F.expr(f"sequence(greatest(first_week, -{past_weeks}), -1)")))
-        .withColumn("slot", F.explode(F.lit(list(range(slots)))))
-        .join(observed, cell, "left")
-        .withColumns({"value": or_zero("value"), "span": F.floor(F.col("week") / LEVEL_WEEKS)})
+def _level_factors(past: DataFrame, series: str) -> DataFrame:
+    """For each ``span``, the ``factor`` that brings its sales per series and week to those of the latest with sales.
+
+    A series counts from its first week on. The window holds one row per span, so the calendar bounds it.
+    """
+    openings = past.groupBy(series).agg(F.min("span").alias("span"), F.min("week").alias("week"))
+    spans = (
+        openings.selectExpr("span", "1 AS opened", f"pmod(week, {LEVEL_WEEKS}) AS weeks_missed")
+        .unionByName(past.select("span", "value"), allowMissingColumns=True)
+        .groupBy("span")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("opened", "weeks_missed", "value")))
+    )
+    series_weeks = F.sum("opened").over(Window.orderBy("span")) * LEVEL_WEEKS - F.col("weeks_missed")
+    levels = spans.withColumn("level", ratio("value", series_weeks)).where("level > 0")
+    current = F.first("level").over(Window.orderBy(F.desc("span")))
+    return levels.select("span", (current / F.col("level")).alias("factor"))
+
+
+def _forecast(observed: DataFrame, series: str, slots: int, half_life_weeks: int, weeks_ahead: int) -> DataFrame:
+    """``forecast``, ``baseline`` and ``actual`` for each series with a past, for each coming week and slot.
+
+    Weeks without sales are not listed one by one: a single zero per slot carries the weight that the others leave.
+    """
+    past = observed.where("week < 0").withColumn("span", F.floor(F.col("week") / LEVEL_WEEKS))
+    decay = 0.5 ** (1 / half_life_weeks)
+    sold = past.join(_level_factors(past, series), "span", "left").withColumns(
+        {"adjusted": F.expr("value * coalesce(factor, 1D)"), "weight": F.pow(F.lit(decay), -F.col("week") - 1)}
     )
-    levels = dict(history.groupBy("span").agg(ratio(F.sum("value"), F.count("*"))).collect())
-    to_current_level = F.coalesce(
-        *(F.when(F.col("span") == span, max(levels[-1], 0.0) / level) for span, level in levels.items() if level > 0),
-        F.lit(1.0),
+    quiet = (
+        past.groupBy(series)
+        .agg(((1 - F.pow(F.lit(decay), -F.min("week"))) / (1 - decay)).alias("all_weight"))
+        .select("*", F.explode(F.lit(list(range(slots)))).alias("slot"), F.lit(0.0).alias("adjusted"))
     )
-    # As a decimal, the mean doesn't depend on the order of summation.
-    adjusted = (F.col("value") * to_current_level).try_cast(TOTAL)
+    # Summing in this order makes the result the same in every run.
+    rising = Window.partitionBy(series, "slot").orderBy("adjusted", "week")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left_over = F.col("all_weight") - F.coalesce(F.sum("weight").over(whole), F.lit(0.0))
+    typical = f"{MEAN_SHARE}D * max(mean) + {1 - MEAN_SHARE}D * min(adjusted) FILTER (WHERE share_so_far >= 0.5)"
     return (
-        history.groupBy(series, "slot", "is_active")
+        sold.unionByName(quiet, allowMissingColumns=True)
+        .withColumn("share", F.coalesce("weight", left_over) / F.max("all_weight").over(whole))
+        .withColumn("mean", F.sum(F.expr("share * adjusted")).over(whole))
+        .withColumn("share_so_far", F.sum("share").over(rising))
+        .groupBy(series, "slot")
         .agg(
-            ((F.avg(adjusted) + F.median(adjusted)) / 2).alias("typical"),
+            F.expr(f"greatest({typical}, 0D) AS forecast"),
             total_where(F.col("week") == -1, "value").alias("baseline"),
+            F.max("week").alias("last_week"),
         )
-        .withColumn("forecast", F.expr("if(is_active, greatest(typical, 0D), 0D)"))
         .withColumn("week", F.explode(F.lit(list(range(weeks_ahead)))))
-        .join(observed, cell, "left")
+        .join(observed, [series, "week", "slot"], "left")
         .withColumn("actual", or_zero("value"))
     )
 
 
-def sales_forecast(lines: DataFrame, start: date, days: int = 28, past_weeks: int = 24) -> DataFrame:
+def sales_forecast(lines: DataFrame, start: date, days: int = 28, half_life_weeks: int = SALES_HALF_LIFE) -> DataFrame:
     """Each restaurant's sales for ``days`` days from ``start``, learned per weekday from earlier lines only."""
     day_of_week = F.pmod(F.datediff("accounting_date", F.lit(start)), F.lit(7))
     observed = _weekly_series(lines, "restaurant", "net_amount", start, day_of_week)
     offset = F.expr("week * 7 + slot")
     return (
-        _forecast(observed, "restaurant", 7, past_weeks, weeks_ahead=(days + 6) // 7)
+        _forecast(observed, "restaurant", 7, half_life_weeks, weeks_ahead=(days + 6) // 7)
         .where(offset < days)
         .select(
             "restaurant",
@@ -75,18 +103,22 @@ def sales_forecast(lines: DataFrame, start: date, days: int = 28, past_weeks: in
     )
 
 
-def forecast_restaurant_sales(spark: SparkSession, source_dir: str, start: date = DEFAULT_START) -> DataFrame:
+def forecast_restaurant_sales(
+    spark: SparkSession, source_dir: str, start: date = DEFAULT_START, half_life_weeks: int = SALES_HALF_LIFE
+) -> DataFrame:
     """Forecast each restaurant's daily sales for four weeks, as a draft plan, next to what happened."""
-    return sales_forecast(read_fact_lines(spark, source_dir, "net_amount"), start)
+    return sales_forecast(read_fact_sums(spark, source_dir, "restaurant"), start, half_life_weeks=half_life_weeks)
 
 
-def demand_forecast(lines: DataFrame, start: date, weeks: int = 4, past_weeks: int = 16) -> DataFrame:
+def demand_forecast(
+    lines: DataFrame, start: date, weeks: int = 4, half_life_weeks: int = DEMAND_HALF_LIFE
+) -> DataFrame:
     """The weekly quantity of each dish sold in the four weeks before ``start``, learned from earlier lines only."""
     sold = lines.where("dish_id IS NOT NULL AND dish_qty > 0")
     observed = _weekly_series(sold, "dish_id", "dish_qty", start, slot=F.lit(0))
     return (
-        _forecast(observed, "dish_id", 1, past_weeks, weeks)
-        .where("is_active")
+        _forecast(observed, "dish_id", 1, half_life_weeks, weeks)
+        .where("last_week >= -4")
         .select(
             "dish_id",
             F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
@@ -95,6 +127,9 @@ def demand_forecast(lines: DataFrame, start: date, weeks: int = 4, past_weeks: i
     )
 
 
-def forecast_dish_demand(spark: SparkSession, source_dir: str, start: date = DEFAULT_START) -> DataFrame:
+def forecast_dish_demand(
+    spark: SparkSession, source_dir: str, start: date = DEFAULT_START, half_life_weeks: int = DEMAND_HALF_LIFE
+) -> DataFrame:
     """Forecast each dish's weekly quantity four weeks ahead, for purchasing, next to what happened."""
-    return demand_forecast(read_fact_lines(spark, source_dir, "dish_id", "dish_qty"), start)
+    lines = read_fact_lines(spark, source_dir, "dish_id", "dish_qty")
+    return demand_forecast(lines, start, half_life_weeks=half_life_weeks)

@@ -2,11 +2,12 @@
 
 Factors that reproduce every restaurant's, weekday's and month's total are those of a Poisson regression.
 Given the calendar factors, each restaurant's own follows directly from its total. So only the calendar
-factors are fitted, by Newton's method, and what leaves the executors doesn't grow with the restaurants.
+factors are fitted, by proportional fitting, and a pass brings the driver one total per weekday and month.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,72 +15,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model.inputs import read_fact_lines
+from tillhouse.model.inputs import read_fact_sums
 from tillhouse.storage.scratch import materialize
 
 _WEEKDAYS = 7
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-12
 _MAX_STEP = 3.0
-_MAX_PASSES = 200
+_MAX_PASSES = 2000
+_REMEMBERED_PASSES = 30
 
 
-def _derivatives(restaurants: DataFrame, effects: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log-likelihood of the log factors ``effects``, its gradient and its curvature, in one pass."""
-    size = len(effects)
+def _expected_totals(restaurants: DataFrame, periods: np.ndarray, effects: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log-likelihood of the log factors ``effects`` of ``periods``, and the receipts that they give each."""
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likelihood, gradient, curvature = 0.0, np.zeros(size), np.zeros((size, size))
-        indicators = np.eye(size)
+        sums = np.zeros(len(periods) + 1)
         for batch in batches:
-            for cells in batch["cells"]:
-                weekday, month, days, receipts = (field.to_numpy() for field in cells.values.flatten())
-                design = indicators[weekday] + indicators[month]
-                weight = days * np.exp(design @ effects)
-                share = weight / weight.sum()
-                margins = share @ design
-                likelihood += receipts @ np.log(share)
-                gradient += receipts @ design - receipts.sum() * margins
-                curvature += receipts.sum() * ((design.T * share) @ design - np.outer(margins, margins))
-        values = np.concatenate([[likelihood], gradient, curvature.ravel()])
-        yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values})
-
-    partials = restaurants.mapInArrow(accumulate, "place bigint, value double")
-    sums = np.array([value for _, value in sorted(partials.groupBy("place").sum("value").collect())])
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
-
-
-def _fit_calendar_effects(restaurants: DataFrame, size: int) -> np.ndarray:
-    """Newton steps, halved whenever one overshoots. The error left after the last is about its square."""
-    effects, step, best = np.zeros(size), np.zeros(size), -np.inf
+            restaurant = batch["cells"].value_parent_indices().to_numpy()
+            weekday, month, days, receipts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            places = np.searchsorted(periods, [weekday, month])
+            weight = days * np.exp(effects[places].sum(axis=0))
+            share = weight / np.bincount(restaurant, weight)[restaurant]
+            expected = share * np.bincount(restaurant, receipts)[restaurant]
+            sums += np.bincount(places.ravel(), np.tile(expected, 2), len(sums))
+            sums[-1] += receipts @ np.log(share)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    summed = restaurants.mapInArrow(accumulate, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    sums = np.bincount(*(column.to_numpy() for column in summed.columns), len(periods) + 1)
+    return sums[-1], sums[:-1]
+
+
+def _fit_calendar_effects(restaurants: DataFrame, periods: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """Scale each factor by observed over expected receipts until they agree.
+
+    Weekdays and months move at once, so each goes half the way, which always improves the fit. Anderson's method
+    extrapolates from the last passes and needs far fewer of them; a leap that makes the fit worse is taken back.
+    """
+    effects, best = np.zeros(len(periods)), -np.inf
+    targets, misfits = deque(maxlen=_REMEMBERED_PASSES), deque(maxlen=_REMEMBERED_PASSES)
     for _ in range(_MAX_PASSES):
-        likelihood, gradient, curvature = _derivatives(restaurants, effects + step)
-        if likelihood < best - 1e-12 * (1 + abs(best)):
-            step /= 2
+        likelihood, expected = _expected_totals(restaurants, periods, effects)
+        if len(targets) > 1 and likelihood < best - 1e-12 * (1 + abs(best)):
+            effects = targets[-1]
+            targets.clear()
+            misfits.clear()
             continue
-        effects, best = effects + step, likelihood
-        # The products don't fix the factors; the step ignores the directions in which nothing changes.
-        scales, directions = np.linalg.eigh(curvature)
-        matters = scales > max(1e-12 * scales[-1], 1e-8)
-        step = directions[:, matters] @ (gradient @ directions[:, matters] / scales[matters])
-        length = np.abs(step).max()
-        if length < _TOLERANCE:
-            return effects + step
-        step *= min(1.0, _MAX_STEP / length)
+        best, misfit = likelihood, np.log(observed / expected)
+        if np.abs(misfit).max() < _TOLERANCE:
+            return effects
+        targets.append(effects + misfit / 2)
+        misfits.append(misfit * np.sqrt(observed))
+        leap = np.linalg.lstsq(np.diff(misfits, axis=0).T, misfits[-1], rcond=None)[0] @ np.diff(targets, axis=0)
+        effects = targets[-1] - leap / max(1.0, np.abs(leap).max() / _MAX_STEP)
     raise ArithmeticError(f"The seasonal factors did not converge in {_MAX_PASSES} passes.")
 
 
-def adjust_for_season(lines: DataFrame) -> DataFrame:
-    """Each restaurant day's receipts, the number that its restaurant, weekday and month explain, and the ratio."""
-    daily = materialize(
-        lines.groupBy("restaurant", "accounting_date", "accounting_month").agg(
-            F.count_distinct("receipt_id").alias("receipt_count")
-        )
-    )
-    months = sorted(row[0] for row in daily.select("accounting_month").distinct().collect())
-    month_place = F.array_position(F.lit(months).cast("array<string>"), F.col("accounting_month")) + _WEEKDAYS - 1
-    placed = daily.withColumns({"weekday": F.weekday("accounting_date"), "month": month_place.cast("int")})
-    effects = np.zeros(_WEEKDAYS)
-    if months:
+def _calendar_effects(placed: DataFrame) -> DataFrame:
+    """The log factor, ``effect``, of each weekday and month as a ``period``. The calendar has 120,000 at most."""
+    periods = placed.selectExpr("explode(array(weekday, month)) AS period", "receipt_count")
+    totals = periods.groupBy("period").sum("receipt_count").toArrow().sort_by("period")
+    effects = np.zeros(0)
+    if totals.num_rows:
         # A restaurant has at most seven cells per calendar month.
         restaurants = (
             placed.groupBy("restaurant", "weekday", "month")
@@ -87,15 +84,27 @@ def adjust_for_season(lines: DataFrame) -> DataFrame:
             .groupBy("restaurant")
             .agg(F.collect_list(F.struct("weekday", "month", "days", "receipts")).alias("cells"))
         )
-        effects = _fit_calendar_effects(materialize(restaurants), _WEEKDAYS + len(months))
-    log_factors, restaurant = F.lit(effects.tolist()), Window.partitionBy("restaurant")
-    weight = F.exp(log_factors[F.col("weekday")] + log_factors[F.col("month")])
+        effects = _fit_calendar_effects(materialize(restaurants), *(column.to_numpy() for column in totals.columns))
+    return placed.sparkSession.createDataFrame(pa.table({"period": totals["period"], "effect": effects}))
+
+
+def adjust_for_season(lines: DataFrame) -> DataFrame:
+    """Each restaurant day's receipts, the number that its restaurant, weekday and month explain, and the ratio."""
+    daily = materialize(
+        lines.groupBy("restaurant", "accounting_date").agg(F.count_distinct("receipt_id").alias("receipt_count"))
+    )
+    month = F.expr(f"{_WEEKDAYS} + 12 * year(accounting_date) + month(accounting_date)")
+    placed = daily.withColumns({"weekday": F.weekday("accounting_date"), "month": month})
+    effects = _calendar_effects(placed)
+    for period in ("weekday", "month"):
+        placed = placed.join(F.broadcast(effects.toDF(period, f"{period}_effect")), period)
+    weight, restaurant = F.expr("exp(weekday_effect + month_effect)"), Window.partitionBy("restaurant")
     expected = weight * F.sum("receipt_count").over(restaurant) / F.sum(weight).over(restaurant)
-    return placed.select(
-        "restaurant", "accounting_date", "receipt_count", expected.alias("expected_receipts")
-    ).withColumn("adjusted_index", F.expr("receipt_count / expected_receipts"))
+    return placed.select(*daily.columns, expected.alias("expected_receipts")).withColumn(
+        "adjusted_index", F.expr("receipt_count / expected_receipts")
+    )
 
 
 def seasonally_adjusted_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Separate restaurant size, weekday and month effects in daily receipt counts, so that days compare fairly."""
-    return adjust_for_season(read_fact_lines(spark, source_dir))
+    return adjust_for_season(read_fact_sums(spark, source_dir, "restaurant"))
