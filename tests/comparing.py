@@ -9,17 +9,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.samples import SCHEMAS
 from tillhouse.definitions import sql_definition
 
 AUDIT_TIMES = ("loaded_at", "checked_at")
-INPUT_TABLES = ("raw_receipt_lines", "resent_receipt_lines", "raw_daily_plan", "order_type_channels", "landing_files")
 
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables that a source folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
+        for table in SCHEMAS:
             path = Path(source_dir) / f"{table}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")

@@ -24,6 +24,7 @@ NBSP = "\N{NO-BREAK SPACE}"
 SCHEMAS = {
     "raw_receipt_lines": tables.RAW_SALES_COLUMNS,
     "resent_receipt_lines": tables.RAW_SALES_COLUMNS,
+    "withdrawn_receipt_lines": tables.WITHDRAWAL_COLUMNS,
     "raw_daily_plan": tables.RAW_PLAN_COLUMNS,
     "order_type_channels": {"order_type_name": "string", "plan_channel": "string"},
     "workbook_files": tables.WORKBOOK_FILE_COLUMNS,
@@ -166,7 +167,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         plan_row(140_002, "Итого 2026", "1"),
         plan_row(140_003, "2027-05-31", None),
     ]
-    return {"raw_receipt_lines": raw, "resent_receipt_lines": [*resent.values()] * 2, "raw_daily_plan": plan}
+    notices = [
+        row | {"loaded_at": row["loaded_at"] + timedelta(days=rng.choice([-1, 0, 1]))}
+        for row in rng.choices(raw, k=80) + rng.choices([*resent.values()], k=40) + [sale(7)]
+    ]
+    return {
+        "raw_receipt_lines": raw,
+        "resent_receipt_lines": [*resent.values()] * 2,
+        "withdrawn_receipt_lines": notices,
+        "raw_daily_plan": plan,
+    }
 
 
 class Xml(str):

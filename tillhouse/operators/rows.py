@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
@@ -29,6 +29,12 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in schema.items())
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping repeats; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

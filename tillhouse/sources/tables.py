@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import spread
-from tillhouse.operators.rows import Schema, conform
+from tillhouse.operators.rows import Schema, conform, no_rows
 from tillhouse.sources.csv_pieces import cut_into_pieces
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
@@ -41,6 +41,7 @@ LINEAGE = {"source_sheet": "string", "source_year": "int", "source_row_number":
 SALES_RECORD = {**LINEAGE, **dict.fromkeys(SALES_CELL_NAMES, "string")}
 PLAN_RECORD = {"source_row_number": "bigint", **dict.fromkeys((*PLAN_CELL_NAMES, *PLAN_TARGETS), "string")}
 RAW_SALES_COLUMNS = {**SALES_RECORD, "loaded_at": "timestamp"}
+WITHDRAWAL_COLUMNS = {"source_sheet": "string", "source_row_number": "bigint", "loaded_at": "timestamp"}
 RAW_PLAN_COLUMNS = {**PLAN_RECORD, "loaded_at": "timestamp"}
 WORKBOOK_FILE_COLUMNS = {"file_name": "string", "content": "binary", "arrived_at": "timestamp"}
 LANDING_FILE_COLUMNS = {"file_name": "string", "content": "string", "arrived_at": "timestamp"}
@@ -64,6 +65,13 @@ def read_resent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "resent_receipt_lines", RAW_SALES_COLUMNS)
 
 
+def read_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notices that a sheet row is taken back, in all versions up to ``loaded_at``. A source need not have any."""
+    if Folder(spark, source_dir).holds("withdrawn_receipt_lines.parquet"):
+        return read_table(spark, source_dir, "withdrawn_receipt_lines", WITHDRAWAL_COLUMNS)
+    return no_rows(spark, WITHDRAWAL_COLUMNS)
+
+
 def read_raw_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of the chain-wide plan sheet, cells still text."""
     return read_table(spark, source_dir, "raw_daily_plan", RAW_PLAN_COLUMNS)

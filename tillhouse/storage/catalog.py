@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.measures import AMOUNT, TOTAL
 from tillhouse.operators.rows import Schema
-from tillhouse.sources.tables import LINEAGE, RAW_PLAN_COLUMNS, RAW_SALES_COLUMNS, SHEET_ROW
+from tillhouse.sources.tables import LINEAGE, RAW_PLAN_COLUMNS, RAW_SALES_COLUMNS, SHEET_ROW, WITHDRAWAL_COLUMNS
 from tillhouse.storage.warehouse import Partitioning, Table
 
 
@@ -71,6 +71,14 @@ RAW_SALES = Table(
     partitioning=BY_SHEET_MONTH,
     stamp="loaded_at",
 )
+WITHDRAWALS = Table(
+    "raw",
+    "withdrawals",
+    "The latest notice for each sheet row that was taken back, kept in case an older version of the row comes late.",
+    WITHDRAWAL_COLUMNS,
+    key=SHEET_ROW,
+    partitioning=GATHERED_BY_SHEET_MONTH,
+)
 RAW_PLAN = Table(
     "raw",
     "daily_plan",

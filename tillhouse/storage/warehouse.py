@@ -21,7 +21,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import Schema, conform, ddl
+from tillhouse.operators.rows import Schema, conform, ddl, no_rows
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
 
@@ -69,8 +69,7 @@ class Table:
         """The rows in some of the table's folders, possibly none."""
         if folders:
             return spark.read.format(self.format).options(**self.options).schema(ddl(self.columns)).load(folders)
-        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
-        return spark.range(1).selectExpr(*nulls).where("false")
+        return no_rows(spark, self.columns)
 
     def write_files(self, rows: DataFrame, location: str) -> None:
         """Write rows to a new folder in the table's layout."""
