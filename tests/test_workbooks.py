@@ -12,6 +12,7 @@ from tests.comparing import AUDIT_TIMES, assert_same_rows, defined_rows
 from tests.samples import LOADED_AT, Xml, file_rows, plan_row, sheet_row, upload_sheets, write_source, xlsx
 from tillhouse.plans import ingest
 from tillhouse.plans.build import warehouse_full_refresh
+from tillhouse.quality.hand_over import extract_then_load_raw
 from tillhouse.sources.landing import NULL_WORDS
 from tillhouse.sources.tables import read_workbook_files
 from tillhouse.sources.workbooks import PLAN_HEADERS, SALES_HEADERS, WorkbookLayout
@@ -179,6 +180,20 @@ def test_landing_folder_is_a_hand_over_to_a_separate_load(spark, tmp_path, wareh
     assert [row.avg_check_restaurant for row in ingest.load_raw_plan(spark, str(landing)).collect()] == ["1500"]
 
 
+def test_every_column_is_accounted_for_from_landing_to_raw(spark, tmp_path):
+    plan = [[], ["Ресторан", "Ресторан", "avg_check_restaurant"], [1, 2, "NA"], [None, " ", 3]]
+    sheets = {**upload_sheets([sheet_row(), [], sheet_row(dish_name="NULL")]), "план 02 2026": plan}
+    rows = extract_then_load_raw(spark, upload(tmp_path, **{"юг/a": xlsx(sheets), "broken": b""})).collect()
+    assert len(rows) == 12 + 8 + 2 and {row.file_name for row in rows} == {"юг/a.xlsx"}
+    assert {row[1:] for row in rows} >= {
+        ("факт 02 2026", "dish_name", 3, 2, 3, 1),
+        ("план 02 2026", "restaurant", 2, 1, 2, 1),
+        ("план 02 2026", "pickup", 2, 0, 2, 0),
+        ("план 02 2026", "Ресторан.1", 2, 2, 2, None),
+        ("план 02 2026", "avg_check_restaurant", 2, 2, 2, 1),
+    }
+
+
 def test_workbooks_may_be_files_in_a_folder_and_of_another_month(spark, tmp_path):
     sheets = {name.replace("02 20", "11 20"): rows for name, rows in upload_sheets([sheet_row()]).items()}
     folder = tmp_path / "выгрузка 1"

@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.learning import categories, forecasts, seasonality, segments, service_time, unusual
-from tillhouse.plans import build, corrections, ingest, layers, publish
-from tillhouse.quality import checks, deliveries, dish_names, plan_sheet, receipts
-from tillhouse.reports import baskets, menu, plan_fact, prices, sales, service, sketches, trends
+from tillhouse.plans import build, corrections, dictionary, ingest, layers, publish
+from tillhouse.quality import checks, deliveries, dish_names, hand_over, plan_sheet, receipts
+from tillhouse.reports import baskets, history, menu, plan_fact, prices, sales, service, sketches, trends
 from tillhouse.streaming import facts, monitors, trading
 from tillhouse.streaming import ingest as streaming_ingest
 
@@ -26,6 +26,7 @@ _JOBS = (
     corrections.upsert_dimensions,
     corrections.backfill_month,
     corrections.correct_warehouse,
+    dictionary.register_warehouse_tables,
     ingest.prepare_sales_landing,
     ingest.prepare_plan_landing,
     ingest.load_raw_sales,
@@ -57,6 +58,7 @@ _JOBS = (
     deliveries.raw_column_profile,
     deliveries.resent_cell_changes,
     dish_names.dish_name_clusters,
+    hand_over.extract_then_load_raw,
     plan_sheet.plan_revision_history,
     plan_sheet.plan_totals_check,
     receipts.receipt_number_reuse,
@@ -65,6 +67,7 @@ _JOBS = (
     receipts.match_reversals,
     baskets.dish_pair_affinity,
     baskets.frequent_dish_sets,
+    history.daily_sales_history,
     menu.top_dishes_per_category,
     menu.menu_abc_classes,
     menu.modifier_attachment,

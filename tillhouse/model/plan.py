@@ -58,7 +58,12 @@ def plan_by_date(raw_plan: DataFrame) -> DataFrame:
 
 def plan_by_channel(raw_plan: DataFrame) -> DataFrame:
     """The rows of the plan fact table: six per planned date, null amounts included."""
-    rows = plan_by_date(raw_plan).unpivot(
+    return unpivot_channels(plan_by_date(raw_plan))
+
+
+def unpivot_channels(typed_plan: DataFrame) -> DataFrame:
+    """One keyed row per channel for each typed wide row."""
+    rows = typed_plan.unpivot(
         ["accounting_date", "planned_total_amount"], list(PLAN_CHANNELS), "plan_channel", "planned_amount"
     )
     keyed = rows.withColumn("plan_id", hashed_key("plan_", "accounting_date", "plan_channel"))

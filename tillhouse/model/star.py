@@ -106,8 +106,13 @@ def undated_lines(staging: DataFrame) -> DataFrame:
 
 def line_fact(staging: DataFrame) -> DataFrame:
     """The rows of the line fact table."""
+    return as_line_fact(staged_fact_lines(staging))
+
+
+def as_line_fact(lines: DataFrame) -> DataFrame:
+    """Staged lines that have their dimension ids, in the columns of the line fact."""
     flags = {"is_zero_amount": F.expr("net_amount = 0"), "is_negative_amount": F.expr("net_amount < 0")}
-    return conform(staged_fact_lines(staging).withColumns(flags), FACT_RECEIPT_LINE.columns)
+    return conform(lines.withColumns({"receipt_id": receipt_id(), **flags}), FACT_RECEIPT_LINE.columns)
 
 
 def roll_up_receipts(rows: DataFrame) -> DataFrame:
