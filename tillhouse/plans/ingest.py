@@ -64,13 +64,12 @@ def extract_workbooks(
     Each workbook is unpacked once. The files go to ``landing_dir``, or else to the warehouse's own folder.
     """
     folder = Folder(warehouse.spark, landing_dir or landing_dir_of(warehouse))
-    hidden = folder.create_temporary_child("_pending")
-    with cached(workbooks.unpack_workbooks(files, layout)) as pieces:
+    with folder.working_child("_pending") as hidden, cached(workbooks.unpack_workbooks(files, layout)) as pieces:
         pending = _write_sales(pieces, layout, f"{hidden}/sales") if sales else []
         pending += _write_plan(pieces, layout, f"{hidden}/plan") if plan else []
         verdicts = workbooks.workbook_report(pieces, layout)
         warehouse.commit(replace(catalog.REJECTED_WORKBOOKS, verdicts.where("status <> 'accepted'")))
-    landing_folder.hand_over(folder, pending)
+        landing_folder.hand_over(folder, pending)
     if rejected := warehouse.read(catalog.REJECTED_WORKBOOKS).count():
         _LOG.warning("Rejected %d workbooks; table %s says why.", rejected, catalog.REJECTED_WORKBOOKS.path)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +91,12 @@ class Folder:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def working_child(self, label: str) -> Iterator[str]:
+        """Like ``create_temporary_child``, but the new subfolder goes as soon as the block ends."""
+        child = self.create_temporary_child(label)
+        try:
+            yield child
+        finally:
+            self._fs.delete(self._path_type(child), True)
