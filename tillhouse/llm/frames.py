@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.files import Folder
+from tillhouse.storage.scratch import shared_folder
 
 BATCH_BYTES = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -43,19 +48,43 @@ def task_count(amount: float, per_task: float) -> int:
     return max(1, math.ceil(amount / per_task))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the actions in a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder and read them back.
 
-    The table outlives any executor, so the shuffle files that led to it are released at once.
+    The table outlives any executor, so the shuffle files that led to it are released at once. It lasts as long as
+    the enclosing ``working_space``, or else the application.
     """
+    return _store_in(_WORKING_FOLDER.get(), rows)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that a block stores when it ends. Yields a function that stores a result to outlast it."""
+    outer = _WORKING_FOLDER.get()
+    with Folder(spark, shared_folder(spark)).working_child("work") as folder:
+        token = _WORKING_FOLDER.set(folder)
+        try:
+            yield lambda rows: _store_in(outer, rows)
+        finally:
+            _WORKING_FOLDER.reset(token)
+
+
+def _store_in(folder: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'corpus')}/data"
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    location = Folder(spark, folder or shared_folder(spark)).create_temporary_child("corpus") + "/data"
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.option("parquet.block.size", 32 << 20).parquet(location, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(location)
 
 
