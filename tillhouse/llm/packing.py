@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
         emitted.append(level.where("NOT open"))
         nodes = task_count(open_tokens, packing.task_tokens)
         residuals = level.where("open").withColumn("node", F.pmod(F.xxhash64("sequence_id"), F.lit(nodes)))
-        dealt = residuals.repartitionById(nodes, F.col("node").cast("int"))
+        dealt = residuals.repartitionById(nodes, F.col("node").cast("int")).sortWithinPartitions("node")
         level = store(dealt.mapInArrow(pack_residuals, _SCHEMA))
     return union_all([*emitted, level]).drop("open")
 
