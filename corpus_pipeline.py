@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import stages
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.frames import store
+from tillhouse.llm.frames import working_space
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
@@ -26,5 +26,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the ``documents`` in a source folder, which also holds their ``labels``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with working_space(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
