@@ -72,15 +72,17 @@ def test_a_later_call_picks_up_a_revised_plan(spark, tmp_path, warehouse):
         assert facts.stream_daily_plan_fact(spark, source, warehouse.root).first()[1:3] == (planned, 100)
 
 
-@pytest.mark.parametrize(("job", "period"), [(facts.RECEIPT_UPSERTS, "2026-02-10"), (trading.SESSIONS, "2026-02")])
-def test_a_batch_reads_only_the_period_that_it_touches(deliver, job, period):
+@pytest.mark.parametrize(
+    ("job", "periods"), [(facts.RECEIPT_UPSERTS, {"2026-02", "2026-02-10"}), (trading.SESSIONS, {"2026-02"})]
+)
+def test_a_batch_reads_only_the_periods_that_it_touches(deliver, job, periods):
     def sale_on(row, day):
         return sale(row, accounting_date=day, opened_at=f"{day} 12:00", closed_at=f"{day} 13:00")
 
     deliver(job, [sale_on(row, day) for row, day in enumerate(["2025-12-10", "2026-02-09", "2026-02-10"])])
     with patch.object(Table, "read_files", autospec=True, side_effect=Table.read_files) as read_files:
         deliver(job, [sale_on(9, "2026-02-10")])
-    assert {partition_of(folder) for call in read_files.call_args_list for folder in call.args[2]} == {period}
+    assert {partition_of(folder) for call in read_files.call_args_list for folder in call.args[2]} == periods
 
 
 def test_a_session_that_began_months_ago_is_continued(warehouse, deliver):

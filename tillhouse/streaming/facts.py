@@ -25,17 +25,21 @@ from tillhouse.model.versions import VERSION_COLUMNS, VERSION_KEY, kept_versions
 from tillhouse.operators.layout import cached
 from tillhouse.operators.rows import conform, row_changes
 from tillhouse.sources.tables import SHEET_ROW, read_raw_plan
-from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_day
+from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_day, by_month
 from tillhouse.storage.upsert import apply_changes, compact
 from tillhouse.storage.warehouse import Table, Warehouse, append, partition_of, replace
 from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
 
 
 def _ledger(name: str, measures: Sequence[str]) -> Table:
-    """The opening time is part of a receipt's key, so all of a receipt's entries lie in one partition."""
+    """The opening time is part of a receipt's key, so all of a receipt's entries have one ``opened_date``.
+
+    Files are sorted by it, which lets a scan skip the row groups and pages of a month's other days.
+    """
     types = {
         **FACT_RECEIPT.columns,
         "receipt_nk": "string",
+        "opened_date": "date",
         **dict.fromkeys(("exact_amount", "exact_qty"), "decimal(38,18)"),
         **dict.fromkeys(("net_amount", "dish_qty"), TOTAL),
     }
@@ -43,8 +47,9 @@ def _ledger(name: str, measures: Sequence[str]) -> Table:
         "ledger",
         name,
         "What each streamed batch added to each receipt version.",
-        {column: types[column] for column in (*VERSION_COLUMNS, "opened_at", *measures, "line_count")},
-        partitioning=by_day("opened_day", "opened_at"),
+        {column: types[column] for column in (*VERSION_COLUMNS, "opened_date", *measures, "line_count")},
+        partitioning=by_month("opened_month", "opened_date"),
+        sort=("opened_date",),
     )
 
 
@@ -63,7 +68,8 @@ def _new_rows(ledger: Table, raw: DataFrame) -> DataFrame:
     """Each sheet row once, with the values that the ledger needs; only a ``malformed_row`` keeps its text."""
     malformed_row = F.when(any_malformed(SALES_CELLS), F.struct(*raw.columns))
     rows = describe_typed(raw.withColumns({"malformed_row": malformed_row, "line_count": F.lit(1), **typed_columns()}))
-    return first_deliveries(rows.select(*SHEET_ROW, "malformed_row", *ledger.columns))
+    dated = rows.withColumn("opened_date", F.to_date("opened_at"))
+    return first_deliveries(dated.select(*SHEET_ROW, "malformed_row", *ledger.columns))
 
 
 def _book(warehouse: Warehouse, ledger: Table, target: Table, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,10 +80,12 @@ def _book(warehouse: Warehouse, ledger: Table, target: Table, new_rows: DataFram
         lines = new_rows.where("malformed_row IS NULL")
         malformed = new_rows.where("malformed_row IS NOT NULL").select("malformed_row.*")
         quarantined = append(quarantine_of(ledger), name_malformed_columns(malformed))
-        added, _ = warehouse.commit(append(ledger, roll_up(lines, *VERSION_KEY)), quarantined)
+        added, _ = warehouse.commit(append(ledger, roll_up(lines, *VERSION_KEY, "opened_date")), quarantined)
     others = sorted(set(warehouse.folders(ledger, set(map(partition_of, added)))) - set(added))
     entries = ledger.read_files(warehouse.spark, added)
-    earlier = ledger.read_files(warehouse.spark, others).join(entries, "receipt_nk", "left_semi")
+    days = [day for (day,) in entries.select("opened_date").distinct().collect()]
+    on_those_days = F.col("opened_date").isin([day for day in days if day]) | (F.isnull("opened_date") & (None in days))
+    earlier = ledger.read_files(warehouse.spark, others).where(on_those_days).join(entries, "receipt_nk", "left_semi")
     compact(warehouse, ledger, quarantine_of(ledger))
     return kept_versions(earlier), kept_versions(earlier.unionByName(entries))
 
