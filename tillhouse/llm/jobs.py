@@ -113,3 +113,18 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     model = fit_quality_model(docs, read_table(spark, source, "labels"))
     return model.score(docs).select("doc_id", "quality_score", "toxic_score", "kept")
+
+
+_JOBS = (
+    token_round_trip,
+    near_duplicate_groups,
+    nearest_embeddings,
+    packed_pieces,
+    personal_data_spans,
+    quality_outliers,
+    predicted_languages,
+    balanced_shards,
+    repeated_passage_removal,
+    quality_scores,
+)
+JOBS = {job.__name__: job for job in _JOBS}
