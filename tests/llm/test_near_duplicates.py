@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.llm import corpora
-from tillhouse.llm import jobs, linking
+from tillhouse.llm import jobs, linking, near_duplicates
 from tillhouse.llm.near_duplicates import MultiIndex, drop_near_duplicates, find_near_duplicates
 
 
@@ -50,15 +51,28 @@ def test_large_groups_and_chains_lose_no_link_in_small_tiles(spark):
     assert Counter(map(tuple, found)) == compare_all_pairs(list(enumerate(texts)), 80)
 
 
-@pytest.mark.parametrize("index", [MultiIndex.for_similarity(0.85), MultiIndex(5, 8, 2, 4), MultiIndex(9, 4, 0)])
-def test_signatures_within_the_radius_share_a_bucket_however_errors_are_spread(index):
-    draw = np.random.default_rng(1)
+@pytest.mark.parametrize("index", [MultiIndex.for_similarity(0.85), MultiIndex(5, 8, 2, 4, 0), MultiIndex(9, 4, 0)])
+def test_signatures_within_the_radius_meet_in_a_bucket_however_errors_are_spread(spark, index):
+    draw, signatures = np.random.default_rng(1), []
+    common = draw.integers(0, 1 << index.bits, (index.chunks, index.chunk_symbols), np.uint16)
     for _ in range(200):
-        one = draw.integers(0, 1 << index.bits, (index.chunks, index.chunk_symbols), np.uint16)
+        one = common ^ (draw.integers(0, 1 << index.bits, common.shape, np.uint16) * (draw.random(common.shape) < 0.3))
         errors = np.tile(np.arange(index.chunk_symbols) <= index.chunk_errors, (index.chunks, 1))
-        errors[draw.integers(index.chunks), 0] = False
+        barely_close, *equal = draw.choice(index.chunks, index.spare_chunks + 1, replace=False)
+        errors[barely_close, 0] = errors[equal] = False
         assert errors.sum() == index.radius
-        assert len(np.intersect1d(index.buckets(one), index.buckets(one ^ draw.permuted(errors, axis=1)))) == 1
+        signatures += [one.tobytes(), (one ^ draw.permuted(errors, axis=1)).tobytes()]
+    nodes = spark.createDataFrame(enumerate(signatures), "node long, signature binary")
+    entries = Counter((row.group, row.node // 2) for row in near_duplicates._index_entries(nodes, index).collect())
+    assert {pair for (_, pair), members in entries.items() if members == 2} == set(range(200))
+
+
+def test_a_passage_that_all_documents_share_puts_few_of_them_into_one_bucket(spark):
+    passage, index = corpora.prose(0, 60), MultiIndex.for_similarity(0.85)
+    docs = corpora.documents(spark, [(n, f"{corpora.prose(n, 110)} {passage}") for n in range(1, 3001)])
+    nodes = near_duplicates._sign(docs, 5, index).withColumnRenamed("doc_id", "node")
+    assert near_duplicates._index_entries(nodes, replace(index, spare_chunks=0)).count() > 1000
+    assert near_duplicates._index_entries(nodes, index).count() < 30
 
 
 def test_a_group_that_follows_its_leader_needs_no_tile(spark):

@@ -5,6 +5,9 @@ in few of its symbols. It is split into chunks. By the pigeonhole principle, two
 have a chunk with at most ``chunk_errors`` differing symbols (Norouzi et al., CVPR 2012). Each chunk is indexed once
 for every choice of that many symbols to leave out, so every pair within the radius shares a bucket.
 
+A few chunks more than that takes make every such pair share buckets in several chunks. Each document can then leave
+its fullest buckets, which are those of passages that unrelated documents have in common, and no pair is lost.
+
 Pairs within the radius form candidate clusters, in which links are then confirmed on the full shingle sets.
 """
 
@@ -18,11 +21,11 @@ from itertools import combinations, count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import SCATTER, flat_bytes, offsets_of, sorted_distinct, window_hashes
-from tillhouse.llm.frames import document_key, store, task_count, text_bytes, unwrap, wrap
+from tillhouse.llm.frames import document_key, store, task_count, text_bytes, unwrap, working_space, wrap
 from tillhouse.llm.linking import components, spanning_links
 from tillhouse.operators.layout import allow_skew_split
 
@@ -40,12 +43,13 @@ class MultiIndex:
     chunk_symbols: int
     chunk_errors: int = 1
     bits: int = 16
+    spare_chunks: int = 3
 
     @classmethod
     def for_similarity(cls, similarity: float, miss_chance: float = 1e-6) -> MultiIndex:
         """The smallest index whose radius a pair at exactly ``similarity`` exceeds with at most ``miss_chance``."""
         chunk_symbols = min(10, max(2, round(0.95 / max(1 - similarity, 0.01))))
-        indexes = (cls(chunks, chunk_symbols) for chunks in count(1))
+        indexes = (cls(chunks, chunk_symbols) for chunks in count(cls.spare_chunks + 1))
         return next(index for index in indexes if index.miss_chance(similarity) <= miss_chance)
 
     @property
@@ -55,8 +59,8 @@ class MultiIndex:
 
     @property
     def radius(self) -> int:
-        """The most differing symbols that cannot put too many errors into every chunk."""
-        return self.chunks * (self.chunk_errors + 1) - 1
+        """The most differing symbols that leave more than ``spare_chunks`` chunks within ``chunk_errors``."""
+        return (self.chunks - self.spare_chunks) * (self.chunk_errors + 1) - 1
 
     def miss_chance(self, similarity: float) -> float:
         """The chance that the signatures of two sets with this Jaccard similarity lie beyond the radius."""
@@ -83,7 +87,10 @@ class MultiIndex:
         return flat_bytes(signatures)[0].view(_SYMBOL).reshape(-1, self.symbols)
 
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
-        """For each signature, a hash of every chunk without every choice of ``chunk_errors`` of its symbols."""
+        """For each signature, a hash of every chunk without every choice of ``chunk_errors`` of its symbols.
+
+        A bucket's remainder by ``chunks`` is the number of its chunk.
+        """
         chunks = signatures.reshape(-1, self.chunks, self.chunk_symbols)
         variants = []
         for variant, kept in enumerate(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)):
@@ -91,8 +98,9 @@ class MultiIndex:
             for place in kept:
                 keys = (keys ^ chunks[:, :, place]) * SCATTER
                 keys ^= keys >> np.uint64(29)
-            variants.append(keys)
-        return np.hstack(variants).view(np.int64)
+            keys = (keys >> np.uint64(2)).view(np.int64)
+            variants.append(keys - keys % self.chunks + np.arange(self.chunks))
+        return np.hstack(variants)
 
     def within_radius(self, signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """The test of the Hamming join."""
@@ -121,39 +129,32 @@ def find_near_duplicates(
     if not 50 <= percent <= 100:
         raise ValueError("Near duplicates overlap by 50 to 100 percent.")
     index = index or MultiIndex.for_similarity(percent / 100)
-    signed = store(_sign(docs, shingle_words, index))
-    # Copies collapse here, before any shuffle, into one node for each distinct set.
-    nodes = store(
-        signed.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min(F.struct("doc_id", "key", "n_shingles", "signature")).alias("first"))
-        .select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node"))
-    )
-    entries = store(_shared_entries(nodes, index))
-    signatures = nodes.selectExpr("node", "signature AS payload")
-    close = spanning_links(entries.withColumn("weight", F.lit(1 / block_rows)), signatures, index.within_radius)
-    candidates = store(_candidate_clusters(components(close), entries, nodes, block_rows))
-
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
-    sets = texts.join(candidates.select("key", "node", "signature"), "key").dropDuplicates(["node"])
-    sets = sets.select("node", F.struct("signature", _shingles("text", shingle_words).alias("set")).alias("payload"))
-    confirmed = spanning_links(candidates, store(sets), lambda payloads: _overlap_test(payloads, index, percent))
-
-    ids = candidates.select("node", "doc_id")
-    id_links = confirmed.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
-    groups = components(store(id_links.selectExpr("doc_id AS node", "other_id AS other")))
-    smallest = nodes.selectExpr("fingerprint", "doc_id AS node").join(groups, "node", "left")
-    return (
-        signed.withColumn("fingerprint", F.coalesce("fingerprint", "key"))
-        .join(smallest, "fingerprint", "left")
-        .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
-        .selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "key")
-    )
+    with working_space(docs.sparkSession) as keep:
+        signed = store(_sign(docs, shingle_words, index))
+        nodes = store(_distinct_sets(signed))
+        entries = store(_led_by_the_most_central(store(_index_entries(nodes, index))))
+        signatures = nodes.selectExpr("node", "signature AS payload")
+        close = spanning_links(entries.withColumn("weight", F.lit(1 / block_rows)), signatures, index.within_radius)
+
+        candidates = store(_candidate_clusters(components(close), entries, nodes, block_rows))
+        sets = store(_full_sets(docs, candidates, shingle_words))
+        confirmed = spanning_links(candidates, sets, lambda payloads: _overlap_test(payloads, index, percent))
+
+        ids = candidates.select("node", "doc_id")
+        id_links = confirmed.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+        groups = components(store(id_links.selectExpr("doc_id AS node", "other_id AS other")))
+        smallest = nodes.selectExpr("fingerprint", "doc_id AS node").join(groups, "node", "left")
+        return keep(
+            signed.withColumn("fingerprint", F.coalesce("fingerprint", "key"))
+            .join(smallest, "fingerprint", "left")
+            .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
+            .selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "key")
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns. Of repeated rows, one stays."""
-    kept = store(find_near_duplicates(docs, percent, shingle_words).where("kept").select("key").distinct())
+    kept = find_near_duplicates(docs, percent, shingle_words).where("kept").select("key").distinct()
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     distinct = wrap(docs, key=document_key()).withColumn("copy", copy).where("copy = 1")
     return unwrap(distinct.join(kept, "key", "left_semi"))
@@ -183,8 +184,22 @@ def _sign(docs: DataFrame, shingle_words: int, index: MultiIndex) -> DataFrame:
     )
 
 
-def _shared_entries(nodes: DataFrame, index: MultiIndex) -> DataFrame:
-    """The index entries of buckets with several nodes: the bucket as ``group``, with its ``size`` and ``leader``."""
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """One ``node`` for each distinct set, with its first document. Copies collapse before the shuffle."""
+    return (
+        signed.where("fingerprint IS NOT NULL")
+        .groupBy("fingerprint")
+        .agg(F.min(F.struct("doc_id", "key", "n_shingles", "signature")).alias("first"))
+        .select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node"))
+    )
+
+
+def _index_entries(nodes: DataFrame, index: MultiIndex) -> DataFrame:
+    """The buckets, as ``group``, in which each node has to be compared, and its ``centrality``: their summed sizes.
+
+    Of the buckets that a pair within the radius shares, the smallest has larger ones in ``spare_chunks`` other chunks.
+    So a node needs only the buckets that rank below the largest of each of its ``spare_chunks`` fullest chunks.
+    """
 
     def enumerate_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,29 +209,50 @@ def _shared_entries(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     per_node = index.chunks * math.comb(index.chunk_symbols, index.chunk_errors)
     signatures = nodes.select("node", "signature").repartition(task_count(nodes.count() * per_node, _ENTRIES_PER_TASK))
     entries = signatures.mapInArrow(enumerate_buckets, "group long, node long")
-    shared = entries.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
-    return entries.join(allow_skew_split(shared), "group")
+    shared = entries.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+
+    of_node = Window.partitionBy("node")
+    larger = of_node.orderBy(F.desc("size"), "group").rowsBetween(Window.unboundedPreceding, -1)
+    fuller_chunks = F.size(F.collect_set(F.col("group") % index.chunks).over(larger))
+    return (
+        entries.join(allow_skew_split(shared), "group")
+        .select("group", "node", F.sum("size").over(of_node).alias("centrality"), fuller_chunks.alias("fuller_chunks"))
+        .where(F.col("fuller_chunks") >= index.spare_chunks)
+        .drop("fuller_chunks")
+    )
+
+
+def _led_by_the_most_central(members: DataFrame) -> DataFrame:
+    """The members of groups of several, with the ``leader`` that is the most likely source of the others."""
+    leader = F.max_by("node", "centrality").alias("leader")
+    leaders = members.groupBy("group").agg(leader, F.count("*").alias("size")).where("size > 1").drop("size")
+    # Ties are broken in any way, so the choice is stored: a retried task must not see another.
+    return members.join(store(leaders), "group")
 
 
 def _candidate_clusters(clusters: DataFrame, entries: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
-    """The nodes of each cluster, led by the one with the fullest buckets: the most likely source of the others."""
     roots = clusters.selectExpr("component AS node", "component").distinct()
     members = clusters.union(roots).withColumnRenamed("component", "group")
-    centrality = entries.groupBy("node").agg(F.sum("size").alias("centrality"))
-    leaders = members.join(centrality, "node").groupBy("group").agg(F.max_by("node", "centrality").alias("leader"))
     return (
-        members.join(allow_skew_split(leaders), "group")
+        _led_by_the_most_central(members.join(entries.select("node", "centrality").distinct(), "node"))
         .join(nodes.drop("fingerprint"), "node")
         .withColumn("weight", 1 / block_rows + F.col("n_shingles") / _SHINGLES_PER_BLOCK)
     )
 
 
-def _shingles(text: str, shingle_words: int) -> Column:
+def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
+    """The signature and the shingles of each candidate. Only these few texts are read into shingles a second time."""
+
     @F.arrow_udf("binary")
     def hash_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(each, shingle_words).tobytes() for each in texts.to_pylist()], pa.binary())
+        return pa.array([shingle_set(text, shingle_words).tobytes() for text in texts.to_pylist()], pa.binary())
 
-    return hash_shingles(text)
+    return (
+        docs.select(document_key().alias("key"), text_bytes().alias("text"))
+        .join(candidates.select("key", "node", "signature"), "key")
+        .dropDuplicates(["node"])
+        .select("node", F.struct("signature", hash_shingles("text").alias("set")).alias("payload"))
+    )
 
 
 def _overlap_test(payloads: pa.Array, index: MultiIndex, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
