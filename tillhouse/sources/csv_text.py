@@ -22,10 +22,6 @@ _RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?+(.*)'
 
 
-def _records(content: str) -> Column:
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
-
-
 def _fields(record: Column) -> Column:
     def unquote(text: Column) -> Column:
         inside, after = (F.regexp_extract(text, _QUOTED_FIELD, group) for group in (1, 2))
@@ -62,12 +58,9 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def split_records(headed_files: DataFrame) -> DataFrame:
     """One row per ``record`` of each file, with its ``fields`` and its ``place``; the header's is 0 or null."""
-    return (
-        headed_files.select("*", F.posexplode_outer(_records("content")).alias("place", "record"))
-        .where("place > 0 OR earlier = 0")
-        .drop("content")
-        .withColumn("fields", _fields(F.col("record")))
-    )
+    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("place", "record")
+    listed = headed_files.select("*", records).drop("content").where("place > 0 OR earlier = 0")
+    return listed.withColumn("fields", _fields(F.col("record")))
 
 
 def parse_records(headed_files: DataFrame, columns: Collection[str], null_words: Collection[str] = ()) -> DataFrame:

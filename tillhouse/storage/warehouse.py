@@ -111,16 +111,11 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[str
     return Write(table, rows.where(table.partitioning.value().isin(*partitions)), partitions)
 
 
-def drop_partitions(table: Table, partitions: Collection[str]) -> Write:
-    """The table no longer includes the named partitions. Nothing is written."""
+def drop(table: Table, partitions: Collection[str] | None = None) -> Write:
+    """The named partitions, or the whole table, hold no rows. No file is written or removed."""
     return Write(table, None, partitions)
 
 
-def drop_all(table: Table) -> Write:
-    """The table exists and holds no rows. Nothing is written."""
-    return Write(table, None, None)
-
-
 def partition_of(folder: str) -> str:
     """The partition whose rows a folder holds."""
     return folder.rpartition("=")[2]
