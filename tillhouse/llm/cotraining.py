@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import lottery, store, unwrap, whole_text, wrap
-from tillhouse.llm.logistic import FeatureSets, SparseLogistic, fit_blend
+from tillhouse.llm.frames import lottery, store, unwrap, whole_text, working_space, wrap
+from tillhouse.llm.logistic import SparseLogistic, fit_blend
 from tillhouse.llm.quality_views import VIEWS, document_views
 
 TARGETS = ("quality", "toxic")
@@ -83,7 +83,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining =
     """
     known = labels.groupBy("doc_id").agg(*(F.avg(F.col(target).cast("double")).alias(target) for target in TARGETS))
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
-    described = store(docs.select("doc_id", text_hash, document_views().alias("views")))
+    with working_space(docs.sparkSession):
+        return _co_train(store(docs.select("doc_id", text_hash, document_views().alias("views"))), known, training)
+
+
+def _co_train(described: DataFrame, known: DataFrame, training: CoTraining) -> QualityModel:
     truths = [F.col(target).alias(f"{target}_{view}") for target, view in _CLASSIFIERS]
     set_aside = (lottery("text_hash", F.lit("aside")) < training.calibration_share).alias("set_aside")
     sample = _sample(described, known, "inner", 0, training.max_labelled, training.sample_bytes)
@@ -118,8 +122,7 @@ def _log_odds(classifiers: Classifiers, views: Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def apply_classifiers(batch: pa.Array) -> pa.Array:
-        features = {view: FeatureSets.unpack(batch.field(view)) for view in VIEWS}
-        outputs = [classifiers[target, view].log_odds(features[view]) for target, view in _CLASSIFIERS]
+        outputs = [classifiers[target, view].log_odds(batch.field(view)) for target, view in _CLASSIFIERS]
         return pa.StructArray.from_arrays(outputs, names)
 
     return apply_classifiers(views)
@@ -141,7 +144,6 @@ def _confident_verdicts(scored: DataFrame, known: DataFrame, training: CoTrainin
 def _fit(samples: list[pa.Table]) -> QualityModel:
     """Fit every classifier on the rows that have a label for it, then calibrate and blend on those set aside."""
     examples = pa.concat_tables(samples, promote_options="default")
-    features = {view: FeatureSets.unpack(examples[view].combine_chunks()) for view in VIEWS}
     set_aside, importance = examples["set_aside"].to_numpy(), examples["importance"].to_numpy()
     classifiers, blends = {}, {}
     for target in TARGETS:
@@ -149,8 +151,9 @@ def _fit(samples: list[pa.Table]) -> QualityModel:
         for view in VIEWS:
             labels = examples[f"{target}_{view}"].to_numpy()
             fitted_on, checked_on = ~np.isnan(labels) & ~set_aside, ~np.isnan(labels) & set_aside
-            raw = SparseLogistic.fit(features[view], np.nan_to_num(labels), importance * fitted_on)
-            classifiers[target, view] = raw.calibrated(raw.log_odds(features[view])[checked_on], labels[checked_on])
-            outputs.append(classifiers[target, view].log_odds(features[view])[checked_on])
+            raw = SparseLogistic.fit(examples[view], np.nan_to_num(labels), importance * fitted_on)
+            unseen = examples[view].filter(checked_on)
+            classifiers[target, view] = raw.calibrated(raw.log_odds(unseen), labels[checked_on])
+            outputs.append(classifiers[target, view].log_odds(unseen))
         blends[target] = fit_blend(np.column_stack(outputs), labels[checked_on], np.array([0.5, 0.5, 0.0]))
     return QualityModel(classifiers, blends)

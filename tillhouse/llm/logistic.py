@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 from tillhouse.llm.arrays import flat_bytes
 
 SLOT_BITS = 20
+_ROWS_PER_SLICE = 256
 _MOST_FEATURES = 4000
 _LEAST_CHI_SQUARE = 15.0
 _LEAST_ROWS = 3
@@ -52,25 +54,27 @@ class SparseLogistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: FeatureSets, labels: np.ndarray, importance: np.ndarray) -> SparseLogistic:
+    def fit(cls, packed: pa.ChunkedArray, labels: np.ndarray, importance: np.ndarray) -> SparseLogistic:
         """Fit with a ridge penalty on the slots that go with the label. Rows of importance 0 are not looked at."""
-        slots = _telling_slots(features, labels, importance)
-        column = np.full(1 << SLOT_BITS, -1, np.int32)
-        column[slots] = np.arange(len(slots))
-        used = (column[features.slots] >= 0) & (importance > 0)[features.rows]
-        with_bias = FeatureSets(
-            features.count,
-            np.append(features.rows[used], np.arange(features.count)),
-            np.append(column[features.slots[used]], np.full(features.count, len(slots))),
-        )
+        slots = _telling_slots(packed, labels, importance)
+        column_of = np.full(1 << SLOT_BITS, -1, np.int32)
+        column_of[slots] = np.arange(len(slots))
+        rows, columns = [np.arange(len(packed))], [np.full(len(packed), len(slots))]
+        for start, features in _in_slices(packed):
+            used = (column_of[features.slots] >= 0) & (importance[start:] > 0)[features.rows]
+            rows.append(features.rows[used] + start)
+            columns.append(column_of[features.slots[used]])
+        with_bias = FeatureSets(len(packed), np.concatenate(rows), np.concatenate(columns))
         weights = _minimise_loss(with_bias, len(slots) + 1, labels, importance)
         return cls(slots, weights[:-1], float(weights[-1]))
 
-    def log_odds(self, features: FeatureSets) -> np.ndarray:
-        """The model's output for each row."""
-        weights = np.zeros(1 << SLOT_BITS)
+    def log_odds(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The model's output for each row of packed features."""
+        weights, sums = np.zeros(1 << SLOT_BITS, np.float32), np.zeros(len(packed))
         weights[self.slots] = self.weights
-        return features.times(weights) + self.bias
+        for start, features in _in_slices(packed):
+            sums[start : start + features.count] = features.times(weights)
+        return sums + self.bias
 
     def calibrated(self, log_odds: np.ndarray, labels: np.ndarray) -> SparseLogistic:
         """The model rescaled by Platt's method, given its outputs on labelled rows that it was not fitted on."""
@@ -89,12 +93,20 @@ def fit_blend(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.n
     return weights
 
 
-def _telling_slots(features: FeatureSets, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
+def _in_slices(packed: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, FeatureSets]]:
+    """Unpacked features take several times the space, so only a few rows are unpacked at once."""
+    start = 0
+    for batch in pa.table({"packed": packed}).to_batches(_ROWS_PER_SLICE):
+        yield start, FeatureSets.unpack(batch["packed"])
+        start += len(batch)
+
+
+def _telling_slots(packed: pa.ChunkedArray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """The slots with the highest chi-square against the label, among those where it is beyond chance."""
-    present, positive = (
-        np.bincount(features.slots, weights[features.rows], 1 << SLOT_BITS)
-        for weights in (importance, importance * labels)
-    )
+    present, positive = np.zeros((2, 1 << SLOT_BITS))
+    for start, features in _in_slices(packed):
+        for counts, weights in ((present, importance), (positive, importance * labels)):
+            np.add.at(counts, features.slots, weights[start:][features.rows])
     total = importance.sum() + 1
     share = ((importance * labels).sum() + 0.5) / total
     slots = np.flatnonzero(present >= _LEAST_ROWS)
