@@ -38,6 +38,13 @@ def test_cuts_meet_the_tolerance_inside_a_large_group_of_copies(spark):
     corpora.assert_clashes_survive(found)
 
 
+def test_small_groups_of_copies_stay_in_one_shard(spark):
+    texts = [corpora.prose(seed % 100, 5) for seed in range(400)] + [corpora.prose(0, 40)]
+    found = assign_shards(corpora.documents(spark, enumerate(texts)), 16).collect()
+    assert len({(row.text, row.shard) for row in found}) == 101
+    assert min(shard_sizes(found, 16)) > 0
+
+
 def test_shards_are_written_in_slot_order_whatever_the_input_order(spark, tmp_path):
     rows = [(n, corpora.prose(n, 9)) for n in range(300)]
     write_shards(assign_shards(corpora.documents(spark, rows), 3, range_bytes=2000), str(tmp_path / "shards"))

@@ -33,13 +33,18 @@ class _Interval(NamedTuple):
     size: int
     rows: int
 
+    def holds_one_text(self) -> bool:
+        """Whether all its rows are copies of a text."""
+        return self.low[: _KEY_BYTES // 2] == self.high[: _KEY_BYTES // 2]
+
 
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, range_bytes: int = 16 << 20) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot`` (the place there, gapless from 0).
 
     Rows are ordered by a hash of the text and then of ``doc_id``: a reproducible shuffle in which equal texts are
     neighbours. Every cut between shards is within ``tolerance`` of a shard's size from its ideal place, or else at the
-    nearest place between two keys. So a group of equal texts is split only where the balance needs it.
+    nearest place between two texts. A group of equal texts is split only if it outweighs the largest document and the
+    balance needs it.
 
     Each shard is cut further into ranges of about ``range_bytes``, one per task, which changes no result beyond the
     tolerance. The driver holds some dozen intervals per range, and ranges grow so that there are at most 50,000.
@@ -55,12 +60,12 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, range_
     sizes = store(keyed.select("key", "size"))
 
     intervals = _histogram(sizes, [])
-    total = sum(interval.size for interval in intervals)
+    total, largest = sum(interval.size for interval in intervals), sizes.agg(F.max("size")).first()[0]
     per_shard = min(task_count(total / shards, range_bytes), task_count(_MOST_RANGES, shards))
     cuts = np.arange(1, shards * per_shard)
     targets = total * (cuts / (shards * per_shard))
     allowed = total / shards * np.where(cuts % per_shard == 0, tolerance, 0.25 / per_shard)
-    while probes := _next_probes(intervals, targets, allowed):
+    while probes := _next_probes(intervals, targets, allowed, largest):
         intervals = _histogram(sizes, probes)
 
     places = _nearest_boundaries(intervals, targets)
@@ -111,7 +116,7 @@ def _nearest_boundaries(intervals: Sequence[_Interval], targets: np.ndarray) ->
     return np.searchsorted((below[:-1] + below[1:]) / 2, targets)
 
 
-def _next_probes(intervals: Sequence[_Interval], targets: np.ndarray, allowed: np.ndarray) -> list[bytes]:
+def _next_probes(intervals: Sequence[_Interval], targets: np.ndarray, allowed: np.ndarray, largest: int) -> list[bytes]:
     """The boundaries around every target, and new ones where those are too far off. Empty once none can improve."""
     if not intervals:
         return []
@@ -120,8 +125,9 @@ def _next_probes(intervals: Sequence[_Interval], targets: np.ndarray, allowed: n
     too_far = np.abs(below[_nearest_boundaries(intervals, targets)] - targets) > allowed
     probes = set()
     for holder, cuts in Counter(holders[too_far].tolist()).items():
-        low, high = (int.from_bytes(key, "big") for key in intervals[holder][:2])
-        if low < high:
+        interval = intervals[holder]
+        low, high = int.from_bytes(interval.low, "big"), int.from_bytes(interval.high, "big")
+        if low < high and (interval.size > largest or not interval.holds_one_text()):
             steps = cuts * _PROBES_PER_CUT
             probes.update((high - (high - low) * step // steps).to_bytes(_KEY_BYTES, "big") for step in range(steps))
     around = {interval.low for holder in holders for interval in intervals[holder : holder + 2]}
