@@ -28,11 +28,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import SCATTER, run_starts
-from tillhouse.llm.frames import document_key, store, task_count, text_bytes, unwrap, wrap
+from tillhouse.llm.frames import document_key, setting, store, task_count, text_bytes, unwrap, working_space, wrap
 from tillhouse.llm.string_sort import SortedStrings
 from tillhouse.operators.layout import allow_skew_split
 from tillhouse.operators.rows import union_all
 
+# The sample of suffixes passes through the driver. Spark's default of 100 is meant for far shorter keys.
+_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+_SAMPLES_PER_SPLITTER = 12
 _WINDOWS_PER_STEP = 1 << 15
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 # A row has a suffix that is still to be compared, or a repeated span from ``start`` to ``end``, or both.
@@ -100,21 +103,25 @@ def find_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_suffixe
     """
     if min_bytes < 8:
         raise ValueError("Repeated passages are at least 8 bytes long.")
-    windows = _Windows(min_bytes)
     texts = docs.select(document_key().alias("key"), text_bytes().alias("text")).where(F.length("text") >= min_bytes)
+    with working_space(docs.sparkSession) as keep:
+        spans = _repeated_spans(texts, _Windows(min_bytes), bucket_suffixes)
+        per_text = keep(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
+    marked = wrap(docs, key=document_key()).join(per_text, "key", "left").withColumn("text", F.col("row")["text"])
+    cut = marked.withColumn("cut", F.arrow_udf(_cut_spans, _CUT_SCHEMA)(text_bytes(), F.flatten(F.sort_array("spans"))))
+    return unwrap(cut, **{name: F.col("cut")[name] for name in _CUT_TYPE.names})
+
 
+def _repeated_spans(texts: DataFrame, windows: _Windows, bucket_suffixes: int) -> DataFrame:
+    """Spans (``key``, ``start``, ``end``), possibly overlapping, that cover exactly the repeated windows."""
     steps = [store(_anchored_suffixes(texts.join(store(_recurring_leads(texts, windows)), "key"), windows))]
     for direction in ("forward", "backward"):
         suffixes = steps[-1].where("anchor IS NOT NULL")
         buckets = suffixes.repartitionByRange(task_count(suffixes.count(), bucket_suffixes), direction, "key", "anchor")
-        steps.append(store(_sort_buckets(buckets, direction, windows)))
-    across = _compare_directly(steps[-1].where("anchor IS NOT NULL"), windows)
-
-    spans = union_all([step.where("start IS NOT NULL").select("key", "start", "end") for step in (*steps, across)])
-    per_text = store(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
-    marked = wrap(docs, key=document_key()).join(per_text, "key", "left").withColumn("text", F.col("row")["text"])
-    cut = marked.withColumn("cut", F.arrow_udf(_cut_spans, _CUT_SCHEMA)(text_bytes(), F.flatten(F.sort_array("spans"))))
-    return unwrap(cut, **{name: F.col("cut")[name] for name in _CUT_TYPE.names})
+        with setting(texts.sparkSession, _SAMPLE_SETTING, str(_SAMPLES_PER_SPLITTER)):
+            steps.append(store(_sort_buckets(buckets, direction, windows)))
+    steps.append(_compare_directly(steps[-1].where("anchor IS NOT NULL"), windows))
+    return union_all(step.where("start IS NOT NULL").select("key", "start", "end") for step in steps)
 
 
 def _recurring_leads(texts: DataFrame, windows: _Windows) -> DataFrame:
