@@ -75,6 +75,23 @@ def test_a_passage_that_all_documents_share_puts_few_of_them_into_one_bucket(spa
     assert near_duplicates._index_entries(nodes, index).count() < 30
 
 
+def test_short_texts_around_one_long_passage_leave_its_crowded_buckets(spark, monkeypatch):
+    passage, crowds = corpora.prose(0, 100), []
+    rows = [(n, f"{corpora.prose(n, 30)} {passage}") for n in range(1, 401)]
+    rows += [(401, passage), (402, f"{passage} and so on"), (403, f"{rows[0][1]} too")]
+    thin_out = near_duplicates._without_the_too_original
+
+    def record_nodes(entries, *arguments):
+        remaining = thin_out(entries, *arguments)
+        crowds.extend(each.select("node").distinct().count() for each in (entries, remaining))
+        return remaining
+
+    monkeypatch.setattr(near_duplicates, "_without_the_too_original", record_nodes)
+    found = find_near_duplicates(corpora.documents(spark, rows), 85).drop("key").collect()
+    assert Counter(map(tuple, found)) == compare_all_pairs(rows, 85)
+    assert crowds[0] > 390 and crowds[1] == 4
+
+
 def test_a_group_that_follows_its_leader_needs_no_tile(spark):
     members = spark.range(5000).selectExpr("0L AS group", "id AS node", "0.01D AS weight", "false AS stray")
     assert linking._tiles(members).isEmpty()

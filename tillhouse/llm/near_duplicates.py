@@ -8,7 +8,7 @@ for every choice of that many symbols to leave out, so every pair within the rad
 A few chunks more than that takes make every such pair share buckets in several chunks. Each document can then leave
 its fullest buckets, which are those of passages that unrelated documents have in common, and no pair is lost.
 
-Pairs within the radius form candidate clusters, in which links are then confirmed on the full shingle sets.
+Pairs within the radius form candidate clusters, in which each link is then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _SYMBOL = np.dtype("<u2")
 _SHINGLES_PER_STEP = 1024
 _SHINGLES_PER_BLOCK = 1 << 20
 _ENTRIES_PER_TASK = 1_000_000
+# From about this many nodes on, comparing all pairs of a bucket costs more than counting their shingles.
+_CROWDED = 32
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ class MultiIndex:
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles. Only A-Z are lower-cased and only ASCII white space splits."""
     words = text.lower().split()
-    return sorted_distinct(window_hashes(words, max(1, min(shingle_words, len(words)))))
+    return sorted_distinct(window_hashes(words, max(1, min(shingle_words, len(words)))).view(np.int64))
 
 
 def find_near_duplicates(
@@ -132,15 +134,15 @@ def find_near_duplicates(
     with working_space(docs.sparkSession) as keep:
         signed = store(_sign(docs, shingle_words, index))
         nodes = store(_distinct_sets(signed))
-        entries = store(_led_by_the_most_central(store(_index_entries(nodes, index))))
-        signatures = nodes.selectExpr("node", "signature AS payload")
-        close = spanning_links(entries.withColumn("weight", F.lit(1 / block_rows)), signatures, index.within_radius)
-
-        candidates = store(_candidate_clusters(components(close), entries, nodes, block_rows))
-        sets = store(_full_sets(docs, candidates, shingle_words))
-        confirmed = spanning_links(candidates, sets, lambda payloads: _overlap_test(payloads, index, percent))
-
-        ids = candidates.select("node", "doc_id")
+        indexed = store(_index_entries(nodes, index))
+        central = indexed.select("node", "centrality").distinct()
+        sets = store(_with_full_sets(nodes.join(central, "node"), docs, shingle_words))
+        close = store(_hamming_links(indexed, sets, index, percent))
+        candidates = store(_candidate_clusters(components(close), sets, block_rows))
+        payloads = sets.select("node", F.struct("signature", "shingles").alias("payload"))
+        confirmed = spanning_links(candidates, payloads, lambda batch: _overlap_test(batch, index, percent))
+
+        ids = sets.select("node", "doc_id")
         id_links = confirmed.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
         groups = components(store(id_links.selectExpr("doc_id AS node", "other_id AS other")))
         smallest = nodes.selectExpr("fingerprint", "doc_id AS node").join(groups, "node", "left")
@@ -216,12 +218,44 @@ def _index_entries(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     fuller_chunks = F.size(F.collect_set(F.col("group") % index.chunks).over(larger))
     return (
         entries.join(allow_skew_split(shared), "group")
-        .select("group", "node", F.sum("size").over(of_node).alias("centrality"), fuller_chunks.alias("fuller_chunks"))
+        .withColumns({"centrality": F.sum("size").over(of_node), "fuller_chunks": fuller_chunks})
         .where(F.col("fuller_chunks") >= index.spare_chunks)
         .drop("fuller_chunks")
     )
 
 
+def _hamming_links(entries: DataFrame, sets: DataFrame, index: MultiIndex, percent: int) -> DataFrame:
+    """Links that connect every pair within the radius that could be confirmed.
+
+    A large group of near copies crowds a bucket in every chunk. Its members are linked to their leader untested, so
+    that their signatures are compared once, in their cluster, and not again in each of those buckets.
+    """
+    is_crowded = F.col("size") > _CROWDED
+    crowds = _led_by_the_most_central(store(_without_the_too_original(entries.where(is_crowded), sets, percent)))
+    others = store(_led_by_the_most_central(entries.where(~is_crowded)).withColumn("weight", F.lit(1 / _CROWDED)))
+    within_radius = spanning_links(others, sets.selectExpr("node", "signature AS payload"), index.within_radius)
+    return within_radius.union(crowds.select("node", "leader").distinct())
+
+
+def _without_the_too_original(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out each node that cannot be linked with any other node of ``entries``.
+
+    Short texts around one long passage fill the same buckets without being alike, and would all have to be compared.
+    Counting shingles shows in linear time that too much of such a text is its own.
+    """
+    too_original = (
+        sets.join(entries.select("node").distinct(), "node")
+        .select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles"))
+        .where("holders = 1")
+        .groupBy("node", "n_shingles")
+        .count()
+        .where(f"100 * (n_shingles - count) < {percent} * n_shingles")
+    )
+    return entries.join(too_original, "node", "left_anti")
+
+
 def _led_by_the_most_central(members: DataFrame) -> DataFrame:
     """The members of groups of several, with the ``leader`` that is the most likely source of the others."""
     leader = F.max_by("node", "centrality").alias("leader")
@@ -230,37 +264,30 @@ def _led_by_the_most_central(members: DataFrame) -> DataFrame:
     return members.join(store(leaders), "group")
 
 
-def _candidate_clusters(clusters: DataFrame, entries: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
+def _candidate_clusters(clusters: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
     roots = clusters.selectExpr("component AS node", "component").distinct()
     members = clusters.union(roots).withColumnRenamed("component", "group")
-    return (
-        _led_by_the_most_central(members.join(entries.select("node", "centrality").distinct(), "node"))
-        .join(nodes.drop("fingerprint"), "node")
-        .withColumn("weight", 1 / block_rows + F.col("n_shingles") / _SHINGLES_PER_BLOCK)
-    )
+    weight = 1 / block_rows + F.col("n_shingles") / _SHINGLES_PER_BLOCK
+    return _led_by_the_most_central(members.join(sets.select("node", "centrality", weight.alias("weight")), "node"))
 
 
-def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
-    """The signature and the shingles of each candidate. Only these few texts are read into shingles a second time."""
+def _with_full_sets(nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the sorted ``shingles``. Only the few texts that share buckets are cut into shingles a second time."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<long>")
     def hash_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text, shingle_words).tobytes() for text in texts.to_pylist()], pa.binary())
+        return pa.array([shingle_set(text, shingle_words) for text in texts.to_pylist()], pa.list_(pa.int64()))
 
-    return (
-        docs.select(document_key().alias("key"), text_bytes().alias("text"))
-        .join(candidates.select("key", "node", "signature"), "key")
-        .dropDuplicates(["node"])
-        .select("node", F.struct("signature", hash_shingles("text").alias("set")).alias("payload"))
-    )
+    texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
+    distinct = texts.join(nodes.drop("fingerprint"), "key").dropDuplicates(["node"])
+    return distinct.withColumn("shingles", hash_shingles("text")).drop("key", "text")
 
 
 def _overlap_test(payloads: pa.Array, index: MultiIndex, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     """Whether signatures are within the radius and the full sets then overlap enough."""
     within_radius = index.within_radius(payloads.field("signature"))
-    data, offsets = flat_bytes(payloads.field("set"))
-    sets = np.split(data.view(np.uint64), offsets[1:-1] // 8)
-    sizes = np.diff(offsets) // 8
+    sizes = payloads.field("shingles").value_lengths().to_numpy().astype(np.int64)
+    sets = np.split(payloads.field("shingles").flatten().to_numpy(), offsets_of(sizes)[1:-1])
 
     def overlaps(one: int, others: np.ndarray) -> np.ndarray:
         passed = within_radius(one, others)
