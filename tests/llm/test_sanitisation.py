@@ -77,7 +77,8 @@ def office(spark):
 
 def test_disclosure_is_mutual_information_over_information_content(office):
     expected = math.log((9 / 10) / (9 / 200)) / -math.log(9 / 200)
-    found = dict(disclosing_terms(office).collect())
+    found = dict(disclosing_terms(office).where("entity = 'email:zy@mail.example'").drop("entity").collect())
+    assert disclosing_terms(office).count() == len(found)
     assert found == pytest.approx({"zyxwell": expected, "zy…": expected, "anvilgate": expected})
     assert disclosing_terms(office, Disclosure(threshold=expected + 0.001)).isEmpty()
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import store, unwrap, whole_text, wrap
+from tillhouse.llm.frames import store, unwrap, whole_text, working_space, wrap
 from tillhouse.llm.identifiers import Span, find_identifiers
 from tillhouse.operators.layout import allow_skew_split
 
@@ -44,30 +44,28 @@ class Disclosure:
 
 
 def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Each lower-case ``term``, or generalisation of one, that reaches the threshold, with its highest ``disclosure``.
+    """Each ``entity`` and lower-case ``term``, or generalisation of one, whose ``disclosure`` reaches the threshold.
 
     The chance of an entity given a term is estimated as if one more document held the term alone, which makes
     scant evidence count for less.
     """
-    return _disclosing_terms(docs, store(_sensitive_texts(docs)), disclosure)
+    return _disclosing_terms(docs, _contexts(store(_sensitive_texts(docs)), disclosure), disclosure)
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Add ``pii_spans`` (``kind``, ``start``, ``end``, ``replacement``) and the ``sanitised_text`` without them.
 
-    Identifiers come first, by kind and then start. Disclosing terms outside them follow as kind ``term``. Documents
-    without an identifier are left as they are. Where spans overlap, the one that starts first replaces them all.
+    Identifiers come first, by kind and then start. Terms outside them that disclose one of the document's own follow
+    as kind ``term``, so a document without an identifier is left as it is. Where spans overlap, the one that starts
+    first replaces them all.
 
     Every row comes back once and counts as a document; ``doc_id`` is not read. Copies add to the counts but not to
     the different texts that a disclosure needs. A null text is empty.
     """
-    sensitive = store(_sensitive_texts(docs))
-    per_text = store(
-        sensitive.select("key", F.explode("terms").alias("term"))
-        .join(store(_disclosing_terms(docs, sensitive, disclosure)), "term", "left_semi")
-        .groupBy("key")
-        .agg(F.collect_list("term").alias("disclosing"))
-    )
+    with working_space(docs.sparkSession) as keep:
+        contexts = _contexts(store(_sensitive_texts(docs)), disclosure)
+        telling = contexts.join(store(_disclosing_terms(docs, contexts, disclosure)), ["entity", "term"], "left_semi")
+        per_text = keep(telling.groupBy("key").agg(F.collect_set("term").alias("disclosing")))
     rewrite = F.arrow_udf(_rewrite, f"pii_spans {_SPANS_SCHEMA}, sanitised_text string")
     rewritten = (
         wrap(docs.where(_may_be_sensitive()), key=_text_key(), text=whole_text())
@@ -167,27 +165,30 @@ def _term_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _disclosing_terms(docs: DataFrame, sensitive: DataFrame, disclosure: Disclosure) -> DataFrame:
-    supported = F.col("texts") >= disclosure.min_texts
+def _contexts(sensitive: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each ``term`` beside each ``entity`` of a text, for the few entities that enough different texts mention."""
     mentions = sensitive.select("key", "copies", F.explode("entities").alias("entity"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity"))
-    together = (
-        mentions.join(allow_skew_split(entities.where(supported).drop("texts")), "entity")
+    recurring = allow_skew_split(entities.where(F.col("texts") >= disclosure.min_texts))
+    return (
+        mentions.join(recurring, "entity")
         .join(sensitive.select("key", "terms"), "key")
-        .select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term")
+        .select("key", "copies", "entity", "with_entity", F.explode("terms").alias("term"))
+    )
+
+
+def _disclosing_terms(docs: DataFrame, contexts: DataFrame, disclosure: Disclosure) -> DataFrame:
+    together = (
+        contexts.groupBy("entity", "with_entity", "term")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
-        .where(supported)
+        .where(F.col("texts") >= disclosure.min_texts)
     )
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / (F.col("with_term") + 1))
     return (
         together.join(allow_skew_split(_term_counts(docs)), "term")
-        .select("term", F.try_divide(mutual_information, information).alias("disclosure"))
+        .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
         .where(F.col("disclosure") >= disclosure.threshold)
-        .transform(allow_skew_split)
-        .groupBy("term")
-        .agg(F.max("disclosure").alias("disclosure"))
     )
 
 
