@@ -51,6 +51,6 @@ def test_bounds_spare_most_exact_scores(monkeypatch):
         return exact_scores(scan, queries, query, vectors, vector)
 
     monkeypatch.setattr(search._Scan, "_exact_scores", count_and_score)
-    search._Scan(np.eye(8), head=3, k=5)._search(rows[:10].append_column("threshold", [[-math.inf] * 10]), rows)
+    search._Scan(np.eye(8), head=3, k=5).search(rows[:10].append_column("threshold", [[-math.inf] * 10]), rows)
     assert sum(scored) < 0.05 * 10 * len(matrix)
     assert len(scored) < len(matrix) / 512

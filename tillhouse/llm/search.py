@@ -71,22 +71,18 @@ def top_inner_products(
     by_length = vectors.repartitionByRange(task_count(vector_count, block_vectors), F.desc("length"), "vec_id")
     vectors = store(by_length.withColumn("block", F.spark_partition_id()))
     # One number per block reaches the driver.
-    longest = dict(vectors.groupBy("block").agg(F.max("length")).collect())
-    first, *later = sorted(longest)
+    longest = dict(sorted(vectors.groupBy("block").agg(F.max("length")).collect()))
+    first = min(longest)
 
-    batches = task_count(query_count, block_queries)
-    queries = queries.withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(batches)))
-    vectors = vectors.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    queries = queries.withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(task_count(query_count, block_queries))))
     opening = queries.withColumns({"block": F.lit(first), "threshold": F.lit(-np.inf)})
-    found = store(scan.search_tiles(opening, vectors.where(F.col("block") == first)))
-    if later:
-        kth_scores = found.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") >= k, F.min("score")).cast("double").alias("threshold")
-        )
-        hopeful = queries.join(kth_scores, "vec_id", "left").fillna({"threshold": -np.inf})
-        visits = hopeful.withColumn("block", F.explode(_blocks_in_reach({block: longest[block] for block in later})))
-        found = found.union(scan.search_tiles(visits, vectors.where(F.col("block") != first)))
-    return _ranked(found, k)
+    found = store(_search_tiles(scan, opening, vectors))
+    kth_scores = found.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") >= k, F.min("score")).cast("double").alias("threshold")
+    )
+    hopeful = store(queries.join(kth_scores, "vec_id", "left").fillna({"threshold": -np.inf}))
+    visits = hopeful.withColumn("block", F.explode(_blocks_in_reach(longest))).where(F.col("block") != first)
+    return _ranked(found.union(_search_tiles(scan, visits, vectors)), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -96,6 +92,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return top_per_key(scorable, ["vec_id"], [F.desc("vector")], 1).drop("position")
 
 
+def _search_tiles(scan: _Scan, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each query and ``block``, the best ``k`` vectors among those that reach the query's ``threshold``.
+
+    A block is sent only to the batches of queries that visit it.
+    """
+    visited = vectors.join(store(queries.select("batch", "block").distinct()), "block")
+    tiles = queries.groupBy("batch", "block").cogroup(visited.groupBy("batch", "block"))
+    return tiles.applyInArrow(lambda left, right: scan.search(left, right), _MATCH_SCHEMA)
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     best = top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
@@ -157,11 +163,6 @@ class _Scan:
         rotation, energy, _ = np.linalg.svd(gram.reshape(dimensions, dimensions))
         return cls(rotation, int(np.searchsorted(energy.cumsum(), head_energy * energy.sum())) + 1, k)
 
-    def search_tiles(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-        """For each query and block, the best ``k`` vectors among those that reach the query's ``threshold``."""
-        tiles = queries.groupBy("batch", "block").cogroup(vectors.groupBy("batch", "block"))
-        return tiles.applyInArrow(lambda left, right: self._search(left, right), _MATCH_SCHEMA)
-
     def _side(self, rows: pa.Table) -> _Side:
         exact = _matrix(rows["vector"].combine_chunks(), len(self.rotation))
         rotated, lengths = exact @ self.rotation, rows["length"].to_numpy()
@@ -169,7 +170,8 @@ class _Scan:
         bounding = np.column_stack([rotated[:, : self.head], residual, lengths * _SLACK**0.5])
         return _Side(rows["vec_id"].to_numpy(), exact, lengths, bounding)
 
-    def _search(self, query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
+    def search(self, query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
+        """Take the vectors of a tile by descending length, and score exactly only the pairs that both bounds allow."""
         queries = self._side(query_rows)
         vectors = self._side(vector_rows.sort_by([("length", "descending"), ("vec_id", "ascending")]))
         thresholds = query_rows["threshold"].to_numpy().copy()
