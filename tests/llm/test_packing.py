@@ -6,15 +6,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm import corpora
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import tokenizer_file
 from tillhouse.llm.packing import Packing, assemble_sequences, best_fit, pack_documents
-from tillhouse.llm.token_ids import token_ids
+from tillhouse.llm.token_ids import byte_level_encoder
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +34,13 @@ def sequence_loads(pieces, capacity):
 
 
 def sized(spark, sizes, partitions):
-    rows = [(doc_id, np.full(size, doc_id, "<u4").tobytes()) for doc_id, size in enumerate(sizes)]
-    return spark.createDataFrame([*rows, (-1, None)], "doc_id long, ids binary").repartition(partitions)
+    """Documents in which every character, as an id, is the document's own."""
+    rows = [(doc_id, chr(doc_id) * size) for doc_id, size in enumerate(sizes)]
+    return corpora.documents(spark, [*rows, (-1, None)], partitions)
+
+
+def by_character():
+    return lambda: lambda texts: pa.array([text.encode("utf-32-le") for text in texts.to_pylist()])
 
 
 def test_job_places_every_token_of_given_and_odd_rows(spark, tmp_path, medium_source, tokenise):
@@ -52,18 +57,17 @@ def test_job_places_every_token_of_given_and_odd_rows(spark, tmp_path, medium_so
     assert len(loads) <= 1.01 * sum(loads) / 1024
 
 
-def test_words_are_tokenised_as_within_whole_texts(spark, tokenise):
+def test_words_are_tokenised_as_within_whole_texts(tokenise):
     pick = random.Random(1)
     parts = ["'ll", "'", " ", " ", "  ", "\n", "\t", "the", "é", "語", "12", "!", " ", " ", " ", "\x85", "\x1c"]
-    texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(400)]
-    ids = token_ids(F.col("text"), tokenizer_file("byte_bpe_50k.json"), 2)
-    found = corpora.documents(spark, enumerate(texts)).select("doc_id", ids).orderBy("doc_id").collect()
-    assert [row[1] for row in found] == [tokenise(text).tobytes() for text in texts]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(5000)]
+    encode = byte_level_encoder(tokenizer_file("byte_bpe_50k.json"), 2)()
+    assert encode(pa.array(texts)).to_pylist() == [tokenise(text).tobytes() for text in texts]
 
 
 def test_a_tokenizer_that_normalises_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        token_ids(None, tokenizer_file("word_bpe_49k.json"), 2)
+        byte_level_encoder(tokenizer_file("word_bpe_49k.json"), 2)
 
 
 def test_best_fit_chooses_the_fullest_bin():
@@ -74,7 +78,7 @@ def test_best_fit_chooses_the_fullest_bin():
 def test_residuals_of_many_partitions_merge_up_the_tree(spark):
     sizes = [random.Random(doc_id).randint(1, 9) for doc_id in range(120)]
     docs = corpora.with_clashes(sized(spark, sizes, 40), "sequence_id", "offset", "open")
-    pieces = pack_documents(docs, Packing(capacity=64, task_tokens=140, fan_in=2))
+    pieces = pack_documents(docs, by_character(), Packing(capacity=64, task_tokens=140, fan_in=2))
     assert len(sequence_loads(pieces.collect(), 64)) <= math.ceil(sum(sizes) / 64) + 2
     sequences = assemble_sequences(pieces).collect()
     assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(120))
@@ -82,5 +86,5 @@ def test_residuals_of_many_partitions_merge_up_the_tree(spark):
 
 
 def test_the_tree_ends_when_nothing_fits_together(spark):
-    pieces = pack_documents(sized(spark, [6] * 200, 4), Packing(capacity=10, task_tokens=60, fan_in=4)).collect()
-    assert sequence_loads(pieces, 10) == [6] * 200
+    pieces = pack_documents(sized(spark, [6] * 200, 4), by_character(), Packing(capacity=10, task_tokens=60, fan_in=4))
+    assert sequence_loads(pieces.collect(), 10) == [6] * 200

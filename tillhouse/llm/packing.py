@@ -1,4 +1,4 @@
-"""Best-fit packing of tokenised documents into training sequences, by merging residuals up a tree.
+"""Best-fit packing of documents into training sequences, by merging residuals up a tree.
 
 Each partition packs its own pieces by best fit, longest first, and emits the sequences that are nearly full.
 The underfull ones of several partitions meet in one task, where each is an item for the next best-fit pass, and
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import cut_bytes, expand_ranges, flat_bytes, offsets_of, sorted_groups
-from tillhouse.llm.frames import store, task_count
-from tillhouse.llm.token_ids import ID_TYPE
+from tillhouse.llm.frames import store, task_count, whole_text
+from tillhouse.llm.token_ids import ID_TYPE, EncoderFactory
 from tillhouse.operators.rows import union_all
 
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
@@ -44,22 +44,22 @@ class Packing:
             raise ValueError("Packing needs a capacity of at least 1 and a fan-in of at least 2.")
 
 
-def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Place the ``ids`` of every document, packed as by ``token_ids``, in sequences of bounded length.
+def pack_documents(docs: DataFrame, encoder: EncoderFactory, packing: Packing = Packing()) -> DataFrame:
+    """Tokenise every document and place its ids in sequences of bounded length.
 
     Only documents longer than the capacity are cut, into full pieces after a first one that may be shorter. Returns
     per piece ``doc_id``, ``piece`` (from 0), ``start`` (within the document), ``length``, ``ids``, ``sequence_id``
     and ``offset`` (within the sequence, gapless from 0). Which pieces share a sequence depends on the partitioning.
 
-    Every row is packed, also under a null or repeated ``doc_id``. Rows with null or no ids give no piece, and
-    other columns are ignored. Of equally long pieces, the one read first is placed first.
+    Every row is packed, also under a null or repeated ``doc_id``. A null text is empty, a text without ids
+    gives no piece, and other columns are ignored. Of equally long pieces, the one read first is placed first.
     """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << _PARTITION_SHIFT
-        held, tokens = [], 0
+        encode, held, tokens = encoder(), [], 0
         for batch in batches:
-            pieces = _cut_pieces(batch, packing.capacity, next_id)
+            pieces = _cut_pieces(batch["doc_id"], encode(batch["text"]), packing.capacity, next_id)
             next_id += len(pieces)
             lengths = pieces["length"].to_numpy()
             is_short = lengths < packing.capacity
@@ -76,12 +76,13 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
         for pieces in sorted_groups(batches, "node"):
             yield from _merge_sequences([pieces.drop_columns("node")], packing)
 
-    tokenised = docs.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    level = store(tokenised.mapInArrow(pack_partition, _SCHEMA))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    level = store(texts.mapInArrow(pack_partition, _SCHEMA))
+    leaves = level.where("open").select(F.shiftright("sequence_id", _PARTITION_SHIFT)).distinct().count()
     emitted, nodes = [], None
     while nodes != 1 and (open_tokens := level.where("open").agg(F.sum("length")).first()[0]):
         emitted.append(level.where("NOT open"))
-        nodes = task_count(open_tokens, packing.task_tokens)
+        nodes = max(task_count(nodes or leaves, packing.fan_in), task_count(open_tokens, packing.task_tokens))
         residuals = level.where("open").withColumn("node", F.pmod(F.xxhash64("sequence_id"), F.lit(nodes)))
         dealt = residuals.repartitionById(nodes, F.col("node").cast("int")).sortWithinPartitions("node")
         level = store(dealt.mapInArrow(pack_residuals, _SCHEMA))
@@ -122,18 +123,18 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _cut_pieces(docs: pa.RecordBatch, capacity: int, first_id: int) -> pa.RecordBatch:
+def _cut_pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int, first_id: int) -> pa.RecordBatch:
     """The pieces of some documents, each in a sequence of its own."""
-    data, byte_offsets = flat_bytes(docs["ids"])
+    data, byte_offsets = flat_bytes(ids)
     sizes = np.diff(byte_offsets) // ID_TYPE.itemsize
     counts = -(-sizes // capacity)
-    doc = np.repeat(np.arange(len(docs)), counts)
+    doc = np.repeat(np.arange(len(ids)), counts)
     piece = expand_ranges(np.zeros_like(counts), counts)
     ends = sizes[doc] - (counts[doc] - 1 - piece) * capacity
     starts = np.maximum(ends - capacity, 0)
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"].take(doc),
+            "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": starts,
             "length": ends - starts,

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table, tokenizer_file
 from tillhouse.llm.cotraining import fit_quality_model
-from tillhouse.llm.frames import unwrap, use_small_batches, whole_text, wrap
+from tillhouse.llm.frames import unwrap, use_small_batches, wrap
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.repeated_passages import find_repeated_passages
 from tillhouse.llm.sanitisation import sanitise
-from tillhouse.llm.token_ids import token_ids
+from tillhouse.llm.token_ids import byte_level_encoder
 from tillhouse.operators.layout import fence
 
 END_OF_DOCUMENT = 2
@@ -48,8 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise each text, a null one as empty, end it with the end-of-document id and pack it by ``pack_documents``."""
     use_small_batches(spark)
-    ids = token_ids(whole_text(), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)
-    return pack_documents(docs.select("doc_id", ids.alias("ids")))
+    return pack_documents(docs, byte_level_encoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT))
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:

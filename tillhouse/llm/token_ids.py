@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
+# Called once per task. It gives a function from non-null texts to their ids, as binaries of ``ID_TYPE`` values.
+EncoderFactory = Callable[[], Callable[[pa.Array], pa.Array]]
+
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 64
 _WORDS_PER_CALL = 256
@@ -23,10 +24,10 @@ _WORDS_PER_CALL = 256
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
-    """The ids of a non-null text followed by ``end_id``, as little-endian unsigned 32-bit integers.
+def byte_level_encoder(tokenizer_file: str, end_id: int) -> EncoderFactory:
+    """Encode each text as its ids followed by ``end_id``. Strings of special tokens are ordinary text.
 
-    Strings of special tokens are ordinary text. The file is read here and travels with the tasks.
+    The file is read here and travels with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     settings = json.loads(definition)
@@ -34,15 +35,7 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if settings["normalizer"] or not splits_words or splitter["add_prefix_space"]:
         raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer that keeps its input as it is.")
-
-    @F.arrow_udf("binary")
-    def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or _WordEncoder(definition)
-            yield encoder.encode(texts)
-
-    return F.concat(tokenise(text), F.lit(np.array(end_id, ID_TYPE).tobytes()))
+    return lambda: _WordEncoder(definition, end_id).encode
 
 
 def _word_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -64,7 +57,7 @@ def _word_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class _WordEncoder:
     """Tokenises each distinct word once."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, end_id: int) -> None:
         # A task has one core, and the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -74,6 +67,7 @@ class _WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._end_id = end_id
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -82,7 +76,9 @@ class _WordEncoder:
         words = cut_bytes(data, cuts).dictionary_encode()
         word_ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, id_offsets = flat_bytes(pa.array(word_ids, pa.large_binary()).take(words.indices))
-        return cut_bytes(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
+        firsts = id_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+        ended = np.insert(ids.view(ID_TYPE), firsts[1:], self._end_id)
+        return cut_bytes(ended.view(np.uint8), (firsts + np.arange(len(firsts))) * ID_TYPE.itemsize)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
