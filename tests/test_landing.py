@@ -141,6 +141,16 @@ def test_landing_files_may_lie_in_a_folder(spark, tmp_path):
     assert counted(ingest.load_raw_plan(spark, str(tmp_path)).collect()) == counted(plain_rows(ODD_FILES, PLAN_FILES))
 
 
+def test_files_of_another_kind_are_not_opened(spark, tmp_path):
+    for name in ("daily_plan_1.csv", "sales_fact_1.csv"):
+        (tmp_path / name).write_text("source_row_number\n3\n")
+    # A wrong checksum, made up for the test, makes any read of the file fail.
+    (tmp_path / ".sales_fact_1.csv.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    assert ingest.load_raw_plan(spark, str(tmp_path)).count() == 1
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest.load_raw_sales(spark, str(tmp_path))
+
+
 def test_large_files_come_in_pieces_that_give_the_same_records(spark, tmp_path):
     rng = random.Random(2)
     parts = ['"', '""', ",", ",", "\n", "\r\n", "\n", "я", "\r"]

@@ -194,13 +194,16 @@ def test_every_column_is_accounted_for_from_landing_to_raw(spark, tmp_path):
     }
 
 
-def test_workbooks_may_be_files_in_a_folder_and_of_another_month(spark, tmp_path):
+def test_workbooks_may_be_files_in_a_folder_and_of_another_month(spark, tmp_path, warehouse):
+    ingest.prepare_sales_landing(spark, upload(tmp_path, february=xlsx(upload_sheets([sheet_row()]))), warehouse.root)
     sheets = {name.replace("02 20", "11 20"): rows for name, rows in upload_sheets([sheet_row()]).items()}
     folder = tmp_path / "выгрузка 1"
     (folder / "юг").mkdir(parents=True)
     (folder / "юг" / "кафе 100%.xlsx").write_bytes(xlsx(sheets))
-    [row] = ingest.prepare_sales_landing(spark, str(folder), layout=WorkbookLayout.for_month(2026, 11)).collect()
+    november = WorkbookLayout.for_month(2026, 11)
+    [row] = ingest.prepare_sales_landing(spark, str(folder), warehouse.root, november).collect()
     assert row.source_sheet == "юг/кафе 100%.xlsx/факт 11 2026"
+    assert len(csv_files(warehouse, "sales_fact_2026_02")) == len(csv_files(warehouse, "sales_fact_2026_11")) == 1
 
 
 @pytest.mark.parametrize("folder", ["", "absent"])

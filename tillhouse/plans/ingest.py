@@ -74,6 +74,13 @@ def extract_workbooks(
         _LOG.warning("Rejected %d workbooks; table %s says why.", rejected, catalog.REJECTED_WORKBOOKS.path)
 
 
+def extracted_files(warehouse: Warehouse, layout: WorkbookLayout) -> DataFrame:
+    """The files of one layout's sheets in the warehouse's own landing folder, where other months may lie too."""
+    stems = [file_stem(SALES_FILES, sheet) for sheet in layout.sales_sheets]
+    files = read_landing_files(warehouse.spark, landing_dir_of(warehouse))
+    return files.where(F.substring_index("file_name", "-", 1).isin(*stems, file_stem(PLAN_FILES, layout.plan_sheet)))
+
+
 def landed_records(files: DataFrame, kind: LandingKind, columns: Schema) -> DataFrame:
     """The records of the files of one kind exactly as written; words such as 'NA' are still text."""
     records = parse_records(with_header(files.where(kind.matches())), columns)
@@ -130,7 +137,7 @@ def prepare_sales_landing(
     """Extract the sales sheets of all accepted workbooks into CSV landing files, and return their records."""
     warehouse = Warehouse(spark, warehouse_dir)
     extract_workbooks(warehouse, read_workbook_files(spark, source_dir), layout, plan=False)
-    return landed_records(read_landing_files(spark, landing_dir_of(warehouse)), SALES_FILES, SALES_RECORD)
+    return landed_records(extracted_files(warehouse, layout), SALES_FILES, SALES_RECORD)
 
 
 def prepare_plan_landing(
@@ -139,7 +146,7 @@ def prepare_plan_landing(
     """Extract the plan sheets of all accepted workbooks into CSV landing files, and return their records."""
     warehouse = Warehouse(spark, warehouse_dir)
     extract_workbooks(warehouse, read_workbook_files(spark, source_dir), layout, sales=False)
-    return landed_records(read_landing_files(spark, landing_dir_of(warehouse)), PLAN_FILES, PLAN_LANDING_COLUMNS)
+    return landed_records(extracted_files(warehouse, layout), PLAN_FILES, PLAN_LANDING_COLUMNS)
 
 
 def load_raw_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

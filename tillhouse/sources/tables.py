@@ -108,7 +108,9 @@ def read_landing_files(spark: SparkSession, source_dir: str, piece_bytes: int =
     return pieces.unionByName(of_large_files.join(files.select("file_name", "arrived_at"), "file_name"))
 
 
-def _path_within(spark: SparkSession, folder: str, path: Column) -> Column:
+def _path_within(spark: SparkSession, folder: str) -> Column:
+    """Taken from the scan's metadata, so that a filter on it skips files without opening them."""
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     return F.substr(path, F.lit(len(Folder(spark, folder).uri().rstrip("/")) + 2)).alias("file_name")
 
 
@@ -119,7 +121,7 @@ def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"{folder} holds neither a table of files nor any {pattern} file.")
     arrived_at = F.col("modificationTime").alias("arrived_at")
-    return files.select(_path_within(spark, folder, F.col("path")), "content", "length", arrived_at)
+    return files.select(_path_within(spark, folder), "content", "length", arrived_at)
 
 
 def _read_large_files(spark: SparkSession, folder: str, piece_bytes: int, largest: int) -> DataFrame:
@@ -128,11 +130,10 @@ def _read_large_files(spark: SparkSession, folder: str, piece_bytes: int, larges
     unsplit = spark.newSession()
     for setting in ("maxPartitionBytes", "openCostInBytes"):
         unsplit.conf.set(f"spark.sql.files.{setting}", str(largest))
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     lines = (
         unsplit.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
         .where(F.col("_metadata.file_size") > piece_bytes)
-        .select(_path_within(spark, folder, path), F.make_valid_utf8("value").alias("line"))
+        .select(_path_within(spark, folder), F.make_valid_utf8("value").alias("line"))
     )
     location = f"{scratch_folder(spark, 'pieces')}/data"
     # Parquet gathers a hundred rows before it looks at their size, so pieces stay far below the limit.
