@@ -3,7 +3,7 @@
 The kernel is the blended spectrum of presence bits: the number of distinct character n-grams, of all lengths up to a
 limit, that two texts share, normalised to 1 for equal texts. Following Nyström, each language's one-versus-rest
 function is a combination of the kernels with a few landmark texts. Tasks sum up its normal equations, and only those
-small matrices are solved on the driver.
+small matrices are collected and solved.
 """
 
 from __future__ import annotations

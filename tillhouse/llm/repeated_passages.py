@@ -33,7 +33,7 @@ from tillhouse.llm.string_sort import SortedStrings
 from tillhouse.operators.layout import allow_skew_split
 from tillhouse.operators.rows import union_all
 
-# The sample of suffixes passes through the driver. Spark's default of 100 is meant for far shorter keys.
+# The sample of suffixes is collected in one place. Spark's default of 100 is meant for far shorter keys.
 _SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
 _SAMPLES_PER_SPLITTER = 12
 _WINDOWS_PER_STEP = 1 << 15

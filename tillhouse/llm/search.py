@@ -70,7 +70,7 @@ def top_inner_products(
     scan = _Scan.fit(vectors, max(1, dimensions, query_dimensions), head_energy, k)
     by_length = vectors.repartitionByRange(task_count(vector_count, block_vectors), F.desc("length"), "vec_id")
     vectors = store(by_length.withColumn("block", F.spark_partition_id()))
-    # One number per block reaches the driver.
+    # Only one number per block is collected.
     longest = dict(sorted(vectors.groupBy("block").agg(F.max("length")).collect()))
     first = min(longest)
 

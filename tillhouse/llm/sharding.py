@@ -47,7 +47,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, range_
     balance needs it.
 
     Each shard is cut further into ranges of about ``range_bytes``, one per task, which changes no result beyond the
-    tolerance. The driver holds some dozen intervals per range, and ranges grow so that there are at most 50,000.
+    tolerance. Some dozen intervals per range are collected, and ranges grow so that there are at most 50,000.
 
     Every row comes back once. A null text has size 1. Rows equal in both text and ``doc_id`` tie: they share a shard
     and take successive slots in no set order. With few rows, some shards stay empty.
