@@ -80,7 +80,7 @@ def test_a_sale_forty_weeks_back_changes_the_demand_forecast(spark):
     assert forecast("9").forecast_qty > forecast("1").forecast_qty
 
 
-def test_thousands_of_stray_months_bring_the_driver_one_total_each(spark):
+def test_thousands_of_stray_months_are_collected_as_one_total_each(spark):
     days = [START + timedelta(step) for step in range(200)] + [date(year, 3, 1) for year in range(1, 2001)]
     receipts = [(f"r{n % 3}", day, f"{n}") for day in days for n in range(1 + day.toordinal() % 11)]
     lines = spark.createDataFrame(receipts, ["restaurant", "accounting_date", "receipt_id"])

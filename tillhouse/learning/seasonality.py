@@ -2,7 +2,7 @@
 
 Factors that reproduce every restaurant's, weekday's and month's total are those of a Poisson regression.
 Given the calendar factors, each restaurant's own follows directly from its total. So only the calendar
-factors are fitted, by proportional fitting, and a pass brings the driver one total per weekday and month.
+factors are fitted, by proportional fitting, and a pass collects only one total per weekday and month.
 """
 
 from __future__ import annotations
