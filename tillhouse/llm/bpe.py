@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 Splitter = Callable[[str], list[str]]
 
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 150_000
 _LONGEST_CACHED_PIECE = 64
 # Cutting a chunk's end can change its last two pre-tokens, as when "'ll" is cut to "'" and "l".
 _UNSURE_PIECES = 2
