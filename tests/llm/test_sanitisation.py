@@ -45,7 +45,14 @@ def test_identifiers_equal_the_plain_patterns_on_random_text():
     parts = [*"a_@.1 -(é٣", "b.c", ".1", ".25", "256", "0007", "+1", "4111 1111", "11111111"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(20_000)]
     assert {kind for text in texts for kind, *_ in plain_spans(text)} == set(PLAIN_FORMS)
-    assert all([span[:3] for span in find_identifiers(text)] == plain_spans(text) for text in texts)
+    for text in texts:
+        assert [span[:3] for span in find_identifiers(text) if span.kind in PLAIN_FORMS] == plain_spans(text)
+
+
+def test_numbers_that_run_together_are_not_overlooked():
+    for run in ("+1 (555) 555-0100 4111111111111111", "4111111111111111 12345"):
+        assert [span[:3] for span in find_identifiers(f"a {run} b")] == [("numbers", 2, 2 + len(run))]
+    assert not list(find_identifiers("1990 1991 1992 1993 1994 1995"))
 
 
 def test_long_runs_are_scanned_once():

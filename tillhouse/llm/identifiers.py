@@ -30,6 +30,12 @@ def _is_card(found: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+def _hides_a_phone_or_card(found: str) -> bool:
+    if found.startswith("+"):
+        return len(_digits(found)) > 15
+    return not _is_card(found) and any(part.isdigit() and _is_card(part) for part in found.split())
+
+
 class _Form(NamedTuple):
     clue: str
     pattern: re.Pattern
@@ -47,6 +53,9 @@ _FORMS = {
     "phone": _Form(
         r"\+[0-9]", re.compile(r"(?P<found>\+[0-9][ ().0-9-]+[0-9])"), lambda found: 8 <= len(_digits(found)) <= 15
     ),
+    "numbers": _Form(
+        r"[0-9][ ().0-9-]{15}", re.compile(r"(?P<found>\+?[0-9][ ().0-9-]*[0-9])"), _hides_a_phone_or_card
+    ),
     "secret": _Form(
         r"""[=:] {0,8}["']?[\w+/-]{16}""",
         re.compile(r"""(?i)(?:token|secret|password|api[_-]?key)["']? {0,8}[=:] {0,8}["']?(?P<found>[\w+/-]{16,})"""),
@@ -60,8 +69,9 @@ def find_identifiers(text: str) -> Iterator[Span]:
     """The leftmost non-overlapping matches of each kind that pass its check, in the order of ``KINDS``.
 
     Addresses have parts of at most 255, cards 16 to 19 digits that pass the Luhn check, and phone numbers 8 to 15
-    digits. A secret is a long value with a digit that is assigned to a token, key or password. A match that fails is
-    dropped whole, and matches of different kinds may overlap. Every identifier holds a digit or an ``@``.
+    digits. A match that fails is dropped whole; where a phone or card number fails only because more numbers stand
+    right beside it, the whole run is of kind ``numbers``. A secret is a long value with a digit that is assigned to a
+    token, key or password. Matches of different kinds may overlap. Every identifier holds a digit or an ``@``.
     """
     for kind, form in _FORMS.items():
         if re.search(form.clue, text):
