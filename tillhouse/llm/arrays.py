@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,18 @@ import xxhash
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Hand a task's memory back to the system when it ends. Workers are reused, and would otherwise keep their peak."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths begin, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

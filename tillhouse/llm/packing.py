@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import cut_bytes, expand_ranges, flat_bytes, offsets_of, sorted_groups
+from tillhouse.llm.arrays import cut_bytes, expand_ranges, flat_bytes, offsets_of, returning_memory, sorted_groups
 from tillhouse.llm.frames import store, task_count, whole_text
 from tillhouse.llm.token_ids import ID_TYPE, EncoderFactory
 from tillhouse.operators.rows import union_all
@@ -55,6 +55,7 @@ def pack_documents(docs: DataFrame, encoder: EncoderFactory, packing: Packing =
     gives no piece, and other columns are ignored. Of equally long pieces, the one read first is placed first.
     """
 
+    @returning_memory
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << _PARTITION_SHIFT
         encode, held, tokens = encoder(), [], 0

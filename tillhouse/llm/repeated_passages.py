@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import SCATTER, run_starts
+from tillhouse.llm.arrays import SCATTER, returning_memory, run_starts
 from tillhouse.llm.frames import document_key, setting, store, task_count, text_bytes, unwrap, working_space, wrap
 from tillhouse.llm.string_sort import SortedStrings
 from tillhouse.operators.layout import allow_skew_split
@@ -108,7 +108,9 @@ def find_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_suffixe
         spans = _repeated_spans(texts, _Windows(min_bytes), bucket_suffixes)
         per_text = keep(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
     marked = wrap(docs, key=document_key()).join(per_text, "key", "left").withColumn("text", F.col("row")["text"])
-    cut = marked.withColumn("cut", F.arrow_udf(_cut_spans, _CUT_SCHEMA)(text_bytes(), F.flatten(F.sort_array("spans"))))
+    # So marked, the function runs once; Spark would otherwise copy it into every later filter on its results.
+    cut_spans = F.arrow_udf(_cut_spans, _CUT_SCHEMA).asNondeterministic()
+    cut = marked.withColumn("cut", cut_spans(text_bytes(), F.flatten(F.sort_array("spans"))))
     return unwrap(cut, **{name: F.col("cut")[name] for name in _CUT_TYPE.names})
 
 
@@ -180,6 +182,7 @@ def _anchored_suffixes(texts: DataFrame, windows: _Windows) -> DataFrame:
 def _sort_buckets(buckets: DataFrame, direction: str, windows: _Windows) -> DataFrame:
     """The spans that repeat within each bucket, and the suffixes that may match beyond its boundaries."""
 
+    @returning_memory
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             suffixes = pa.concat_batches(held)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import returning_memory
 from tillhouse.llm.frames import store, unwrap, whole_text, working_space, wrap
 from tillhouse.llm.identifiers import Span, find_identifiers
 from tillhouse.operators.layout import allow_skew_split
@@ -146,6 +147,7 @@ def _entity(kind: str, found: str) -> str:
 def _term_counts(docs: DataFrame) -> DataFrame:
     """In how many documents each term stands. Tasks count their own documents before the shuffle."""
 
+    @returning_memory
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 

@@ -13,7 +13,6 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.repeated_passages import find_repeated_passages
 from tillhouse.llm.sanitisation import sanitise
 from tillhouse.llm.token_ids import byte_level_encoder
-from tillhouse.operators.layout import fence
 
 END_OF_DOCUMENT = 2
 # Fifty words of prose take at least this many bytes.
@@ -23,7 +22,7 @@ PASSAGE_BYTES = 200
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop what a classifier, co-trained on these documents and the source's labels, finds malformed or toxic."""
     model = fit_quality_model(docs, read_table(spark, source, "labels"))
-    return unwrap(fence(model.score(_beside_row(docs, "lang", "source"))).where("kept"), text=F.col("text"))
+    return unwrap(model.score(_beside_row(docs, "lang", "source")).where("kept"), text=F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -36,7 +35,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source: str)
     """Cut out every passage that occurs twice. A document goes if that leaves it blank; a null text stays null."""
     use_small_batches(spark)
     cut = find_repeated_passages(_beside_row(docs, "doc_id"), PASSAGE_BYTES)
-    return _with_text(fence(cut).where(r"size(removed_spans) = 0 OR kept_text RLIKE '\\S'"), F.col("kept_text"))
+    return _with_text(cut.where(r"size(removed_spans) = 0 OR kept_text RLIKE '\\S'"), F.col("kept_text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
