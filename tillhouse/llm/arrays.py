@@ -13,14 +13,19 @@ import xxhash
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def return_memory() -> None:
+    """Hand the memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """Hand a task's memory back to the system when it ends. Workers are reused, and would otherwise keep their peak."""
+    """Call ``return_memory`` when a task ends. Workers are reused, and would otherwise keep their peak."""
 
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        return_memory()
 
     return run
 

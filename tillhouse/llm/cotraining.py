@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import return_memory
 from tillhouse.llm.frames import lottery, store, unwrap, whole_text, working_space, wrap
 from tillhouse.llm.logistic import SparseLogistic, fit_blend
 from tillhouse.llm.quality_views import VIEWS, document_views
@@ -24,6 +25,9 @@ from tillhouse.llm.quality_views import VIEWS, document_views
 TARGETS = ("quality", "toxic")
 _OTHER_VIEW = dict(zip(VIEWS, reversed(VIEWS)))
 _CLASSIFIERS = tuple(product(TARGETS, VIEWS))
+# Log-odds are counted in steps of a tenth, and those beyond 50 together.
+_STEPS_PER_UNIT = 10
+_LAST_STEP = 500
 
 # The classifier of each target and view.
 Classifiers = Mapping[tuple[str, str], SparseLogistic]
@@ -84,7 +88,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining =
     known = labels.groupBy("doc_id").agg(*(F.avg(F.col(target).cast("double")).alias(target) for target in TARGETS))
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
     with working_space(docs.sparkSession):
-        return _co_train(store(docs.select("doc_id", text_hash, document_views().alias("views"))), known, training)
+        model = _co_train(store(docs.select("doc_id", text_hash, document_views().alias("views"))), known, training)
+    return_memory()
+    return model
 
 
 def _co_train(described: DataFrame, known: DataFrame, training: CoTraining) -> QualityModel:
@@ -132,9 +138,19 @@ def _confident_verdicts(scored: DataFrame, known: DataFrame, training: CoTrainin
     """For each classifier, its verdict of 0 or 1 where it is confident. The limits come from all unlabelled rows."""
     least = float(np.log(training.confidence / (1 - training.confidence)))
     outputs = [F.col("log_odds")[f"{target}_{view}"] for target, view in _CLASSIFIERS]
-    sureness = [sign * output for output in outputs for sign in (1, -1)]
-    quantiles = (F.percentile_approx(F.when(sure >= least, sure), training.doubtful, 1000) for sure in sureness)
-    limits = [limit or least for limit in scored.join(known, "doc_id", "left_anti").agg(*quantiles).first()]
+    sureness = F.array(*(sign * output for output in outputs for sign in (1, -1)))
+    histogram = (
+        scored.join(known, "doc_id", "left_anti")
+        .select(F.posexplode(sureness).alias("verdict", "sureness"))
+        .where(F.col("sureness") >= least)
+        .groupBy("verdict", F.least(F.floor(F.col("sureness") * _STEPS_PER_UNIT), F.lit(_LAST_STEP)))
+        .count()
+    )
+    counts = np.zeros((2 * len(outputs), _LAST_STEP + 1))
+    for verdict, step, count in histogram.collect():
+        counts[verdict, step] = count
+    beyond_doubt = counts.cumsum(axis=1) > training.doubtful * counts.sum(axis=1, keepdims=True)
+    limits = np.maximum(least, beyond_doubt.argmax(axis=1) / _STEPS_PER_UNIT).tolist()
     return {
         classifier: F.when(output >= yes, 1.0).when(-output >= no, 0.0)
         for classifier, output, yes, no in zip(_CLASSIFIERS, outputs, limits[::2], limits[1::2])
