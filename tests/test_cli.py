@@ -35,7 +35,9 @@ def test_load_build_and_query(tmp_path, warehouse, capsys):
     source, stored = write_source(tmp_path / "source", landing_files=file_rows(files)), ["--warehouse", warehouse.root]
     cli.main(["load", "--source", source, *stored])
     cli.main(["build", *stored])
+    cli.main(["compact", *stored])
     cli.main(["tables", *stored])
     cli.main(["sql", "SELECT plan_completion_rate FROM serving_daily_plan_fact", *stored])
     printed = capsys.readouterr().out
     assert "dwh/fact_receipt: One row per receipt" in printed and "0.125" in printed
+    assert "Rewrote 0 partitions of dwh/fact_receipt_line." in printed

@@ -2,15 +2,17 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tillhouse.operators.rows import row_changes
 from tillhouse.reports.sales import read_period
+from tillhouse.storage import compaction
 from tillhouse.storage.catalog import BY_ACCOUNTING_MONTH
+from tillhouse.storage.compaction import as_arranged, compact, footprints, merge_small_files
 from tillhouse.storage.scratch import materialize, shared_folder
-from tillhouse.storage.upsert import apply_changes, compact
+from tillhouse.storage.upsert import apply_changes
 from tillhouse.storage.warehouse import Table, Warehouse, append, replace, replace_partitions
 
 NOTES = Table(
@@ -80,6 +82,37 @@ def test_compaction_gathers_only_scattered_partitions(spark, warehouse):
     assert warehouse.folders(NOTES)[:-1] == january
 
 
+def file_counts(warehouse):
+    return {month: found.files for month, found in footprints(warehouse, NOTES, with_superseded=True).items()}
+
+
+def test_stopped_merge_is_finished_by_the_next_and_a_third_rewrites_nothing(spark, warehouse, monkeypatch):
+    warehouse.commit(replace(NOTES, notes(spark, {9: 3})))
+    warehouse.commit(replace(NOTES, notes(spark, {1: 1, 2: 2, 3: 3})))
+    warehouse.commit(append(NOTES, notes(spark, {4: 1, 5: 2})))
+    monkeypatch.setattr(compaction, "_PARTITIONS_PER_COMMIT", 1)
+    january = compaction._rewrite(warehouse, NOTES, "2026-01", 1)
+    with patch.object(compaction, "_rewrite", side_effect=[january, OSError]), pytest.raises(OSError):
+        merge_small_files(warehouse, NOTES)
+    assert merge_small_files(warehouse, NOTES) == ["2026-02"]
+    assert (stored(warehouse), warehouse.read(NOTES).count()) == ({1: 1, 2: 2, 3: 3, 4: 1, 5: 2}, 5)
+    assert file_counts(warehouse) == {"2026-01": 1, "2026-02": 1, "2026-03": 1}
+    folders = warehouse.folders(NOTES)
+    assert (merge_small_files(warehouse, NOTES), warehouse.folders(NOTES)) == ([], folders)
+
+
+def test_merged_files_are_near_the_target_and_other_runs_files_stay(spark, warehouse):
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("hash(id) AS id", "DATE'2026-01-01' AS accounting_date")
+    warehouse.commit(replace(as_arranged(NOTES), rows))
+    later_run = Warehouse(spark, warehouse.root)
+    assert merge_small_files(later_run, NOTES, 50_000) == ["2026-01"]
+    merged = footprints(later_run, NOTES)["2026-01"]
+    assert 25_000 <= merged.size / merged.files <= 50_000
+    assert sorted(later_run.read(NOTES).collect()) == sorted(rows.collect())
+    assert file_counts(later_run) == {"2026-01": 16 + merged.files}
+    assert len(later_run.unused_folders()) == 1
+
+
 def test_latest_of_many_commits_is_found(spark, warehouse):
     for number in range(20):
         warehouse.commit(marks={"number": number})

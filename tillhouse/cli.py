@@ -1,4 +1,4 @@
-"""The command line: run a job by name, or extract, load, build, publish, follow and query a warehouse."""
+"""The command line: run a job by name, or extract, load, build, publish, follow, compact and query a warehouse."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ from tillhouse.quality.constraints import ConstraintViolation
 from tillhouse.session import build_session
 from tillhouse.sources.tables import read_workbook_files
 from tillhouse.sources.workbooks import DEFAULT_LAYOUT, WorkbookLayout
-from tillhouse.storage.catalog import RAW_PLAN, RAW_SALES
+from tillhouse.storage.catalog import FACT_RECEIPT_LINE, RAW_PLAN, RAW_SALES, STAGING
+from tillhouse.storage.compaction import TARGET_FILE_BYTES, merge_small_files
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import facts, ingest, monitors, runner, trading
 
@@ -31,6 +32,7 @@ _STREAMS: dict[str, Callable[[Warehouse], runner.StreamJob]] = {
     "hourly_sales": lambda warehouse: trading.HOURS,
     "trading_sessions": lambda warehouse: trading.SESSIONS,
 }
+_COMPACTABLE = {table.path: table for table in (RAW_SALES, STAGING, FACT_RECEIPT_LINE)}
 # How a job's parameter is read from text, by the type of its default.
 _PARSERS: dict[type, Callable[[str], Any]] = {
     int: int,
@@ -98,6 +100,11 @@ def _follow(args: Namespace) -> None:
     runner.start(warehouse, _STREAMS[args.stream](warehouse), args.inbox, args.every).awaitTermination()
 
 
+def _compact(args: Namespace) -> None:
+    merged = merge_small_files(_warehouse(args), _COMPACTABLE[args.table], args.file_bytes)
+    print(f"Rewrote {len(merged)} partitions of {args.table}.", *merged)
+
+
 def _tables(args: Namespace) -> None:
     warehouse = _warehouse(args)
     if args.unused:
@@ -145,6 +152,9 @@ def _parser() -> ArgumentParser:
     follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("--inbox", required=True, help="the folder to watch")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+    compact = command("compact", _compact, "merge the small files of a stored table", stored)
+    compact.add_argument("--table", choices=_COMPACTABLE, default=FACT_RECEIPT_LINE.path)
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
     tables = command("tables", _tables, "list the stored tables and their current folders", stored)
     tables.add_argument("--unused", action="store_true", help="list the folders that no table uses any more")
     sql = command("sql", _sql, "query the stored tables, named <layer>_<table>", stored, shown)

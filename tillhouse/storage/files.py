@@ -85,6 +85,10 @@ class Folder:
         if not self._fs.rename(self._path, self._path_type(parent._path, self._path.getName())):
             raise OSError(f"Could not move {self.uri()} into {parent.uri()}.")
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for a folder that the caller has made itself."""
+        self._fs.delete(self._path, True)
+
     def create_temporary_child(self, label: str) -> str:
         """Create a uniquely named subfolder that lasts until the application ends, and return its location."""
         child = self._path_type(self._path, f"{label}-{uuid.uuid4().hex}")

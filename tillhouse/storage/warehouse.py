@@ -2,8 +2,8 @@
 
 Overwriting files in place would leave a half-written table behind a failed job. Here Spark writes every
 change to a new folder, and one small JSON manifest then names the folders that make up each table. A
-change is visible only once its manifest exists, and nothing is ever overwritten or removed. One job at a
-time may write to a warehouse.
+change is visible only once its manifest exists, and nothing is ever overwritten. One job at a time may
+write to a warehouse, and it can free only folders that it has written itself.
 """
 
 from __future__ import annotations
@@ -133,6 +133,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
         self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._written: set[str] = set()
 
     def tables(self) -> list[Table]:
         """The stored tables as the manifest describes them, which is enough to read them."""
@@ -195,6 +196,7 @@ class Warehouse:
         draft = _Draft(self)
         yield draft
         self._save(draft._load())
+        self._written |= draft._written
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove while no job is running."""
@@ -207,6 +209,17 @@ class Warehouse:
                     unused.append(run)
         return [f"{self.root}/{name}" for name in unused]
 
+    def free_superseded(self, table: Table) -> None:
+        """Remove the table's folders that were written through this object and are no longer in use.
+
+        DataFrames read before they were superseded become invalid. Other runs' folders stay; see ``unused_folders``.
+        """
+        used = {name for entry in self._load()["tables"].values() for name in entry["folders"]}
+        for name in sorted(self._written - used):
+            if name.startswith(f"{table.path}/"):
+                Folder(self.spark, f"{self.root}/{name}").remove()
+                self._written.remove(name)
+
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names()]
 
@@ -215,7 +228,9 @@ class Warehouse:
             return []
         folder = f"{write.table.path}/{uuid.uuid4().hex}"
         write.table.write_files(write.rows, f"{self.root}/{folder}")
-        return self._children(folder) if write.table.partitioning else [folder]
+        written = self._children(folder) if write.table.partitioning else [folder]
+        self._written.update(written)
+        return written
 
     def _load(self) -> Manifest:
         # Versions are numbered without gaps, so the latest is found without listing a stream's many commits.

@@ -26,7 +26,8 @@ from tillhouse.operators.layout import cached
 from tillhouse.operators.rows import conform, row_changes
 from tillhouse.sources.tables import SHEET_ROW, read_raw_plan
 from tillhouse.storage.catalog import FACT_RECEIPT, MALFORMED_SALES_ROWS, MART, by_day, by_month
-from tillhouse.storage.upsert import apply_changes, compact
+from tillhouse.storage.compaction import compact
+from tillhouse.storage.upsert import apply_changes
 from tillhouse.storage.warehouse import Table, Warehouse, append, partition_of, replace
 from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
 

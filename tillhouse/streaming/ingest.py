@@ -9,7 +9,7 @@ from tillhouse.plans.ingest import raw_rows
 from tillhouse.sources.landing import SALES_FILES, judge_records, rejected_records
 from tillhouse.sources.tables import LANDING_PIECE_COLUMNS, SALES_RECORD, read_landing_files
 from tillhouse.storage.catalog import RAW_SALES, REJECTED_SALES_RECORDS
-from tillhouse.storage.upsert import compact
+from tillhouse.storage.compaction import compact
 from tillhouse.storage.warehouse import Warehouse, append
 from tillhouse.streaming.runner import StreamJob, replay
 
