@@ -85,20 +85,28 @@ def office(spark):
 def test_disclosure_is_mutual_information_over_information_content(office):
     expected = math.log((9 / 10) / (9 / 200)) / -math.log(9 / 200)
     found = dict(disclosing_terms(office).where("entity = 'email:zy@mail.example'").drop("entity").collect())
-    assert disclosing_terms(office).count() == len(found)
+    assert disclosing_terms(office, Disclosure(near_words=0)).count() == len(found)
     assert found == pytest.approx({"zyxwell": expected, "zy…": expected, "anvilgate": expected})
-    assert disclosing_terms(office, Disclosure(threshold=expected + 0.001)).isEmpty()
+    assert disclosing_terms(office, Disclosure(threshold=expected + 0.001, near_threshold=expected + 0.001)).isEmpty()
 
 
 def test_terms_are_generalised_if_that_is_enough_and_else_removed(office):
     found = sanitise(corpora.with_clashes(office, "pii_spans")).orderBy("doc_id").collect()
     assert found[0].sanitised_text == f"Ask [REDACTED] at An…, the desk: [EMAIL] {corpora.prose(0, 5)}"
     assert [span[:3] for span in found[0].pii_spans] == [("email", 36, 51), ("term", 4, 11), ("term", 15, 24)]
-    assert found[9].sanitised_text == "Qwopper has the number [PHONE]"
+    assert found[9].sanitised_text == "[REDACTED] [REDACTED] the [REDACTED] [PHONE]"
     assert all(row.sanitised_text == row.text and not row.pii_spans for row in found[18:])
     corpora.assert_clashes_survive(found)
 
 
+def test_a_name_beside_an_identifier_that_occurs_once_is_masked_but_no_distant_word(spark):
+    letter = "Quillon said to write to the desk of Wrenfold at wf@mail.example or to the desk of Xanthe"
+    others = [f"Who said to write at the desk of {corpora.prose(seed, 3)} or not" for seed in range(150)]
+    found = sanitise(corpora.documents(spark, enumerate([letter, *others]))).orderBy("doc_id").collect()
+    masked = "Quillon said to write to the desk of Wr… at [EMAIL] or to the desk of Xanthe"
+    assert [row.sanitised_text for row in found] == [masked, *others]
+
+
 def test_overlapping_spans_and_secrets_are_masked_whole(spark):
     texts = ["to 10.0.0.1@a.example.", 'token = "00ff00ff00ff00ff00ff" ok', "version 2.0", None]
     found = sanitise(corpora.documents(spark, enumerate(texts))).orderBy("doc_id").collect()

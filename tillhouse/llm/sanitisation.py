@@ -5,12 +5,16 @@ the corpus mentions only next to one of them. A term's *disclosure* of an entity
 over the entity's information content, both from document counts over the whole corpus: 0 if they are independent, 1
 if the term implies the entity. A term that reaches the threshold is generalised to its first letters if those
 disclose less than the threshold, and removed otherwise.
+
+Most identifiers stand in a single text, where every rare word would seem to imply them. For those, only the few words
+on either side are judged, which is where their owner is usually named.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,18 +34,27 @@ _REMOVED = "[REDACTED]"
 _COUNTED_TERMS = 500_000
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _RESULT_TYPE = pa.struct({"pii_spans": pa.list_(_SPAN_TYPE), "sanitised_text": pa.string()})
+_STRINGS = pa.list_(pa.string())
+_SENSITIVE_TYPE = pa.struct(
+    {"key": pa.binary(), "mentions": pa.list_(pa.struct({"entity": pa.string(), "near": _STRINGS})), "terms": _STRINGS}
+)
+_SENSITIVE_SCHEMA = "key binary, mentions array<struct<entity: string, near: array<string>>>, terms array<string>"
 _SPANS_SCHEMA = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """When a term gives an entity away: from ``threshold`` on, if ``min_texts`` different texts hold both.
+    """When a term gives an entity away.
 
-    Without that minimum, every rare word in the only text that mentions an entity would seem to imply it.
+    Anywhere in a text it does so from ``threshold`` on, if ``min_texts`` different texts hold both. Within
+    ``near_words`` of the identifier, one text and ``near_threshold`` are enough. For an identifier that occurs once,
+    0.85 is reached by a word of about 1 in 100 documents, 7 in a million or 20 in a billion.
     """
 
     threshold: float = 0.95
     min_texts: int = 3
+    near_threshold: float = 0.85
+    near_words: int = 4
 
 
 def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -50,7 +63,7 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     The chance of an entity given a term is estimated as if one more document held the term alone, which makes
     scant evidence count for less.
     """
-    return _disclosing_terms(docs, _contexts(store(_sensitive_texts(docs)), disclosure), disclosure)
+    return _disclosing_terms(docs, _contexts(docs, disclosure), disclosure)
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -61,10 +74,11 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     first replaces them all.
 
     Every row comes back once and counts as a document; ``doc_id`` is not read. Copies add to the counts but not to
-    the different texts that a disclosure needs. A null text is empty.
+    the different texts that a disclosure needs. A null text is empty, a long one is read whole, and a term exactly at
+    its threshold is masked. Other columns stay, unless named like a result. An empty table gives no rows.
     """
     with working_space(docs.sparkSession) as keep:
-        contexts = _contexts(store(_sensitive_texts(docs)), disclosure)
+        contexts = _contexts(docs, disclosure)
         telling = contexts.join(store(_disclosing_terms(docs, contexts, disclosure)), ["entity", "term"], "left_semi")
         per_text = keep(telling.groupBy("key").agg(F.collect_set("term").alias("disclosing")))
     rewrite = F.arrow_udf(_rewrite, f"pii_spans {_SPANS_SCHEMA}, sanitised_text string")
@@ -116,26 +130,35 @@ def _replaced(text: str, disjoint: list[Span]) -> str:
     return "".join(text[end : span.start] + span.replacement for end, span in zip(ends, disjoint)) + text[ends[-1] :]
 
 
-def _sensitive_texts(docs: DataFrame) -> DataFrame:
-    """Each different text with identifiers: its ``key``, ``copies``, ``entities`` and the ``terms`` around them."""
+def _surroundings(text: str, spans: list[Span], near_words: int) -> tuple[list[tuple[str, list[str]]], list[str]]:
+    """Each entity of a text with the terms near it, and all terms outside the identifiers."""
+    blanked = _blanked(text, spans)
+    starts = [*(word.start() for word in _TERM.finditer(blanked)), len(text)]
+    near = defaultdict(set)
+    for span in spans:
+        place = bisect_left(starts, span.start)
+        around = blanked[starts[max(place - near_words, 0)] : starts[min(place + near_words, len(starts) - 1)]]
+        near[_entity(span.kind, text[span.start : span.end])] |= _terms(around)
+    return [(entity, list(terms)) for entity, terms in near.items()], list(_terms(blanked))
+
+
+def _sensitive_texts(docs: DataFrame, near_words: int) -> DataFrame:
+    """Each different text with identifiers: its ``key``, ``copies``, ``mentions`` of entities and other ``terms``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = pa.list_(pa.string())
         for batch in batches:
             rows = []
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
                 if spans := list(find_identifiers(text)):
-                    entities = {_entity(span.kind, text[span.start : span.end]) for span in spans}
-                    rows.append((key, list(entities), list(_terms(_blanked(text, spans)))))
-            described = pa.array(rows, pa.struct({"key": pa.binary(), "entities": strings, "terms": strings}))
-            yield pa.RecordBatch.from_struct_array(described)
+                    rows.append((key, *_surroundings(text, spans, near_words)))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _SENSITIVE_TYPE))
 
     return (
         docs.where(_may_be_sensitive())
         .select(_text_key().alias("key"), whole_text().alias("text"))
-        .mapInArrow(describe, "key binary, entities array<string>, terms array<string>")
+        .mapInArrow(describe, _SENSITIVE_SCHEMA)
         .groupBy("key")
-        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+        .agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"), F.first("terms").alias("terms"))
     )
 
 
@@ -167,30 +190,37 @@ def _term_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _contexts(sensitive: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Each ``term`` beside each ``entity`` of a text, for the few entities that enough different texts mention."""
-    mentions = sensitive.select("key", "copies", F.explode("entities").alias("entity"))
+def _contexts(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each ``entity`` of a text with each ``term`` that is ``near`` it, and with all others if the entity recurs."""
+    sensitive = store(_sensitive_texts(docs, disclosure.near_words))
+    mentions = sensitive.select("key", "copies", F.inline("mentions"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity"))
-    recurring = allow_skew_split(entities.where(F.col("texts") >= disclosure.min_texts))
+    counted = store(mentions.join(allow_skew_split(entities), "entity"))
+    recurs = F.col("texts") >= disclosure.min_texts
     return (
-        mentions.join(recurring, "entity")
+        counted.where(recurs)
         .join(sensitive.select("key", "terms"), "key")
-        .select("key", "copies", "entity", "with_entity", F.explode("terms").alias("term"))
+        .unionByName(counted.where(~recurs).withColumn("terms", F.col("near")))
+        .select("key", "copies", "entity", "with_entity", "near", F.explode("terms").alias("term"))
+        .withColumn("near", F.array_contains("near", F.col("term")))
     )
 
 
 def _disclosing_terms(docs: DataFrame, contexts: DataFrame, disclosure: Disclosure) -> DataFrame:
+    recurs = F.col("texts") >= disclosure.min_texts
     together = (
         contexts.groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
-        .where(F.col("texts") >= disclosure.min_texts)
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"), F.bool_or("near").alias("near"))
+        .where(recurs | F.col("near"))
     )
+    threshold = F.least(F.when(recurs, disclosure.threshold), F.when(F.col("near"), disclosure.near_threshold))
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / (F.col("with_term") + 1))
     return (
         together.join(allow_skew_split(_term_counts(docs)), "term")
-        .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
-        .where(F.col("disclosure") >= disclosure.threshold)
+        .withColumn("disclosure", F.try_divide(mutual_information, information))
+        .where(F.col("disclosure") >= threshold)
+        .select("entity", "term", "disclosure")
     )
 
 
