@@ -108,7 +108,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     boundary, because one pre-token spans their overlap, their text is encoded as a single chunk too. So the ids
     never depend on ``chunk_chars`` or ``overlap``.
 
-    Every row comes back once, whatever its ``doc_id``. A null or empty text has no ids.
+    Every row comes back once, also a repeated one or one without a ``doc_id``. A null or empty text has no ids. Of
+    equal pairs in a piece, the leftmost merges first. Other columns stay, but one named ``ids`` is replaced. An empty
+    table gives no rows.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")

@@ -65,7 +65,8 @@ class QualityModel:
 
         Reads ``text``, ``lang`` and ``source``; a null text is empty, and a null language or source is a value like
         any other. Every row comes back once, without a shuffle. A score exactly at its limit passes, so a model that
-        had no labels, and scores everything 0.5, keeps everything.
+        had no labels, and scores everything 0.5, keeps everything. Long texts are read whole, and repeated rows score
+        alike. Other columns stay, unless named like a result. An empty table gives no rows.
         """
         scored = wrap(docs, log_odds=_log_odds(self.classifiers, document_views()))
         quality, toxic = (self._probability(target) for target in TARGETS)

@@ -102,7 +102,7 @@ class LanguageModel:
 
         Only the whole ``text`` is read. Ties go to the language that sorts first. A text that is null or has no letter
         gets ``und`` with score 0, and so does every text if the model had nothing to learn from. Every row comes back
-        once.
+        once, repeated or not. Other columns stay, unless named like a result. An empty table gives no rows.
         """
 
         @F.arrow_udf("lang_pred string, score double")

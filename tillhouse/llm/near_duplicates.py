@@ -126,7 +126,8 @@ def find_near_duplicates(
 
     A text with fewer than ``shingle_words`` words is one shingle. Null and blank texts are linked with nothing, and
     so are rows without an id, which are kept under a null component. Repeated rows each come back, with the same
-    result. Different texts under one id may join their groups through it. Other columns are ignored.
+    result. Different texts under one id may join their groups through it. Long texts are shingled whole, and a pair
+    exactly at ``percent`` is linked. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     if not 50 <= percent <= 100:
         raise ValueError("Near duplicates overlap by 50 to 100 percent.")

@@ -65,7 +65,8 @@ def judge_outliers(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> Dat
     and are kept. Rows that tie at the edge of the support all enter it in part.
 
     A null text has no words, and a null language or source is a value like any other. Every row counts and comes back
-    once, whatever its ``doc_id``. Other columns are ignored.
+    once, also a repeated one or one without a ``doc_id``. Long texts are measured whole, and a distance exactly at the
+    limit passes. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     failed = f"n_words < {max(1, rules.min_words)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = store(

@@ -53,6 +53,7 @@ def pack_documents(docs: DataFrame, encoder: EncoderFactory, packing: Packing =
 
     Every row is packed, also under a null or repeated ``doc_id``. A null text is empty, a text without ids
     gives no piece, and other columns are ignored. Of equally long pieces, the one read first is placed first.
+    A repeated row is packed again, and an empty table gives no pieces.
     """
 
     @returning_memory

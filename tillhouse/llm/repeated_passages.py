@@ -99,7 +99,8 @@ def find_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_suffixe
     of a task, not the result.
 
     Every row is a document and comes back once, whatever its ``doc_id``; so repeated rows match each other. A null
-    text is empty, and texts shorter than ``min_bytes`` are never touched.
+    text is empty, and texts shorter than ``min_bytes`` are never touched. Long texts are searched whole. Other columns
+    stay, unless named like a result. An empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("Repeated passages are at least 8 bytes long.")

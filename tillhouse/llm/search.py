@@ -57,6 +57,7 @@ def top_inner_products(
 
     Rows take no part if the id, the vector or a component is null, or if the vector's length reaches 2**31. Vectors
     with fewer components are padded with zeros. Of several rows with one id, the one with the greatest vector counts.
+    An empty vector scores 0 with every other. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

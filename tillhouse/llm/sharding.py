@@ -50,7 +50,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, range_
     tolerance. Some dozen intervals per range are collected, and ranges grow so that there are at most 50,000.
 
     Every row comes back once. A null text has size 1. Rows equal in both text and ``doc_id`` tie: they share a shard
-    and take successive slots in no set order. With few rows, some shards stay empty.
+    and take successive slots in no set order. With few rows, some shards stay empty, and with none, all. A long text
+    is never cut, even if it outweighs a shard. Other columns stay, unless named like a result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -1,4 +1,8 @@
-"""The steps that turn raw documents into training sequences. Each takes a session, documents and the source folder."""
+"""The steps that turn raw documents into training sequences. Each takes a session, documents and the source folder.
+
+All of them read whole texts, however long, and give no rows for an empty table. All but packing return the columns
+that they were given, so a column named like an operator's result passes through unchanged, as do nulls.
+"""
 
 from __future__ import annotations
 
@@ -20,32 +24,51 @@ PASSAGE_BYTES = 200
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop what a classifier, co-trained on these documents and the source's labels, finds malformed or toxic."""
+    """Drop what a classifier, co-trained on these documents and the source's labels, finds malformed or toxic.
+
+    A null text is judged as empty and stays null if kept. A null language or source is a value like any other, and a
+    row without an id is unlabelled. Repeated rows stay or go together, and a score exactly at its limit passes.
+    """
     model = fit_quality_model(docs, read_table(spark, source, "labels"))
     return unwrap(model.score(_beside_row(docs, "lang", "source")).where("kept"), text=F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Of documents whose five-word shingles overlap by 80% or more, keep the one with the smallest id."""
+    """Of documents whose five-word shingles overlap by 80% or more, keep the one with the smallest id.
+
+    Of rows equal in id and text, one stays. Otherwise null and blank texts, and rows without an id, are all kept.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cut out every passage that occurs twice. A document goes if that leaves it blank; a null text stays null."""
+    """Cut out every passage that occurs twice. A document goes if that leaves it blank; a null text stays null.
+
+    No occurrence is preferred, so repeated rows cut each other, whatever their ids. Empty and short texts stay as they
+    are. ``n_chars``, if present, follows the new text.
+    """
     use_small_batches(spark)
     cut = find_repeated_passages(_beside_row(docs, "doc_id"), PASSAGE_BYTES)
     return _with_text(cut.where(r"size(removed_spans) = 0 OR kept_text RLIKE '\\S'"), F.col("kept_text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Mask identifiers and the terms that disclose them. Every document stays, and a null text stays null."""
+    """Mask identifiers and the terms that disclose them. Every document stays, and a null text stays null.
+
+    Only the text is read, so repeated rows are masked alike. A text without identifiers, such as an empty one, stays as
+    it is. Overlapping spans are masked as one. ``n_chars``, if present, follows the new text.
+    """
     use_small_batches(spark)
     return _with_text(sanitise(_beside_row(docs)), F.col("sanitised_text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise each text, a null one as empty, end it with the end-of-document id and pack it by ``pack_documents``."""
+    """Tokenise each text, a null one as empty, end it with the end-of-document id and pack it by ``pack_documents``.
+
+    An empty text is one piece of that id alone, and a long one is cut into pieces. Every row is packed, also under a
+    null or repeated id. Other columns are dropped.
+    """
     use_small_batches(spark)
     return pack_documents(docs, byte_level_encoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT))
 
