@@ -85,7 +85,8 @@ def office(spark):
 def test_disclosure_is_mutual_information_over_information_content(office):
     expected = math.log((9 / 10) / (9 / 200)) / -math.log(9 / 200)
     found = dict(disclosing_terms(office).where("entity = 'email:zy@mail.example'").drop("entity").collect())
-    assert disclosing_terms(office, Disclosure(near_words=0)).count() == len(found)
+    anywhere = disclosing_terms(office, Disclosure(near_words=0)).collect()
+    assert sorted(row.term for row in anywhere) == sorted([*found, "qwopper", "qw…", "has", "ha…", "number", "nu…"])
     assert found == pytest.approx({"zyxwell": expected, "zy…": expected, "anvilgate": expected})
     assert disclosing_terms(office, Disclosure(threshold=expected + 0.001, near_threshold=expected + 0.001)).isEmpty()
 
@@ -99,7 +100,7 @@ def test_terms_are_generalised_if_that_is_enough_and_else_removed(office):
     corpora.assert_clashes_survive(found)
 
 
-def test_a_name_beside_an_identifier_that_occurs_once_is_masked_but_no_distant_word(spark):
+def test_a_name_beside_an_identifier_that_occurs_once_is_masked_at_the_lower_threshold(spark):
     letter = "Quillon said to write to the desk of Wrenfold at wf@mail.example or to the desk of Xanthe"
     others = [f"Who said to write at the desk of {corpora.prose(seed, 3)} or not" for seed in range(150)]
     found = sanitise(corpora.documents(spark, enumerate([letter, *others]))).orderBy("doc_id").collect()
@@ -107,6 +108,22 @@ def test_a_name_beside_an_identifier_that_occurs_once_is_masked_but_no_distant_w
     assert [row.sanitised_text for row in found] == [masked, *others]
 
 
+def test_distant_words_are_scored_for_an_identifier_that_occurs_once(spark):
+    letter = "Quillon said to write to the desk at wf@mail.example or to the desk of Xanthe"
+    docs = corpora.documents(spark, enumerate([letter, *["said to write at the desk of or"] * 150]))
+    found = dict(disclosing_terms(docs, Disclosure(threshold=0.86)).drop("entity").collect())
+    assert found == pytest.approx(dict.fromkeys(["quillon", "qu…", "xanthe", "xa…"], 1 - math.log(2) / math.log(151)))
+
+
+def test_a_distant_name_is_masked_if_only_two_texts_hold_it_and_the_address(spark):
+    letters = ["Quillon said to write to the desk at q@mail.example", "q@mail.example or write to the desk of Quillon"]
+    docs = corpora.documents(spark, enumerate([*letters, *["said to write at the quiet desk of or"] * 8000]))
+    assert [row.sanitised_text for row in sanitise(docs).where("size(pii_spans) > 0").orderBy("doc_id").collect()] == [
+        "Qu… said to write to the desk at [EMAIL]",
+        "[EMAIL] or write to the desk of Qu…",
+    ]
+
+
 def test_overlapping_spans_and_secrets_are_masked_whole(spark):
     texts = ["to 10.0.0.1@a.example.", 'token = "00ff00ff00ff00ff00ff" ok', "version 2.0", None]
     found = sanitise(corpora.documents(spark, enumerate(texts))).orderBy("doc_id").collect()

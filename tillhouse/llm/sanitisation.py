@@ -6,8 +6,9 @@ over the entity's information content, both from document counts over the whole
 if the term implies the entity. A term that reaches the threshold is generalised to its first letters if those
 disclose less than the threshold, and removed otherwise.
 
-Most identifiers stand in a single text, where every rare word would seem to imply them. For those, only the few words
-on either side are judged, which is where their owner is usually named.
+Every term of a text is judged against every identifier in it. Most identifiers stand in a single text, where every
+rare word would seem to imply them, so the counts are smoothed. The threshold is lower for the few words on either side
+of an identifier, which is where its owner is usually named.
 """
 
 from __future__ import annotations
@@ -46,13 +47,12 @@ _SPANS_SCHEMA = "array<struct<kind: string, start: long, end: long, replacement:
 class Disclosure:
     """When a term gives an entity away.
 
-    Anywhere in a text it does so from ``threshold`` on, if ``min_texts`` different texts hold both. Within
-    ``near_words`` of the identifier, one text and ``near_threshold`` are enough. For an identifier that occurs once,
-    0.85 is reached by a word of about 1 in 100 documents, 7 in a million or 20 in a billion.
+    Anywhere in a text it does so from ``threshold`` on, and within ``near_words`` of the identifier already from
+    ``near_threshold``. For an identifier that occurs once, 0.85 is reached by a word of about 1 in 100 documents, 7 in
+    a million or 20 in a billion, and 0.95 by a word of that document alone among more than 2²⁰.
     """
 
     threshold: float = 0.95
-    min_texts: int = 3
     near_threshold: float = 0.85
     near_words: int = 4
 
@@ -63,7 +63,7 @@ def disclosing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) ->
     The chance of an entity given a term is estimated as if one more document held the term alone, which makes
     scant evidence count for less.
     """
-    return _disclosing_terms(docs, _contexts(docs, disclosure), disclosure)
+    return _disclosing_terms(_contexts(docs, disclosure), disclosure)
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -73,13 +73,13 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     as kind ``term``, so a document without an identifier is left as it is. Where spans overlap, the one that starts
     first replaces them all.
 
-    Every row comes back once and counts as a document; ``doc_id`` is not read. Copies add to the counts but not to
-    the different texts that a disclosure needs. A null text is empty, a long one is read whole, and a term exactly at
-    its threshold is masked. Other columns stay, unless named like a result. An empty table gives no rows.
+    Every row comes back once and counts as a document, copies too; ``doc_id`` is not read. A null text is empty, a
+    long one is read whole, and a term exactly at its threshold is masked. Other columns stay, unless named like a
+    result. An empty table gives no rows.
     """
     with working_space(docs.sparkSession) as keep:
-        contexts = _contexts(docs, disclosure)
-        telling = contexts.join(store(_disclosing_terms(docs, contexts, disclosure)), ["entity", "term"], "left_semi")
+        contexts = store(_contexts(docs, disclosure))
+        telling = contexts.join(store(_disclosing_terms(contexts, disclosure)), ["entity", "term"], "left_semi")
         per_text = keep(telling.groupBy("key").agg(F.collect_set("term").alias("disclosing")))
     rewrite = F.arrow_udf(_rewrite, f"pii_spans {_SPANS_SCHEMA}, sanitised_text string")
     rewritten = (
@@ -191,34 +191,36 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 
 
 def _contexts(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Each ``entity`` of a text with each ``term`` that is ``near`` it, and with all others if the entity recurs."""
+    """Each ``entity`` of a text with each ``term`` of it that could disclose it, and whether that stands ``near``.
+
+    Two things share at most the documents of the rarer one. A pair that would miss both thresholds even then is
+    settled here, which changes no result and keeps common words out of the shuffle of pairs.
+    """
     sensitive = store(_sensitive_texts(docs, disclosure.near_words))
     mentions = sensitive.select("key", "copies", F.inline("mentions"))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity"))
-    counted = store(mentions.join(allow_skew_split(entities), "entity"))
-    recurs = F.col("texts") >= disclosure.min_texts
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    terms = sensitive.select("key", F.explode("terms").alias("term")).join(allow_skew_split(_term_counts(docs)), "term")
+    at_most = _disclosure(F.least("with_entity", "with_term"))
     return (
-        counted.where(recurs)
-        .join(sensitive.select("key", "terms"), "key")
-        .unionByName(counted.where(~recurs).withColumn("terms", F.col("near")))
-        .select("key", "copies", "entity", "with_entity", "near", F.explode("terms").alias("term"))
+        mentions.join(allow_skew_split(entities), "entity")
+        .withColumn("information", F.log(docs.count() / F.col("with_entity")))
+        .join(terms, "key")
+        .where(at_most >= min(disclosure.threshold, disclosure.near_threshold))
         .withColumn("near", F.array_contains("near", F.col("term")))
     )
 
 
-def _disclosing_terms(docs: DataFrame, contexts: DataFrame, disclosure: Disclosure) -> DataFrame:
-    recurs = F.col("texts") >= disclosure.min_texts
-    together = (
-        contexts.groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"), F.bool_or("near").alias("near"))
-        .where(recurs | F.col("near"))
-    )
-    threshold = F.least(F.when(recurs, disclosure.threshold), F.when(F.col("near"), disclosure.near_threshold))
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / (F.col("with_term") + 1))
+def _disclosure(with_both: Column) -> Column:
+    mutual_information = F.col("information") + F.log(with_both / (F.col("with_term") + 1))
+    return F.try_divide(mutual_information, F.col("information"))
+
+
+def _disclosing_terms(contexts: DataFrame, disclosure: Disclosure) -> DataFrame:
+    threshold = F.least(F.lit(disclosure.threshold), F.when(F.col("near"), disclosure.near_threshold))
     return (
-        together.join(allow_skew_split(_term_counts(docs)), "term")
-        .withColumn("disclosure", F.try_divide(mutual_information, information))
+        contexts.groupBy("entity", "information", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.bool_or("near").alias("near"))
+        .withColumn("disclosure", _disclosure(F.col("with_both")))
         .where(F.col("disclosure") >= threshold)
         .select("entity", "term", "disclosure")
     )
