@@ -47,6 +47,14 @@ def test_what_is_normal_depends_on_language_and_source(spark):
     assert [row.doc_id for row in found if row.distance is None] == [905]
 
 
+def test_a_feature_that_varies_little_is_judged_by_its_own_scatter(spark):
+    rows = [(n, corpora.prose(n, 80).replace(" ", ", ", 8 + n % 4)) for n in range(200)]
+    # Made up for the test: a text with far too many commas, and a sound one with a single symbol.
+    rows += [(901, corpora.prose(1, 80).replace(" ", ", ", 45)), (902, rows[2][1].replace(",", "&", 1))]
+    found = outliers.judge_outliers(corpora.documents(spark, rows)).collect()
+    assert [row.doc_id for row in found if not row.kept] == [901]
+
+
 def test_estimate_equals_concentration_steps_on_sorted_rows(spark, monkeypatch):
     monkeypatch.setattr(outliers, "_BROADCAST_MODELS", 0)
     draw = np.random.default_rng(1)

@@ -31,6 +31,8 @@ _FEATURES = (
     "asin(sqrt(n_repeat_words / n_words))",
 )
 _DIMENSIONS = len(_FEATURES)
+# The places of the shares of symbols, repeated lines and repeated words.
+_MOSTLY_ZERO = (1, 4, 5)
 _PAIRS = [(one, other) for one in range(_DIMENSIONS) for other in range(one + 1)]
 _MODEL_SCHEMA = "population long, centre array<double>, whitening array<double>, log_determinant double"
 _BINS_PER_LOG_UNIT = 32
@@ -42,8 +44,10 @@ class OutlierRules:
     """The base rules, and how the populations are modelled.
 
     The estimate rests on the share ``support`` of a population. A document is an outlier beyond the distance that a
-    normal vector exceeds with probability ``tail``. Every feature is granted a spread of ``least_spread`` on top of
-    its own, since most texts have no symbols or repeated lines at all, and a single one should not condemn a text.
+    normal vector exceeds with probability ``tail``. The shares of symbols, repeated lines and repeated words are
+    granted a spread of ``least_spread`` on top of their own, since most texts have none at all, and a single one should
+    not condemn a text. The other features are judged by their own scatter; ``ridge`` only keeps that invertible where
+    one of them is constant.
     """
 
     min_words: int = 50
@@ -54,6 +58,12 @@ class OutlierRules:
     min_population: int = 30
     max_steps: int = 12
     tolerance: float = 0.01
+    ridge: float = 0.005
+
+    @property
+    def granted_spreads(self) -> list[float]:
+        """What each feature gets on top of its own spread."""
+        return [self.least_spread if place in _MOSTLY_ZERO else self.ridge for place in range(_DIMENSIONS)]
 
 
 def judge_outliers(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
@@ -126,7 +136,10 @@ def _median_start(members: DataFrame, rules: OutlierRules) -> DataFrame:
     """Medians as the centre, and spreads from the interquartile ranges."""
     quartiles = [F.percentile_approx(F.col("vector")[place], [0.25, 0.5, 0.75], 200) for place in range(_DIMENSIONS)]
     normal_range = 2 * NormalDist().inv_cdf(0.75)
-    spreads = [F.hypot((each[2] - each[0]) / normal_range, F.lit(rules.least_spread)) for each in quartiles]
+    spreads = [
+        F.hypot((each[2] - each[0]) / normal_range, F.lit(granted))
+        for each, granted in zip(quartiles, rules.granted_spreads)
+    ]
     return (
         members.groupBy("population")
         .agg(
@@ -156,7 +169,7 @@ def _concentrate(bins: pa.Table, rules: OutlierRules) -> pa.Table:
     second = np.zeros((_DIMENSIONS, _DIMENSIONS))
     second[lower] = second.T[lower] = products / size
     scatter = (second - np.outer(centre, centre)) * _trimming_correction(rules.support)
-    factor = np.linalg.cholesky(scatter + rules.least_spread**2 * np.eye(_DIMENSIONS))
+    factor = np.linalg.cholesky(scatter + np.diag(np.square(rules.granted_spreads)))
     return pa.table(
         {
             "population": bins["population"][:1],
