@@ -46,6 +46,21 @@ def test_the_page_view_teaches_the_content_view_new_words(spark):
     assert (verdicts(0), verdicts(1)) == ([True, True], [False, True])
 
 
+def test_a_rare_family_that_one_view_recognises_is_taught_to_the_other(spark):
+    # The slogans are made up for the test.
+    def spam(seed, slogan):
+        return f"{corpora.prose(seed, 40)} {slogan}"
+
+    rows = [(n, spam(n, "cheap pills offer"), "en", "farm") for n in range(150)]
+    rows += [(n, corpora.prose(n, 43), "en", "press") for n in range(150, 4000)]
+    rows += [(n, spam(n, "casino bonus jackpot"), "en", "farm") for n in range(4000, 4040)]
+    labels = spark.createDataFrame(corpora.table("labels", [(n, int(n >= 150), None) for n in range(300)]))
+    model = fit_quality_model(corpora.documents(spark, rows), labels, CoTraining(exchanges=1, max_pseudo=100))
+    probes = [(1, spam(5001, "casino bonus jackpot"), "en", "other"), (2, corpora.prose(5002, 43), "en", "other")]
+    found = model.score(corpora.documents(spark, probes)).orderBy("doc_id").collect()
+    assert [row.kept for row in found] == [False, True]
+
+
 def test_toxic_words_are_learned_from_a_bounded_sample(spark):
     rows = [(n, corpora.prose(n, 60) + " grumblewort" * (n % 5 == 0)) for n in range(900)]
     labels = spark.createDataFrame(corpora.table("labels", [(n, 1, int(n % 5 == 0)) for n in range(600)]))

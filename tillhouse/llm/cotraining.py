@@ -1,16 +1,16 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, COLT 1998).
 
 Each of two views of a document has its own classifier. In every exchange, both score all unlabelled documents, and
-each is refitted with the other's most confident verdicts as further examples. Labels that neither is fitted on
-calibrate the views and weigh them against each other. This is done for two targets at once: whether a document is
-well formed (``quality``) and whether it is abusive (``toxic``).
+each is refitted with further examples, drawn from the other's confident verdicts of either class. Labels that neither
+is fitted on calibrate the views and weigh them against each other. This is done for two targets at once: whether a
+document is well formed (``quality``) and whether it is abusive (``toxic``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,9 @@ class CoTraining:
     They are fitted on a sample of at most ``max_labelled`` labelled rows, of which ``calibration_share`` is set
     aside, and at most ``max_pseudo`` pseudo-labelled ones per exchange. Each sample is also kept to about
     ``sample_bytes`` of features. A view is confident of a verdict that it gives a probability of at least
-    ``confidence`` and that is not among the share ``doubtful`` of its least sure such verdicts in the corpus.
+    ``confidence`` and that is not among the share ``doubtful`` of its least sure such verdicts in the corpus. The
+    confident verdicts of each target, view and class get an equal part of the sample; what a rare one leaves unused
+    goes to the others.
     """
 
     exchanges: int = 2
@@ -97,30 +99,60 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining =
 def _co_train(described: DataFrame, known: DataFrame, training: CoTraining) -> QualityModel:
     truths = [F.col(target).alias(f"{target}_{view}") for target, view in _CLASSIFIERS]
     set_aside = (lottery("text_hash", F.lit("aside")) < training.calibration_share).alias("set_aside")
-    sample = _sample(described, known, "inner", 0, training.max_labelled, training.sample_bytes)
+    sample = _labelled_sample(described, known, training.max_labelled, training.sample_bytes)
     examples = [sample.select("views.*", set_aside, F.lit(1.0).alias("importance"), *truths).toArrow()]
     model = _fit(examples)
 
     for exchange in range(1, training.exchanges + 1):
-        log_odds = _log_odds(model.classifiers, F.col("views"))
-        verdicts = _confident_verdicts(described.select("doc_id", log_odds.alias("log_odds")), known, training)
-        taught = [verdicts[target, _OTHER_VIEW[view]].alias(f"{target}_{view}") for target, view in _CLASSIFIERS]
-        importance = F.lit(training.pseudo_importance).alias("importance")
-        sample = _sample(described, known, "left_anti", exchange, training.max_pseudo, training.sample_bytes)
-        scored = sample.withColumn("log_odds", log_odds)
-        examples.append(scored.select("views.*", F.lit(False).alias("set_aside"), importance, *taught).toArrow())
+        examples.append(_pseudo_labelled(described, known, model.classifiers, exchange, training).toArrow())
         model = _fit(examples)
     return model
 
 
-def _sample(described: DataFrame, known: DataFrame, how: str, seed: int, max_rows: int, max_bytes: int) -> DataFrame:
-    """A bounded sample of the documents that join ``known`` in this way. Features are shuffled only if drawn."""
-    size = F.length("views.content") + F.length("views.page")
-    sizes = described.select("doc_id", size.alias("size")).join(known, "doc_id", how)
+def _feature_bytes() -> Column:
+    return (F.length("views.content") + F.length("views.page")).alias("size")
+
+
+def _labelled_sample(described: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """A bounded sample of the labelled documents. Features are shuffled only if drawn."""
+    sizes = described.select("doc_id", _feature_bytes()).join(known, "doc_id")
     rows, total = sizes.agg(F.count("*"), F.sum("size")).first()
-    draw = lottery("text_hash", "doc_id", F.lit(seed))
+    draw = lottery("text_hash", "doc_id", F.lit(0))
     drawn = described.where(draw < (min(max_rows / rows, max_bytes / total) if rows else 0))
-    return drawn.join(known, "doc_id", how).orderBy(draw).limit(max_rows)
+    return drawn.join(known, "doc_id").orderBy(draw).limit(max_rows)
+
+
+def _pseudo_labelled(
+    described: DataFrame, known: DataFrame, classifiers: Classifiers, seed: int, training: CoTraining
+) -> DataFrame:
+    """Judge all unlabelled documents, then draw a bounded sample of examples from the confident verdicts.
+
+    The documents that share a verdict stand in a queue by lot, and all queues are served equally far. A document
+    teaches only the verdicts that it was drawn for, or one view's blind spots would be taught to the other.
+    """
+    described = described.withColumn("draw", lottery("text_hash", "doc_id", F.lit(seed)))
+    log_odds = _log_odds(classifiers, F.col("views")).alias("log_odds")
+    scored = described.select("doc_id", "text_hash", "draw", _feature_bytes(), log_odds)
+    scored = store(scored.join(known, "doc_id", "left_anti").drop("doc_id"))
+    verdicts = _confident_verdicts(scored, training)
+    places = {classifier: F.col("draw") * verdict["rows"] for classifier, verdict in verdicts.items()}
+    queued = scored.withColumn("place", F.least(*places.values())).where("place IS NOT NULL")
+    front = queued.select("place", "size").orderBy("place").limit(training.max_pseudo).toArrow()
+    last = float(front["place"].to_numpy()[front["size"].to_numpy().cumsum() <= training.sample_bytes].max(initial=-1))
+
+    taught = {
+        f"{target}_{_OTHER_VIEW[view]}": F.when(places[target, view] <= last, verdicts[target, view]["label"])
+        for target, view in _CLASSIFIERS
+    }
+    drawn = queued.where(F.col("place") <= last).groupBy("text_hash", "draw")
+    drawn = drawn.agg(F.min("place").alias("place"), F.min_by("log_odds", "place").alias("log_odds"))
+    sample = described.join(F.broadcast(drawn), ["text_hash", "draw"]).orderBy("place").limit(training.max_pseudo)
+    return sample.withColumns(taught).select(
+        "views.*",
+        F.lit(False).alias("set_aside"),
+        F.lit(training.pseudo_importance).alias("importance"),
+        *(f"{target}_{view}" for target, view in _CLASSIFIERS),
+    )
 
 
 def _log_odds(classifiers: Classifiers, views: Column) -> Column:
@@ -135,14 +167,13 @@ def _log_odds(classifiers: Classifiers, views: Column) -> Column:
     return apply_classifiers(views)
 
 
-def _confident_verdicts(scored: DataFrame, known: DataFrame, training: CoTraining) -> dict[tuple[str, str], Column]:
-    """For each classifier, its verdict of 0 or 1 where it is confident. The limits come from all unlabelled rows."""
+def _confident_verdicts(scored: DataFrame, training: CoTraining) -> dict[tuple[str, str], Column]:
+    """For each classifier, where it is confident: its ``label`` of 0 or 1, and how many ``rows`` it gives that one."""
     least = float(np.log(training.confidence / (1 - training.confidence)))
     outputs = [F.col("log_odds")[f"{target}_{view}"] for target, view in _CLASSIFIERS]
     sureness = F.array(*(sign * output for output in outputs for sign in (1, -1)))
     histogram = (
-        scored.join(known, "doc_id", "left_anti")
-        .select(F.posexplode(sureness).alias("verdict", "sureness"))
+        scored.select(F.posexplode(sureness).alias("verdict", "sureness"))
         .where(F.col("sureness") >= least)
         .groupBy("verdict", F.least(F.floor(F.col("sureness") * _STEPS_PER_UNIT), F.lit(_LAST_STEP)))
         .count()
@@ -152,9 +183,13 @@ def _confident_verdicts(scored: DataFrame, known: DataFrame, training: CoTrainin
         counts[verdict, step] = count
     beyond_doubt = counts.cumsum(axis=1) > training.doubtful * counts.sum(axis=1, keepdims=True)
     limits = np.maximum(least, beyond_doubt.argmax(axis=1) / _STEPS_PER_UNIT).tolist()
+    verdicts = [
+        F.struct(F.lit(label).alias("label"), F.lit(rows).alias("rows"))
+        for label, rows in zip(cycle((1.0, 0.0)), (counts * beyond_doubt).sum(axis=1).tolist())
+    ]
     return {
-        classifier: F.when(output >= yes, 1.0).when(-output >= no, 0.0)
-        for classifier, output, yes, no in zip(_CLASSIFIERS, outputs, limits[::2], limits[1::2])
+        classifier: F.when(output >= limits[yes], verdicts[yes]).when(-output >= limits[yes + 1], verdicts[yes + 1])
+        for classifier, output, yes in zip(_CLASSIFIERS, outputs, range(0, len(limits), 2))
     }
 
 
