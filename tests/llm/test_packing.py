@@ -88,3 +88,12 @@ def test_residuals_of_many_partitions_merge_up_the_tree(spark):
 def test_the_tree_ends_when_nothing_fits_together(spark):
     pieces = pack_documents(sized(spark, [6] * 200, 4), by_character(), Packing(capacity=10, task_tokens=60, fan_in=4))
     assert sequence_loads(pieces.collect(), 10) == [6] * 200
+
+
+def test_no_underfull_sequence_is_closed_while_another_would_fit_it(spark):
+    pieces = [(doc_id, "a" * size) for doc_id, size in enumerate([6] * 8 + [4] * 8)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(pieces, 16), "doc_id long, text string")
+    packed = pack_documents(docs, by_character(), Packing(capacity=10, task_tokens=48, fan_in=16))
+    loads = sorted(sequence_loads(packed.collect(), 10))
+    assert sum(loads) == 80
+    assert loads[0] + loads[1] > 10

@@ -2,7 +2,7 @@
 
 Each partition packs its own pieces by best fit, longest first, and emits the sequences that are nearly full.
 The underfull ones of several partitions meet in one task, where each is an item for the next best-fit pass, and
-so on up to the root. Only those residuals are ever shuffled.
+so on until no two of them fit together. Only those residuals are ever shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tillhouse.llm.frames import store, task_count, whole_text
 from tillhouse.llm.token_ids import ID_TYPE, EncoderFactory
 from tillhouse.operators.rows import union_all
 
-_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
+_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, load long"
 _PARTITION_SHIFT = 36
 
 
@@ -29,9 +29,9 @@ _PARTITION_SHIFT = 36
 class Packing:
     """How sequences are filled, and how much one task holds while it fills them.
 
-    A sequence is nearly full from ``full_share`` of ``capacity`` on. A task packs about ``task_tokens`` at a time
-    and passes on at most a ``fan_in``-th of that: its emptiest sequences, which have the best chance of merging.
-    It emits the others as they are, so the tree narrows even if nothing fits together.
+    A sequence is nearly full from ``full_share`` of ``capacity`` on. A task packs about ``task_tokens`` at a time,
+    and the tree narrows by up to ``fan_in`` per level. An underfull sequence leaves it only when its free room is less
+    than the smallest underfull sequence anywhere.
     """
 
     capacity: int = 1024
@@ -80,15 +80,24 @@ def pack_documents(docs: DataFrame, encoder: EncoderFactory, packing: Packing =
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     level = store(texts.mapInArrow(pack_partition, _SCHEMA))
-    leaves = level.where("open").select(F.shiftright("sequence_id", _PARTITION_SHIFT)).distinct().count()
-    emitted, nodes = [], None
-    while nodes != 1 and (open_tokens := level.where("open").agg(F.sum("length")).first()[0]):
-        emitted.append(level.where("NOT open"))
-        nodes = max(task_count(nodes or leaves, packing.fan_in), task_count(open_tokens, packing.task_tokens))
-        residuals = level.where("open").withColumn("node", F.pmod(F.xxhash64("sequence_id"), F.lit(nodes)))
+    underfull = F.col("load") < min(packing.full_share, 1) * packing.capacity
+    nodes = level.where(underfull).select(F.shiftright("sequence_id", _PARTITION_SHIFT)).distinct().count()
+    emitted = []
+    while True:
+        loads = dict(level.where(underfull & (F.col("offset") == 0)).groupBy("load").count().collect())
+        largest = packing.capacity - min(loads, default=0)
+        open_loads = {load: sequences for load, sequences in loads.items() if load <= largest}
+        if sum(open_loads.values()) < 2:
+            return union_all([*emitted, level]).drop("load")
+        is_open = underfull & (F.col("load") <= largest)
+        emitted.append(level.where(~is_open))
+        open_tokens = sum(load * sequences for load, sequences in open_loads.items())
+        nodes = max(task_count(nodes, packing.fan_in), task_count(open_tokens, packing.task_tokens))
+        # The smallest sequence fits every open one, and each level deals anew, so it cannot stay alone.
+        node = F.pmod(F.xxhash64("sequence_id", F.lit(len(emitted))), F.lit(nodes))
+        residuals = level.where(is_open).withColumn("node", node)
         dealt = residuals.repartitionById(nodes, F.col("node").cast("int")).sortWithinPartitions("node")
         level = store(dealt.mapInArrow(pack_residuals, _SCHEMA))
-    return union_all([*emitted, level]).drop("open")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -143,7 +152,7 @@ def _cut_pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int, first_id: int)
             "ids": cut_bytes(data, offsets_of(ends - starts) * ID_TYPE.itemsize),
             "sequence_id": first_id + np.arange(len(doc)),
             "offset": np.zeros(len(doc), np.int64),
-            "open": np.zeros(len(doc), bool),
+            "load": ends - starts,
         }
     )
 
@@ -154,15 +163,11 @@ def _merge_sequences(batches: list[pa.RecordBatch], packing: Packing) -> Iterato
     sequence_ids, item = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
     sizes = np.bincount(item, pieces["length"].to_numpy()).astype(np.int64)
     bins, offsets = best_fit(sizes, packing.capacity)
-
-    loads = np.bincount(bins, sizes, minlength=len(sizes))
-    emptiest = np.argsort(loads, kind="stable")
-    is_open = loads < packing.full_share * packing.capacity
-    is_open[emptiest[np.cumsum(loads[emptiest]) > packing.task_tokens / packing.fan_in]] = False
+    loads = np.bincount(bins, sizes).astype(np.int64)
 
     placed = {
         "sequence_id": sequence_ids[bins[item]],
         "offset": pieces["offset"].to_numpy() + offsets[item],
-        "open": is_open[bins[item]],
+        "load": loads[bins[item]],
     }
     yield from pa.table({name: placed.get(name, pieces[name]) for name in pieces.column_names}).to_batches()
