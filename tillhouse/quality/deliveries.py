@@ -9,12 +9,13 @@ from tillhouse.functions import cells
 from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.keys import restaurant_of
 from tillhouse.functions.measures import TOTAL, ratio, total, total_where
+from tillhouse.model.blocks import sum_in_blocks
 from tillhouse.model.inputs import read_raw_rows, read_typed_lines
 from tillhouse.model.lines import SALES_CELLS, add_keys, distinct_lines, typed_columns
 from tillhouse.model.plan import PLAN_CELLS
 from tillhouse.model.staging import attach_version_flags
 from tillhouse.model.versions import VERSION_COLUMNS
-from tillhouse.operators.layout import allow_skew_split, fence
+from tillhouse.operators.layout import allow_skew_split
 from tillhouse.operators.rows import latest_per_key, union_all
 from tillhouse.sources.tables import SALES_CELL_NAMES, SHEET_ROW, read_raw_plan, read_resent_sales
 from tillhouse.storage.catalog import MALFORMED_VALUES
@@ -49,7 +50,8 @@ def reconcile(raw: DataFrame) -> DataFrame:
     Malformed rows and the number of copies travel with the lines, so the raw table is read only once.
     """
     typed = add_keys(raw.withColumns({"is_malformed": cells.any_malformed(SALES_CELLS), **typed_columns()}))
-    rows = fence(typed.groupBy(*SHEET_ROW, *VERSION_COLUMNS, "net_amount", "is_malformed").count())
+    copies = typed.selectExpr(*SHEET_ROW, *VERSION_COLUMNS, "net_amount", "is_malformed", "1L AS count")
+    rows = sum_in_blocks(copies, raw, "count")
     fate = F.expr(
         """CASE WHEN is_malformed THEN 'malformed' WHEN exclude_from_marts THEN 'excluded'
                 WHEN accounting_date IS NULL THEN 'undated' ELSE 'fact' END"""
