@@ -2,11 +2,14 @@
 
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.measuring import shuffles, till_rows
 from tests.samples import frame, plan_row, sale
 from tests.test_plans import session_with
 from tillhouse.jobs import JOBS
 from tillhouse.model import blocks
+from tillhouse.operators import sieve
+from tillhouse.plans.corrections import without_copies
 
 LINES = 8192
 # The most rows that a job may write to shuffles for each raw row.
@@ -46,3 +49,24 @@ def test_tasks_follow_the_input_and_a_row_with_many_copies_is_not_gathered(large
     assert shuffled.rows < 4000 and distinct.rdd.getNumPartitions() >= 50
     counted = blocks.sum_in_blocks(rows.selectExpr("*", "1L AS count"), rows, "count")
     assert counted.selectExpr("count(*)", "sum(count)", "max(count)").first() == (3001, 100_000, 97_000)
+
+
+@pytest.mark.parametrize("word_bits", [0, 20])
+def test_sifted_joins_are_exact_even_if_the_filter_is_full(large_plans, monkeypatch, word_bits):
+    monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
+    rows = large_plans.range(5000).selectExpr("nullif(id DIV 2, 7) AS key", "id")
+    wanted = large_plans.range(200).selectExpr("int(nullif(id DIV 2 * 9, 9)) AS key")
+    for join, how in ((sieve.semi_join, "left_semi"), (sieve.anti_join, "left_anti")):
+        with shuffles(large_plans) as shuffled:
+            found = join(rows, wanted, ["key"]).toArrow()
+        assert_same_rows(found, rows.join(wanted, "key", how))
+        assert (shuffled.rows < 1000) == (word_bits > 0)
+
+
+def test_copies_are_dropped_without_shuffling_the_other_rows(large_plans):
+    rows = till_rows(large_plans, LINES)
+    rows = rows.union(rows.where("source_row_number % 1001 = 0"))
+    with shuffles(large_plans) as shuffled:
+        found = without_copies(rows).toArrow()
+    assert_same_rows(found, rows.distinct())
+    assert shuffled.rows < LINES / 5
