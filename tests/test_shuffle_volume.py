@@ -1,15 +1,20 @@
 """How much the jobs shuffle for each line, on till rows that are made up for the tests."""
 
+import dataclasses
+
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.measuring import shuffles, till_rows
 from tests.samples import frame, plan_row, sale
 from tests.test_plans import session_with
+from tests.test_storage import NOTES
 from tillhouse.jobs import JOBS
 from tillhouse.model import blocks
 from tillhouse.operators import sieve
 from tillhouse.plans.corrections import without_copies
+from tillhouse.storage import compaction
+from tillhouse.storage.warehouse import replace
 
 LINES = 8192
 # The most rows that a job may write to shuffles for each raw row.
@@ -70,3 +75,13 @@ def test_copies_are_dropped_without_shuffling_the_other_rows(large_plans):
         found = without_copies(rows).toArrow()
     assert_same_rows(found, rows.distinct())
     assert shuffled.rows < LINES / 5
+
+
+def test_merged_file_is_sorted_in_small_ranges(large_plans, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 500)
+    table = compaction.as_arranged(dataclasses.replace(NOTES, sort=("id",)))
+    rows = large_plans.range(0, 4000, 1, 4).selectExpr("hash(id) AS id", "DATE'2026-01-01' AS accounting_date")
+    warehouse.commit(replace(table, rows))
+    assert compaction.merge_small_files(warehouse, table) == ["2026-01"]
+    merged = warehouse.read(table)
+    assert len(merged.inputFiles()) == 1 and merged.collect() == sorted(rows.collect())

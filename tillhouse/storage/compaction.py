@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import ROWS_PER_TASK
 from tillhouse.storage.warehouse import Table, Warehouse, Write, partition_of
 
 MAX_FOLDERS = 32
@@ -73,9 +74,16 @@ def _crowded_partitions(warehouse: Warehouse, table: Table, target_bytes: int) -
 
 
 def _rewrite(warehouse: Warehouse, table: Table, partition: str, files: int) -> Write:
-    """Each file gets a range of the sort order, so readers can skip it. The key splits a hot value's rows evenly."""
-    rows = warehouse.read(table, [partition]).repartitionByRange(files, *table.sort, *(table.key or table.columns))
-    return Write(as_arranged(table), rows, [partition])
+    """Each file gets whole ranges of the sort order, so readers can skip them. The key splits a hot value's rows.
+
+    The rows of a full file are too many to sort in memory, so a task sorts and writes one small range after another.
+    """
+    rows = warehouse.read(table, [partition])
+    ranges = files * max(1, math.ceil(rows.count() / files / ROWS_PER_TASK))
+    rows = rows.repartitionByRange(ranges, *table.sort, *(table.key or table.columns))
+    rows = rows.sortWithinPartitions(*table.sort) if table.sort else rows
+    as_given = dataclasses.replace(table, sort=(), partitioning=dataclasses.replace(table.partitioning, only=partition))
+    return Write(as_given, rows.coalesce(files), [partition])
 
 
 def as_arranged(table: Table) -> Table:

@@ -33,12 +33,14 @@ class Partitioning:
     """A folder level derived from a table's columns. Values are calendar periods, so there are few.
 
     ``rebalance`` shuffles rows into few, well-sized files, and still splits a large partition over many
-    tasks. Rows that already arrive grouped by partition do without it.
+    tasks. Rows that already arrive grouped by partition do without it. Rows that are all known to fall into the
+    partition ``only`` go straight to its folder, in the order in which they come.
     """
 
     name: str
     value: Callable[[], Column]
     rebalance: bool = True
+    only: str | None = None
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,9 @@ class Table:
             rows = rows.withColumn(self.stamp, F.current_timestamp())
         rows = conform(rows, self.columns)
         levels = []
-        if self.partitioning:
+        if self.partitioning and self.partitioning.only:
+            location = f"{location}/{self.partitioning.name}={self.partitioning.only}"
+        elif self.partitioning:
             levels = [self.partitioning.name]
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value())
             if self.partitioning.rebalance:
