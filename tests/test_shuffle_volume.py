@@ -20,6 +20,7 @@ LINES = 8192
 # The most rows that a job may write to shuffles for each raw row.
 SHUFFLED_PER_LINE = {
     "fact_receipt": 1.5,
+    "register_warehouse_tables": 3.7,
 }
 
 
