@@ -21,6 +21,7 @@ LINES = 8192
 SHUFFLED_PER_LINE = {
     "fact_receipt": 1.5,
     "register_warehouse_tables": 3.7,
+    "backfill_month": 3,
 }
 
 
