@@ -22,6 +22,7 @@ SHUFFLED_PER_LINE = {
     "fact_receipt": 1.5,
     "register_warehouse_tables": 3.7,
     "backfill_month": 3,
+    "resume_warehouse_build": 3.7,
 }
 
 
