@@ -13,6 +13,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.model import blocks
 from tillhouse.operators import sieve
 from tillhouse.plans.corrections import without_copies
+from tillhouse.quality import constraints
 from tillhouse.storage import compaction
 from tillhouse.storage.warehouse import replace
 
@@ -23,6 +24,7 @@ SHUFFLED_PER_LINE = {
     "register_warehouse_tables": 3.7,
     "backfill_month": 3,
     "resume_warehouse_build": 3.7,
+    "check_constraints": 4.5,
 }
 
 
@@ -88,3 +90,12 @@ def test_merged_file_is_sorted_in_small_ranges(large_plans, warehouse, monkeypat
     assert compaction.merge_small_files(warehouse, table) == ["2026-01"]
     merged = warehouse.read(table)
     assert len(merged.inputFiles()) == 1 and merged.collect() == sorted(rows.collect())
+
+
+def test_ids_are_shuffled_packed_and_still_told_apart(large_plans):
+    odd = ["rl_" + "a" * 16, "rl_" + "A" * 16, "xx_" + "a" * 16, "a" * 16, "rl_", "", None, "rl_" + "a" * 16]
+    ids = large_plans.range(0, 50_000, 1, 2).selectExpr("concat('rl_', left(md5(string(id)), 16)) AS id")
+    ids = ids.union(large_plans.createDataFrame([(value,) for value in odd], "id string"))
+    with shuffles(large_plans) as shuffled:
+        found = constraints._key_violations([constraints._key_values("key", ids, "id")]).collect()
+    assert found == [("key", 50_008, 2)] and shuffled.size < 17 * 50_000
