@@ -25,6 +25,7 @@ SHUFFLED_PER_LINE = {
     "backfill_month": 3,
     "resume_warehouse_build": 3.7,
     "check_constraints": 4.5,
+    "build_star_schema": 3.5,
 }
 
 
