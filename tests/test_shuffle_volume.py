@@ -26,6 +26,7 @@ SHUFFLED_PER_LINE = {
     "resume_warehouse_build": 3.7,
     "check_constraints": 4.5,
     "build_star_schema": 3.5,
+    "daily_sales_in_period": 2,
 }
 
 
