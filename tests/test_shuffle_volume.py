@@ -27,6 +27,7 @@ SHUFFLED_PER_LINE = {
     "check_constraints": 4.5,
     "build_star_schema": 3.5,
     "daily_sales_in_period": 2,
+    "build_staging": 2,
 }
 
 
