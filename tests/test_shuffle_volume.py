@@ -28,6 +28,7 @@ SHUFFLED_PER_LINE = {
     "build_star_schema": 3.5,
     "daily_sales_in_period": 2,
     "build_staging": 2,
+    "score_unusual_receipts": 4.8,
 }
 
 

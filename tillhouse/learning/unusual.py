@@ -52,17 +52,25 @@ TRAITS = {
 }
 
 
+def _shortfalls(lines: DataFrame) -> DataFrame:
+    """By how much each discounted line falls short of its usual price. Only the columns for that enter the join."""
+    prices = allow_skew_split(usual_prices(priced_lines(lines)))
+    # Lines without a dish have no price to look up; keeping them out spares the join a hot null key.
+    return (
+        lines.where("dish_id IS NOT NULL AND dish_qty > 0 AND net_amount >= 0")
+        .join(prices, list(DISH_DAY))
+        .selectExpr("receipt_id", "usual_price * dish_qty - net_amount AS shortfall")
+        .where("shortfall > 0")
+    )
+
+
 def describe_receipts(lines: DataFrame) -> DataFrame:
     """One row per receipt with the measures behind its traits. Discounts are against the day's usual price."""
     amount, line_type = F.col("net_amount"), F.col("line_item_type")
-    shortfall = F.expr("usual_price * dish_qty - net_amount")
     sold = total_where(amount > 0, amount)
-    discount = F.sum(F.when((amount >= 0) & (shortfall > 0), shortfall).otherwise(0))
-    prices = allow_skew_split(usual_prices(priced_lines(lines)))
-    # Lines without a dish have no price to look up; keeping them out spares the join a hot null key.
-    dishes = lines.where("dish_id IS NOT NULL").join(prices, list(DISH_DAY), "left")
+    discount = F.sum(F.coalesce("shortfall", F.lit(0)))
     return (
-        dishes.unionByName(lines.where("dish_id IS NULL"), allowMissingColumns=True)
+        lines.unionByName(_shortfalls(lines), allowMissingColumns=True)
         .groupBy("receipt_id")
         .agg(
             F.max("accounting_date").alias("accounting_date"),
@@ -108,5 +116,5 @@ def score_receipts(described: DataFrame) -> DataFrame:
 
 def score_unusual_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every receipt for odd mixes of reversals, discounts, staff lines, amounts and times."""
-    lines = read_fact_lines(spark, source_dir, *LINE_COLUMNS)
+    lines = read_fact_lines(spark, source_dir, *LINE_COLUMNS).select("receipt_id", "accounting_date", *LINE_COLUMNS)
     return score_receipts(materialize(describe_receipts(lines)))
