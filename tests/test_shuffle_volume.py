@@ -29,6 +29,7 @@ SHUFFLED_PER_LINE = {
     "daily_sales_in_period": 2,
     "build_staging": 2,
     "score_unusual_receipts": 4.8,
+    "fact_receipt_line": 2,
 }
 
 
