@@ -30,6 +30,7 @@ SHUFFLED_PER_LINE = {
     "build_staging": 2,
     "score_unusual_receipts": 4.8,
     "fact_receipt_line": 2,
+    "modifier_attachment": 3.7,
 }
 
 
