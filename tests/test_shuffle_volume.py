@@ -31,6 +31,7 @@ SHUFFLED_PER_LINE = {
     "score_unusual_receipts": 4.8,
     "fact_receipt_line": 2,
     "modifier_attachment": 3.7,
+    "receipt_header_conflicts": 2.3,
 }
 
 
