@@ -32,6 +32,7 @@ SHUFFLED_PER_LINE = {
     "fact_receipt_line": 2,
     "modifier_attachment": 3.7,
     "receipt_header_conflicts": 2.3,
+    "dq_multi_date_lines": 2,
 }
 
 
