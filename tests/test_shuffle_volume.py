@@ -33,6 +33,7 @@ SHUFFLED_PER_LINE = {
     "modifier_attachment": 3.7,
     "receipt_header_conflicts": 2.3,
     "dq_multi_date_lines": 2,
+    "frequent_dish_sets": 4.2,
 }
 
 

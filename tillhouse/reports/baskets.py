@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import ratio
 from tillhouse.model.inputs import read_fact_lines
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.layout import allow_skew_split
 from tillhouse.storage.scratch import materialize
 
 
@@ -52,9 +51,10 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 10, min_support: Fraction
     """
     members, basket_count = _baskets(lines)
     threshold = max(min_baskets, math.ceil(basket_count * min_support))
-    common = members.groupBy("item").count().where(F.col("count") >= threshold)
+    # Stored, the short list is known to be small, so members are filtered where they lie and baskets stay together.
+    common = materialize(members.groupBy("item").count().where(F.col("count") >= threshold).select("item"))
     baskets = materialize(
-        members.join(allow_skew_split(common), "item", "left_semi")
+        members.join(common, "item", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where("size(items) > 1")
