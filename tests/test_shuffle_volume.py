@@ -34,6 +34,7 @@ SHUFFLED_PER_LINE = {
     "receipt_header_conflicts": 2.3,
     "dq_multi_date_lines": 2,
     "frequent_dish_sets": 4.2,
+    "match_reversals": 2.4,
 }
 
 

@@ -11,6 +11,7 @@ from tillhouse.functions.measures import total
 from tillhouse.model.inputs import read_fact_lines, read_typed_lines
 from tillhouse.operators.layout import allow_skew_split, fence
 from tillhouse.operators.ordered import neighbours, row_block, running_totals
+from tillhouse.operators.sieve import semi_join
 from tillhouse.storage.scratch import materialize
 
 # Counter sales are booked on this receipt number, which is never closed and is outside the sequence.
@@ -111,7 +112,7 @@ def explain_negative_lines(lines: DataFrame) -> DataFrame:
         }
     )
     with_negatives = allow_skew_split(signed.where("is_negative").select(group).distinct())
-    candidates = materialize(signed.join(with_negatives, group, "left_semi"))
+    candidates = materialize(semi_join(signed, with_negatives, group))
     numbered = running_totals(
         candidates, [*group, "is_negative"], row_block("source_row_number"), ["source_row_number"], {"turn": F.lit(1)}
     ).withColumn("receipt_line_id", receipt_line_id())
