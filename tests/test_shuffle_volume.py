@@ -35,6 +35,7 @@ SHUFFLED_PER_LINE = {
     "dq_multi_date_lines": 2,
     "frequent_dish_sets": 4.2,
     "match_reversals": 2.4,
+    "quality_checks_by_sheet": 2,
 }
 
 
