@@ -36,6 +36,7 @@ SHUFFLED_PER_LINE = {
     "frequent_dish_sets": 4.2,
     "match_reversals": 2.4,
     "quality_checks_by_sheet": 2,
+    "merge_resent_lines": 0.5,
 }
 
 
