@@ -37,6 +37,7 @@ SHUFFLED_PER_LINE = {
     "match_reversals": 2.4,
     "quality_checks_by_sheet": 2,
     "merge_resent_lines": 0.5,
+    "hourly_load_profile": 1.5,
 }
 
 
