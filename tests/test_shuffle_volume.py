@@ -38,6 +38,7 @@ SHUFFLED_PER_LINE = {
     "quality_checks_by_sheet": 2,
     "merge_resent_lines": 0.5,
     "hourly_load_profile": 1.5,
+    "predict_service_time": 1.6,
 }
 
 
