@@ -16,6 +16,7 @@ from tillhouse.plans.corrections import without_copies
 from tillhouse.quality import constraints
 from tillhouse.storage import compaction
 from tillhouse.storage.warehouse import replace
+from tillhouse.streaming import monitors
 
 LINES = 8192
 # The most rows that a job may write to shuffles for each raw row.
@@ -113,3 +114,9 @@ def test_ids_are_shuffled_packed_and_still_told_apart(large_plans):
     with shuffles(large_plans) as shuffled:
         found = constraints._key_violations([constraints._key_values("key", ids, "id")]).collect()
     assert found == [("key", 50_008, 2)] and shuffled.size < 17 * 50_000
+
+
+def test_streamed_checks_remember_runs_of_rows_rather_than_rows(spark, source, warehouse):
+    counts = monitors.stream_quality_checks(spark, source, warehouse.root)
+    assert counts.where("check_name = 'negative_amount_rows'").first()[3:] == (9, LINES)
+    assert warehouse.read(monitors.CHECKED_ROWS).count() == LINES // 64

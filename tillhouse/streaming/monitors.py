@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import any_malformed
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.keys import receipt_id
 from tillhouse.model.lines import SALES_CELLS, add_keys, classify_lines, type_lines, typed_columns
+from tillhouse.operators.rows import union_all
 from tillhouse.quality.checks import LINE_CHECKS, Check, one_row_per_check
 from tillhouse.sources.tables import SHEET_ROW
-from tillhouse.storage.catalog import by_month
+from tillhouse.storage.catalog import GATHERED_BY_SHEET_MONTH, by_month
+from tillhouse.storage.compaction import compact
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.upsert import upsert
-from tillhouse.storage.warehouse import Table
-from tillhouse.streaming.runner import StreamJob, first_deliveries, replay_raw_sales
+from tillhouse.storage.warehouse import Table, Warehouse, append, replace_partitions
+from tillhouse.streaming.runner import StreamJob, replay_raw_sales
 
 MALFORMED_ROWS = Check("malformed_rows", "error", "is_malformed", "A cell of the row cannot be typed.")
+_STREAM_CHECKS = (*LINE_CHECKS, MALFORMED_ROWS)
 
 DAILY_CHECKS = Table(
     "dq",
@@ -32,6 +36,13 @@ DAILY_CHECKS = Table(
     key=("load_date", "check_name"),
     partitioning=by_month("load_month", "load_date"),
 )
+CHECKED_ROWS = Table(
+    "dq",
+    "checked_rows",
+    "The sheet rows that the daily checks have counted, as one bit each within runs of 64 row numbers.",
+    {"source_sheet": "string", "run": "bigint", "received": "bigint"},
+    partitioning=GATHERED_BY_SHEET_MONTH,
+)
 MULTI_DATE_ALERTS = Table(
     "dq",
     "multi_date_alerts",
@@ -48,22 +59,53 @@ MULTI_DATE_ALERTS = Table(
 )
 
 
-def checks_by_load_date(raw: DataFrame) -> DataFrame:
-    """Failures and received rows per UTC day of arrival and check. A malformed row fails no other check."""
+def line_verdicts(raw: DataFrame) -> DataFrame:
+    """Each row's UTC day of arrival and which checks it fails. A malformed row fails no other check."""
     rows = classify_lines(raw.withColumns({"is_malformed": any_malformed(SALES_CELLS), **typed_columns()}))
-    verdicts = rows.select(
+    return rows.select(
         *SHEET_ROW,
         utc_date("loaded_at").alias("load_date"),
         F.expr(MALFORMED_ROWS.condition).alias(MALFORMED_ROWS.name),
         *(F.expr(f"NOT is_malformed AND ({check.condition})").alias(check.name) for check in LINE_CHECKS),
     )
-    checks = [*LINE_CHECKS, MALFORMED_ROWS]
-    return (
-        first_deliveries(verdicts)
-        .groupBy("load_date")
-        .agg(F.count("*").alias("received_rows"), *(F.count_if(check.name).alias(check.name) for check in checks))
-        .select("load_date", one_row_per_check(checks), "received_rows")
+
+
+def _as_bits(verdicts: DataFrame) -> DataFrame:
+    """Per day and run of 64 sheet rows, a bit for each row that was ``received`` and for each that fails a check."""
+    bit = F.expr("shiftleft(1L, coalesce(int(source_row_number & 63), 0))")
+    failing = (F.bit_or(F.when(F.col(check.name), bit).otherwise(0)).alias(check.name) for check in _STREAM_CHECKS)
+    run = F.shiftright("source_row_number", 6).alias("run")
+    return verdicts.groupBy("source_sheet", run, "load_date").agg(F.bit_or(bit).alias("received"), *failing)
+
+
+def count_verdicts(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """Add a batch's rows to the stored counts, unless their sheet row has been counted before.
+
+    Copies set the same bit, so no row is shuffled, and what has been counted takes one bit per row to remember.
+    """
+    runs = materialize(_as_bits(verdicts))
+    known = warehouse.read_or_empty(CHECKED_ROWS, CHECKED_ROWS.partitions_of(runs))
+    in_order = Window.partitionBy("source_sheet", "run").orderBy("is_arriving", "load_date")
+    earlier = F.coalesce(F.bit_or("received").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    fresh = materialize(
+        union_all([known.withColumn("is_arriving", F.lit(False)), runs.withColumn("is_arriving", F.lit(True))])
+        .withColumn("received", F.col("received").bitwiseAND(F.bitwise_not(earlier)))
+        .where("is_arriving AND received <> 0")
+    )
+    failures = (F.expr(f"sum(bit_count({check.name} & received)) AS {check.name}") for check in _STREAM_CHECKS)
+    added = (
+        fresh.groupBy("load_date")
+        .agg(F.expr("sum(bit_count(received)) AS received_rows"), *failures)
+        .select("load_date", one_row_per_check(_STREAM_CHECKS), "received_rows")
     )
+    months = DAILY_CHECKS.partitions_of(fresh)
+    counts = (
+        union_all([warehouse.read_or_empty(DAILY_CHECKS, months), added])
+        .groupBy(*DAILY_CHECKS.key, "severity")
+        .agg(*(F.sum(name).alias(name) for name in ("failed_rows", "received_rows")))
+    )
+    warehouse.commit(append(CHECKED_ROWS, fresh), replace_partitions(DAILY_CHECKS, counts, months))
+    compact(warehouse, CHECKED_ROWS)
 
 
 def multi_date_receipts(raw: DataFrame) -> DataFrame:
@@ -84,9 +126,7 @@ def multi_date_receipts(raw: DataFrame) -> DataFrame:
     )
 
 
-QUALITY_CHECKS = StreamJob(
-    "quality_checks", checks_by_load_date, lambda warehouse, rows: upsert(warehouse, DAILY_CHECKS, rows)
-)
+QUALITY_CHECKS = StreamJob("quality_checks", line_verdicts, count_verdicts)
 ALERTS = StreamJob(
     "multi_date_alerts", multi_date_receipts, lambda warehouse, rows: upsert(warehouse, MULTI_DATE_ALERTS, rows)
 )
