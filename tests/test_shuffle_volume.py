@@ -67,7 +67,8 @@ def test_job_shuffles_few_rows_per_line(large_plans, source, job):
 
 def test_tasks_follow_the_input_and_a_row_with_many_copies_is_not_gathered(large_plans, monkeypatch):
     monkeypatch.setattr(blocks, "ROWS_PER_TASK", 2000)
-    rows = large_plans.range(0, 100_000, 1, 4).selectExpr("'r1' AS source_sheet", "least(id, 3000) AS source_row_number")
+    numbers = large_plans.range(0, 100_000, 1, 4)
+    rows = numbers.selectExpr("'r1' AS source_sheet", "least(id, 3000) AS source_row_number")
     with shuffles(large_plans) as shuffled:
         distinct = blocks.distinct_in_blocks(rows, rows)
         assert sorted(row.source_row_number for row in distinct.collect()) == list(range(3001))
