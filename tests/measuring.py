@@ -17,11 +17,13 @@ from tests.samples import frame, sale
 class Shuffled:
     size: int = 0
     rows: int = 0
+    stored_size: int = 0
+    scanned_per_task: float = 0
 
 
 @contextmanager
 def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
-    """The bytes and rows that jobs started within the block write to shuffles; filled in when the block ends."""
+    """What the jobs started within the block shuffle, store and scan; filled in when the block ends."""
     context, tag, found = spark.sparkContext, uuid.uuid4().hex, Shuffled()
     context.addJobTag(tag)
     try:
@@ -34,6 +36,8 @@ def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
     for stage in map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         found.size += stage.shuffleWriteBytes()
         found.rows += stage.shuffleWriteRecords()
+        found.stored_size += stage.outputBytes()
+        found.scanned_per_task = max(found.scanned_per_task, stage.inputRecords() / max(1, stage.numTasks()))
 
 
 def till_rows(spark: SparkSession, count: int) -> DataFrame:
