@@ -5,9 +5,11 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.measuring import shuffles, till_rows
 from tests.test_plans import session_with
+from tillhouse.functions.keys import hashed_key
 from tillhouse.jobs import JOBS
 from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage import scans
+from tillhouse.storage.warehouse import Table, Warehouse, replace
 
 LINES = 8192
 SPLITS = 24
@@ -48,3 +50,11 @@ def test_raw_rows_are_read_in_small_splits_and_the_session_stays_as_it_is(sessio
     assert rows.rdd.getNumPartitions() >= SPLITS
     assert rows.sparkSession is session and session.conf.getAll == settings
     assert_same_rows(rows, session.read.parquet(f"{source}/raw_receipt_lines.parquet"))
+
+
+def test_stored_tables_are_read_in_small_splits(session, tmp_path, small_splits):
+    table, warehouse = Table("stg", "ids", "Hashed ids.", {"id": "string"}), Warehouse(session, str(tmp_path))
+    rows = session.range(0, LINES, 1, 1).select(hashed_key("rl_", "id").alias("id"))
+    warehouse.commit(replace(table, rows))
+    assert warehouse.read(table).rdd.getNumPartitions() > 1
+    assert_same_rows(warehouse.read(table), rows)

@@ -18,11 +18,12 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import Schema, conform, ddl, no_rows
 from tillhouse.storage.files import Folder
+from tillhouse.storage.scans import read_in_splits
 from tillhouse.storage.scratch import PARQUET_CODEC, scratch_folder
 
 Manifest = dict[str, Any]
@@ -69,9 +70,13 @@ class Table:
 
     def read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders, possibly none."""
-        if folders:
-            return spark.read.format(self.format).options(**self.options).schema(ddl(self.columns)).load(folders)
-        return no_rows(spark, self.columns)
+
+        def load(reader: DataFrameReader) -> DataFrame:
+            return reader.format(self.format).options(**self.options).schema(ddl(self.columns)).load(folders)
+
+        if not folders:
+            return no_rows(spark, self.columns)
+        return read_in_splits(spark, load) if self.format == "parquet" else load(spark.read)
 
     def write_files(self, rows: DataFrame, location: str) -> None:
         """Write rows to a new folder in the table's layout."""
