@@ -7,6 +7,8 @@ from tests.measuring import shuffles, till_rows
 from tests.test_plans import session_with
 from tillhouse.functions.keys import hashed_key
 from tillhouse.jobs import JOBS
+from tillhouse.model.versions import flag_versions, join_version_flags
+from tillhouse.operators.layout import cached
 from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage import scans
 from tillhouse.storage.warehouse import Table, Warehouse, replace
@@ -58,3 +60,24 @@ def test_stored_tables_are_read_in_small_splits(session, tmp_path, small_splits)
     warehouse.commit(replace(table, rows))
     assert warehouse.read(table).rdd.getNumPartitions() > 1
     assert_same_rows(warehouse.read(table), rows)
+
+
+def test_versions_are_judged_by_packed_keys_and_found_again(session):
+    lines = session.range(0, 40_001, 1, 4).withColumn("receipt_nk", hashed_key("rnk_", "id % 40000"))
+    lines = lines.selectExpr(
+        "id DIV 1024 AS block",
+        "receipt_nk",
+        "date_add(DATE'2026-02-01', int(id DIV 40000)) AS accounting_date",
+        "int(id < 40000) AS exact_amount",
+        "0 AS exact_qty",
+    )
+    with cached(lines.repartition(8, "block")) as lines:
+        lines.count()
+        plain = measure(session, flag_versions(lines).where, "exclude_from_marts")
+        with shuffles(session) as shuffled:
+            excluded = join_version_flags(lines, lines, "exclude_from_marts").where("exclude_from_marts").collect()
+    assert [row.block for row in excluded] == [39] and shuffled.size < 1.1 * plain.size
+
+
+def test_period_is_stored_and_read_by_small_tasks(session, source, small_splits):
+    assert measure_job(session, "daily_sales_in_period", source).scanned_per_task <= LINES / SPLITS
