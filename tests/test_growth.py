@@ -81,3 +81,7 @@ def test_versions_are_judged_by_packed_keys_and_found_again(session):
 
 def test_period_is_stored_and_read_by_small_tasks(session, source, small_splits):
     assert measure_job(session, "daily_sales_in_period", source).scanned_per_task <= LINES / SPLITS
+
+
+def test_staging_is_built_by_small_tasks(session, source, small_splits):
+    assert measure_job(session, "build_staging", source).scanned_per_task <= LINES / SPLITS
