@@ -7,10 +7,12 @@ from tests.measuring import shuffles, till_rows
 from tests.test_plans import session_with
 from tillhouse.functions.keys import hashed_key
 from tillhouse.jobs import JOBS
+from tillhouse.model.staging import stage_lines
 from tillhouse.model.versions import flag_versions, join_version_flags
 from tillhouse.operators.layout import cached
 from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage import scans
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Table, Warehouse, replace
 
 LINES = 8192
@@ -85,3 +87,8 @@ def test_period_is_stored_and_read_by_small_tasks(session, source, small_splits)
 
 def test_staging_is_built_by_small_tasks(session, source, small_splits):
     assert measure_job(session, "build_staging", source).scanned_per_task <= LINES / SPLITS
+
+
+def test_line_fact_keeps_no_line_ids_in_scratch_space(session, source):
+    whole = measure(session, materialize, stage_lines(read_raw_sales(session, str(source))))
+    assert measure_job(session, "fact_receipt_line", source).stored_size < whole.stored_size - 6 * LINES
