@@ -92,3 +92,7 @@ def test_staging_is_built_by_small_tasks(session, source, small_splits):
 def test_line_fact_keeps_no_line_ids_in_scratch_space(session, source):
     whole = measure(session, materialize, stage_lines(read_raw_sales(session, str(source))))
     assert measure_job(session, "fact_receipt_line", source).stored_size < whole.stored_size - 6 * LINES
+
+
+def test_modifiers_find_their_dishes_on_narrow_rows(session, source):
+    assert measure_job(session, "modifier_attachment", source).size < 117 * LINES

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import packed
 from tillhouse.functions.measures import ratio, total
 from tillhouse.model.inputs import read_fact_lines
 from tillhouse.operators.ordered import carry_forward, magnitude_block, running_totals
@@ -73,11 +74,11 @@ def attach_modifiers(lines: DataFrame) -> DataFrame:
     """How often each modifier follows each dish. Its parent is the dish above it on its receipt, sheet and date."""
     version = ["receipt_id", "source_sheet", "accounting_date"]
     rung = lines.where("dish_qty > 0 AND coalesce(dish_id, modifier_id) IS NOT NULL")
-    sequence = rung.selectExpr(
+    sequence = rung.withColumn("receipt_id", packed("receipt_id")).selectExpr(
         *version,
         "source_row_number",
         "modifier_id",
-        "net_amount",
+        "CASE WHEN modifier_id IS NOT NULL THEN net_amount END AS net_amount",
         "CASE WHEN dish_id IS NOT NULL THEN struct(dish_id, source_row_number) END AS parent",
     )
     attached = (
