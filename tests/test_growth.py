@@ -96,3 +96,7 @@ def test_line_fact_keeps_no_line_ids_in_scratch_space(session, source):
 
 def test_modifiers_find_their_dishes_on_narrow_rows(session, source):
     assert measure_job(session, "modifier_attachment", source).size < 117 * LINES
+
+
+def test_only_conflicting_receipts_are_shuffled_by_variant(session, source):
+    assert measure_job(session, "receipt_header_conflicts", source).rows < 1.6 * LINES

@@ -11,7 +11,7 @@ from tillhouse.functions.measures import total
 from tillhouse.model.inputs import read_fact_lines, read_typed_lines
 from tillhouse.operators.layout import allow_skew_split, fence
 from tillhouse.operators.ordered import neighbours, row_block, running_totals
-from tillhouse.operators.sieve import semi_join
+from tillhouse.operators.sieve import semi_join, sift
 from tillhouse.storage.scratch import materialize
 
 # Counter sales are booked on this receipt number, which is never closed and is outside the sequence.
@@ -75,20 +75,21 @@ def receipt_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """Receipts whose fact lines have more than one date, closing time, order type or number of guests."""
-    variants = lines.groupBy("receipt_id", *_HEADER_VALUES.values()).agg(
-        F.count("*").alias("lines"), total("net_amount").alias("amount")
-    )
     # Distinct counts multiply their input, so they are taken only for the few receipts that need them.
     disagrees = F.greatest(*(F.min(column) != F.max(column) for column in _HEADER_VALUES.values()))
-    conflicting = variants.groupBy("receipt_id").agg(disagrees.alias("disagrees")).where("disagrees")
+    conflicting = lines.groupBy("receipt_id").agg(disagrees.alias("disagrees")).where("disagrees")
+    suspects, _ = sift(lines, conflicting, ["receipt_id"])
+    variants = suspects.groupBy("receipt_id", *_HEADER_VALUES.values()).agg(
+        F.count("*").alias("lines"), total("net_amount").alias("amount")
+    )
     return (
-        variants.join(allow_skew_split(conflicting), "receipt_id", "left_semi")
-        .groupBy("receipt_id")
+        variants.groupBy("receipt_id")
         .agg(
             *(F.count_distinct(column).alias(name) for name, column in _HEADER_VALUES.items()),
             F.sum("lines").alias("line_count"),
             total("amount").alias("net_amount"),
         )
+        .where(F.greatest(*_HEADER_VALUES) > 1)
     )
 
 
