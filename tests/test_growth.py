@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined_rows
 from tests.measuring import shuffles, till_rows
+from tests.samples import sale, write_source
 from tests.test_plans import session_with
 from tillhouse.functions.keys import hashed_key
 from tillhouse.jobs import JOBS
@@ -100,3 +101,17 @@ def test_modifiers_find_their_dishes_on_narrow_rows(session, source):
 
 def test_only_conflicting_receipts_are_shuffled_by_variant(session, source):
     assert measure_job(session, "receipt_header_conflicts", source).rows < 1.6 * LINES
+
+
+def test_lines_of_receipts_on_one_date_are_not_shuffled(session, source):
+    assert measure_job(session, "dq_multi_date_lines", source).rows < 0.2 * LINES
+
+
+def test_malformed_row_gives_its_receipt_no_second_date(spark, tmp_path):
+    rows = [sale(1), sale(2, accounting_date="2026-02-02", net_amount="x")]
+    days = ["2026-02-01", "2026-02-02", None]
+    rows += [sale(3 + place, receipt_number="2", accounting_date=day) for place, day in enumerate(days)]
+    source = write_source(tmp_path, raw_receipt_lines=rows * 2)
+    found = JOBS["dq_multi_date_lines"](spark, source).toArrow()
+    assert sorted(found["source_row_number"].to_pylist()) == [3, 4, 5]
+    assert_same_rows(found, defined_rows(source, "dq_multi_date_lines"))
