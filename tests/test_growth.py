@@ -1,5 +1,9 @@
 """What keeps jobs small on large tables, shown on till rows that are made up for the tests."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from tests.comparing import assert_same_rows, defined_rows
@@ -10,6 +14,7 @@ from tillhouse.functions.keys import hashed_key
 from tillhouse.jobs import JOBS
 from tillhouse.model.staging import stage_lines
 from tillhouse.model.versions import flag_versions, join_version_flags
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.layout import cached
 from tillhouse.sources.tables import read_raw_sales
 from tillhouse.storage import scans
@@ -115,3 +120,19 @@ def test_malformed_row_gives_its_receipt_no_second_date(spark, tmp_path):
     found = JOBS["dq_multi_date_lines"](spark, source).toArrow()
     assert sorted(found["source_row_number"].to_pylist()) == [3, 4, 5]
     assert_same_rows(found, defined_rows(source, "dq_multi_date_lines"))
+
+
+def test_pattern_growth_equals_counting_every_subset(spark):
+    pick = random.Random(5)
+    baskets = [pick.sample(range(14), pick.randint(0, 7)) for _ in range(300)] + [list(range(5, 16))] * 4
+    subsets = (some for basket in baskets for size in range(2, 12) for some in combinations(sorted(basket), size))
+    expected = sorted((list(some), count) for some, count in Counter(subsets).items() if count >= 4)
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "ranks array<int>")
+    assert sorted((sorted(ranks), count) for ranks, count in frequent_itemsets(rows, 4).collect()) == expected
+
+
+def test_equal_baskets_are_merged_before_they_are_mined(session):
+    baskets = session.range(0, 100_000, 1, 4).selectExpr("array(2, 0, 1) AS ranks")
+    with shuffles(session) as shuffled:
+        assert [row["count"] for row in frequent_itemsets(baskets, 10).collect()] == [100_000] * 4
+    assert shuffled.rows <= 10

@@ -5,20 +5,23 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
 from tillhouse.model.inputs import read_fact_lines
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.storage.scratch import materialize
 
 
+def _members(lines: DataFrame) -> DataFrame:
+    return lines.where("dish_id IS NOT NULL AND dish_qty > 0").selectExpr("receipt_id AS basket", "dish_id AS item")
+
+
 def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:
     """The distinct (``basket``, ``item``) rows of fact lines, and the number of baskets."""
-    sold = lines.where("dish_id IS NOT NULL AND dish_qty > 0")
-    members = materialize(sold.selectExpr("receipt_id AS basket", "dish_id AS item").distinct())
+    members = materialize(_members(lines).distinct())
     return members, members.select("basket").distinct().count()
 
 
@@ -49,31 +52,26 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 10, min_support: Fraction
     Dishes that are too rare by themselves are removed before baskets are gathered. That bounds even the
     standing receipt's basket, to the mean basket size divided by ``min_support``.
     """
-    members, basket_count = _baskets(lines)
+    # Members are stored as they lie, repeats included, so a basket is counted and gathered before any shuffle.
+    members = materialize(_members(lines))
+    basket_count = members.select("basket").distinct().count()
     threshold = max(min_baskets, math.ceil(basket_count * min_support))
-    # Stored, the short list is known to be small, so members are filtered where they lie and baskets stay together.
-    common = materialize(members.groupBy("item").count().where(F.col("count") >= threshold).select("item"))
-    baskets = materialize(
-        members.join(common, "item", "left_semi")
-        .groupBy("basket")
+    common = members.distinct().groupBy("item").count().where(F.col("count") >= threshold)
+    rank = "row_number() OVER (ORDER BY count DESC, item) - 1 AS rank"
+    ranked = F.broadcast(materialize(common.selectExpr("item", rank)))
+    baskets = members.join(ranked, "item").groupBy("basket").agg(F.collect_set("rank").alias("ranks"))
+    return (
+        frequent_itemsets(baskets, threshold)
+        .withColumn("rank", F.explode("ranks"))
+        .join(ranked, "rank")
+        .groupBy("ranks", "count")
         .agg(F.collect_list("item").alias("items"))
-        .where("size(items) > 1")
-        .select("items")
-    )
-    candidates = baskets.count()
-    if candidates < threshold:
-        sets = baskets.selectExpr("items", "0L AS freq").where("false")
-    else:
-        # FP-growth takes a share and rounds the count up; half a basket less keeps that clear of float error.
-        miner = FPGrowth(
-            minSupport=(threshold - 0.5) / candidates, numPartitions=lines.sparkSession.sparkContext.defaultParallelism
+        .select(
+            F.array_join(F.sort_array("items"), "|").alias("dish_ids"),
+            F.size("items").alias("set_size"),
+            F.col("count").alias("basket_count"),
+            ratio("count", F.lit(basket_count)).alias("support"),
         )
-        sets = miner.fit(baskets).freqItemsets
-    return sets.where("size(items) > 1").select(
-        F.array_join(F.sort_array("items"), "|").alias("dish_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        ratio("freq", F.lit(basket_count)).alias("support"),
     )
 
 
