@@ -136,3 +136,7 @@ def test_equal_baskets_are_merged_before_they_are_mined(session):
     with shuffles(session) as shuffled:
         assert [row["count"] for row in frequent_itemsets(baskets, 10).collect()] == [100_000] * 4
     assert shuffled.rows <= 10
+
+
+def test_checks_by_sheet_shuffle_packed_receipt_keys(session, source):
+    assert measure_job(session, "quality_checks_by_sheet", source).size < 35 * LINES
