@@ -16,7 +16,7 @@ from tillhouse.model.staging import stage_lines
 from tillhouse.model.versions import flag_versions, join_version_flags
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.layout import cached
-from tillhouse.sources.tables import read_raw_sales
+from tillhouse.sources.tables import read_raw_sales, read_resent_sales
 from tillhouse.storage import scans
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Table, Warehouse, replace
@@ -140,3 +140,8 @@ def test_equal_baskets_are_merged_before_they_are_mined(session):
 
 def test_checks_by_sheet_shuffle_packed_receipt_keys(session, source):
     assert measure_job(session, "quality_checks_by_sheet", source).size < 35 * LINES
+
+
+def test_resent_rows_are_read_in_small_splits(session, source, small_splits):
+    rows = read_resent_sales(session, str(source))
+    assert rows.rdd.getNumPartitions() >= SPLITS and rows.count() == LINES
