@@ -145,3 +145,7 @@ def test_checks_by_sheet_shuffle_packed_receipt_keys(session, source):
 def test_resent_rows_are_read_in_small_splits(session, source, small_splits):
     rows = read_resent_sales(session, str(source))
     assert rows.rdd.getNumPartitions() >= SPLITS and rows.count() == LINES
+
+
+def test_hourly_load_is_summed_by_small_tasks(session, source, small_splits):
+    assert measure_job(session, "hourly_load_profile", source).scanned_per_task <= LINES / SPLITS
