@@ -149,3 +149,10 @@ def test_resent_rows_are_read_in_small_splits(session, source, small_splits):
 
 def test_hourly_load_is_summed_by_small_tasks(session, source, small_splits):
     assert measure_job(session, "hourly_load_profile", source).scanned_per_task <= LINES / SPLITS
+
+
+def test_scratch_rows_are_read_back_in_small_splits(session, small_splits):
+    rows = session.range(0, LINES, 1, 1).select(hashed_key("receipt_", "id").alias("receipt_id"))
+    stored = materialize(rows)
+    assert stored.rdd.getNumPartitions() > 1
+    assert_same_rows(stored, rows)

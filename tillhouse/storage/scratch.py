@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
 from tillhouse.storage.files import Folder
+from tillhouse.storage.scans import read_in_splits
 
 # Hashed ids make up most of a stored line. The default codec cannot shorten them, and this one halves them.
 PARQUET_CODEC = "zstd"
@@ -35,4 +36,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(location, compression=PARQUET_CODEC)
-    return spark.read.schema(rows.schema).parquet(location)
+    return read_in_splits(spark, lambda reader: reader.schema(rows.schema).parquet(location))
