@@ -74,3 +74,10 @@ def test_prefix_classes_tell_zero_bytes_from_the_end(strings, length):
     classes = SortedStrings(pa.array(strings)).prefix_classes(length)
     long_enough = [(string[:length], number) for string, number in zip(strings, classes) if len(string) >= length]
     assert all((one == other) == (ours == theirs) for one, ours in long_enough for other, theirs in long_enough)
+
+
+def test_shared_passage_goes_by_its_bytes_and_the_input_size_is_still_reported(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("ab", "cdefgh"))
+    rows = list(enumerate([f"1{short}2", f"3{short}4", f"5{long}6", f"7{long}8", "left alone"]))
+    found = jobs.repeated_passage_removal(spark, corpora.write_source(tmp_path, documents=rows)).orderBy("doc_id")
+    assert found.select("n_bytes", "n_removed").collect() == [(301, 0), (301, 0), (541, 539), (541, 539), (10, 0)]
