@@ -19,6 +19,7 @@ class Shuffled:
     rows: int = 0
     stored_size: int = 0
     scanned_per_task: float = 0
+    received_per_task: float = 0
 
 
 @contextmanager
@@ -38,6 +39,7 @@ def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
         found.rows += stage.shuffleWriteRecords()
         found.stored_size += stage.outputBytes()
         found.scanned_per_task = max(found.scanned_per_task, stage.inputRecords() / max(1, stage.numTasks()))
+        found.received_per_task = max(found.received_per_task, stage.shuffleReadRecords() / max(1, stage.numTasks()))
 
 
 def till_rows(spark: SparkSession, count: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, defined_rows
 from tests.measuring import shuffles, till_rows
@@ -12,6 +13,7 @@ from tests.samples import sale, write_source
 from tests.test_plans import session_with
 from tillhouse.functions.keys import hashed_key
 from tillhouse.jobs import JOBS
+from tillhouse.model import blocks
 from tillhouse.model.staging import stage_lines
 from tillhouse.model.versions import flag_versions, join_version_flags
 from tillhouse.operators.itemsets import frequent_itemsets
@@ -156,3 +158,12 @@ def test_scratch_rows_are_read_back_in_small_splits(session, small_splits):
     stored = materialize(rows)
     assert stored.rdd.getNumPartitions() > 1
     assert_same_rows(stored, rows)
+
+
+@pytest.mark.parametrize("job", ["hourly_load_profile", "fact_receipt", "receipt_version_flags"])
+def test_receipts_are_judged_in_tasks_that_follow_the_input(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 1024)
+    session = session_with(spark, adaptive_enabled=False, shuffle_partitions=2)
+    single_lines = till_rows(spark, 2 * LINES).withColumn("receipt_number", F.expr("string(source_row_number)"))
+    single_lines.write.parquet(f"{tmp_path}/raw_receipt_lines.parquet")
+    assert measure_job(session, job, tmp_path).received_per_task <= 1024
