@@ -1,4 +1,4 @@
-"""Removed bytes are exactly those that counting every window finds."""
+"""Removed bytes and repeated words are exactly those that counting every window finds."""
 
 import random
 from collections import Counter
@@ -29,6 +29,19 @@ def count_all_windows(texts, length):
         yield list(zip(bounds[::2], bounds[1::2])), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def count_all_word_windows(texts, length):
+    """For each text, its runs of words in repeated passages."""
+    texts = [tuple((text or "").encode().split()) for text in texts]
+    copies = Counter(words[start : start + length] for words in texts for start in range(len(words) - length + 1))
+    for words in texts:
+        repeated = np.zeros(len(words), bool)
+        for start in range(len(words) - length + 1):
+            if copies[words[start : start + length]] > 1:
+                repeated[start : start + length] = True
+        bounds = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+        yield list(zip(bounds[::2], bounds[1::2]))
+
+
 def test_job_equals_counting_on_given_and_odd_rows(spark, tmp_path, small_source):
     exact, short = corpora.prose(71, 99)[:400], corpora.prose(72, 99)[:399]
     edges = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", exact[:200], exact[200:], "z" * 400, "y" * 401]
@@ -38,6 +51,8 @@ def test_job_equals_counting_on_given_and_odd_rows(spark, tmp_path, small_source
         (n, len((text or "").encode()), sum(end - start for start, end in runs), len(runs), sha256(kept).hexdigest())
         for (n, text, *_), (runs, kept) in zip(rows, count_all_windows([row[1] for row in rows], 400))
     ]
+    words = [sum(end - start for start, end in runs) for runs in count_all_word_windows([row[1] for row in rows], 51)]
+    expected = [(*row, count, row[2] > 0 or count > 0) for row, count in zip(expected, words)]
     found = jobs.repeated_passage_removal(spark, corpora.write_source(tmp_path, documents=rows)).collect()
     assert Counter(map(tuple, found)) == Counter(expected)
     assert [row[2] for row in expected[-9:]] == [400, 400, 0, 0, 0, 0, 0, 401, 80_000]
@@ -81,3 +96,30 @@ def test_shared_passage_goes_by_its_bytes_and_the_input_size_is_still_reported(s
     rows = list(enumerate([f"1{short}2", f"3{short}4", f"5{long}6", f"7{long}8", "left alone"]))
     found = jobs.repeated_passage_removal(spark, corpora.write_source(tmp_path, documents=rows)).orderBy("doc_id")
     assert found.select("n_bytes", "n_removed").collect() == [(301, 0), (301, 0), (541, 539), (541, 539), (10, 0)]
+
+
+def test_passages_of_over_fifty_words_are_reported_however_few_their_bytes(spark, tmp_path):
+    fifty, more = (" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("a", 50), ("b", 51)))
+    texts = [f"1 {fifty} 2", f"3 {fifty} 4", f"5 {more} 6", f"7 {more} 8", more.replace(" ", "\r\n"), "left alone"]
+    found = jobs.repeated_passage_removal(spark, corpora.write_source(tmp_path, documents=list(enumerate(texts))))
+    assert found.orderBy("doc_id").collect() == [
+        (n, len(text), 0, 0, sha256(text.encode()).hexdigest(), words, words > 0)
+        for n, (text, words) in enumerate(zip(texts, [0, 0, 51, 51, 51, 0]))
+    ]
+
+
+@pytest.mark.parametrize("length", [1, 6])
+def test_word_matches_are_found_across_bucket_boundaries(spark, length):
+    pick = random.Random(length)
+    passages = [corpora.prose(seed, length + change) for seed, change in enumerate((-1, 0, 4))]
+    texts = [f"{corpora.prose(n, 3)} {pick.choice(passages)} {corpora.prose(n + 300, 3)}" for n in range(10, 310)]
+    texts += ["x " * length, "y " * (length + 1), None]
+    docs = corpora.with_clashes(corpora.documents(spark, enumerate(texts)), "repeated_word_spans")
+    found = find_repeated_passages(docs, bucket_suffixes=900 // length**2, min_words=length).orderBy("doc_id").collect()
+    assert [row.repeated_word_spans for row in found] == list(count_all_word_windows(texts, length))
+    corpora.assert_clashes_survive(found)
+
+
+def test_long_texts_of_few_words_have_no_repeated_words(spark):
+    docs = corpora.documents(spark, enumerate(["a" * 60, "a" * 60, " " * 60, " " * 60]))
+    assert [row.repeated_word_spans for row in find_repeated_passages(docs, min_words=2).collect()] == [[]] * 4

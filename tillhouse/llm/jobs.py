@@ -96,15 +96,26 @@ def balanced_shards(spark: SparkSession, source: str, shards: int = 16) -> DataF
     )
 
 
-def repeated_passage_removal(spark: SparkSession, source: str, min_bytes: int = 400) -> DataFrame:
-    """Remove all passages of ``min_bytes`` that occur more than once, and report what is left of every document."""
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return find_repeated_passages(read_table(spark, source, "documents").select("doc_id", "text"), min_bytes).select(
+def repeated_passage_removal(spark: SparkSession, source: str, min_bytes: int = 400, min_words: int = 51) -> DataFrame:
+    """Remove all passages of ``min_bytes`` that occur more than once, and report what is left of every document.
+
+    ``n_repeated_words`` counts the words in repeated passages of ``min_words``, also those too short to be removed.
+    ``has_repeats`` tells whether a document holds a passage of either kind.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+    removed, repeated_words = covered("removed_spans"), covered("repeated_word_spans")
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return find_repeated_passages(docs, min_bytes, min_words=min_words).select(
         "doc_id",
         (F.length("kept_bytes") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        repeated_words.alias("n_repeated_words"),
+        ((removed > 0) | (repeated_words > 0)).alias("has_repeats"),
     )
 
 
